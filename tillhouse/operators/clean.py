@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField
 from tillhouse.functions.casts import number_to_int, text_to_date, text_to_int, text_to_number
 
 ITEM_COLUMNS = ("customer_id", "date_of_purchase", "price", "product_id", "date")
+_RECEIPT_COLUMNS = ("customer_id", "date_of_purchase", "date")
 
 
 def with_purchase_date(receipts: DataFrame) -> DataFrame:
@@ -18,6 +19,11 @@ def with_purchase_date(receipts: DataFrame) -> DataFrame:
     return receipts.withColumn("date", text_to_date(F.col("date_of_purchase")))
 
 
+def item_column_name(field_name: str) -> str:
+    """The column for a basket field. One that is named like a receipt's column gets the prefix ``item_``."""
+    return f"item_{field_name}" if field_name.lower() in _RECEIPT_COLUMNS else field_name
+
+
 def _item_value(field: StructField) -> Column:
     value = F.col("item")[field.name]
     if field.name != "price":
@@ -28,17 +34,15 @@ def _item_value(field: StructField) -> Column:
 def clean_transactions(receipts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per basket element: customer, till time, the element's fields, ``date``, then ``keep``.
 
-    Null and empty baskets give no row; a null element gives a row of null fields. An element's field
-    that is named like a receipt's column gets the prefix ``item_``.
+    Null and empty baskets give no row; a null element gives a row of null fields.
     """
-    receipt_columns = ["customer_id", "date_of_purchase", "date", *keep]
     item_columns = [
-        _item_value(field).alias(f"item_{field.name}" if field.name.lower() in receipt_columns else field.name)
+        _item_value(field).alias(item_column_name(field.name))
         for field in receipts.schema["basket"].dataType.elementType
     ]
     return (
         with_purchase_date(receipts)
-        .select(*receipt_columns, F.explode("basket").alias("item"))
+        .select(*_RECEIPT_COLUMNS, *keep, F.explode("basket").alias("item"))
         .select("customer_id", "date_of_purchase", *item_columns, "date", *keep)
     )
 

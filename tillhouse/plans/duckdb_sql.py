@@ -20,22 +20,25 @@ SELECT 'transactions' AS table_name, date_of_purchase AS merge_key, d FROM ({DEL
 UNION ALL SELECT 'customers', customer_id, d FROM customers
 UNION ALL SELECT 'products', product_id, d FROM products
 """
+_TABLE_NAMES = "SELECT unnest(['transactions', 'customers', 'products']) AS table_name"
 
 COMMITS_OF_A_RERUN = f"""
 WITH sizes AS (
-    SELECT table_name, count(*) AS offered, count(*) - count(merge_key) AS keyless
-    FROM ({_OFFERED_KEYS}) GROUP BY table_name)
+    SELECT table_name, count(d) AS offered, count(d) - count(merge_key) AS keyless
+    FROM ({_TABLE_NAMES}) LEFT JOIN ({_OFFERED_KEYS}) USING (table_name) GROUP BY table_name)
 SELECT table_name, CAST(0 AS BIGINT) AS version, 'WRITE' AS operation,
        offered AS source_rows, offered AS inserted_rows, offered AS table_rows FROM sizes
 UNION ALL SELECT table_name, 1, 'MERGE', offered, keyless, offered + keyless FROM sizes
 """
 
 TABLES_AROUND_A_RESTART = f"""
-WITH kept AS ({merged_in_order(_OFFERED_KEYS, "(table_name || merge_key)", FROM_MAY)})
-SELECT table_name, 'stopped' AS stage, CAST(table_name = 'transactions' AS BIGINT) AS version,
-       count(*) AS row_count, count(*) - count(merge_key) AS null_key_rows
-FROM kept WHERE kept.version = 0 OR table_name = 'transactions' GROUP BY table_name
-UNION ALL SELECT table_name, 'finished', 1, count(*), count(*) - count(merge_key) FROM kept GROUP BY table_name
+WITH kept AS ({merged_in_order(_OFFERED_KEYS, "(table_name || merge_key)", FROM_MAY)}),
+stages AS (
+    SELECT table_name, 'stopped' AS stage, CAST(table_name = 'transactions' AS BIGINT) AS version FROM ({_TABLE_NAMES})
+    UNION ALL SELECT table_name, 'finished', 1 FROM ({_TABLE_NAMES}))
+SELECT stages.*, count(d) AS row_count, count(d) - count(merge_key) AS null_key_rows
+FROM stages LEFT JOIN kept ON kept.table_name = stages.table_name AND kept.version <= stages.version
+GROUP BY ALL
 """
 
 TABLES_AROUND_A_REFRESH = f"""

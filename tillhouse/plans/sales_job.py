@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse import storage
-from tillhouse.operators.clean import ITEM_COLUMNS
+from tillhouse.operators.clean import item_column_name
 from tillhouse.plans.config import JobConfig
 from tillhouse.plans.store import TABLE_NAMES, SalesStore, clean_feeds
 from tillhouse.session import side_by_side
@@ -48,8 +48,11 @@ def _item_fields(lines: DataFrame, config: JobConfig, transactions: VersionedTab
     if config.item_fields is not None:
         return StructType.fromDDL(config.item_fields).fields if config.item_fields else []
     latest = transactions.log.latest()
-    stored = {field.name: field for field in latest.schema if field.name not in ITEM_COLUMNS} if latest else {}
-    return [stored.get(field.name, field) for field in feeds.discover_item_fields(lines)]
+    stored = {field.name.lower(): field.dataType for field in latest.schema} if latest else {}
+    return [
+        StructField(field.name, stored.get(item_column_name(field.name).lower(), field.dataType))
+        for field in feeds.discover_item_fields(lines)
+    ]
 
 
 def import_feeds(spark: SparkSession, config: JobConfig, store: SalesStore) -> dict[str, DataFrame]:

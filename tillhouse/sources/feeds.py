@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillhouse.functions.casts import text_to_number
-from tillhouse.sources.json_lines import infer_schema
+from tillhouse.sources.json_lines import infer_element_fields
 
 JSON_FILES = r"[.]json\z"
 CSV_FILES = r"[.]csv\z"
@@ -30,11 +30,8 @@ def discover_item_fields(lines: DataFrame) -> list[StructField]:
 
     Spark's names ignore case, so of several spellings of one name only the last in order is kept.
     """
-    basket = {field.name: field.dataType for field in infer_schema(lines)}.get("basket")
-    if not (isinstance(basket, ArrayType) and isinstance(basket.elementType, StructType)):
-        return []
-    by_name = {field.name.lower(): field for field in basket.elementType if field.name}
-    return [field for name, field in by_name.items() if name not in ITEM_FIELDS]
+    by_name = {field.name.lower(): field for field in infer_element_fields(lines, "basket", ITEM_FIELDS)}
+    return [field for name, field in by_name.items() if name and name not in ITEM_FIELDS]
 
 
 def with_numeric_prices(receipts: DataFrame) -> DataFrame:

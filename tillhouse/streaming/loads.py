@@ -64,7 +64,15 @@ def append_items(
     receipts: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the cleaned items of every arriving receipt."""
-    return _start(clean_transactions(receipts), table.append, checkpoint, interval)
+    items = clean_transactions(receipts)
+    table.create_if_absent(items.schema)
+    return _start(items, table.append, checkpoint, interval)
+
+
+def _keyed_items(receipts: DataFrame) -> DataFrame:
+    identity = F.to_json(F.struct(*RECEIPT_IDENTITY), {"ignoreNullFields": "false"})
+    distinct = receipts.select(*RECEIPT_IDENTITY).distinct()
+    return clean_transactions(distinct.withColumn(RECEIPT_KEY, F.unhex(F.sha2(identity, 256))), [RECEIPT_KEY])
 
 
 def merge_receipts(
@@ -75,13 +83,11 @@ def merge_receipts(
     The merge key is a SHA-256 of the whole receipt. Unlike the till time, it is never null and never
     shared by different receipts.
     """
-    identity = F.to_json(F.struct(*RECEIPT_IDENTITY), {"ignoreNullFields": "false"})
 
-    def merge_batch(batch_receipts: DataFrame, batch: Batch) -> None:
-        distinct = batch_receipts.select(*RECEIPT_IDENTITY).distinct()
-        keyed = distinct.withColumn(RECEIPT_KEY, F.unhex(F.sha2(identity, 256)))
-        table.merge(clean_transactions(keyed, [RECEIPT_KEY]), RECEIPT_KEY, small_source=True, batch=batch)
+    def merge_batch(arrived: DataFrame, batch: Batch) -> None:
+        table.merge(_keyed_items(arrived), RECEIPT_KEY, small_source=True, batch=batch)
 
+    table.create_if_absent(_keyed_items(receipts).schema)
     return _start(receipts, merge_batch, checkpoint, interval)
 
 
@@ -95,4 +101,5 @@ def track_category_revenue(
         increment = with_category(sold, products).drop("product_id")
         fold_into(totals, increment, ["date", "product_category"], combined_totals(), batch)
 
+    totals.create_if_absent(StructType.fromDDL("date date, product_category string, item_count long, revenue long"))
     return _start(clean_transactions(receipts).select("date", "product_id", "price"), add_batch, checkpoint, interval)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import NamedTuple
 
@@ -42,16 +42,16 @@ class Commit:
 
     version: int
     operation: str
-    read_version: int | None
-    merge_key: str | None
-    source_rows: int
-    inserted_rows: int
-    rejected_rows: int
-    table_rows: int
     schema_json: str
-    new_folder: str
-    folders: list[str]
-    last_batches: dict[str, int]
+    read_version: int | None = None
+    merge_key: str | None = None
+    source_rows: int = 0
+    inserted_rows: int = 0
+    rejected_rows: int = 0
+    table_rows: int = 0
+    new_folder: str | None = None
+    folders: list[str] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
     committed_at: datetime | None = None
 
     @property

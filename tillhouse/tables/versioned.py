@@ -100,6 +100,11 @@ class VersionedTable:
         paths = [storage.escape_glob(self.data_path(folder)) for folder in folders]
         return self.spark.read.schema(StructType([*schema]).add(ADDED_IN, "long")).parquet(*paths)
 
+    def create_if_absent(self, schema: StructType) -> None:
+        """Commit an empty first version, so that readers find the table before any rows arrive."""
+        if not self.exists():
+            self.commit(Commit(version=0, operation="WRITE", schema_json=schema.toNullable().json()))
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
         return self.commit(self.stage_replace(rows, batch))
 
@@ -218,7 +223,6 @@ class VersionedTable:
             version=version,
             operation=operation,
             read_version=base.version if base else None,
-            merge_key=None,
             table_rows=counts.get["inserted_rows"] + (0 if fresh else base.table_rows),
             schema_json=inserted.drop(ADDED_IN).schema.toNullable().json(),
             new_folder=folder,
