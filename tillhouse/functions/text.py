@@ -19,7 +19,8 @@ def ascii_trim(text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    return ~text.rlike(r"\S")
+    """Empty or only white space. Such text sorts before ``!``, which settles most lines by their first byte."""
+    return (text < "!") & ~text.rlike(r"\S")
 
 
 def file_extension(path: Column) -> Column:

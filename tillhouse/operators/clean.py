@@ -28,7 +28,7 @@ def _item_value(field: StructField) -> Column:
     value = F.col("item")[field.name]
     if field.name != "price":
         return value
-    return number_to_int(text_to_number(value) if isinstance(field.dataType, StringType) else value)
+    return text_to_number(value).try_cast("int") if isinstance(field.dataType, StringType) else number_to_int(value)
 
 
 def clean_transactions(receipts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -17,14 +17,17 @@ from tillhouse import storage
 from tillhouse.operators.lookup import join_lookup
 
 PIECE_INFIX = ".piece-"
-_SCHEME_AND_HOST = r"^[^/]*:(?://[^/]*)?"
 
 
-def _path_below(folder: str) -> Column:
-    """The path of the file being read, relative to ``folder`` and without a piece number."""
-    encoded = F.regexp_replace("_metadata.file_path", rf"{_SCHEME_AND_HOST}|{re.escape(PIECE_INFIX)}\d+\z", "")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(re.sub(_SCHEME_AND_HOST, "", folder).rstrip("/")) + 2))
+def _path_below(folder_uri: str) -> Column:
+    """The path of the file being read, relative to a folder and without a piece number.
+
+    Spark evaluates this for every row, so an ordinary path takes no regular expression.
+    """
+    relative = F.substr(F.col("_metadata.file_path"), F.lit(len(folder_uri.rstrip("/")) + 2))
+    whole = F.regexp_replace(relative, rf"{re.escape(PIECE_INFIX)}\d+\z", "")
+    decoded = F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
+    return F.when(relative.contains("%") | relative.contains(PIECE_INFIX), decoded).otherwise(relative)
 
 
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, pattern: str | None) -> DataFrame:
@@ -36,7 +39,8 @@ def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path:
         folder, glob = root, storage.escape_glob(root)
     else:
         folder, glob = root.rpartition("/")[0], f"{storage.escape_glob(root)}{{,{PIECE_INFIX}*[0-9]}}"
-    files = reader.option("recursiveFileLookup", True).load(glob).withColumn("path", _path_below(folder))
+    files = reader.option("recursiveFileLookup", True).load(glob)
+    files = files.withColumn("path", _path_below(storage.as_uri(spark, folder)))
     return files if pattern is None else files.where(F.col("path").rlike(pattern))
 
 

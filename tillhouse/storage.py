@@ -29,6 +29,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, percent-encoded as in Spark's file metadata."""
+    return _locate(spark, qualify(spark, path))[1].toUri().toString()
+
+
 def escape_glob(path: str) -> str:
     """Spell ``path`` so that Spark's readers, which expand wildcards, take it literally."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
