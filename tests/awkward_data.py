@@ -72,9 +72,11 @@ def _day(chance: random.Random) -> date:
 
 
 def _receipt(chance: random.Random) -> tuple:
-    items = [{"price": chance.choice(PRICES), "product_id": chance.choice(PRODUCT_IDS)} for _ in range(chance.randint(1, 14))]
+    length = chance.randint(1, 14)
+    items = [{"price": chance.choice(PRICES), "product_id": chance.choice(PRODUCT_IDS)} for _ in range(length)]
     basket = chance.choice([None, [], [None], [None, *items], items, items, items])
-    till_time = chance.choice(ODD_TILL_TIMES) if chance.random() < 0.4 else f"{_day(chance)} 1{chance.randrange(4)}:00:00"
+    odd_clock = chance.random() < 0.4
+    till_time = chance.choice(ODD_TILL_TIMES) if odd_clock else f"{_day(chance)} 1{chance.randrange(4)}:00:00"
     return chance.choice(CUSTOMER_IDS), basket, till_time
 
 
@@ -92,6 +94,7 @@ def _receipt_files(chance: random.Random) -> list[tuple]:
         "t/d=2023-03-05/a.json", "t/d=2023-04-02/a.json", "t/d=2023-04-02/retry/a b+c%20[1]{é}.json",
         "t/d=2023-05-09/a.json", "t/d=2023-05-09/retry/a.json", "top.json", "t/d=2023-05-09/a.json.tmp",
         "t/manual/a.JSON", "t/json_export/tills.csv", "t/flags/READY", "t/flags/ends.",
+        "t/_late/retry/.a.json", "t/d=2023-05-09/10:30.json",
     ]
     return _archive({**{name: lines() for name in names}, "t/blank/a.json": [" "], "t/flags/..keep": [""]}, chance)
 
@@ -102,7 +105,9 @@ def _csv_files(headers: list[str], ids: list[str | None], chance: random.Random)
         for number, header in enumerate(headers):
             ending = chance.choice(["", "\r"])
             lines = [line.replace("{id}", chance.choice(ids) or f"N{month}") for line in ODD_CSV_LINES]
-            files[f"f/d=2023-{month}-0{number + 1}/a.csv"] = [line + ending for line in [*[""] * number, header, *lines, header]]
+            lines = [*[""] * number, header, *lines, header]
+            files[f"f/d=2023-{month}-0{number + 1}/a.csv"] = [line + ending for line in lines]
+    files["f/_late/10:30.csv"] = files["f/d=2023-04-01/a.csv"]
     return _archive(files, chance)
 
 
@@ -122,7 +127,9 @@ def write_awkward_datasets(folder: Path) -> str:
     return write_datasets(
         folder,
         receipts=[(*receipt, _day(chance)) for receipt in receipts],
-        customers=[(chance.choice([*CUSTOMER_IDS[:-2], "idle"]), chance.choice(SCORES), _day(chance)) for _ in range(150)],
+        customers=[
+            (chance.choice([*CUSTOMER_IDS[:-2], "idle"]), chance.choice(SCORES), _day(chance)) for _ in range(150)
+        ],
         products=[
             (chance.choice(PRODUCT_IDS[:-1]), description, chance.choice(CATEGORIES), _day(chance))
             for description in DESCRIPTIONS * 4

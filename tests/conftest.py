@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     conf = {
         "spark.driver.memory": "4g",
+        # Test jobs end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),

@@ -52,5 +52,6 @@ def test_frequent_sets_of_every_size(spark, monkeypatch, listed_products):
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((1999, leaf) for leaf in range(1000, 1100)), (5000, 5001), (5001, 5000), (7, 7)]
-    wanted = [*((node, 0) for node in range(1, 300)), *((node, 1000) for node in [*range(1001, 1100), 1999]), (5001, 5000)]
+    members = {0: range(1, 300), 1000: [*range(1001, 1100), 1999], 5000: [5001]}
+    wanted = [(node, root) for root, nodes in members.items() for node in nodes]
     assert bag(connected_components(spark.createDataFrame(links, "a int, b int"))) == bag(wanted)

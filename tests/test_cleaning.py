@@ -64,7 +64,8 @@ def test_a_backfill_equals_one_merge_per_day(spark, tmp_path):
 
 def test_table_profiles(spark, data_dir):
     profiles = {row.dataset: row for row in profile_tables(spark, data_dir).collect()}
-    for name, source in {"transactions": f"({CLEANED_ITEMS})", "customers": "customers", "products": "products"}.items():
+    sources = {"transactions": f"({CLEANED_ITEMS})", "customers": "customers", "products": "products"}
+    for name, source in sources.items():
         assert [(profiles[name].row_count,)] == duckdb_rows(f"SELECT count(*) FROM {source}", data_dir)
         assert StructType.fromJson(json.loads(profiles[name].schema_json)) == spark.table(name).schema
         assert profiles[name].is_temporary

@@ -35,7 +35,9 @@ def test_hot_keys_include_every_large_share_and_no_small_one(spark, data_dir):
 
 
 def test_price_quantiles_are_real_prices_of_about_the_right_rank(spark, data_dir):
-    statement = f"SELECT product_category, list(price ORDER BY price) FROM ({ENRICHED_ITEMS}) WHERE price IS NOT NULL GROUP BY 1"
+    statement = f"""
+        SELECT product_category, list(price ORDER BY price) FROM ({ENRICHED_ITEMS})
+        WHERE price IS NOT NULL GROUP BY product_category"""
     truth = dict(duckdb_rows(statement, data_dir))
     estimates = approx_price_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(truth)

@@ -1,7 +1,6 @@
 """Importing files. The broken lines in these tests are made up."""
 
 import pytest
-from pyspark.errors import PySparkException
 
 from tests.support import bag, session_conf, write_files
 from tillhouse.sources import csv_files
@@ -11,10 +10,12 @@ from tillhouse.sources.datasets import SCHEMAS, read_dataset
 from tillhouse.sources.feeds import CSV_FILES, discover_item_fields
 from tillhouse.sources.importing import import_data
 from tillhouse.sources.lines import number_lines, read_lines
+from tillhouse.sources.queries import json_scan_inferred, json_scan_permissive
 
 
 def test_a_named_file_is_read_without_its_neighbours(spark, tmp_path):
-    folder = write_files(tmp_path, {"a[1].csv": "id,score\r\nC1,08\r\n", "a1.csv": "id\nC2\n", "a[1].csv.bak": "id\nC3\n"})
+    files = {"a[1].csv": "id,score\r\nC1,08\r\n", "a1.csv": "id\nC2\n", "a[1].csv.bak": "id\nC3\n"}
+    folder = write_files(tmp_path, files)
     assert bag(import_data(spark, f"{folder}/a[1].csv", path_column="file")) == bag([("a[1].csv", "C1", "08")])
 
 
@@ -43,7 +44,8 @@ def test_json_types_are_inferred_and_day_folders_give_no_column(spark, tmp_path)
 
 
 def test_a_value_of_the_wrong_type_costs_only_itself(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.json": '{"items": [{"n": 1}, 7, {"n": "2"}], "id": "a"}\n{"id": "b", "id": "c"}\n'})
+    lines = '{"items": [{"n": 1}, 7, {"n": "2"}], "id": "a"}\n{"id": "b", "id": "c"}\n'
+    folder = write_files(tmp_path, {"a.json": lines})
     rows = import_data(spark, folder, schema="id string, items array<struct<n:int>>")
     assert bag(rows) == bag([("a", [(1,), None, (None,)], None), ("c", None, None)])
 
@@ -129,11 +131,28 @@ def test_a_file_in_pieces_imports_as_one_file(spark, awkward_dir, tmp_path):
         assert bag(pieces) == bag(whole)
 
 
-def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
-    archive = spark.createDataFrame([("a/../../outside.csv", 1, "id")], SCHEMAS["customer_files"])
-    with pytest.raises(PySparkException, match="leads out of the folder"):
-        restore_files(archive, str(tmp_path / "landing"))
-    assert not (tmp_path / "outside.csv").exists()
+def test_an_archive_cannot_write_outside_its_folder_and_loses_no_odd_name(spark, tmp_path):
+    paths = ["a/../../outside.csv", f"{tmp_path}/absolute.csv", "a//b.csv", "_late/.a.csv", "10:30.csv"]
+    archive = spark.createDataFrame([(path, 1, "id") for path in paths], SCHEMAS["customer_files"])
+    restore_files(archive, str(tmp_path / "landing"))
+    assert [child.name for child in tmp_path.iterdir()] == ["landing"]
+    assert bag(number_lines(read_lines(spark, str(tmp_path / "landing")))) == bag(archive)
+
+
+def test_inferred_and_declared_schemas_read_the_same_receipts(spark, awkward_dir):
+    shared = ["customer_id", "date_of_purchase", "corrupt_record"]
+    inferred, declared = json_scan_inferred(spark, awkward_dir), json_scan_permissive(spark, awkward_dir)
+    assert bag(inferred.select(shared)) == bag(declared.select(shared))
+
+
+def test_inference_agrees_with_sparks_json_reader_on_valid_lines(spark, sample_dir, tmp_path):
+    lines = read_dataset(spark, sample_dir, "receipt_files").where("endswith(path, '.json')")
+    valid = lines.where("startswith(line, '{') AND try_parse_json(line) IS NOT NULL")
+    valid.select("line").write.text(str(tmp_path / "valid"))
+    wanted = spark.read.json(str(tmp_path / "valid"))
+    inferred = json_scan_inferred(spark, sample_dir).where("corrupt_record IS NULL").drop("corrupt_record")
+    assert inferred.dtypes == wanted.dtypes
+    assert bag(inferred) == bag(wanted)
 
 
 def test_further_basket_fields_are_found_despite_odd_baskets(spark, tmp_path):

@@ -4,8 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import bag
-from tillhouse.operators.merge import MergeRefused, insert_only, mark_stored
+from tests.support import bag, session_conf
+from tillhouse.operators import merge
+from tillhouse.operators.merge import MergeRefused, insert_only
+from tillhouse.storage import materialize
 
 COLUMNS = "a string, b int, value int"
 ROWS = st.lists(st.tuples(st.sampled_from([None, "", "x", "X"]), st.sampled_from([None, 0, 1]), st.integers(0, 2)))
@@ -16,9 +18,21 @@ ROWS = st.lists(st.tuples(st.sampled_from([None, "", "x", "X"]), st.sampled_from
 def test_a_row_goes_in_unless_its_whole_key_is_stored(spark, stored, offered, width):
     keys = {row[:width] for row in stored if None not in row[:width]}
     target, source = spark.createDataFrame(stored, COLUMNS), spark.createDataFrame(offered, COLUMNS)
-    assert bag(insert_only(target, source, ["a", "b"][:width])) == bag(row for row in offered if row[:width] not in keys)
-    marked = mark_stored(source, target, ["a", "b"][:width], small_source=True)
-    assert bag(marked) == bag((*row, row[:width] in keys) for row in offered)
+    wanted = bag(row for row in offered if row[:width] not in keys)
+    assert bag(insert_only(target, source, ["a", "b"][:width])) == wanted
+
+
+@pytest.mark.parametrize("stored_keys", [0, 2, 18, 20], ids=["none", "few", "most", "all"])
+@pytest.mark.parametrize("null_keys", [[], [(None, 1, 0), ("x", None, 0)] * 2], ids=["filled", "nulls"])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["narrowed", "shuffled"])
+def test_every_way_of_merging_adds_the_same_rows(spark, monkeypatch, stored_keys, null_keys, broadcast_limit):
+    monkeypatch.setattr(merge, "NARROWING_RATIO", 0)
+    offered = [("x", number, copy) for number in range(20) for copy in (0, 0, 1)]
+    stored = [*(("x", number, 9) for number in range(stored_keys)), ("y", 19, 9), *null_keys]
+    target = materialize(spark.createDataFrame(stored, COLUMNS), "target")
+    source = materialize(spark.createDataFrame(offered + null_keys, COLUMNS), "source")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert bag(insert_only(target, source, ["a", "b"])) == bag(offered[3 * stored_keys :] + null_keys)
 
 
 def test_columns_and_nested_fields_match_by_name(spark):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, dataset, duckdb_rows
-from tillhouse.models import queries
+from tillhouse.models import queries, recommendations
 from tillhouse.models.categories import suggest_categories
 from tillhouse.models.demand import forecast_demand
 from tillhouse.models.queries import HOLDOUT_START
@@ -21,7 +21,8 @@ from tillhouse.sources.datasets import APRIL, MAY, read_feeds
 
 
 def items_before_and_after_holdout(data_dir):
-    items = duckdb_rows(f"SELECT customer_id, product_id, d FROM ({DELIVERED_ITEMS}) WHERE product_id IS NOT NULL", data_dir)
+    statement = f"SELECT customer_id, product_id, d FROM ({DELIVERED_ITEMS}) WHERE product_id IS NOT NULL"
+    items = duckdb_rows(statement, data_dir)
     return [item for item in items if item[2] < HOLDOUT_START], [item for item in items if item[2] >= HOLDOUT_START]
 
 
@@ -37,7 +38,8 @@ def test_categories_beat_the_commonest_label(spark, data_dir):
 
     assert sorted(product for product, _ in predictions) == sorted(others)
     assert {guess for _, guess in predictions} <= training.keys()
-    assert len({(others[product][0], guess) for product, guess in predictions}) == len({text for text, _ in others.values()})
+    guesses_by_text = {(others[product][0], guess) for product, guess in predictions}
+    assert len(guesses_by_text) == len({text for text, _ in others.values()})
     checked = [(guess, others[product][1]) for product, guess in predictions if others[product][1]]
     if len(checked) >= 50:
         baseline = np.mean([label == training.most_common(1)[0][0] for _, label in checked])
@@ -76,7 +78,10 @@ def test_recommendations_are_complete_and_beat_popularity(spark, data_dir):
         assert hits > popular_hits
 
 
-def test_who_bought_nearly_everything_is_offered_all_the_rest(spark):
+@pytest.mark.parametrize("ranks_per_block", [7, recommendations.RANKS_PER_BLOCK])
+def test_who_bought_nearly_everything_is_offered_all_the_rest(spark, monkeypatch, ranks_per_block):
+    monkeypatch.setattr(recommendations, "RANKS_PER_BLOCK", ranks_per_block)
+
     def receipt(customer, numbers):
         return customer, [(1, f"P{number}") for number in numbers], None, APRIL
 
@@ -127,11 +132,13 @@ def test_repeat_purchases_without_any_history_to_learn_from(spark):
 
 def test_demand_forecasts_beat_last_week(spark, data_dir):
     before, after = items_before_and_after_holdout(data_dir)
-    sold = Counter((product, HOLDOUT_START + timedelta(weeks=(day - HOLDOUT_START).days // 7)) for _, product, day in before + after)
     products, week = {product for _, product, _ in before}, timedelta(weeks=1)
+    sold = Counter((product, day - (day - HOLDOUT_START) % week) for _, product, day in before + after)
     rows = queries.product_demand_forecast(spark, data_dir).collect()
     assert bag(row[:3] for row in rows) == bag(
-        (product, HOLDOUT_START + ahead * week, sold[product, HOLDOUT_START - week]) for product in products for ahead in (0, 1)
+        (product, HOLDOUT_START + ahead * week, sold[product, HOLDOUT_START - week])
+        for product in products
+        for ahead in (0, 1)
     )
     assert all(0 <= row.forecast_items < math.inf for row in rows)
     if len(products) >= 500:

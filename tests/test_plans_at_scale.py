@@ -5,12 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan, session_conf, write_files
+from tests.support import assert_matches_sql, bag, final_plan, query_name, session_conf, write_files
+from tillhouse.operators import duckdb_sql as operators_sql
+from tillhouse.operators import queries as operators
 from tillhouse.operators.clean import clean_transactions
-from tillhouse.operators.lookup import join_lookup
-from tillhouse.operators.merge import insert_only
+from tillhouse.operators.lookup import hot_hashes, join_lookup
+from tillhouse.operators.merge import compare_keys, insert_only
 from tillhouse.operators.ranking import with_rank
+from tillhouse.reports import duckdb_sql as reports_sql
+from tillhouse.reports import queries as reports
 from tillhouse.reports import sales
+from tillhouse.sources import duckdb_sql as sources_sql
+from tillhouse.sources import queries as sources
 from tillhouse.sources.datasets import MAY, read_dataset, read_feeds, split_deliveries
 from tillhouse.sources.feeds import receipt_schema
 from tillhouse.sources.importing import import_data
@@ -31,14 +37,69 @@ def as_if_large(spark):
         yield spark
 
 
-@pytest.mark.parametrize("hot_key", ["2000-01-01 00:00:00", None])
-def test_a_merge_splits_a_key_that_holds_a_third_of_the_rows(as_if_large, hot_key):
-    number = F.col("id").cast("string")
-    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(number)
-    source = as_if_large.range(0, 30_000, numPartitions=8).select(key.alias("key"), F.md5(number).alias("value"))
-    added = insert_only(materialize(source, "target"), source, "key")
-    assert "skew=true" in final_plan(added)
-    assert added.count() == (10_000 if hot_key is None else 0)
+@pytest.fixture(params=["2000-01-01 00:00:00", None])
+def hot_key(request):
+    return request.param
+
+
+@pytest.fixture
+def skewed(as_if_large, hot_key):
+    """30,000 rows, of which a third are copies of one row with the hot key."""
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id").cast("string"))
+    return as_if_large.range(0, 30_000, numPartitions=16).select(key.alias("key"))
+
+
+@pytest.fixture
+def without_adaptive_execution(spark):
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+def rows_per_task(rows):
+    return list(bag(rows.select(F.spark_partition_id())).values())
+
+
+def test_adaptive_execution_can_split_any_lookup(skewed):
+    rows = skewed.withColumn("value", F.md5(F.monotonically_increasing_id().cast("string")))
+    assert "skew=true" in final_plan(join_lookup(rows, skewed.groupBy("key").count(), ["key"]))
+
+
+@pytest.mark.usefixtures("without_adaptive_execution")
+def test_salt_spreads_a_third_of_the_rows_although_they_are_equal(skewed, hot_key):
+    joined = join_lookup(skewed, skewed.groupBy("key").count(), ["key"], hot=hot_hashes(skewed, ["key"]))
+    assert max(rows_per_task(joined)) < 3000
+    assert bag(joined.select("count")) == {(1,): 20_000, (hot_key and 10_000,): 10_000}
+
+
+@pytest.mark.usefixtures("without_adaptive_execution")
+@pytest.mark.parametrize("stored_keys", ["^[0-9]*[0-1]$", "^[0-9]*[0-7]$"], ids=["few", "most"])
+def test_a_merge_splits_a_key_that_holds_a_third_of_the_rows(skewed, stored_keys):
+    target = materialize(skewed.where(F.col("key").rlike(stored_keys)), "target")
+    sizes = rows_per_task(insert_only(target, skewed, "key"))
+    assert max(sizes) < 3000
+    assert sum(sizes) == 30_000 - target.count()
+
+
+def test_a_repeated_merge_adds_only_the_null_keys(skewed, hot_key):
+    assert insert_only(materialize(skewed, "target"), skewed, "key").count() == (10_000 if hot_key is None else 0)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (sources.csv_scan, sources_sql.PRODUCTS_IN_FILES),
+        (sources.csv_rejected_lines, sources_sql.REJECTED_CSV_LINES),
+        (operators.quarantine_items, operators_sql.FAULTY_ITEMS),
+        (operators.merge_skipped_items, operators_sql.SKIPPED_ITEMS),
+        (operators.price_outliers, operators_sql.OVERPRICED_ITEMS),
+        (reports.enriched_items, reports_sql.ENRICHED_ITEMS),
+        (reports.category_revenue_rollup, reports_sql.REVENUE_ROLLUP),
+    ],
+    ids=query_name,
+)
+def test_salted_joins_give_the_same_results(spark, awkward_dir, query, statement):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
 
 
 def test_purchase_counts_split_a_walk_in_card(as_if_large, sample_dir):
@@ -58,11 +119,22 @@ def test_lookups_match_equal_keys_of_different_widths(spark):
 
 def test_a_merge_reads_only_the_key_of_the_stored_table(spark, sample_dir):
     earlier, later = map(clean_transactions, split_deliveries(read_dataset(spark, sample_dir, "receipts"), MAY))
-    plan = final_plan(insert_only(materialize(earlier, "target"), later, "date_of_purchase"))
+    plan = final_plan(compare_keys(later, materialize(earlier, "target"), ["date_of_purchase"]))
     assert "ReadSchema: struct<date_of_purchase:string>" in plan
     assert "GreaterThanOrEqual(d,2023-05-01)" in plan
 
 
+def test_a_merge_with_few_stored_keys_shuffles_no_source_row(spark, sample_dir):
+    earlier, later = map(clean_transactions, split_deliveries(read_dataset(spark, sample_dir, "receipts"), MAY))
+    plan = final_plan(insert_only(earlier, later, "date_of_purchase"))
+    assert "LeftAnti" in plan and "hashpartitioning" not in plan
+
+
+def test_a_large_table_is_narrowed_to_a_small_batch_before_any_shuffle(spark):
+    compared = compare_keys(spark.range(-2, 2), spark.range(2_000_000), ["id"])
+    assert re.search("BroadcastHashJoin.*LeftSemi", final_plan(compared))
+
+
 def test_files_become_items_without_a_shuffle_and_with_one_parse(spark, tmp_path):
     receipts = import_data(spark, write_files(tmp_path, {"a.json": "{}\n"}), schema=receipt_schema())
     plan = final_plan(clean_transactions(receipts).where("customer_id IS NOT NULL"))

@@ -42,6 +42,9 @@ QUERIES = [
     (operators.quarantine_items, operators_sql.FAULTY_ITEMS),
     (operators.dedupe_receipts, operators_sql.DISTINCT_RECEIPTS),
     (operators.delivery_lag, operators_sql.DELIVERY_LAGS),
+    (operators.delivery_volume_check, operators_sql.DELIVERY_VOLUME_VERDICTS),
+    (operators.repairable_ids, operators_sql.MISSPELT_IDS),
+    (operators.price_outliers, operators_sql.OVERPRICED_ITEMS),
     (operators.profile_columns, operators_sql.COLUMN_PROFILES),
     (operators.merge_key_profile, operators_sql.KEY_PROFILES),
     (operators.merge_skipped_items, operators_sql.SKIPPED_ITEMS),
@@ -49,10 +52,13 @@ QUERIES = [
     (operators.loyalty_score_history, operators_sql.SCORE_PERIODS),
     (tables.merge_insert_only, tables_sql.ITEMS_MERGED_ON_TILL_TIME),
     (tables.merge_composite_key, tables_sql.ITEMS_MERGED_ON_CUSTOMER_AND_TIME),
+    (tables.merge_rejected_items, tables_sql.ITEMS_WITH_A_NULL_KEY),
     (tables.merge_schema_evolution, tables_sql.ITEMS_WITH_LATER_QUANTITY),
     (tables.merge_daily_backfill, tables_sql.ITEMS_MERGED_DAILY),
     (tables.table_as_of, tables_sql.DAILY_REVENUE_BY_VERSION),
     (tables.table_changes, tables_sql.ITEMS_ADDED_AFTER_FIRST_VERSION),
+    (tables.table_restore, tables_sql.TOTALS_AROUND_A_RESTORE),
+    (tables.table_difference, tables_sql.ITEMS_CHANGED_BY_A_REBUILD),
     (tables.table_vacuum, tables_sql.VERSIONS_AFTER_VACUUM),
     (tables.incremental_product_totals, tables_sql.STORED_PRODUCT_TOTALS),
     (tables.export_overwrite, tables_sql.PRODUCTS_IN_THREE_FORMATS),
@@ -68,7 +74,7 @@ QUERIES = [
     (reports.frequent_product_sets, reports_sql.FREQUENT_SETS),
     (reports.product_families, reports_sql.PRODUCT_FAMILIES),
     (streaming.stream_ingest_files, streaming_sql.ITEMS_OF_ALL_FILES),
-    (streaming.stream_merge_receipts, streaming_sql.ITEMS_OF_DISTINCT_RECEIPTS),
+    (streaming.stream_merge_receipts, streaming_sql.ITEMS_STORED_ONCE),
     (streaming.stream_category_revenue, streaming_sql.REVENUE_BY_DATE_AND_CATEGORY),
 ]
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import bag, write_files
-from tillhouse.__main__ import argument_parser, execute
+from tillhouse.cli import argument_parser, execute, main, run_query
 from tillhouse.plans.config import FeedConfig, JobConfig
 from tillhouse.plans.sales_job import run_sales_job
 from tillhouse.plans.store import SalesStore
@@ -39,17 +39,20 @@ def config(tmp_path):
 
 def test_a_first_run_stores_profiles_and_answers(spark, config):
     result = run_sales_job(spark, config)
-    assert bag(result.answer) == bag([("C1", "2023-03-02 08:00:00", 5, "P1", date(2023, 3, 2)), ("C2", None, 5, "P1", None)])
+    assert bag(result.answer) == bag(
+        [("C1", "2023-03-02 08:00:00", 5, "P1", date(2023, 3, 2)), ("C2", None, 5, "P1", None)]
+    )
     assert bag(spark.table("customers")) == bag(spark.table("delivered_customers")) == bag([("C1", 7), ("C2", None)])
     assert bag(spark.table("products")) == bag([("P1", "tea", "pantry")])
     (profile,) = Path(config.store, "customers", "profiles").glob("*.json")
-    assert json.loads(profile.read_text()) == {"version": 0, "row_count": 2, "schema": spark.table("customers").schema.jsonValue()}
+    schema = spark.table("customers").schema.jsonValue()
+    assert json.loads(profile.read_text()) == {"version": 0, "row_count": 2, "schema": schema}
 
 
 def test_a_rerun_adds_only_null_keys_and_nothing_if_they_are_rejected(spark, config):
     assert inserted(run_sales_job(spark, config)) == [2, 2, 1]
     assert inserted(run_sales_job(spark, config)) == [1, 0, 0]
-    result = run_sales_job(spark, replace(config, null_keys="reject", small_source=True))
+    result = run_sales_job(spark, replace(config, null_keys="reject"))
     assert inserted(result) == [0, 0, 0]
     assert [commit.operation for commit in result.tables["products"].history] == ["MERGE", "MERGE", "WRITE"]
 
@@ -95,10 +98,13 @@ def test_a_run_that_stops_between_commits_is_finished_by_its_repeat(spark, confi
     assert result.answer.count() == 3
 
 
-@pytest.mark.parametrize(("change", "error"), [({"path": "absent"}, FileNotFoundError), ({"keys": ["sku"]}, ValueError)])
+@pytest.mark.parametrize(
+    ("change", "error"), [({"path": "absent"}, FileNotFoundError), ({"keys": ["sku"]}, ValueError)]
+)
 def test_a_fault_in_one_feed_commits_no_table(spark, config, change, error):
+    feeds = {**config.feeds, "products": replace(config.feeds["products"], **change)}
     with pytest.raises(error):
-        run_sales_job(spark, replace(config, feeds={**config.feeds, "products": replace(config.feeds["products"], **change)}))
+        run_sales_job(spark, replace(config, feeds=feeds))
     assert not any(table.exists() for table in SalesStore(spark, config.store).tables.values())
 
 
@@ -121,4 +127,13 @@ def test_the_commands(spark, config, capsys):
     assert "customer_id:string,loyalty_score:int" in output("profile")
     assert "version 1" in output("compact", "products")
     assert "COMPACT" in output("history", "products")
+    assert "version 2" in output("restore", "products", "0")
     assert output("expired") == ""
+
+
+def test_ready_made_queries_are_listed_and_exported(spark, sample_dir, tmp_path, capsys):
+    main(["queries"])
+    assert "One typed row per item bought." in capsys.readouterr().out
+    folder = str(tmp_path / "result")
+    run_query(spark, argument_parser().parse_args(["query", "preview_transactions", sample_dir, "--output", folder]))
+    assert spark.read.parquet(folder).count() == 20

@@ -46,19 +46,22 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
 
 def test_a_replayed_batch_is_merged_once(spark, receipts, awkward_dir, tmp_path):
     stored = run_with_a_replayed_batch(spark, tmp_path, lambda *sink: loads.merge_receipts(receipts, *sink))
-    assert_matches_sql(stored.drop(loads.RECEIPT_KEY), duckdb_sql.ITEMS_OF_DISTINCT_RECEIPTS, awkward_dir)
+    assert_matches_sql(stored.drop(loads.RECEIPT_KEY), duckdb_sql.ITEMS_STORED_ONCE, awkward_dir)
 
 
 def test_a_replayed_batch_is_totalled_once(spark, receipts, awkward_dir, tmp_path):
     products = read_dataset(spark, awkward_dir, "products")
-    totals = run_with_a_replayed_batch(spark, tmp_path, lambda *sink: loads.track_category_revenue(receipts, products, *sink))
+    totals = run_with_a_replayed_batch(
+        spark, tmp_path, lambda *sink: loads.track_category_revenue(receipts, products, *sink)
+    )
     assert_matches_sql(totals, duckdb_sql.REVENUE_BY_DATE_AND_CATEGORY, awkward_dir)
 
 
 def test_a_file_with_an_old_modification_time_is_still_taken(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
     landing = write_files(tmp_path / "landing", {"new.json": RECEIPT})
-    query = loads.append_items(loads.json_receipt_stream(spark, landing), table, str(tmp_path / "checkpoint"), "1 second")
+    stream = loads.json_receipt_stream(spark, landing)
+    query = loads.append_items(stream, table, str(tmp_path / "checkpoint"), "1 second")
     try:
         query.processAllAvailable()
         write_files(tmp_path, {"old.json": RECEIPT})

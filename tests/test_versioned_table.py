@@ -10,9 +10,10 @@ from tests.support import bag
 from tillhouse import storage
 from tillhouse.operators.merge import MergeRefused
 from tillhouse.tables.commits import Batch, Commit, ConcurrentCommit, VersionUnavailable
+from tillhouse.tables.differences import version_difference
 from tillhouse.tables.maintenance import VacuumReport, compact, data_files, expired_folders, vacuum
 from tillhouse.tables.summaries import refresh_product_totals
-from tillhouse.tables.versioned import TableReplaced, VersionedTable
+from tillhouse.tables.versioned import SourceChanged, TableReplaced, VersionedTable
 
 
 class Clock:
@@ -89,6 +90,48 @@ def test_replacing_changes_rows_and_columns_even_from_the_table_itself(table, id
         table.changes(0)
 
 
+def test_a_source_that_changes_between_reads_needs_a_copy(spark, table, ids):
+    table.replace(ids(*range(9)).select(F.col("id").cast("long")))
+    restless = spark.range(10).select(F.expr("IF(id < 9, id, unix_micros(current_timestamp()))").alias("id"))
+    with pytest.raises(SourceChanged):
+        table.merge(restless, "id")
+    commit = table.merge(restless, "id", copy_source=True)
+    assert (commit.version, commit.source_rows, commit.inserted_rows) == (1, 10, 1)
+
+
+def test_a_merge_leaves_no_working_files(spark, table, ids):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    table.merge(ids(1), "id")
+    before = storage.child_names(spark, shared)
+    table.merge(ids(1, 2), "id", copy_source=True)
+    assert storage.child_names(spark, shared) == before
+
+
+def test_a_restore_brings_back_rows_columns_and_the_undone_batch(table, ids, clock):
+    table.append(ids(1), Batch("tills", 0))
+    table.replace(ids(2).withColumn("note", F.lit("wrong")), Batch("tills", 1))
+    assert table.restore(0).version == 2
+    assert bag(table.load()) == bag([(1,)])
+    with pytest.raises(TableReplaced):
+        table.changes(1)
+
+    table.append(ids(3), Batch("tills", 1))
+    clock.advance(200)
+    assert len(vacuum(table).removed) == 1
+    assert values(table.load()) == [1, 3]
+    with pytest.raises(VersionUnavailable, match="version 1 .* vacuumed"):
+        table.restore(1)
+
+
+def test_a_difference_counts_copies_and_skips_shared_folders(table, ids):
+    table.replace(ids(1, 1, None))
+    table.append(ids(2))
+    table.replace(ids(1, 2, 3).withColumn("note", F.when(F.col("id") == 3, "new")))
+    assert len(version_difference(table, 0, 1).inputFiles()) == 1
+    assert bag(version_difference(table, 1, 0)) == bag([(2, -1)])
+    assert bag(version_difference(table, 1)) == bag([(1, None, -1), (None, None, -1), (3, "new", 1)])
+
+
 def test_missing_tables_and_versions_are_named(table, ids):
     with pytest.raises(VersionUnavailable, match="holds no versioned table"):
         table.load()

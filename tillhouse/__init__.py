@@ -1 +1,28 @@
 """Sales feeds on Spark: import, clean, keep in versioned tables, report and predict."""
+
+from tillhouse.operators.clean import clean_customers, clean_products, clean_transactions
+from tillhouse.operators.merge import insert_only
+from tillhouse.plans.config import FeedConfig, JobConfig
+from tillhouse.plans.sales_job import run_sales_job
+from tillhouse.plans.store import SalesStore
+from tillhouse.sources.importing import import_data
+from tillhouse.tables.exports import export, load
+from tillhouse.tables.maintenance import compact, vacuum
+from tillhouse.tables.versioned import VersionedTable
+
+__all__ = [
+    "FeedConfig",
+    "JobConfig",
+    "SalesStore",
+    "VersionedTable",
+    "clean_customers",
+    "clean_products",
+    "clean_transactions",
+    "compact",
+    "export",
+    "import_data",
+    "insert_only",
+    "load",
+    "run_sales_job",
+    "vacuum",
+]

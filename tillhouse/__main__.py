@@ -1,76 +1,6 @@
-"""The command line: ``python -m tillhouse COMMAND CONFIG``."""
-
-from __future__ import annotations
-
-import argparse
-import logging
-from collections.abc import Sequence
-from pathlib import Path
-
-from pyspark.sql import SparkSession
-
-from tillhouse.operators.profile import describe_tables
-from tillhouse.plans.config import JobConfig
-from tillhouse.plans.sales_job import run_sales_job
-from tillhouse.plans.store import TABLE_NAMES, SalesStore
-from tillhouse.session import start_session
-from tillhouse.tables.catalog import register_views
-from tillhouse.tables.commits import ConcurrentCommit, VersionUnavailable
-from tillhouse.tables.maintenance import compact, expired_folders
-
-
-def argument_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Load and query the sales tables.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, purpose: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.add_argument("config", type=Path, help="the job's JSON configuration")
-        return subparser
-
-    run = command("run", "import, clean and store the feeds, then show the configured statement's answer")
-    run.add_argument("--run-number", type=int, help="rises from run to run; repeat it to finish a run that stopped")
-    run.add_argument("--full-refresh", action="store_true", help="replace the tables instead of merging")
-    command("sql", "run a statement over the stored tables").add_argument("statement")
-    command("profile", "show the row count and columns of each stored table")
-    command("history", "show a table's newest commits").add_argument("table", choices=TABLE_NAMES)
-    command("compact", "rewrite a table's small files into fewer").add_argument("table", choices=TABLE_NAMES)
-    command("expired", "list the data folders that no version within the retention needs")
-    return parser
-
-
-def execute(spark: SparkSession, config: JobConfig, arguments: argparse.Namespace) -> None:
-    store = SalesStore(spark, config.store)
-    match arguments.command:
-        case "run":
-            result = run_sales_job(spark, config, run_number=arguments.run_number, full_refresh=arguments.full_refresh)
-            result.answer.show(truncate=False)
-        case "sql":
-            store.sql(arguments.statement).show(truncate=False)
-        case "profile":
-            register_views(store.load())
-            describe_tables(spark, TABLE_NAMES).select("dataset", "row_count", "column_list").show(truncate=False)
-        case "history":
-            store.tables[arguments.table].history().show(truncate=False)
-        case "compact":
-            print(f"committed version {compact(store.tables[arguments.table]).version}")
-        case "expired":
-            for table in store.tables.values():
-                for folder in expired_folders(table, config.retention_hours):
-                    print(folder)
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = argument_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillhouse").setLevel(logging.INFO)
-    try:
-        config = JobConfig.from_json(arguments.config.read_text(encoding="utf-8"))
-        with start_session(config.spark) as spark:
-            execute(spark, config, arguments)
-    except (ConcurrentCommit, FileNotFoundError, ValueError, VersionUnavailable) as error:
-        raise SystemExit(f"tillhouse: {error}") from None
+"""``python -m tillhouse``, and the script to hand to ``spark-submit``."""
 
+from tillhouse.cli import main
 
 if __name__ == "__main__":
     main()

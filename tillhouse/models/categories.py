@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import ascii_trim
 from tillhouse.operators.dimensions import first_products
-from tillhouse.operators.lookup import join_lookup
+from tillhouse.operators.lookup import hot_hashes, join_lookup
 from tillhouse.storage import materialize
 
 SMOOTHING = 0.5
@@ -33,25 +33,27 @@ def classify(examples: DataFrame, products: DataFrame) -> DataFrame:
     Only labels seen with one of the words compete. With no known word, the commonest label wins.
     """
     counts = examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
-    weights = counts.groupBy("word").agg(
-        F.collect_list(F.struct("label", _log_weight(1 + F.col("count") / SMOOTHING).alias("weight"))).alias("weights")
-    )
-    vocabulary = weights.agg(F.count("*") + 1).scalar()
+    weights = materialize(counts.withColumn("weight", _log_weight(1 + F.col("count") / SMOOTHING)), "weights")
+    vocabulary = weights.select("word").distinct()
     labels = examples.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("words")).alias("label_words"))
     commonest = labels.orderBy(F.desc("examples"), "label").limit(1).select("label").scalar()
 
-    known_words = F.sum("first_weights").over(Window.partitionBy("product_id"))
-    unseen_word = _log_weight(SMOOTHING / (F.col("label_words") + SMOOTHING * vocabulary))
+    words = products.select("product_id", F.explode("words").alias("word"))
+    common_words = hot_hashes(words, ["word"])
+    known_words = join_lookup(words, vocabulary, ["word"], "semi", hot=common_words)
     evidence = (
-        join_lookup(products.select("product_id", F.explode("words").alias("word")), weights, ["word"], "inner")
-        .select("product_id", F.posexplode("weights").alias("place", "entry"))
-        .groupBy("product_id", "entry.label")
-        .agg(F.sum("entry.weight").alias("evidence"), F.count_if(F.col("place") == 0).alias("first_weights"))
-        .withColumn("known_words", known_words)
+        join_lookup(words, weights, ["word"], "inner", hot=common_words)
+        .groupBy("product_id", "label")
+        .agg(F.sum("weight").alias("evidence"))
+        .join(known_words.groupBy("product_id").agg(F.count("*").alias("known_words")), "product_id")
     )
+    # Every known word first counts as unseen with the label; the evidence makes up for those that were seen.
+    vocabulary_size = vocabulary.agg(F.count("*") + 1).scalar()
+    unseen_word = _log_weight(SMOOTHING / (F.col("label_words") + SMOOTHING * vocabulary_size))
+    likelihood = _log_weight(F.col("examples")) + F.col("known_words") * unseen_word + F.col("evidence")
     best = (
         join_lookup(evidence, labels, ["label"], "inner")
-        .withColumn("cost", -(_log_weight(F.col("examples")) + F.col("evidence") + F.col("known_words") * unseen_word))
+        .withColumn("cost", -likelihood)
         .groupBy("product_id")
         .agg(F.min(F.struct("cost", "label"))["label"].alias("label"))
     )

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
 from tillhouse.operators.cooccurrence import count_pairs, product_sets
-from tillhouse.operators.lookup import join_lookup
+from tillhouse.operators.lookup import heaviest_hashes, join_lookup
 from tillhouse.operators.ranking import with_rank
-from tillhouse.storage import materialize_counting
+from tillhouse.session import shuffle_partitions
+from tillhouse.storage import materialize, materialize_counting
 
 # One product boosts another if they share this many baskets, and this part of the first one's baskets.
 MIN_BASKETS = 5
 MIN_CONFIDENCE = 0.05
 POPULARITY_WEIGHT = 0.5
+RANKS_PER_BLOCK = 100_000
 
 
 def _rules(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -36,29 +38,51 @@ def _rules(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
     )
 
 
+def _boosted_offers(bought: DataFrame, buyers: DataFrame, rules: DataFrame, popularity: DataFrame) -> DataFrame:
+    """What the rules suggest for each purchase, weighted by that purchase's part in all of the customer's."""
+    busiest = heaviest_hashes(buyers, ["customer_id"], "distinct_products")
+    best_selling = heaviest_hashes(popularity, ["product_id"], "baskets")
+    interests = join_lookup(bought, buyers, ["customer_id"], hot=busiest)
+    return join_lookup(interests, rules, ["product_id"], "inner", hot=best_selling).select(
+        "customer_id",
+        F.col("suggested").alias("product_id"),
+        "share",
+        (F.col("boost") * F.col("times") / F.col("all_times")).alias("boost"),
+    )
+
+
+def _popular_offers(buyers: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
+    """Enough best sellers per customer that ``places`` are unbought. A walk-in card's long list is made in blocks."""
+    depth, before_block = F.col("distinct_products") + places, F.col("before_block")
+    block_starts = F.sequence(F.lit(0), depth - 1, F.lit(RANKS_PER_BLOCK).cast("long"))
+    ranks_in_block = F.sequence(before_block + 1, F.least(before_block + RANKS_PER_BLOCK, depth))
+    ranks = (
+        buyers.withColumn("before_block", F.explode(block_starts))
+        .repartition(shuffle_partitions(buyers.sparkSession), "customer_id", "before_block")
+        .select("customer_id", F.explode(ranks_in_block).alias("rank"))
+    )
+    offers = join_lookup(ranks, popularity, ["rank"], "inner", hot=heaviest_hashes(popularity, ["rank"], "baskets"))
+    return offers.select("customer_id", "product_id", "share")
+
+
 def recommend_products(receipts: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
     """For each customer, the ``places`` best products that they have not bought, or all if fewer."""
     known = receipts.where((F.col("d") < cutoff) & F.col("customer_id").isNotNull())
     baskets, basket_total = materialize_counting(product_sets(known, "customer_id"), "baskets")
     purchases = baskets.select("customer_id", F.explode("products").alias("product_id"))
-    bought = purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
-    buyers = bought.groupBy("customer_id").agg(F.count("*").alias("distinct_products"), F.sum("times").alias("all_times"))
-    popularity = with_rank(purchases.groupBy("product_id").agg(F.count("*").alias("baskets")), F.desc("baskets"), "product_id")
-    popularity = popularity.withColumn("share", F.col("baskets") / basket_total)
-
-    interests = join_lookup(bought, buyers, ["customer_id"])
-    boosted = join_lookup(interests, _rules(baskets, popularity), ["product_id"], "inner").select(
-        "customer_id",
-        F.col("suggested").alias("product_id"),
-        "share",
-        (F.col("boost") * F.col("times") / F.col("all_times")).alias("boost"),
+    bought = materialize(purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")), "bought")
+    buyers = materialize(
+        bought.groupBy("customer_id").agg(F.count("*").alias("distinct_products"), F.sum("times").alias("all_times")),
+        "buyers",
     )
-    ranks = buyers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("distinct_products") + places)).alias("rank"))
-    popular = join_lookup(ranks, popularity, ["rank"], "inner").select("customer_id", "product_id", "share")
+    sales = bought.groupBy("product_id").agg(F.sum("times").alias("baskets"))
+    popularity = with_rank(sales, F.desc("baskets"), "product_id").withColumn("share", F.col("baskets") / basket_total)
+    rules = materialize(_rules(baskets, popularity), "rules")
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        boosted.unionByName(popular, allowMissingColumns=True)
+        _boosted_offers(bought, buyers, rules, popularity)
+        .unionByName(_popular_offers(buyers, popularity, places), allowMissingColumns=True)
         .unionByName(bought, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg((total("boost") + POPULARITY_WEIGHT * F.max("share")).alias("score"), F.max("times").alias("times"))

@@ -23,7 +23,7 @@ LOWEST_SCORE, HIGHEST_SCORE = 1, 10
 
 def _customer_states(receipts: DataFrame, customers: DataFrame, days: list[date], horizon: int) -> DataFrame:
     """Per buyer and day in ``days`` (``as_of``): features from before it, and whether they ``returned`` after it."""
-    visits = receipts.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "d").agg(F.count("*").alias("receipts"))
+    visits = receipts.dropna(subset="customer_id").groupBy("customer_id", "d").agg(F.count("*").alias("receipts"))
     age, score = F.datediff("as_of", "d"), F.col("loyalty_score")
     visited, past = F.col("receipts").isNotNull(), age > 0
     states = (

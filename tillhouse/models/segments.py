@@ -19,7 +19,11 @@ def shopping_habits(receipts: DataFrame) -> DataFrame:
     return (
         receipts.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.count("*").alias("receipt_count"), F.avg(basket_size()).alias("mean_basket_size"), F.max("d").alias("seen"))
+        .agg(
+            F.count("*").alias("receipt_count"),
+            F.avg(basket_size()).alias("mean_basket_size"),
+            F.max("d").alias("seen"),
+        )
         .withColumn("idle_days", F.datediff(last_day, "seen"))
         .drop("seen")
     )
@@ -29,7 +33,9 @@ def _scaled_point(habits: DataFrame) -> Column:
     """The logarithms of the habits, each with mean 0 and variance 1, so that none outweighs the others."""
     logs = [F.log1p(name) for name in HABITS]
     spreads = habits.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)).first()
-    scaled = [(log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs, spreads)]
+    scaled = [
+        (log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs, spreads)
+    ]
     return array_to_vector(F.array(*scaled))
 
 

@@ -11,35 +11,38 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import basket_size
 from tillhouse.operators.clean import clean_transactions
-from tillhouse.operators.lookup import join_lookup
+from tillhouse.operators.lookup import hot_hashes, join_lookup
 from tillhouse.storage import materialize
 
 _KEY = "date_of_purchase"
 
 
-def _contested_keys(receipts: DataFrame) -> DataFrame:
-    """The ``stored_day`` of each key whose items come on several days; other keys lose nothing."""
-    return (
+def _with_stored_day(receipts: DataFrame, how: str) -> DataFrame:
+    """Join the ``stored_day`` of the few keys whose items come on several days; other keys lose nothing."""
+    contested = (
         receipts.where(F.col(_KEY).isNotNull() & (basket_size() > 0))
         .groupBy(_KEY)
         .agg(F.min("d").alias("stored_day"), F.max("d").alias("last_day"))
         .where(F.col("stored_day") < F.col("last_day"))
         .drop("last_day")
     )
+    return join_lookup(receipts, materialize(contested, "keys"), [_KEY], how, hot=hot_hashes(receipts, [_KEY]))
 
 
 def first_delivered_items(receipts: DataFrame) -> DataFrame:
     """The cleaned items that daily merges would store, each with its delivery day as ``loaded_day``."""
-    dated = join_lookup(receipts, _contested_keys(receipts), [_KEY])
-    first = dated.where(F.col("stored_day").isNull() | (F.col("d") == F.col("stored_day")))
+    stored_day = F.col("stored_day")
+    first = _with_stored_day(receipts, "left").where(stored_day.isNull() | (F.col("d") == stored_day))
     return clean_transactions(first, keep=["d"]).withColumnRenamed("d", "loaded_day")
 
 
 def skipped_items(receipts: DataFrame) -> DataFrame:
     """The items that daily merges would skip: ``resent`` if an equal item is stored, otherwise ``lost``."""
-    identity = ["customer_id", _KEY, "price", "product_id"]
-    contested = join_lookup(receipts, _contested_keys(receipts), [_KEY], "inner")
-    items = materialize(clean_transactions(contested, ["d", "stored_day"]).select(*identity, "d", "stored_day"), "items")
+    identity, days = ["customer_id", _KEY, "price", "product_id"], ["d", "stored_day"]
+    contested = clean_transactions(_with_stored_day(receipts, "inner"), keep=days)
+    items = materialize(contested.select(*identity, *days), "items")
     is_stored = F.col("d") == F.col("stored_day")
     stored = items.where(is_stored).select(*identity).distinct().withColumn("cause", F.lit("resent"))
-    return join_lookup(items.where(~is_stored), stored, identity, nulls_match=True).fillna({"cause": "lost"})
+    skipped = items.where(~is_stored)
+    judged = join_lookup(skipped, stored, identity, hot=hot_hashes(skipped, identity), nulls_match=True)
+    return judged.fillna({"cause": "lost"})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
 from tillhouse.operators.lookup import join_lookup
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage import materialize_counting
 
 SHORT_BASKET = 32
@@ -64,13 +65,13 @@ def _long_basket_members(baskets: DataFrame, allowance: int, tile_side: int) ->
 
 def _long_basket_pairs(members: DataFrame) -> DataFrame:
     """Pairs among what is not set aside, made in tiles of bounded size that spread over all tasks."""
-    blocks = members.where(~F.col("aside")).groupBy("basket", "copies", "block").agg(F.collect_list("product").alias("ids"))
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = members.where(~F.col("aside"))
+    blocks = paired.groupBy("basket", "copies", "block").agg(F.collect_list("product").alias("ids"))
     earlier_blocks = F.explode(F.sequence(F.lit(0), "block")).alias("block")
     return (
         blocks.select("basket", earlier_blocks, F.col("ids").alias("later_ids"))
         .join(blocks, ["basket", "block"])
-        .repartition(tasks, "basket", "block", F.array_min("later_ids"))
+        .repartition(shuffle_partitions(members.sparkSession), "basket", "block", F.array_min("later_ids"))
         .select("copies", "later_ids", F.explode("ids").alias("product_a"))
         .select("product_a", F.explode("later_ids").alias("product_b"), "copies")
         .where(F.col("product_a") < F.col("product_b"))
@@ -90,7 +91,8 @@ def _add_baskets_set_aside(counts: DataFrame, members: DataFrame, threshold: int
             .withColumnRenamed("aside", f"{side}_aside")
             .drop("gain")
         )
-    unconfirmed = F.when(F.array_contains("product_a_aside", F.col("basket")), F.col("product_b")).otherwise(F.col("product_a"))
+    holds_a = F.array_contains("product_a_aside", F.col("basket"))
+    unconfirmed = F.when(holds_a, F.col("product_b")).otherwise(F.col("product_a"))
     probes = counts.withColumn("basket", F.explode_outer(F.array_union("product_a_aside", "product_b_aside"))).select(
         *PAIR, "together", "basket", unconfirmed.alias("product")
     )
@@ -104,7 +106,7 @@ def _add_baskets_set_aside(counts: DataFrame, members: DataFrame, threshold: int
 def count_pairs(
     baskets: DataFrame, threshold: int, short_basket: int = SHORT_BASKET, tile_side: int = TILE_SIDE
 ) -> DataFrame:
-    """``product_a`` < ``product_b`` and ``together`` for each pair in at least ``threshold`` of the ``product_sets``."""
+    """``product_a`` < ``product_b`` and ``together`` for each pair in at least ``threshold`` ``product_sets``."""
     is_short = F.size("products") <= short_basket
     allowance = min(threshold - 1, MAX_SET_ASIDE)
     members, long_items = materialize_counting(

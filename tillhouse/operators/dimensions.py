@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.clean import with_integer_score
-from tillhouse.operators.lookup import join_lookup
 
 
 def daily_scores(customers: DataFrame) -> DataFrame:
@@ -50,7 +49,8 @@ def score_periods(customers: DataFrame) -> DataFrame:
         daily_scores(customers)
         .withColumn("starts", starts)
         .where("starts")
-        .select("customer_id", F.col("d").alias("valid_from"), F.lead("d").over(by_day).alias("valid_to"), "loyalty_score")
+        .withColumn("valid_to", F.lead("d").over(by_day))
+        .select("customer_id", F.col("d").alias("valid_from"), "valid_to", "loyalty_score")
     )
 
 
@@ -65,11 +65,6 @@ def first_products(products: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the ``product_category`` of each row's product; null for a null or unlisted id."""
-    return join_lookup(rows, first_products(products, "product_category").drop("d"), ["product_id"])
-
-
-def with_score(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the first ``loyalty_score`` of each row's customer; null for a null or unlisted id."""
-    return join_lookup(rows, first_scores(customers), ["customer_id"])
+def first_categories(products: DataFrame) -> DataFrame:
+    """Each product's ``product_category`` in its earliest record: the one an insert-only table keeps."""
+    return first_products(products, "product_category").drop("d")

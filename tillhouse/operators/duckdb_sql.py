@@ -1,6 +1,6 @@
 """Cleaning, validation and profiles restated for DuckDB."""
 
-from tillhouse.functions.duckdb_sql import INTEGER_SCORE, PURCHASE_DATE
+from tillhouse.functions.duckdb_sql import INTEGER_SCORE, PURCHASE_DATE, WHITE_SPACE
 
 ITEM_COLUMNS = "customer_id, date_of_purchase, price, product_id, date"
 
@@ -51,12 +51,49 @@ SELECT customer_id, date_of_purchase, basket, min(d) AS first_d, max(d) AS last_
 FROM receipts GROUP BY customer_id, date_of_purchase, basket
 """
 
+ITEMS_OF_DISTINCT_RECEIPTS = f"""
+SELECT customer_id, date_of_purchase, TRY_CAST(element.price AS INTEGER) AS price, element.product_id AS product_id,
+       {PURCHASE_DATE} AS date
+FROM (SELECT customer_id, date_of_purchase, unnest(basket) AS element FROM ({DISTINCT_RECEIPTS}))
+"""
+
 DELIVERY_LAGS = f"""
 SELECT d, CAST(d - {PURCHASE_DATE} AS INTEGER) AS lag_days, count(*) AS receipt_count,
        CAST(coalesce(sum(len(basket)), 0) AS BIGINT) AS item_count
 FROM receipts GROUP BY 1, 2
 """
 
+DELIVERY_VOLUME_VERDICTS = """
+WITH calendar AS (
+    SELECT first_day + CAST(unnest(range(last_day - first_day + 1)) AS INTEGER) AS d
+    FROM (SELECT min(d) AS first_day, max(d) AS last_day FROM receipts)
+), volumes AS (
+    SELECT d, coalesce(n, 0) AS receipt_count, median(n) OVER (PARTITION BY dayofweek(d)) AS usual_count
+    FROM calendar LEFT JOIN (SELECT d, count(*) AS n FROM receipts GROUP BY d) USING (d))
+SELECT *, CASE WHEN receipt_count = 0 THEN 'missing' WHEN receipt_count * 1.5 < usual_count THEN 'low'
+               WHEN receipt_count > usual_count * 1.5 THEN 'high' ELSE 'normal' END AS verdict
+FROM volumes
+"""
+
+MISSPELT_IDS = f"WITH items AS ({CLEANED_ITEMS})" + " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS column_name, found_id, listed_id, count(*) AS item_count
+    FROM (SELECT {key} AS found_id, upper(trim({key}, {WHITE_SPACE})) AS listed_id FROM items)
+    WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {key} = found_id)
+      AND EXISTS (SELECT 1 FROM {table} WHERE {key} = listed_id)
+    GROUP BY found_id, listed_id"""
+    for key, table in [("customer_id", "customers"), ("product_id", "products")]
+)
+
+OVERPRICED_ITEMS = f"""
+WITH items AS ({CLEANED_ITEMS}), usual AS (
+    SELECT product_id, price AS usual_price FROM items WHERE price > 0 GROUP BY product_id, price
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, price) = 1
+        AND sum(count(*)) OVER (PARTITION BY product_id) >= 10)
+SELECT {ITEM_COLUMNS}, usual_price FROM items JOIN usual USING (product_id)
+WHERE price >= 20 * CAST(usual_price AS BIGINT)
+"""
+
 COLUMN_PROFILES = f"WITH items AS ({CLEANED_ITEMS})" + " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,

@@ -1,30 +1,89 @@
-"""The join that the library uses wherever one side may have a hot key."""
+"""Joining a large table, however skewed, to a lookup that has few rows per key.
+
+Nothing is broadcast by force: Spark broadcasts a lookup only below its size threshold. Beyond that
+both sides are shuffled, and a hot key is kept from filling one task in two ways. Keys that are known
+to be hot are salted. Whatever else turns out too large is split by adaptive execution.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import column
+from tillhouse.session import fits_broadcast, shuffle_partitions
+
+# A key is hot if it holds at least one row in this many, so there are never more hot keys than this.
+MAX_HOT_KEYS = 200
+_SALT, _LOOKUP_SALT = "_salt", "_lookup_salt"
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(column, keys))
+
+
+def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``hash`` of each hot key, null included, from a sketch of fixed size. Reads only the keys."""
+    commonest = F.expr(f"approx_top_k(hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
+    return (
+        rows.select(_key_hash(keys).alias("hash"))
+        .agg(F.count("*").alias("row_count"), commonest.alias("commonest"))
+        .select("row_count", F.inline("commonest").alias("hash", "copies"))
+        .where(F.col("copies") * MAX_HOT_KEYS >= F.col("row_count"))
+        .select("hash")
+    )
+
+
+def heaviest_hashes(counts: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """Like ``hot_hashes``, for when a table with one row and one ``weight`` per key is already at hand."""
+    return counts.orderBy(F.desc(weight)).limit(MAX_HOT_KEYS).select(_key_hash(keys).alias("hash"))
+
+
+def _salted(
+    rows: DataFrame, row_is_hot: Column, lookup: DataFrame, entry_is_hot: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row one of many salts, and copy each hot lookup entry once per salt.
+
+    The salt is the task that read the row: it parts even equal rows, and a retry gives it again.
+    """
+    ways = shuffle_partitions(rows.sparkSession)
+    salt = F.when(row_is_hot, F.spark_partition_id() % ways).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(entry_is_hot, ways - 1).otherwise(0))
+    return rows.withColumn(_SALT, salt), lookup.withColumn(_LOOKUP_SALT, F.explode(all_salts))
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    hot: DataFrame | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, however skewed, to a ``lookup`` that has few rows per key.
+    """Join ``rows`` to ``lookup`` on ``keys``; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
-    Nothing is broadcast by force: Spark does so only below its size threshold. Beyond that, adaptive
-    execution splits a hot key over many tasks, but only if both sides come straight from a shuffle,
-    which a lookup that was just grouped by its key does not. Joining on the keys' hash as well gives
-    it that shuffle. It also lets the sort compare numbers instead of ids with long common prefixes.
+    ``hot`` names the keys to salt, from ``hot_hashes`` or ``heaviest_hashes``. It is computed only if
+    the lookup is too large to broadcast, and it decides where rows go, never which rows match.
     """
-    own = [column(key) for key in keys]
     aliases = [f"_lookup_key_{place}" for place in range(len(keys))]
-    other = [F.col(alias) for alias in aliases]
-    # Equal values of different types hash differently, so both sides are hashed in the lookup's types.
-    types = [field.dataType for field in lookup.select(*own).schema]
-    same_hash = F.xxhash64(*(key.try_cast(data_type) for key, data_type in zip(own, types))) == F.xxhash64(*other)
-    same_keys = [left.eqNullSafe(right) if nulls_match else left == right for left, right in zip(own, other)]
-    return rows.join(lookup.withColumnsRenamed(dict(zip(keys, aliases))), [same_hash, *same_keys], how).drop(*aliases)
+    lookup = lookup.withColumnsRenamed(dict(zip(keys, aliases)))
+    own_keys, lookup_keys = list(map(column, keys)), list(map(F.col, aliases))
+    conditions = [own.eqNullSafe(other) if nulls_match else own == other for own, other in zip(own_keys, lookup_keys)]
+    if fits_broadcast(lookup):
+        return rows.join(lookup, conditions, how).drop(*aliases)
+
+    # Adaptive execution splits a key only if both sides come straight from a shuffle, which a lookup
+    # that was just grouped by its key does not. Joining on the hash as well gives it that shuffle.
+    # Equal values of different types hash differently, so both sides are hashed in the same types.
+    key_fields = rows.select(*own_keys).schema
+    own_hash = _key_hash(keys)
+    lookup_hash = F.xxhash64(*(key.try_cast(field.dataType) for key, field in zip(lookup_keys, key_fields)))
+    conditions.insert(0, own_hash == lookup_hash)
+    hashes = [] if hot is None else [row.hash for row in hot.take(MAX_HOT_KEYS)]
+    if hashes:
+        rows, lookup = _salted(rows, own_hash.isin(hashes), lookup, lookup_hash.isin(hashes))
+        conditions.append(F.col(_SALT) == F.col(_LOOKUP_SALT))
+    return rows.join(lookup, conditions, how).drop(_SALT, _LOOKUP_SALT, *aliases)

@@ -2,6 +2,10 @@
 
 A source row goes in unless its key is already stored. Stored rows never change. Keys need not be
 unique: all items of a new receipt share one timestamp and all go in. A null key matches nothing.
+
+Keys are compared first, on their own. That shuffles each key at most once per task and tells which
+are fewer, the stored keys or the new ones. The source is then filtered by the fewer, which mostly
+fit a broadcast, so its rows are not shuffled at all and stay in the order of their arrival.
 """
 
 from __future__ import annotations
@@ -9,15 +13,21 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse import storage
+from tillhouse.functions.measures import total
 from tillhouse.functions.text import column
-from tillhouse.operators.lookup import join_lookup
+from tillhouse.operators.lookup import heaviest_hashes, join_lookup
+from tillhouse.session import estimated_bytes, fits_broadcast
 
-IS_STORED = "_is_stored"
+# A target that is this many times larger than a small source is narrowed to the source's keys first.
+NARROWING_RATIO = 10
+_COPIES, _IS_STORED = "offered_copies", "key_is_stored"
 
 # Within each list, a value fits any later type without loss.
 _WIDENINGS = (
@@ -30,6 +40,14 @@ class MergeRefused(ValueError):
     """The key or the columns of a source do not suit the table. Raised before anything is written."""
 
 
+class NewRows(NamedTuple):
+    """The ``rows`` of a source whose key is not stored, their number, and the number of all source rows."""
+
+    rows: DataFrame
+    row_count: int
+    source_rows: int
+
+
 def checked_keys(keys: str | Sequence[str] | None, *schemas: T.StructType) -> list[str]:
     """The merge key as a list of names, each of which is a column in every schema."""
     names = [keys] if isinstance(keys, str) else list(keys or ())
@@ -84,19 +102,55 @@ def has_null_key(keys: Sequence[str]) -> Column:
     return reduce(operator.or_, (column(key).isNull() for key in keys))
 
 
-def mark_stored(source: DataFrame, target: DataFrame, keys: Sequence[str], small_source: bool = False) -> DataFrame:
-    """Add ``IS_STORED``: whether a source row's key occurs in ``target``.
+def compare_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of ``source``, with its number of rows there and whether ``target`` has it.
 
-    Only the target's key columns are read, and each key is shuffled at most once per task. With
-    ``small_source``, they are first narrowed to the keys on offer; that reads the source twice, but
-    a small batch then meets a large table without the table being shuffled at all.
+    Only key columns are read. A small batch meets a large table without the table being shuffled.
     """
     key_columns = [column(key) for key in keys]
-    stored = target.select(*key_columns).where(~has_null_key(keys))
-    if small_source:
-        stored = join_lookup(stored, source.select(*key_columns).distinct(), keys, "semi")
-    marked = join_lookup(source, stored.distinct().withColumn(IS_STORED, F.lit(True)), keys)
-    return marked.withColumn(IS_STORED, F.col(IS_STORED).isNotNull())
+    offered, stored = source.select(*key_columns), target.select(*key_columns).where(~has_null_key(keys))
+    if estimated_bytes(stored) > NARROWING_RATIO * estimated_bytes(offered) and fits_broadcast(offered):
+        stored = join_lookup(stored, offered.distinct(), keys, "semi")
+    return (
+        offered.withColumn(_COPIES, F.lit(1))
+        .union(stored.withColumn(_COPIES, F.lit(0)))
+        .groupBy(*key_columns)
+        .agg(F.sum(_COPIES).alias(_COPIES), (F.min(_COPIES) == 0).alias(_IS_STORED))
+        .where(F.col(_COPIES) > 0)
+    )
+
+
+def find_new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str], work_folder: str) -> NewRows:
+    """Compare the keys now, and return the rows to insert. They can be read while ``work_folder`` exists.
+
+    ``source`` is read once for its keys and once for its rows, and must give the same rows both times.
+    """
+    is_stored, copies, seen = F.col(_IS_STORED), F.col(_COPIES), Observation()
+    compared = compare_keys(source, target, keys).observe(
+        seen,
+        F.count_if(is_stored).alias("stored_keys"),
+        F.count_if(~is_stored).alias("new_keys"),
+        total(copies).alias("source_rows"),
+        total(F.when(~is_stored, copies)).alias("new_rows"),
+    )
+    compared.write.partitionBy(_IS_STORED).parquet(f"{work_folder}/keys")
+    counts = seen.get
+
+    def read_keys(stored: str) -> DataFrame:
+        path = f"{storage.escape_glob(work_folder)}/keys/{_IS_STORED}={stored}"
+        return source.sparkSession.read.schema(compared.drop(_IS_STORED).schema).parquet(path)
+
+    if not counts["stored_keys"]:
+        rows = source
+    elif not counts["new_keys"]:
+        rows = source.limit(0)
+    else:
+        hot = heaviest_hashes(read_keys("*"), keys, _COPIES)
+        if counts["stored_keys"] <= counts["new_keys"]:
+            rows = join_lookup(source, read_keys("true"), keys, "anti", hot=hot)
+        else:
+            rows = join_lookup(source, read_keys("false"), keys, "semi", hot=hot, nulls_match=True)
+    return NewRows(rows, counts["new_rows"], counts["source_rows"])
 
 
 def insert_only(
@@ -105,4 +159,4 @@ def insert_only(
     """The rows that merging ``source`` adds to ``target``, ready to append to it in any table format."""
     names = checked_keys(keys, source.schema, target.schema)
     aligned = align_columns(source, target.schema, allow_new_columns)
-    return mark_stored(aligned, target, names).where(~F.col(IS_STORED)).drop(IS_STORED)
+    return find_new_rows(aligned, target, names, storage.scratch_folder(source.sparkSession, "merge")).rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.casts import number_to_int
 from tillhouse.functions.measures import basket_size, total
 from tillhouse.operators.clean import clean_transactions, with_purchase_date
-from tillhouse.operators.lookup import join_lookup
+from tillhouse.operators.lookup import hot_hashes, join_lookup
 from tillhouse.storage import escape_glob
 
 # Receipts have no id: two rows are the same receipt if these are equal, nulls included.
@@ -52,14 +52,19 @@ def count_cleaning_losses(receipts: DataFrame) -> DataFrame:
     )
 
 
-def _mark_listed(rows: DataFrame, records: DataFrame, key: str, mark: str) -> DataFrame:
-    return join_lookup(rows, records.select(key).distinct().withColumn(mark, F.lit(True)), [key])
+def _listed_ids(records: DataFrame, key: str, mark: str) -> DataFrame:
+    return records.select(key).distinct().withColumn(mark, F.lit(True))
 
 
 def validate_items(receipts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every cleaned item with ``reasons``, its faults joined by commas; empty for a sound item."""
+    hot_customers = hot_hashes(receipts, ["customer_id"])
+    hot_products = hot_hashes(clean_transactions(receipts), ["product_id"])
+    customer_ids = _listed_ids(customers, "customer_id", "has_customer")
+    product_ids = _listed_ids(products, "product_id", "has_product")
     # Customers are looked up before flattening, while there is one row per receipt.
-    items = clean_transactions(_mark_listed(receipts, customers, "customer_id", "has_customer"), ["has_customer"])
+    marked = join_lookup(receipts, customer_ids, ["customer_id"], hot=hot_customers)
+    items = join_lookup(clean_transactions(marked, ["has_customer"]), product_ids, ["product_id"], hot=hot_products)
     required = {
         "bad_date": "date",
         "bad_price": "price",
@@ -67,8 +72,7 @@ def validate_items(receipts: DataFrame, customers: DataFrame, products: DataFram
         "unknown_product": "has_product",
     }
     reasons = F.concat_ws(",", *(F.when(F.col(name).isNull(), fault) for fault, name in required.items()))
-    checked = _mark_listed(items, products, "product_id", "has_product")
-    return checked.withColumn("reasons", reasons).drop("has_customer", "has_product")
+    return items.withColumn("reasons", reasons).drop("has_customer", "has_product")
 
 
 def write_validated(validated: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

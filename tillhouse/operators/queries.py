@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import backfill, clean, dimensions, profile, quality
+from tillhouse.operators import anomalies, backfill, clean, dimensions, profile, quality
 from tillhouse.sources.datasets import read_dataset, read_feeds
 from tillhouse.storage import scratch_folder
 
@@ -52,6 +52,21 @@ def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_lags(read_dataset(spark, data_dir, "receipts"))
 
 
+def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's number of receipts against what is usual, to catch a missing, cut or doubled delivery."""
+    return anomalies.judge_delivery_volumes(read_dataset(spark, data_dir, "receipts"))
+
+
+def repairable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown customer and product ids that are only a listed id in the wrong case or with padding."""
+    return anomalies.misspelt_ids(*read_feeds(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items sold at twenty times their product's usual price or more, which were likely mis-keyed."""
+    return anomalies.overpriced_items(clean_transactions(spark, data_dir))
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and range of each column of the cleaned items."""
     return profile.describe_columns(clean_transactions(spark, data_dir))

@@ -25,8 +25,8 @@ class JobConfig:
     """What the job reads, where it stores it, and what it asks afterwards.
 
     ``item_fields`` declares the basket fields beyond price and product, such as ``"quantity bigint"``
-    or ``""`` for none. Left out, they are found by an extra pass over the receipts. ``null_keys`` and
-    ``small_source`` are passed to every merge.
+    or ``""`` for none. Left out, they are found by an extra pass over the receipts. ``null_keys``
+    says whether merges ``insert`` the rows without a key or ``reject`` them.
     """
 
     feeds: Mapping[str, FeedConfig]
@@ -34,7 +34,6 @@ class JobConfig:
     sql: str = "SELECT * FROM transactions"
     item_fields: str | None = None
     null_keys: str = "insert"
-    small_source: bool = False
     retention_hours: float = RETENTION_HOURS
     spark: SessionSettings = field(default_factory=SessionSettings)
 

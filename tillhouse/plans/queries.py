@@ -170,7 +170,7 @@ def _load_csv_feed(archive: DataFrame, name: str, columns: Sequence[str], may_co
 
     store = _new_store(spark)
     for records in side_by_side(spark, import_delivery, range(len(deliveries))).values():
-        store.merge(clean_feeds({name: records}))
+        store.merge(clean_feeds({name: records}), copy_source=True)
     return store.tables[name].load().select(*may_columns)
 
 

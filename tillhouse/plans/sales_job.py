@@ -106,7 +106,7 @@ def run_sales_job(
     if full_refresh:
         commits = store.replace(cleaned, run_number)
     else:
-        commits = store.merge(cleaned, run_number, null_keys=config.null_keys, small_source=config.small_source)
+        commits = store.merge(cleaned, run_number, null_keys=config.null_keys, copy_source=True)
 
     reports = {}
     for name, commit in commits.items():

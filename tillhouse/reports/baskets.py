@@ -19,7 +19,8 @@ MAX_LISTED_PRODUCTS = 20_000
 
 
 def _basket_counts(baskets: DataFrame) -> DataFrame:
-    return baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("baskets"))
+    members = baskets.select(F.explode("products").alias("product_id"))
+    return members.groupBy("product_id").agg(F.count("*").alias("baskets"))
 
 
 def _with_basket_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def families(receipts: DataFrame, min_baskets: int = 5, min_overlap: Fraction =
     )
     roots = connected_components(links.select(*PAIR)).toDF("product_id", "family_id")
     sizes = roots.groupBy("family_id").agg((F.count("*") + 1).alias("family_size"))
-    members = counts.join(roots, "product_id", "left").select("product_id", F.coalesce("family_id", "product_id").alias("family_id"))
+    family_id = F.coalesce("family_id", "product_id").alias("family_id")
+    members = counts.join(roots, "product_id", "left").select("product_id", family_id)
     return join_lookup(members, sizes, ["family_id"]).fillna({"family_size": 1})
 
 
@@ -65,7 +67,7 @@ def _without_rare_products(baskets: DataFrame, threshold: int) -> DataFrame:
 
 
 def _extend(growing: DataFrame, partners: DataFrame) -> DataFrame:
-    """Add each product of ``rest`` to the set in turn. The new ``rest`` is those of its later partners in the basket."""
+    """Add each product of ``rest`` to the set in turn. The new ``rest`` is its later partners in the basket."""
     added = growing.select("product_ids", "rest", "copies", F.explode("rest").alias("product_a"))
     return join_lookup(added, partners, ["product_a"]).select(
         F.array_append("product_ids", F.col("product_a")).alias("product_ids"),
@@ -75,7 +77,9 @@ def _extend(growing: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def _merge_copies(growing: DataFrame, min_rest: int) -> DataFrame:
-    return growing.where(F.size("rest") >= min_rest).groupBy("product_ids", "rest").agg(F.sum("copies").alias("copies"))
+    """Keep the sets with at least ``min_rest`` products left to add, equal ones as one row."""
+    extendable = growing.where(F.size("rest") >= min_rest)
+    return extendable.groupBy("product_ids", "rest").agg(F.sum("copies").alias("copies"))
 
 
 def frequent_sets(receipts: DataFrame, min_baskets: int = 20, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
@@ -88,6 +92,7 @@ def frequent_sets(receipts: DataFrame, min_baskets: int = 20, min_share: Fractio
     threshold = max(min_baskets, math.ceil(basket_total * min_share))
     baskets = _without_rare_products(baskets, threshold)
     pairs = materialize(count_pairs(baskets, threshold), "pairs")
+    # Partners are frequent products: at most the mean basket length over ``min_share``, at any table size.
     partners = pairs.groupBy("product_a").agg(F.sort_array(F.collect_list("product_b")).alias("partners"))
     found = [pairs.select(F.array(*PAIR).alias("product_ids"), F.col("together").alias("basket_count"))]
 

@@ -55,7 +55,8 @@ def revenue_by_score(receipts: DataFrame, customers: DataFrame) -> DataFrame:
     the work is their sum, not their product as in a range join.
     """
     # The score travels in a struct so that a null score, too, replaces the one before it.
-    scores = daily_scores(customers).select("customer_id", F.col("d").alias("date"), F.struct("loyalty_score").alias("record"))
+    record = F.struct("loyalty_score").alias("record")
+    scores = daily_scores(customers).select("customer_id", F.col("d").alias("date"), record)
     timeline = (
         Window.partitionBy("customer_id")
         .orderBy(F.asc_nulls_first("date"), F.col("record").isNull())

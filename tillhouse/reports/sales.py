@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import combined_totals, item_totals
 from tillhouse.operators.clean import clean_transactions, with_integer_score
-from tillhouse.operators.dimensions import with_category, with_score
+from tillhouse.operators.dimensions import first_categories, first_scores
+from tillhouse.operators.lookup import hot_hashes, join_lookup
 from tillhouse.tables.catalog import register_views
 
 # The sketch's rank error is at most one part in this many.
@@ -26,7 +27,8 @@ _PURCHASE_COUNTS = """
         FROM customers
         GROUP BY customer_id
     ), categories AS (
-        SELECT product_id, min(struct(d, product_category IS NULL, product_category)).product_category AS product_category
+        SELECT product_id,
+               min(struct(d, product_category IS NULL, product_category)).product_category AS product_category
         FROM products
         GROUP BY product_id
     )
@@ -37,10 +39,17 @@ _PURCHASE_COUNTS = """
 """
 
 
+def _with_category(items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``product_category`` to items that come from ``receipts``; null for a null or unlisted id."""
+    best_selling = hot_hashes(clean_transactions(receipts), ["product_id"])
+    return join_lookup(items, first_categories(products), ["product_id"], hot=best_selling)
+
+
 def enrich_items(receipts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every cleaned item with its customer's ``loyalty_score`` and its ``product_category``."""
     # Scores are looked up before flattening, while there is one row per receipt.
-    return with_category(clean_transactions(with_score(receipts, customers), ["loyalty_score"]), products)
+    scored = join_lookup(receipts, first_scores(customers), ["customer_id"], hot=hot_hashes(receipts, ["customer_id"]))
+    return _with_category(clean_transactions(scored, ["loyalty_score"]), receipts, products)
 
 
 def purchase_counts(receipts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -62,10 +71,11 @@ def revenue_rollup(receipts: DataFrame, products: DataFrame) -> DataFrame:
         return rows.groupBy(*keys, "customer_id").agg(*measures)
 
     def report(rows: DataFrame, keys: list[str], grain: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.lit(grain).alias("grain"), F.count("customer_id").alias("buyers"), *combined_totals())
+        buyers = F.count("customer_id").alias("buyers")
+        return rows.groupBy(*keys).agg(F.lit(grain).alias("grain"), buyers, *combined_totals())
 
     day, category = ["date", "product_category"], ["product_category"]
-    by_day = per_buyer(with_category(clean_transactions(receipts), products), day, item_totals())
+    by_day = per_buyer(_with_category(clean_transactions(receipts), receipts, products), day, item_totals())
     by_category = per_buyer(by_day, category, combined_totals())
     overall = per_buyer(by_category, [], combined_totals())
     return (
@@ -81,7 +91,7 @@ def best_sellers(receipts: DataFrame, products: DataFrame, places: int = 10) ->
     items = clean_transactions(receipts).where(F.col("product_id").isNotNull())
     ranking = Window.partitionBy("product_category").orderBy(F.desc("revenue"), "product_id")
     return (
-        with_category(items.groupBy("product_id").agg(*item_totals()), products)
+        join_lookup(items.groupBy("product_id").agg(*item_totals()), first_categories(products), ["product_id"])
         .select("product_category", F.row_number().over(ranking).alias("place"), "product_id", "item_count", "revenue")
         .where(F.col("place") <= places)
     )
@@ -92,7 +102,7 @@ def price_quantiles(receipts: DataFrame, products: DataFrame) -> DataFrame:
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("price", list(levels.values()), QUANTILE_ACCURACY)
     return (
-        with_category(clean_transactions(receipts).where(F.col("price").isNotNull()), products)
+        _with_category(clean_transactions(receipts).where(F.col("price").isNotNull()), receipts, products)
         .groupBy("product_category")
         .agg(F.count("*").alias("item_count"), quantiles.alias("prices"))
         .withColumns({name: F.col("prices")[place] for place, name in enumerate(levels)})

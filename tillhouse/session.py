@@ -1,14 +1,15 @@
-"""Starting a Spark session, and running independent Spark jobs side by side."""
+"""Starting a Spark session, asking it about sizes, and running independent jobs side by side."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -43,6 +44,25 @@ def start_session(settings: SessionSettings) -> SparkSession:
     return spark
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Have a module's functions travel inside the tasks that call them, so executors need not have the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects ``rows`` to have. No job runs."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` pass Spark's own size check for a broadcast, ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Call ``work`` for every key at once, so that small jobs fill the gaps that a large one leaves.
 

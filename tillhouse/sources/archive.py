@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from urllib.parse import quote
 
@@ -18,36 +19,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import storage
-from tillhouse.sources.lines import PIECE_INFIX
+from tillhouse.session import send_with_tasks
+from tillhouse.sources.lines import COLON_MARK, PIECE_INFIX, VISIBLE_MARK
 
-LINES_PER_PIECE = 250_000
-Batches = Iterator[pa.RecordBatch]
+send_with_tasks(__name__)
 
+LINES_PER_PIECE = 100_000
 
-def _file_writer(folder: str) -> Callable[[Batches], Batches]:
-    """A task that streams rows sorted by ``name`` into files and reports the names it wrote."""
-    uri = quote(re.sub(r"^s3[an]:", "s3:", folder), safe="/:@")
 
-    def chunks(batches: Batches) -> Iterator[tuple[str, bytes]]:
-        for batch in batches:
-            runs = run_end_encode(batch["name"])
-            ends = runs.run_ends.to_pylist()
-            for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                yield name, b"".join(batch["content"][start:end].to_numpy(zero_copy_only=False))
+def restored_name(path: str) -> str:
+    """Where an archived path is restored, relative to the folder. An ordinary path stays as it is.
 
-    def write(batches: Batches) -> Batches:
-        file_system, root = FileSystem.from_uri(uri)
-        for name, parts in groupby(chunks(batches), key=lambda chunk: chunk[0]):
-            parent = f"{root}/{name}".rpartition("/")[0]
-            draft = f"{parent}/.{uuid.uuid4().hex}"
-            file_system.create_dir(parent)
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                for _, content in parts:
-                    stream.write(content)
-            file_system.move(draft, f"{root}/{name}")
-            yield pa.record_batch({"name": [name]})
-
-    return write
+    Names that Spark would skip or refuse, or that would lead out of the folder, get the marks that
+    ``read_lines`` takes off again.
+    """
+    names = path.replace(":", COLON_MARK).split("/")
+    return "/".join(VISIBLE_MARK + name if name[:1] in ("", ".", "_") else name for name in names)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The joined ``content`` of each run of rows with one ``name``."""
+    for batch in batches:
+        runs = run_end_encode(batch["name"])
+        ends = runs.run_ends.to_pylist()
+        for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield name, b"".join(batch["content"][start:end].to_numpy(zero_copy_only=False))
+
+
+def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream rows that are sorted by ``name`` into files, and report the names. Spark's writers choose their own."""
+    file_system, root = FileSystem.from_uri(folder_uri)
+    for name, chunks in groupby(_chunks(batches), key=lambda chunk: chunk[0]):
+        target = f"{root}/{restored_name(name)}"
+        parent = target.rpartition("/")[0]
+        draft = f"{parent}/.{uuid.uuid4().hex}"
+        file_system.create_dir(parent)
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            for _, content in chunks:
+                stream.write(content)
+        file_system.move(draft, target)
+        yield pa.record_batch({"name": [name]})
 
 
 def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -56,20 +67,17 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
     A long file is written in pieces by several tasks. Each piece gets its name only when it is
     complete, so a lost or repeated task never shows a reader half a file.
     """
-    storage.make_folder(archive.sparkSession, folder)
-    path = F.col("path")
-    confined = F.when(
-        path.rlike(r"^/|(?:^|/)\.\.(?:/|\z)"),
-        F.raise_error(F.concat(F.lit("archived path leads out of the folder: "), path)),
-    ).otherwise(path)
+    spark = archive.sparkSession
+    storage.make_folder(spark, folder)
+    folder_uri = quote(re.sub(r"^s3[an]:", "s3:", storage.qualify(spark, folder)), safe="/:@")
     piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    suffix = F.when(piece > 0, F.format_string(f"{PIECE_INFIX}%019d", piece)).otherwise("")
+    suffix = F.when(piece > 0, F.concat(F.lit(PIECE_INFIX), F.lpad(piece.cast("string"), 19, "0"))).otherwise("")
     (
-        archive.select(F.concat(confined, suffix).alias("name"), "line_no", "line")
+        archive.select(F.concat("path", suffix).alias("name"), "line_no", "line")
         .repartition("name")
         .sortWithinPartitions(F.xxhash64("name"), "name", "line_no")
         .select("name", F.concat("line", F.lit("\n")).cast("binary").alias("content"))
-        .mapInArrow(_file_writer(storage.qualify(archive.sparkSession, folder)), "name string")
+        .mapInArrow(partial(_write_files, folder_uri), "name string")
         .write.format("noop")
         .mode("append")
         .save()

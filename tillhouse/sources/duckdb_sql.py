@@ -99,7 +99,8 @@ SELECT feed, path,
        CASE WHEN names IS NULL THEN 'empty' WHEN names = wanted THEN 'same'
             WHEN list_sort(names) = list_sort(wanted) THEN 'reordered' ELSE 'different' END AS verdict,
        list_sort([one FOR one IN wanted IF NOT list_contains(coalesce(names, []), one)]) AS missing_columns,
-       list_sort(list_distinct([one FOR one IN coalesce(names, []) IF NOT list_contains(wanted, one)])) AS extra_columns,
+       list_sort(list_distinct([one FOR one IN coalesce(names, []) IF NOT list_contains(wanted, one)]))
+           AS extra_columns,
        coalesce(data_lines, 0) AS data_lines
 FROM files LEFT JOIN headers USING (feed, path) WHERE ends_with(path, '.csv')
 """

@@ -17,17 +17,21 @@ from tillhouse import storage
 from tillhouse.operators.lookup import join_lookup
 
 PIECE_INFIX = ".piece-"
+# Marks in the names of restored files: one goes before a name that Spark would skip, one stands for a colon.
+VISIBLE_MARK = "%visible%"
+COLON_MARK = "%colon%"
 
 
 def _path_below(folder_uri: str) -> Column:
-    """The path of the file being read, relative to a folder and without a piece number.
+    """The path of the file being read, relative to a folder and without a piece number or marks.
 
     Spark evaluates this for every row, so an ordinary path takes no regular expression.
     """
     relative = F.substr(F.col("_metadata.file_path"), F.lit(len(folder_uri.rstrip("/")) + 2))
     whole = F.regexp_replace(relative, rf"{re.escape(PIECE_INFIX)}\d+\z", "")
     decoded = F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
-    return F.when(relative.contains("%") | relative.contains(PIECE_INFIX), decoded).otherwise(relative)
+    unmarked = F.replace(F.replace(decoded, F.lit(VISIBLE_MARK)), F.lit(COLON_MARK), F.lit(":"))
+    return F.when(relative.contains("%") | relative.contains(PIECE_INFIX), unmarked).otherwise(relative)
 
 
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, pattern: str | None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources import audits
-from tillhouse.sources.archive import landing_folder
+from tillhouse.sources.archive import landing_folder, restored_name
 from tillhouse.sources.datasets import read_archives, read_dataset
 from tillhouse.sources.feeds import (
     CSV_FILES,
@@ -31,7 +31,9 @@ def _archived_lines(spark: SparkSession, data_dir: str, name: str, extension: st
     return read_dataset(spark, data_dir, name).where(F.col("path").endswith(extension))
 
 
-def _audit_csv_feeds(spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+def _audit_csv_feeds(
+    spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
     customers = audit(_archived_lines(spark, data_dir, "customer_files", ".csv"), CUSTOMER_COLUMNS)
     products = audit(_archived_lines(spark, data_dir, "product_files", ".csv"), PRODUCT_COLUMNS)
     return customers.select(F.lit("customers").alias("feed"), "*").union(products.select(F.lit("products"), "*"))
@@ -45,6 +47,12 @@ def json_scan_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def json_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt files with every field that any till sends, typed by inference instead of a declared schema."""
+    folder = landing_folder(read_dataset(spark, data_dir, "receipt_files"))
+    return import_data(spark, folder, JSON_FILES, file_format="json")
+
+
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the receipt feed with its type and the file where it first has a value."""
     return profile_fields(_archived_lines(spark, data_dir, "receipt_files", ".json"))
@@ -77,7 +85,7 @@ def import_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     if name is None:
         return spark.createDataFrame([], schema)
     folder = landing_folder(read_dataset(spark, data_dir, "customer_files"))
-    return import_data(spark, f"{folder}/{name}", schema=schema)
+    return import_data(spark, f"{folder}/{restored_name(name)}", schema=schema)
 
 
 def import_path_regex(spark: SparkSession, data_dir: str, pattern: str = APRIL_AND_RETRIES) -> DataFrame:

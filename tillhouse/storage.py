@@ -10,6 +10,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -127,9 +129,30 @@ def _shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def _unused_shared_path(spark: SparkSession, label: str) -> str:
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return _remove_at_exit(spark, f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    return _remove_at_exit(spark, _unused_shared_path(spark, label))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like ``scratch_folder``, but gone when the block ends, so that a long-lived stream piles up nothing."""
+    folder = _unused_shared_path(spark, label)
+    claim_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        remove_if_claimed(spark, folder)
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -138,10 +161,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The copy outlives any executor, cuts the lineage, and shows the planner its real size, so a
     join broadcasts it only if it is in fact small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
 def materialize_counting(rows: DataFrame, label: str, condition: Column | None = None) -> tuple[DataFrame, int]:

@@ -1,17 +1,13 @@
 """The streams' final tables restated for DuckDB as batch queries."""
 
-from tillhouse.functions.duckdb_sql import PURCHASE_DATE, REVENUE
-from tillhouse.operators.duckdb_sql import DISTINCT_RECEIPTS, ITEM_COLUMNS
+from tillhouse.functions.duckdb_sql import REVENUE
+from tillhouse.operators.duckdb_sql import ITEM_COLUMNS, ITEMS_OF_DISTINCT_RECEIPTS
 from tillhouse.reports.duckdb_sql import ENRICHED_ITEMS
 from tillhouse.sources.duckdb_sql import ITEMS_IN_FILES
 
 ITEMS_OF_ALL_FILES = f"SELECT {ITEM_COLUMNS} FROM ({ITEMS_IN_FILES})"
 
-ITEMS_OF_DISTINCT_RECEIPTS = f"""
-SELECT customer_id, date_of_purchase, TRY_CAST(element.price AS INTEGER) AS price, element.product_id AS product_id,
-       {PURCHASE_DATE} AS date
-FROM (SELECT customer_id, date_of_purchase, unnest(basket) AS element FROM ({DISTINCT_RECEIPTS}))
-"""
+ITEMS_STORED_ONCE = ITEMS_OF_DISTINCT_RECEIPTS
 
 REVENUE_BY_DATE_AND_CATEGORY = f"""
 SELECT date, product_category, count(*) AS item_count, {REVENUE} FROM ({ENRICHED_ITEMS}) GROUP BY date, product_category

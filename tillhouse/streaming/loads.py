@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 from tillhouse import storage
 from tillhouse.functions.measures import combined_totals, item_totals
 from tillhouse.operators.clean import clean_transactions
-from tillhouse.operators.dimensions import with_category
+from tillhouse.operators.dimensions import first_categories
+from tillhouse.operators.lookup import join_lookup
 from tillhouse.operators.quality import RECEIPT_IDENTITY
 from tillhouse.sources.feeds import JSON_FILES, receipt_schema
 from tillhouse.sources.json_lines import parse_json
@@ -85,7 +86,7 @@ def merge_receipts(
     """
 
     def merge_batch(arrived: DataFrame, batch: Batch) -> None:
-        table.merge(_keyed_items(arrived), RECEIPT_KEY, small_source=True, batch=batch)
+        table.merge(_keyed_items(arrived), RECEIPT_KEY, copy_source=True, batch=batch)
 
     table.create_if_absent(_keyed_items(receipts).schema)
     return _start(receipts, merge_batch, checkpoint, interval)
@@ -95,10 +96,11 @@ def track_category_revenue(
     receipts: DataFrame, products: DataFrame, totals: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep items and revenue per purchase date and category; a late receipt corrects its own day."""
+    categories = storage.materialize(first_categories(products), "categories")
 
     def add_batch(items: DataFrame, batch: Batch) -> None:
         sold = items.groupBy("date", "product_id").agg(*item_totals())
-        increment = with_category(sold, products).drop("product_id")
+        increment = join_lookup(sold, categories, ["product_id"]).drop("product_id")
         fold_into(totals, increment, ["date", "product_category"], combined_totals(), batch)
 
     totals.create_if_absent(StructType.fromDDL("date date, product_category string, item_count long, revenue long"))

@@ -17,7 +17,8 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database whose managed tables lie under ``location``, unless it exists."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", {"name": name, "location": location})
+    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location"
+    spark.sql(statement, {"name": name, "location": location})
 
 
 def publish_tables(

@@ -59,10 +59,15 @@ class Commit:
         return StructType.fromJson(json.loads(self.schema_json))
 
     def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.writer in self.last_batches and batch.number <= self.last_batches[batch.writer]
+        """Whether this version has already taken in ``batch``."""
+        if batch is None or batch.writer not in self.last_batches:
+            return False
+        return batch.number <= self.last_batches[batch.writer]
 
 
 class CommitLog:
+    """Reads and adds the records of one table. Adding a record is the one step that makes a write visible."""
+
     def __init__(self, spark: SparkSession, table_path: str):
         self.spark = spark
         self.table_path = table_path

@@ -1,7 +1,7 @@
 """What the stored tables and exports must hold, restated for DuckDB without any storage."""
 
 from tillhouse.functions.duckdb_sql import REVENUE
-from tillhouse.operators.duckdb_sql import DELIVERED_ITEMS, ITEM_COLUMNS
+from tillhouse.operators.duckdb_sql import DELIVERED_ITEMS, ITEM_COLUMNS, ITEMS_OF_DISTINCT_RECEIPTS
 from tillhouse.sources.duckdb_sql import ITEMS_IN_FILES
 
 
@@ -26,6 +26,11 @@ SELECT {ITEM_COLUMNS} FROM ({DELIVERED_ITEMS}) WHERE customer_id IS NOT NULL AND
 QUALIFY ({FROM_MAY}) = min({FROM_MAY}) OVER (PARTITION BY customer_id, date_of_purchase)
 """
 
+ITEMS_WITH_A_NULL_KEY = f"""
+SELECT {ITEM_COLUMNS}, CAST({FROM_MAY} AS BIGINT) AS version
+FROM ({DELIVERED_ITEMS}) WHERE customer_id IS NULL OR date_of_purchase IS NULL
+"""
+
 ITEMS_WITH_LATER_QUANTITY = f"""
 SELECT customer_id, date_of_purchase, price, product_id, CASE WHEN in_may THEN quantity END AS quantity
 FROM ({merged_in_order(ITEMS_IN_FILES, "date_of_purchase", "in_may")})
@@ -43,6 +48,23 @@ FROM (SELECT date, price, unnest(range(version, 3)) AS as_of FROM ({_MONTHLY_TAB
 
 ITEMS_ADDED_AFTER_FIRST_VERSION = f"SELECT {ITEM_COLUMNS}, version FROM ({_MONTHLY_TABLE}) WHERE version > 0"
 
+TOTALS_AROUND_A_RESTORE = f"""
+WITH items AS ({DELIVERED_ITEMS}), earlier AS (SELECT * FROM items WHERE NOT {FROM_MAY})
+SELECT CAST(0 AS BIGINT) AS version, 'WRITE' AS operation, count(*) AS item_count, {REVENUE} FROM earlier
+UNION ALL SELECT 1, 'MERGE', count(*), {REVENUE} FROM ({ITEMS_MERGED_ON_TILL_TIME})
+UNION ALL SELECT 2, 'RESTORE', count(*), {REVENUE} FROM earlier
+UNION ALL SELECT 3, 'MERGE', count(*), {REVENUE} FROM items
+WHERE NOT {FROM_MAY} OR NOT EXISTS (
+    SELECT 1 FROM earlier WHERE customer_id = items.customer_id AND date_of_purchase = items.date_of_purchase)
+"""
+
+ITEMS_CHANGED_BY_A_REBUILD = f"""
+SELECT {ITEM_COLUMNS}, count(*) FILTER (rebuilt) - count(*) FILTER (NOT rebuilt) AS copies_added
+FROM (SELECT {ITEM_COLUMNS}, false AS rebuilt FROM ({ITEMS_MERGED_ON_TILL_TIME})
+      UNION ALL SELECT {ITEM_COLUMNS}, true FROM ({ITEMS_OF_DISTINCT_RECEIPTS}))
+GROUP BY {ITEM_COLUMNS} HAVING copies_added <> 0
+"""
+
 STORED_PRODUCT_TOTALS = f"""
 SELECT product_id, count(*) AS item_count, {REVENUE}, max(version) AS last_version
 FROM ({_MONTHLY_TABLE}) GROUP BY product_id
@@ -59,7 +81,8 @@ FROM range(4) AS numbers(n)
 
 TOTALS_AROUND_COMPACTION = f"""
 SELECT unnest(range(2, 4)) AS version, *
-FROM (SELECT count(*) AS row_count, count(DISTINCT date_of_purchase) AS distinct_keys, {REVENUE} FROM ({_MONTHLY_TABLE}))
+FROM (SELECT count(*) AS row_count, count(DISTINCT date_of_purchase) AS distinct_keys, {REVENUE}
+      FROM ({_MONTHLY_TABLE}))
 """
 
 VERSIONS_AFTER_VACUUM = f"""

@@ -51,7 +51,8 @@ def touched_partitions_writer(rows: DataFrame, new_rows: DataFrame | None, by: s
     if new_rows is not None:
         touched = storage.materialize(new_rows.select(by).distinct(), "touched")
         rows = join_lookup(rows, touched, [by], "semi", nulls_match=True)
-    return plain_writer(rows.hint("rebalance", by), "parquet").option("partitionOverwriteMode", "dynamic").partitionBy(by)
+    writer = plain_writer(rows.hint("rebalance", by), "parquet")
+    return writer.option("partitionOverwriteMode", "dynamic").partitionBy(by)
 
 
 def _save(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:

@@ -14,7 +14,7 @@ from tillhouse.tables.commits import Commit
 from tillhouse.tables.versioned import FOLDER_TIME_FORMAT, VersionedTable
 
 RETENTION_HOURS = 168
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 def data_files(table: VersionedTable, version: int | None = None) -> DataFrame:

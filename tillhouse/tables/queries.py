@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField
 from tillhouse.functions.measures import combined_totals, item_totals
 from tillhouse.operators.backfill import first_delivered_items
 from tillhouse.operators.clean import clean_customers, clean_products, clean_transactions
+from tillhouse.operators.quality import distinct_receipts
 from tillhouse.session import side_by_side
 from tillhouse.sources.archive import landing_folder
 from tillhouse.sources.datasets import APRIL, MAY, MAY_FOLDERS, read_dataset, split_archive, split_deliveries
@@ -22,12 +23,14 @@ from tillhouse.sources.feeds import JSON_FILES, receipt_schema
 from tillhouse.sources.importing import import_data
 from tillhouse.storage import scratch_folder
 from tillhouse.tables.commits import VersionUnavailable
+from tillhouse.tables.differences import version_difference
 from tillhouse.tables.exports import VERSIONED, export, export_partitions, load
 from tillhouse.tables.maintenance import compact, data_files, vacuum
 from tillhouse.tables.summaries import refresh_product_totals
 from tillhouse.tables.versioned import VersionedTable
 
 TILL_TIME = "date_of_purchase"
+CUSTOMER_AND_TIME = ("customer_id", TILL_TIME)
 
 
 def _new_path(spark: SparkSession, name: str) -> str:
@@ -65,10 +68,19 @@ def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     everything = clean_transactions(read_dataset(spark, data_dir, "receipts"))
     table = _new_table(spark)
     for items in (earlier, everything, everything):
-        table.merge(items, ["customer_id", TILL_TIME], null_keys="reject")
+        table.merge(items, CUSTOMER_AND_TIME, null_keys="reject")
     return table.load()
 
 
+def merge_rejected_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that two merges on customer and till time put in quarantine for a null key, by version."""
+    table = _new_table(spark)
+    for items in _item_batches(spark, data_dir, MAY):
+        table.merge(items, CUSTOMER_AND_TIME, null_keys="reject")
+    quarantines = [table.rejected(number).select("*", _version(number)) for number in range(table.log.length())]
+    return reduce(DataFrame.union, quarantines)
+
+
 def merge_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let ``quantity``, which tills send from May on, become a column of the table in May's merge."""
 
@@ -140,6 +152,26 @@ def table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_table(spark, data_dir, APRIL, MAY).changes(after=0)
 
 
+def table_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo May's merge on the till time and redo it on customer and time; show the totals of every version."""
+    table = _merged_table(spark, data_dir, MAY)
+    table.restore(0)
+    table.merge(_item_batches(spark, data_dir, MAY)[1], CUSTOMER_AND_TIME)
+
+    def totals(number: int) -> DataFrame:
+        operation = F.lit(table.snapshot(number).operation).alias("operation")
+        return table.load(number).agg(_version(number), operation, *item_totals())
+
+    return reduce(DataFrame.union, map(totals, range(table.log.length())))
+
+
+def table_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rebuilding a merged table from distinct receipts changes: resent items go, lost purchases come."""
+    table = _merged_table(spark, data_dir, MAY)
+    rebuilt = table.replace(clean_transactions(distinct_receipts(read_dataset(spark, data_dir, "receipts"))))
+    return version_difference(table, rebuilt.read_version, rebuilt.version)
+
+
 def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, keys, revenue and files of the table before and after a compaction."""
     table = _merged_table(spark, data_dir, APRIL, MAY)

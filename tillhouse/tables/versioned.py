@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
-from tillhouse.operators.merge import IS_STORED, MergeRefused, align_columns, checked_keys, has_null_key, mark_stored
+from tillhouse.operators.merge import MergeRefused, align_columns, checked_keys, find_new_rows, has_null_key
 from tillhouse.tables.commits import HISTORY_LENGTH, Batch, Commit, CommitLog, VersionUnavailable
 
 ADDED_IN = "_added_in"
@@ -33,6 +33,10 @@ class TableReplaced(ValueError):
     """The table was replaced within a range of versions, so added rows alone do not describe the change."""
 
 
+class SourceChanged(RuntimeError):
+    """A merge's source gave other rows when it was read again. Nothing was committed."""
+
+
 class VersionedTable:
     """A handle on the table at ``path``, which need not exist yet. It keeps no state of its own.
 
@@ -72,7 +76,7 @@ class VersionedTable:
         """The rows as of ``version``; ``version_column`` adds the version that inserted each row."""
         latest = self.snapshot()
         commit = latest if version is None else self.snapshot(version)
-        self._require_folders(set(commit.folders) - set(latest.folders), commit.version)
+        self.require_folders(set(commit.folders) - set(latest.folders), commit.version)
         rows = self.read_folders(commit.folders, commit.schema)
         return rows.withColumnRenamed(ADDED_IN, version_column) if version_column else rows.drop(ADDED_IN)
 
@@ -82,10 +86,10 @@ class VersionedTable:
         last = self.snapshot(through)
         folders = []
         for commit in map(self.snapshot, range(after + 1, last.version + 1)):
-            if commit.operation == "WRITE":
+            if commit.operation in ("WRITE", "RESTORE"):
                 raise TableReplaced(f"version {commit.version} replaced {self.path}; load it afresh")
             if commit.inserted_rows:
-                self._require_folders({commit.new_folder}, commit.version)
+                self.require_folders({commit.new_folder}, commit.version)
                 folders.append(commit.new_folder)
         return self.read_folders(folders, last.schema).withColumnRenamed(ADDED_IN, version_column)
 
@@ -100,6 +104,11 @@ class VersionedTable:
         paths = [storage.escape_glob(self.data_path(folder)) for folder in folders]
         return self.spark.read.schema(StructType([*schema]).add(ADDED_IN, "long")).parquet(*paths)
 
+    def require_folders(self, folders: set[str], version: int) -> None:
+        """Fail, naming ``version``, if a vacuum has removed any of these data folders."""
+        if not all(storage.exists(self.spark, self.data_path(folder)) for folder in folders):
+            raise VersionUnavailable(f"the data of version {version} of {self.path} has been vacuumed")
+
     def create_if_absent(self, schema: StructType) -> None:
         """Commit an empty first version, so that readers find the table before any rows arrive."""
         if not self.exists():
@@ -115,6 +124,25 @@ class VersionedTable:
         """``stage_merge`` with the same options, then ``commit``."""
         return self.commit(self.stage_merge(rows, keys, **options))
 
+    def restore(self, version: int) -> Commit:
+        """Undo the commits after ``version`` with a new one that has its rows and columns. No data moves.
+
+        The undone versions stay readable until a vacuum, and their batches can be applied again.
+        """
+        wanted, latest = self.snapshot(version), self.snapshot()
+        self.require_folders(set(wanted.folders), version)
+        return self.commit(
+            Commit(
+                version=latest.version + 1,
+                operation="RESTORE",
+                read_version=latest.version,
+                schema_json=wanted.schema_json,
+                table_rows=wanted.table_rows,
+                folders=wanted.folders,
+                last_batches=wanted.last_batches,
+            )
+        )
+
     def stage_replace(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Create the table, or replace both its rows and its columns."""
         base = self.log.latest()
@@ -138,13 +166,15 @@ class VersionedTable:
         *,
         null_keys: Literal["insert", "reject"] = "insert",
         allow_new_columns: bool = False,
-        small_source: bool = False,
+        copy_source: bool = False,
         batch: Batch | None = None,
     ) -> Commit:
         """Create the table, or insert the rows whose key it lacks; see ``operators.merge``.
 
         A null key matches nothing, so by default such rows go in on every run. With
         ``null_keys="reject"`` they go to a quarantine instead, and a rerun adds nothing.
+        A merge reads its source twice. If that is costly, as with parsed text, or not repeatable,
+        ``copy_source`` has it computed once into shared storage.
         """
         base = self.log.latest()
         names = checked_keys(keys, rows.schema, *([base.schema] if base else []))
@@ -153,17 +183,19 @@ class VersionedTable:
         if base and base.includes(batch):
             return base
 
-        reject = has_null_key(names) if null_keys == "reject" else None
-        if base is None:
-            staged = self._stage("WRITE", base, rows, batch, reject=reject)
-        else:
+        if base:
             rows = align_columns(rows, base.schema, allow_new_columns)
-            marked = mark_stored(rows, self.read_folders(base.folders, base.schema), names, small_source)
-            staged = self._stage("MERGE", base, marked, batch, skip=F.col(IS_STORED), reject=reject)
-            staged = dataclasses.replace(staged, merge_key=",".join(names))
-        if staged.rejected_rows:
-            rows.where(reject).write.parquet(self._quarantine_path(staged))
-        return staged
+        reject = has_null_key(names) if null_keys == "reject" else None
+        with storage.temporary_folder(self.spark, "merge") as work_folder:
+            if base and base.table_rows:
+                if copy_source:
+                    rows = storage.write_and_read(rows, f"{work_folder}/source")
+                staged = self._stage_new_rows(base, rows, names, batch, reject, work_folder)
+            else:
+                staged = self._stage("MERGE" if base else "WRITE", base, rows, batch, reject)
+            if staged.rejected_rows:
+                rows.where(reject).write.parquet(self._quarantine_path(staged))
+        return dataclasses.replace(staged, merge_key=",".join(names)) if base else staged
 
     def stage_rewrite(self, base: Commit, folders: Sequence[str], file_count: int) -> Commit:
         """Copy the rows of some of ``base``'s folders into at most ``file_count`` files that take their place."""
@@ -177,37 +209,45 @@ class VersionedTable:
         """Make a staged write the table's next version. Commit times never fall, even if the clock does."""
         if staged.committed_at is not None:
             return staged
-        self._require_folders({staged.new_folder} & set(staged.folders), staged.version)
+        self.require_folders({staged.new_folder} & set(staged.folders), staged.version)
         earlier = [] if staged.read_version is None else [self.snapshot(staged.read_version).committed_at]
         commit = dataclasses.replace(staged, committed_at=max([self.now(), *earlier]))
         self.log.add(commit)
         return commit
 
-    def _stage(
+    def _stage_new_rows(
         self,
-        operation: str,
-        base: Commit | None,
+        base: Commit,
         rows: DataFrame,
+        keys: Sequence[str],
         batch: Batch | None,
-        skip: Column | None = None,
-        reject: Column | None = None,
+        reject: Column | None,
+        work_folder: str,
+    ) -> Commit:
+        new = find_new_rows(rows, self.read_folders(base.folders, base.schema), keys, work_folder)
+        staged = self._stage("MERGE", base, new.rows, batch, reject)
+        if staged.source_rows != new.row_count:
+            raise SourceChanged(f"the source for {self.path} changed between two reads; merge it with copy_source")
+        return dataclasses.replace(staged, source_rows=new.source_rows)
+
+    def _stage(
+        self, operation: str, base: Commit | None, rows: DataFrame, batch: Batch | None, reject: Column | None = None
     ) -> Commit:
-        """Write the rows that are neither skipped nor rejected to a new folder.
+        """Write the rows that are not rejected to a new folder.
 
         The counts ride on the last stage of that write: they need no job of their own, and Spark
         counts a retried task of that stage only once.
         """
         version = base.version + 1 if base else 0
         folder = f"{self.now():{FOLDER_TIME_FORMAT}}-{uuid.uuid4().hex}"
-        skip, reject = (F.lit(False) if condition is None else condition for condition in (skip, reject))
-        insert = ~skip & ~reject
+        reject = F.lit(False) if reject is None else reject
         counts = Observation()
         inserted = rows.observe(
             counts,
             F.count("*").alias("source_rows"),
-            F.count_if(insert).alias("inserted_rows"),
+            F.count_if(~reject).alias("inserted_rows"),
             F.count_if(reject).alias("rejected_rows"),
-        ).where(insert).drop(IS_STORED)
+        ).where(~reject)
         if operation != "COMPACT":
             inserted = inserted.withColumn(ADDED_IN, F.lit(version).cast("long"))
         storage.claim_folder(self.spark, self.data_path(folder))
@@ -233,7 +273,3 @@ class VersionedTable:
 
     def _quarantine_path(self, commit: Commit) -> str:
         return f"{self.path}/quarantine/{commit.new_folder}"
-
-    def _require_folders(self, folders: set[str], version: int) -> None:
-        if not all(storage.exists(self.spark, self.data_path(folder)) for folder in folders):
-            raise VersionUnavailable(f"the data of version {version} of {self.path} has been vacuumed")
