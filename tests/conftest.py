@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
     }
-    with start_session(SessionSettings("tillhouse-tests", "local[*]", "OFF", conf)) as session:
+    with start_session(SessionSettings("tillhouse-tests", "local[*,2]", "OFF", conf)) as session:
         yield session
 
 

@@ -19,6 +19,7 @@ from tillhouse.tables import queries as tables
 QUERIES = [
     (plans.sales_job_first_run, plans_sql.ITEMS_AFTER_ONE_RUN),
     (plans.sales_job_next_run, plans_sql.ITEMS_AFTER_TWO_RUNS),
+    (plans.sales_job_new_files_only, plans_sql.ITEMS_OF_FILES_READ_ONCE),
     (plans.sales_job_rerun, plans_sql.COMMITS_OF_A_RERUN),
     (plans.sales_job_restart, plans_sql.TABLES_AROUND_A_RESTART),
     (plans.sales_job_full_refresh, plans_sql.TABLES_AROUND_A_REFRESH),

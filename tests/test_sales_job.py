@@ -10,7 +10,7 @@ import pytest
 from tests.support import bag, write_files
 from tillhouse.cli import argument_parser, execute, main, run_query
 from tillhouse.plans.config import FeedConfig, JobConfig
-from tillhouse.plans.sales_job import run_sales_job
+from tillhouse.plans.sales_job import ingest_new_receipts, run_sales_job
 from tillhouse.plans.store import SalesStore
 from tillhouse.tables.versioned import VersionedTable
 
@@ -73,6 +73,17 @@ def test_declared_basket_fields_replace_the_search_for_them(spark, config, tmp_p
     assert ("quantity", "int") in answer.dtypes and "gift" not in answer.columns
 
 
+def test_an_ingest_opens_only_new_files_and_takes_in_their_fields(spark, config, tmp_path):
+    ingest_new_receipts(spark, config).awaitTermination()
+    late = receipt("C4", "2023-05-01", quantity=2) + receipt("C1", "2023-03-02 08:00:00")
+    write_files(tmp_path, {"transactions/b.json": late})
+    for _ in range(2):
+        execute(spark, config, argument_parser().parse_args(["ingest", "sales_job.json"]))
+    table = SalesStore(spark, config.store).tables["transactions"]
+    assert [(row.source_rows, row.inserted_rows) for row in table.history().collect()] == [(2, 1), (2, 2), (0, 0)]
+    assert bag(table.load().select("customer_id", "quantity")) == bag([("C1", None), ("C2", None), ("C4", 2)])
+
+
 def test_a_full_refresh_takes_in_changes_that_merges_ignore(spark, config, tmp_path):
     config = replace(config, sql="SELECT loyalty_score FROM customers WHERE customer_id = 'C1'")
     run_sales_job(spark, config)
@@ -113,6 +124,8 @@ def test_the_example_configuration_is_valid_and_a_misspelt_one_is_not():
     assert JobConfig.from_json(text).retention_hours == 168
     with pytest.raises(ValueError, match="retention_days"):
         JobConfig.from_json(text.replace("retention_hours", "retention_days"))
+    with pytest.raises(ValueError, match="null_keys must be"):
+        JobConfig.from_json(text.replace('"insert"', '"drop"'))
     with pytest.raises(ValueError, match="feeds must be exactly"):
         JobConfig.from_json('{"store": "somewhere"}')
 

@@ -15,7 +15,7 @@ from tillhouse.operators import queries as operator_queries
 from tillhouse.operators.profile import describe_tables
 from tillhouse.plans import queries as plan_queries
 from tillhouse.plans.config import JobConfig
-from tillhouse.plans.sales_job import run_sales_job
+from tillhouse.plans.sales_job import ingest_new_receipts, run_sales_job
 from tillhouse.plans.store import TABLE_NAMES, SalesStore
 from tillhouse.reports import queries as report_queries
 from tillhouse.session import SessionSettings, start_session
@@ -60,6 +60,8 @@ def argument_parser() -> argparse.ArgumentParser:
     run = store_command("run", "import, clean and store the feeds, then show the configured statement's answer")
     run.add_argument("--run-number", type=int, help="rises from run to run; repeat it to finish a run that stopped")
     run.add_argument("--full-refresh", action="store_true", help="replace the tables instead of merging")
+    ingest = store_command("ingest", "merge only the receipt files that no earlier ingest has taken")
+    ingest.add_argument("--interval", help='keep watching the folder, for example every "10 minutes"')
     store_command("sql", "run a statement over the stored tables").add_argument("statement")
     store_command("profile", "show the row count and columns of each stored table")
     store_command("history", "show a table's newest commits").add_argument("table", choices=TABLE_NAMES)
@@ -85,6 +87,8 @@ def execute(spark: SparkSession, config: JobConfig, arguments: argparse.Namespac
         case "run":
             result = run_sales_job(spark, config, run_number=arguments.run_number, full_refresh=arguments.full_refresh)
             result.answer.show(truncate=False)
+        case "ingest":
+            ingest_new_receipts(spark, config, arguments.interval).awaitTermination()
         case "sql":
             store.sql(arguments.statement).show(truncate=False)
         case "profile":

@@ -6,6 +6,9 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.sql import SparkSession
+
+from tillhouse import storage
 from tillhouse.plans.store import MERGE_KEYS, TABLE_NAMES
 from tillhouse.session import SessionSettings
 from tillhouse.tables.maintenance import RETENTION_HOURS
@@ -40,6 +43,8 @@ class JobConfig:
     def __post_init__(self) -> None:
         if set(self.feeds) != set(TABLE_NAMES):
             raise ValueError(f"feeds must be exactly {list(TABLE_NAMES)}, not {list(self.feeds)}")
+        if self.null_keys not in ("insert", "reject"):
+            raise ValueError(f"null_keys must be 'insert' or 'reject', not {self.null_keys!r}")
         if self.retention_hours < 0:
             raise ValueError("retention_hours cannot be negative")
 
@@ -56,3 +61,8 @@ class JobConfig:
             return cls(**{**settings, "feeds": feeds, "spark": SessionSettings(**settings.get("spark", {}))})
         except (AttributeError, TypeError) as error:
             raise ValueError(f"invalid job configuration: {error}") from None
+
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str) -> JobConfig:
+        """Read a configuration from any file system that Spark can reach."""
+        return cls.from_json(storage.read_text(spark, path))

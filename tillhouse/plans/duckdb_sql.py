@@ -15,6 +15,10 @@ SELECT {ITEM_COLUMNS} FROM items
 WHERE NOT EXISTS (SELECT 1 FROM first_run WHERE first_run.date_of_purchase = items.date_of_purchase)
 """
 
+ITEMS_OF_FILES_READ_ONCE = f"""
+SELECT {ITEM_COLUMNS} FROM ({merged_in_order(ITEMS_IN_FILES, "date_of_purchase", "in_may")})
+"""
+
 _OFFERED_KEYS = f"""
 SELECT 'transactions' AS table_name, date_of_purchase AS merge_key, d FROM ({DELIVERED_ITEMS})
 UNION ALL SELECT 'customers', customer_id, d FROM customers

@@ -17,7 +17,8 @@ from tillhouse import storage
 from tillhouse.operators.clean import ITEM_COLUMNS, clean_transactions
 from tillhouse.operators.merge import has_null_key
 from tillhouse.operators.profile import describe_tables
-from tillhouse.plans.sales_job import run_sales_job
+from tillhouse.plans.config import JobConfig
+from tillhouse.plans.sales_job import ingest_new_receipts, run_sales_job
 from tillhouse.plans.store import TABLE_NAMES, Feeds, SalesStore, clean_feeds
 from tillhouse.session import side_by_side
 from tillhouse.sources.archive import landing_folder, restore_files
@@ -77,15 +78,24 @@ def _labels(name: str, version: int) -> list[Column]:
     return [F.lit(name).alias("table_name"), F.lit(version).cast("long").alias("version")]
 
 
-def _run_after_each_delivery(spark: SparkSession, *deliveries: Sequence[DataFrame]) -> DataFrame:
-    """Land each delivery's three archives, run the job from one configuration file, and return the last answer."""
+def _new_config_file(spark: SparkSession) -> str:
+    """Write the configuration of a job with its own landing folders and store, and return its path."""
     home = storage.scratch_folder(spark, "sales-job")
     config = {"feeds": {name: {"path": f"{home}/landing/{name}"} for name in TABLE_NAMES}, "store": f"{home}/store"}
     storage.create_text(spark, f"{home}/sales_job.json", json.dumps(config))
+    return f"{home}/sales_job.json"
+
+
+def _land(spark: SparkSession, archives: Feeds, config: JobConfig) -> None:
+    side_by_side(spark, lambda name: restore_files(archives[name], config.feeds[name].path), archives)
+
+
+def _run_after_each_delivery(spark: SparkSession, *deliveries: Sequence[DataFrame]) -> DataFrame:
+    """Land each delivery's three archives, run the job from one configuration file, and return the last answer."""
+    config = JobConfig.from_file(spark, _new_config_file(spark))
     for archives in deliveries:
-        folders = {config["feeds"][name]["path"]: archive for name, archive in zip(TABLE_NAMES, archives)}
-        side_by_side(spark, lambda folder, folders=folders: restore_files(folders[folder], folder), folders)
-        result = run_sales_job(spark, f"{home}/sales_job.json")
+        _land(spark, dict(zip(TABLE_NAMES, archives)), config)
+        result = run_sales_job(spark, config)
     return result.answer.select(*ITEM_COLUMNS)
 
 
@@ -100,6 +110,15 @@ def sales_job_next_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_after_each_delivery(spark, earlier, later)
 
 
+def sales_job_new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored transactions after two loads, of which the second opens only May's files."""
+    config = JobConfig.from_file(spark, _new_config_file(spark))
+    for delivery in split_archive(read_dataset(spark, data_dir, "receipt_files"), MAY_FOLDERS):
+        restore_files(delivery, config.feeds["transactions"].path)
+        ingest_new_receipts(spark, config).awaitTermination()
+    return SalesStore(spark, config.store).tables["transactions"].load().select(*ITEM_COLUMNS)
+
+
 def sales_job_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """What two runs on the same input commit to each table: the second adds only rows with a null key."""
     store, cleaned = _new_store(spark), clean_feeds(_feeds(spark, data_dir))

@@ -7,19 +7,21 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse import storage
-from tillhouse.operators.clean import item_column_name
+from tillhouse.operators.clean import clean_transactions, item_column_name
 from tillhouse.plans.config import JobConfig
 from tillhouse.plans.store import TABLE_NAMES, SalesStore, clean_feeds
 from tillhouse.session import side_by_side
 from tillhouse.sources import feeds
 from tillhouse.sources.csv_files import parse_csv
 from tillhouse.sources.json_lines import parse_json
-from tillhouse.sources.lines import read_lines
+from tillhouse.sources.lines import read_lines, stream_lines
+from tillhouse.streaming.loads import FILES_PER_BATCH, write_batches
 from tillhouse.tables.catalog import register_views
-from tillhouse.tables.commits import Commit
+from tillhouse.tables.commits import Batch, Commit
 from tillhouse.tables.maintenance import VacuumReport, vacuum
 from tillhouse.tables.versioned import VersionedTable
 
@@ -55,6 +57,10 @@ def _item_fields(lines: DataFrame, config: JobConfig, transactions: VersionedTab
     ]
 
 
+def _parse_receipts(lines: DataFrame, config: JobConfig, transactions: VersionedTable) -> DataFrame:
+    return parse_json(lines, feeds.receipt_schema(_item_fields(lines, config, transactions)))
+
+
 def import_feeds(spark: SparkSession, config: JobConfig, store: SalesStore) -> dict[str, DataFrame]:
     """The delivered records of the three feeds. A missing path is an error."""
 
@@ -63,7 +69,7 @@ def import_feeds(spark: SparkSession, config: JobConfig, store: SalesStore) -> d
         if name in _CSV_COLUMNS:
             return parse_csv(read_lines(spark, feed.path, feed.pattern or feeds.CSV_FILES), _CSV_COLUMNS[name])
         lines = read_lines(spark, feed.path, feed.pattern or feeds.JSON_FILES)
-        return parse_json(lines, feeds.receipt_schema(_item_fields(lines, config, store.tables[name])))
+        return _parse_receipts(lines, config, store.tables[name])
 
     return side_by_side(spark, import_feed, TABLE_NAMES)
 
@@ -76,13 +82,15 @@ def _record_profile(table: VersionedTable, commit: Commit, cleaned: DataFrame) -
         storage.create_text(table.spark, path, json.dumps(profile))
 
 
+def _log_commit(name: str, commit: Commit) -> None:
+    counts = f"{commit.source_rows} rows offered, {commit.inserted_rows} inserted"
+    logger.info("%s version %d at %s: %s, %s", name, commit.version, commit.committed_at, commit.operation, counts)
+
+
 def _report(name: str, table: VersionedTable, commit: Commit, retention_hours: float) -> TableReport:
     history = [table.snapshot(version) for version in table.log.newest_versions()]
     for entry in history:
-        logger.info(
-            "%s version %d at %s: %s, %d rows offered, %d inserted",
-            name, entry.version, entry.committed_at, entry.operation, entry.source_rows, entry.inserted_rows,
-        )
+        _log_commit(name, entry)
     vacuumed = vacuum(table, retention_hours)
     for folder in vacuumed.left_for_operator:
         logger.warning("%s has expired and can be removed", folder)
@@ -99,7 +107,7 @@ def run_sales_job(
     cut short can be repeated without any table taking its rows twice.
     """
     if isinstance(config, str):
-        config = JobConfig.from_json(storage.read_text(spark, config))
+        config = JobConfig.from_file(spark, config)
     store = SalesStore(spark, config.store, config.merge_keys)
     cleaned = clean_feeds(import_feeds(spark, config, store))
     register_views({f"delivered_{name}": rows for name, rows in cleaned.items()})
@@ -113,3 +121,23 @@ def run_sales_job(
         _record_profile(store.tables[name], commit, cleaned[name])
         reports[name] = _report(name, store.tables[name], commit, config.retention_hours)
     return JobResult(reports, store.sql(config.sql))
+
+
+def ingest_new_receipts(spark: SparkSession, config: JobConfig, interval: str | None = None) -> StreamingQuery:
+    """Merge into ``transactions`` only the receipt files that no earlier call has taken.
+
+    ``run_sales_job`` parses the whole history each time; this parses only what has landed since. Files
+    must not change once they have landed. With an ``interval`` it keeps watching the folder.
+    """
+    feed, table = config.feeds["transactions"], SalesStore(spark, config.store).tables["transactions"]
+    options = {"null_keys": config.null_keys, "allow_new_columns": True, "copy_source": True}
+
+    def merge_batch(lines: DataFrame, batch: Batch) -> None:
+        items = clean_transactions(_parse_receipts(lines, config, table))
+        commit = table.merge(items, config.merge_keys["transactions"], batch=batch, **options)
+        _record_profile(table, commit, items)
+        _log_commit("transactions", commit)
+
+    new_lines = stream_lines(spark, feed.path, feed.pattern or feeds.JSON_FILES, FILES_PER_BATCH)
+    table.create_if_absent(clean_transactions(parse_json(new_lines, feeds.receipt_schema())).schema)
+    return write_batches(new_lines, merge_batch, f"{table.path}/ingest_checkpoint", interval)

@@ -47,7 +47,7 @@ def parquet_receipt_stream(
     return reader.parquet(storage.escape_glob(folder))
 
 
-def _start(
+def write_batches(
     stream: DataFrame, write: Callable[[DataFrame, Batch], object], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Write a batch every ``interval``; without one, take in what has landed and then stop."""
@@ -67,7 +67,7 @@ def append_items(
     """Append the cleaned items of every arriving receipt."""
     items = clean_transactions(receipts)
     table.create_if_absent(items.schema)
-    return _start(items, table.append, checkpoint, interval)
+    return write_batches(items, table.append, checkpoint, interval)
 
 
 def _keyed_items(receipts: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def merge_receipts(
         table.merge(_keyed_items(arrived), RECEIPT_KEY, copy_source=True, batch=batch)
 
     table.create_if_absent(_keyed_items(receipts).schema)
-    return _start(receipts, merge_batch, checkpoint, interval)
+    return write_batches(receipts, merge_batch, checkpoint, interval)
 
 
 def track_category_revenue(
@@ -104,4 +104,5 @@ def track_category_revenue(
         fold_into(totals, increment, ["date", "product_category"], combined_totals(), batch)
 
     totals.create_if_absent(StructType.fromDDL("date date, product_category string, item_count long, revenue long"))
-    return _start(clean_transactions(receipts).select("date", "product_id", "price"), add_batch, checkpoint, interval)
+    sales = clean_transactions(receipts).select("date", "product_id", "price")
+    return write_batches(sales, add_batch, checkpoint, interval)
