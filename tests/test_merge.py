@@ -5,8 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import bag, session_conf
-from tillhouse.operators import merge
-from tillhouse.operators.merge import MergeRefused, insert_only
+from tillhouse.operators.alignment import MergeRefused
+from tillhouse.operators.merge import insert_only
 from tillhouse.storage import materialize
 
 COLUMNS = "a string, b int, value int"
@@ -24,13 +24,13 @@ def test_a_row_goes_in_unless_its_whole_key_is_stored(spark, stored, offered, wi
 
 @pytest.mark.parametrize("stored_keys", [0, 2, 18, 20], ids=["none", "few", "most", "all"])
 @pytest.mark.parametrize("null_keys", [[], [(None, 1, 0), ("x", None, 0)] * 2], ids=["filled", "nulls"])
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["narrowed", "shuffled"])
-def test_every_way_of_merging_adds_the_same_rows(spark, monkeypatch, stored_keys, null_keys, broadcast_limit):
-    monkeypatch.setattr(merge, "NARROWING_RATIO", 0)
+@pytest.mark.parametrize("broadcast_limit", ["10m", "5k", "-1"], ids=["direct", "narrowed", "shuffled"])
+def test_every_way_of_merging_adds_the_same_rows(spark, stored_keys, null_keys, broadcast_limit):
     offered = [("x", number, copy) for number in range(20) for copy in (0, 0, 1)]
     stored = [*(("x", number, 9) for number in range(stored_keys)), ("y", 19, 9), *null_keys]
-    target = materialize(spark.createDataFrame(stored, COLUMNS), "target")
-    source = materialize(spark.createDataFrame(offered + null_keys, COLUMNS), "source")
+    history = spark.range(0, 10_000, numPartitions=1).selectExpr("md5(string(id))", "0", "0")
+    target = materialize(spark.createDataFrame(stored, COLUMNS).union(history).coalesce(1), "target")
+    source = materialize(spark.createDataFrame(offered + null_keys, COLUMNS).coalesce(1), "source")
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         assert bag(insert_only(target, source, ["a", "b"])) == bag(offered[3 * stored_keys :] + null_keys)
 

@@ -119,14 +119,16 @@ def test_lookups_match_equal_keys_of_different_widths(spark):
 
 def test_a_merge_reads_only_the_key_of_the_stored_table(spark, sample_dir):
     earlier, later = map(clean_transactions, split_deliveries(read_dataset(spark, sample_dir, "receipts"), MAY))
-    plan = final_plan(compare_keys(later, materialize(earlier, "target"), ["date_of_purchase"]))
-    assert "ReadSchema: struct<date_of_purchase:string>" in plan
-    assert "GreaterThanOrEqual(d,2023-05-01)" in plan
+    target, keys = materialize(earlier, "target"), ["date_of_purchase"]
+    for plan in map(final_plan, [insert_only(target, later, keys), compare_keys(later, target, keys)]):
+        assert "ReadSchema: struct<date_of_purchase:string>" in plan
+        assert "GreaterThanOrEqual(d,2023-05-01)" in plan
 
 
 def test_a_merge_with_few_stored_keys_shuffles_no_source_row(spark, sample_dir):
     earlier, later = map(clean_transactions, split_deliveries(read_dataset(spark, sample_dir, "receipts"), MAY))
-    plan = final_plan(insert_only(earlier, later, "date_of_purchase"))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        plan = final_plan(insert_only(materialize(earlier, "target"), later, "date_of_purchase"))
     assert "LeftAnti" in plan and "hashpartitioning" not in plan
 
 

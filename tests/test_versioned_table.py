@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import bag, session_conf
 from tillhouse import storage
-from tillhouse.operators.merge import MergeRefused
+from tillhouse.operators.alignment import MergeRefused
+from tillhouse.operators.merge import SourceChanged
 from tillhouse.tables.commits import Batch, Commit, ConcurrentCommit, VersionUnavailable
 from tillhouse.tables.differences import version_difference
 from tillhouse.tables.maintenance import VacuumReport, compact, data_files, expired_folders, vacuum
 from tillhouse.tables.summaries import refresh_product_totals
-from tillhouse.tables.versioned import SourceChanged, TableReplaced, VersionedTable
+from tillhouse.tables.versioned import TableReplaced, VersionedTable
 
 
 class Clock:
@@ -42,10 +43,23 @@ def ids(spark):
     return lambda *values: spark.createDataFrame([(value,) for value in values], "id int").coalesce(1)
 
 
+@pytest.fixture
+def too_large_to_broadcast(spark):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def any_table_size(request):
+    if request.param == "large":
+        request.getfixturevalue("too_large_to_broadcast")
+
+
 def values(rows):
     return sorted((row.id for row in rows.collect()), key=lambda value: (value is None, value))
 
 
+@pytest.mark.usefixtures("any_table_size")
 def test_merges_insert_new_and_null_keys_and_keep_every_version(table, ids):
     assert not table.exists()
     table.merge(ids(1, 1, None), "id")
@@ -57,12 +71,14 @@ def test_merges_insert_new_and_null_keys_and_keep_every_version(table, ids):
     assert values(table.changes(1)) == []
 
 
+@pytest.mark.usefixtures("any_table_size")
 def test_a_merge_that_adds_nothing_commits_but_leaves_no_file(table, ids):
     first, second = table.merge(ids(1), "id"), table.merge(ids(1), "id")
     assert (second.version, second.inserted_rows) == (1, 0)
     assert second.folders == first.folders == storage.child_names(table.spark, table.data_path())
 
 
+@pytest.mark.usefixtures("any_table_size")
 def test_rejected_rows_go_to_the_quarantine_of_their_version(table, ids):
     table.merge(ids(1, None), "id", null_keys="reject")
     table.merge(ids(1, 2), "id", null_keys="reject")
@@ -90,6 +106,7 @@ def test_replacing_changes_rows_and_columns_even_from_the_table_itself(table, id
         table.changes(0)
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
 def test_a_source_that_changes_between_reads_needs_a_copy(spark, table, ids):
     table.replace(ids(*range(9)).select(F.col("id").cast("long")))
     restless = spark.range(10).select(F.expr("IF(id < 9, id, unix_micros(current_timestamp()))").alias("id"))
@@ -99,6 +116,7 @@ def test_a_source_that_changes_between_reads_needs_a_copy(spark, table, ids):
     assert (commit.version, commit.source_rows, commit.inserted_rows) == (1, 10, 1)
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
 def test_a_merge_leaves_no_working_files(spark, table, ids):
     shared = spark.conf.get("spark.checkpoint.dir")
     table.merge(ids(1), "id")

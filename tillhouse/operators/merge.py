@@ -3,25 +3,26 @@
 A source row goes in unless its key is already stored. Stored rows never change. Keys need not be
 unique: all items of a new receipt share one timestamp and all go in. A null key matches nothing.
 
-Keys are compared first, on their own. That shuffles each key at most once per task and tells which
-are fewer, the stored keys or the new ones. The source is then filtered by the fewer, which mostly
-fit a broadcast, so its rows are not shuffled at all and stay in the order of their arrival.
+If the table's keys fit a broadcast, the merge is one pass over the source. Otherwise keys are compared
+first, on their own. That shuffles each key at most once per task and tells which of the source's keys
+are fewer, the stored or the new ones. The source is then filtered by the fewer. These often fit a
+broadcast in turn, so its rows are not shuffled at all and stay in the order of their arrival.
 """
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillhouse import storage
 from tillhouse.functions.measures import total
 from tillhouse.functions.text import column
+from tillhouse.operators.alignment import align_columns, checked_keys
 from tillhouse.operators.lookup import heaviest_hashes, join_lookup
 from tillhouse.session import estimated_bytes, fits_broadcast
 
@@ -29,102 +30,53 @@ from tillhouse.session import estimated_bytes, fits_broadcast
 NARROWING_RATIO = 10
 _COPIES, _IS_STORED = "offered_copies", "key_is_stored"
 
-# Within each list, a value fits any later type without loss.
-_WIDENINGS = (
-    [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()],
-    [T.FloatType(), T.DoubleType()],
-)
-
-
-class MergeRefused(ValueError):
-    """The key or the columns of a source do not suit the table. Raised before anything is written."""
-
-
-class NewRows(NamedTuple):
-    """The ``rows`` of a source whose key is not stored, their number, and the number of all source rows."""
-
-    rows: DataFrame
-    row_count: int
-    source_rows: int
-
-
-def checked_keys(keys: str | Sequence[str] | None, *schemas: T.StructType) -> list[str]:
-    """The merge key as a list of names, each of which is a column in every schema."""
-    names = [keys] if isinstance(keys, str) else list(keys or ())
-    if not names:
-        raise MergeRefused("a merge needs at least one key column")
-    for schema in schemas:
-        present = {name.lower() for name in schema.names}
-        for name in names:
-            if name.lower() not in present:
-                raise MergeRefused(f"the key {name!r} is not among the columns {schema.names}")
-    return names
-
-
-def _check_fits(offered: T.DataType, stored: T.DataType, name: str) -> None:
-    if isinstance(offered, T.StructType) and isinstance(stored, T.StructType):
-        offered_types = {field.name.lower(): field.dataType for field in offered}
-        if offered_types.keys() != {field.name.lower() for field in stored}:
-            raise MergeRefused(f"{name} has the fields {offered.names} in the source but {stored.names} in the table")
-        for field in stored:
-            _check_fits(offered_types[field.name.lower()], field.dataType, f"{name}.{field.name}")
-    elif isinstance(offered, T.ArrayType) and isinstance(stored, T.ArrayType):
-        _check_fits(offered.elementType, stored.elementType, f"{name}[]")
-    elif isinstance(offered, T.MapType) and isinstance(stored, T.MapType):
-        _check_fits(offered.keyType, stored.keyType, f"{name}.key")
-        _check_fits(offered.valueType, stored.valueType, f"{name}.value")
-    else:
-        widens = any(offered in types and stored in types[types.index(offered) :] for types in _WIDENINGS)
-        if not (offered == stored or widens or isinstance(offered, T.NullType)):
-            raise MergeRefused(
-                f"{name} is {offered.simpleString()} in the source but {stored.simpleString()} in the table"
-            )
 
+class SourceChanged(RuntimeError):
+    """A merge's source gave other rows when it was read again. Nothing was committed."""
 
-def align_columns(source: DataFrame, stored: T.StructType, allow_new_columns: bool = False) -> DataFrame:
-    """Give ``source`` the stored columns, matched by name at every depth, followed by any new ones.
 
-    Columns that the source lacks are null. Conflicting types and differing nested fields are refused.
-    """
-    stored_types = {field.name.lower(): field.dataType for field in stored}
-    new_fields = []
-    for field in source.schema:
-        if field.name.lower() in stored_types:
-            _check_fits(field.dataType, stored_types[field.name.lower()], field.name)
-        elif allow_new_columns:
-            new_fields.append(field)
-        else:
-            raise MergeRefused(f"the table has no column {field.name!r}; pass allow_new_columns to add it")
-    return source.to(T.StructType([*stored, *new_fields]).toNullable())
+@dataclass(frozen=True)
+class PreparedMerge:
+    """A ``source`` and its ``new_rows``. The ``counts`` are known at the latest once those are written."""
+
+    source: DataFrame
+    new_rows: DataFrame
+    counts: Observation
+
+    def confirm(self, new_rows_seen: int) -> int:
+        """Check the number of new rows that the write saw, and return the number of source rows."""
+        counts = self.counts.get
+        if counts.get("new_rows", new_rows_seen) != new_rows_seen:
+            raise SourceChanged("the source changed between two reads; merge it with copy_source")
+        return counts["source_rows"]
 
 
 def has_null_key(keys: Sequence[str]) -> Column:
     return reduce(operator.or_, (column(key).isNull() for key in keys))
 
 
+def _stored_keys(target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return target.select(*map(column, keys)).where(~has_null_key(keys))
+
+
 def compare_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of ``source``, with its number of rows there and whether ``target`` has it.
 
     Only key columns are read. A small batch meets a large table without the table being shuffled.
     """
-    key_columns = [column(key) for key in keys]
-    offered, stored = source.select(*key_columns), target.select(*key_columns).where(~has_null_key(keys))
-    if estimated_bytes(stored) > NARROWING_RATIO * estimated_bytes(offered) and fits_broadcast(offered):
+    offered, stored = source.select(*map(column, keys)), _stored_keys(target, keys)
+    if fits_broadcast(offered) and estimated_bytes(stored) > NARROWING_RATIO * estimated_bytes(offered):
         stored = join_lookup(stored, offered.distinct(), keys, "semi")
     return (
         offered.withColumn(_COPIES, F.lit(1))
         .union(stored.withColumn(_COPIES, F.lit(0)))
-        .groupBy(*key_columns)
+        .groupBy(*map(column, keys))
         .agg(F.sum(_COPIES).alias(_COPIES), (F.min(_COPIES) == 0).alias(_IS_STORED))
         .where(F.col(_COPIES) > 0)
     )
 
 
-def find_new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str], work_folder: str) -> NewRows:
-    """Compare the keys now, and return the rows to insert. They can be read while ``work_folder`` exists.
-
-    ``source`` is read once for its keys and once for its rows, and must give the same rows both times.
-    """
+def _filter_by_fewer_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], folder: str) -> PreparedMerge:
     is_stored, copies, seen = F.col(_IS_STORED), F.col(_COPIES), Observation()
     compared = compare_keys(source, target, keys).observe(
         seen,
@@ -133,24 +85,42 @@ def find_new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str], wor
         total(copies).alias("source_rows"),
         total(F.when(~is_stored, copies)).alias("new_rows"),
     )
-    compared.write.partitionBy(_IS_STORED).parquet(f"{work_folder}/keys")
+    # In folders of their own, the stored and the new keys each show the planner their real size.
+    compared.write.partitionBy(_IS_STORED).parquet(folder)
     counts = seen.get
 
     def read_keys(stored: str) -> DataFrame:
-        path = f"{storage.escape_glob(work_folder)}/keys/{_IS_STORED}={stored}"
+        path = f"{storage.escape_glob(folder)}/{_IS_STORED}={stored}"
         return source.sparkSession.read.schema(compared.drop(_IS_STORED).schema).parquet(path)
 
     if not counts["stored_keys"]:
-        rows = source
-    elif not counts["new_keys"]:
-        rows = source.limit(0)
+        return PreparedMerge(source, source, seen)
+    if not counts["new_keys"]:
+        return PreparedMerge(source, source.limit(0), seen)
+    hot = heaviest_hashes(read_keys("*"), keys, _COPIES)
+    if counts["stored_keys"] <= counts["new_keys"]:
+        new_rows = join_lookup(source, read_keys("true"), keys, "anti", hot=hot)
     else:
-        hot = heaviest_hashes(read_keys("*"), keys, _COPIES)
-        if counts["stored_keys"] <= counts["new_keys"]:
-            rows = join_lookup(source, read_keys("true"), keys, "anti", hot=hot)
-        else:
-            rows = join_lookup(source, read_keys("false"), keys, "semi", hot=hot, nulls_match=True)
-    return NewRows(rows, counts["new_rows"], counts["source_rows"])
+        new_rows = join_lookup(source, read_keys("false"), keys, "semi", hot=hot, nulls_match=True)
+    return PreparedMerge(source, new_rows, seen)
+
+
+def prepare_merge(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], work_folder: str, copy_source: bool = False
+) -> PreparedMerge:
+    """Work out which rows to insert. They can be read while ``work_folder`` exists.
+
+    Against a large target the source is read twice, for its keys and for its rows. If that is costly,
+    as with parsed text, or not repeatable, ``copy_source`` has it computed once into the folder.
+    """
+    stored = _stored_keys(target, keys).distinct()
+    if fits_broadcast(stored):
+        seen = Observation()
+        counted = source.observe(seen, F.count("*").alias("source_rows"))
+        return PreparedMerge(source, join_lookup(counted, stored, keys, "anti"), seen)
+    if copy_source:
+        source = storage.write_and_read(source, f"{work_folder}/source")
+    return _filter_by_fewer_keys(source, target, keys, f"{work_folder}/keys")
 
 
 def insert_only(
@@ -159,4 +129,4 @@ def insert_only(
     """The rows that merging ``source`` adds to ``target``, ready to append to it in any table format."""
     names = checked_keys(keys, source.schema, target.schema)
     aligned = align_columns(source, target.schema, allow_new_columns)
-    return find_new_rows(aligned, target, names, storage.scratch_folder(source.sparkSession, "merge")).rows
+    return prepare_merge(aligned, target, names, storage.scratch_folder(source.sparkSession, "merge")).new_rows

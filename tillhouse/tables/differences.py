@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import column
-from tillhouse.operators.merge import align_columns
+from tillhouse.operators.alignment import align_columns
 from tillhouse.tables.commits import Commit
 from tillhouse.tables.versioned import ADDED_IN, VersionedTable
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
-from tillhouse.operators.merge import MergeRefused, align_columns, checked_keys, find_new_rows, has_null_key
+from tillhouse.operators.alignment import MergeRefused, align_columns, checked_keys
+from tillhouse.operators.merge import has_null_key, prepare_merge
 from tillhouse.tables.commits import HISTORY_LENGTH, Batch, Commit, CommitLog, VersionUnavailable
 
 ADDED_IN = "_added_in"
@@ -33,10 +34,6 @@ class TableReplaced(ValueError):
     """The table was replaced within a range of versions, so added rows alone do not describe the change."""
 
 
-class SourceChanged(RuntimeError):
-    """A merge's source gave other rows when it was read again. Nothing was committed."""
-
-
 class VersionedTable:
     """A handle on the table at ``path``, which need not exist yet. It keeps no state of its own.
 
@@ -173,8 +170,7 @@ class VersionedTable:
 
         A null key matches nothing, so by default such rows go in on every run. With
         ``null_keys="reject"`` they go to a quarantine instead, and a rerun adds nothing.
-        A merge reads its source twice. If that is costly, as with parsed text, or not repeatable,
-        ``copy_source`` has it computed once into shared storage.
+        Pass ``copy_source`` for rows that are costly to compute, such as parsed text, or not repeatable.
         """
         base = self.log.latest()
         names = checked_keys(keys, rows.schema, *([base.schema] if base else []))
@@ -183,19 +179,18 @@ class VersionedTable:
         if base and base.includes(batch):
             return base
 
-        if base:
-            rows = align_columns(rows, base.schema, allow_new_columns)
         reject = has_null_key(names) if null_keys == "reject" else None
+        if base is None:
+            staged = self._stage("WRITE", base, rows, batch, reject)
+            self._quarantine(staged, rows, names)
+            return staged
+
+        source = align_columns(rows, base.schema, allow_new_columns)
         with storage.temporary_folder(self.spark, "merge") as work_folder:
-            if base and base.table_rows:
-                if copy_source:
-                    rows = storage.write_and_read(rows, f"{work_folder}/source")
-                staged = self._stage_new_rows(base, rows, names, batch, reject, work_folder)
-            else:
-                staged = self._stage("MERGE" if base else "WRITE", base, rows, batch, reject)
-            if staged.rejected_rows:
-                rows.where(reject).write.parquet(self._quarantine_path(staged))
-        return dataclasses.replace(staged, merge_key=",".join(names)) if base else staged
+            merge = prepare_merge(source, self.read_folders(base.folders, base.schema), names, work_folder, copy_source)
+            staged = self._stage("MERGE", base, merge.new_rows, batch, reject)
+            self._quarantine(staged, merge.source, names)
+        return dataclasses.replace(staged, merge_key=",".join(names), source_rows=merge.confirm(staged.source_rows))
 
     def stage_rewrite(self, base: Commit, folders: Sequence[str], file_count: int) -> Commit:
         """Copy the rows of some of ``base``'s folders into at most ``file_count`` files that take their place."""
@@ -215,21 +210,6 @@ class VersionedTable:
         self.log.add(commit)
         return commit
 
-    def _stage_new_rows(
-        self,
-        base: Commit,
-        rows: DataFrame,
-        keys: Sequence[str],
-        batch: Batch | None,
-        reject: Column | None,
-        work_folder: str,
-    ) -> Commit:
-        new = find_new_rows(rows, self.read_folders(base.folders, base.schema), keys, work_folder)
-        staged = self._stage("MERGE", base, new.rows, batch, reject)
-        if staged.source_rows != new.row_count:
-            raise SourceChanged(f"the source for {self.path} changed between two reads; merge it with copy_source")
-        return dataclasses.replace(staged, source_rows=new.source_rows)
-
     def _stage(
         self, operation: str, base: Commit | None, rows: DataFrame, batch: Batch | None, reject: Column | None = None
     ) -> Commit:
@@ -271,5 +251,9 @@ class VersionedTable:
             **counts.get,
         )
 
+    def _quarantine(self, staged: Commit, source: DataFrame, keys: Sequence[str]) -> None:
+        if staged.rejected_rows:
+            source.where(has_null_key(keys)).write.parquet(self._quarantine_path(staged))
+
     def _quarantine_path(self, commit: Commit) -> str:
         return f"{self.path}/quarantine/{commit.new_folder}"
