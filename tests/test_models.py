@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, dataset, duckdb_rows
-from tillhouse.models import queries, recommendations
+from tillhouse.models import queries
 from tillhouse.models.categories import suggest_categories
 from tillhouse.models.demand import forecast_demand
 from tillhouse.models.queries import HOLDOUT_START
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.repeat_purchase import predict_repeat_purchases
 from tillhouse.models.segments import HABITS, segment_customers
+from tillhouse.operators import ranking
 from tillhouse.operators.duckdb_sql import DELIVERED_ITEMS
 from tillhouse.sources.datasets import APRIL, MAY, read_feeds
 
@@ -78,9 +79,9 @@ def test_recommendations_are_complete_and_beat_popularity(spark, data_dir):
         assert hits > popular_hits
 
 
-@pytest.mark.parametrize("ranks_per_block", [7, recommendations.RANKS_PER_BLOCK])
+@pytest.mark.parametrize("ranks_per_block", [7, ranking.COPIES_PER_BLOCK])
 def test_who_bought_nearly_everything_is_offered_all_the_rest(spark, monkeypatch, ranks_per_block):
-    monkeypatch.setattr(recommendations, "RANKS_PER_BLOCK", ranks_per_block)
+    monkeypatch.setattr(ranking, "COPIES_PER_BLOCK", ranks_per_block)
 
     def receipt(customer, numbers):
         return customer, [(1, f"P{number}") for number in numbers], None, APRIL

@@ -29,6 +29,7 @@ QUERIES = [
     (plans.preview_transactions, plans_sql.NEWEST_ITEMS),
     (plans.adhoc_sql, plans_sql.REVENUE_BY_SCORE_AND_CATEGORY),
     (sources.json_scan_permissive, sources_sql.NESTED_RECEIPTS_WITH_CORRUPT_LINES),
+    (sources.json_schema_inference, sources_sql.RECEIPT_FIELD_PROFILES),
     (sources.csv_scan, sources_sql.PRODUCTS_IN_FILES),
     (sources.csv_rejected_lines, sources_sql.REJECTED_CSV_LINES),
     (sources.csv_header_check, sources_sql.CSV_HEADER_VERDICTS),

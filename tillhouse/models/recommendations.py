@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import total
 from tillhouse.operators.cooccurrence import count_pairs, product_sets
 from tillhouse.operators.lookup import heaviest_hashes, join_lookup
-from tillhouse.operators.ranking import with_rank
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.ranking import numbered_copies, with_rank
 from tillhouse.storage import materialize, materialize_counting
 
 # One product boosts another if they share this many baskets, and this part of the first one's baskets.
 MIN_BASKETS = 5
 MIN_CONFIDENCE = 0.05
 POPULARITY_WEIGHT = 0.5
-RANKS_PER_BLOCK = 100_000
 
 
 def _rules(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -52,15 +50,8 @@ def _boosted_offers(bought: DataFrame, buyers: DataFrame, rules: DataFrame, popu
 
 
 def _popular_offers(buyers: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
-    """Enough best sellers per customer that ``places`` are unbought. A walk-in card's long list is made in blocks."""
-    depth, before_block = F.col("distinct_products") + places, F.col("before_block")
-    block_starts = F.sequence(F.lit(0), depth - 1, F.lit(RANKS_PER_BLOCK).cast("long"))
-    ranks_in_block = F.sequence(before_block + 1, F.least(before_block + RANKS_PER_BLOCK, depth))
-    ranks = (
-        buyers.withColumn("before_block", F.explode(block_starts))
-        .repartition(shuffle_partitions(buyers.sparkSession), "customer_id", "before_block")
-        .select("customer_id", F.explode(ranks_in_block).alias("rank"))
-    )
+    """Enough of the best sellers for each customer that ``places`` of them are unbought."""
+    ranks = numbered_copies(buyers, F.col("distinct_products") + places, "rank")
     offers = join_lookup(ranks, popularity, ["rank"], "inner", hot=heaviest_hashes(popularity, ["rank"], "baskets"))
     return offers.select("customer_id", "product_id", "share")
 

@@ -119,3 +119,29 @@ SELECT *, CASE WHEN len(extensions) > 1 THEN 'mixed' WHEN extensions[1] IN ('csv
        CASE WHEN len(extensions) = 1 AND extensions[1] IN ('csv', 'json') THEN extensions[1] END AS file_format
 FROM folders
 """
+
+RECEIPT_FIELD_PROFILES = f"""
+WITH RECURSIVE nodes(path, steps, node) AS (
+    SELECT path, CAST([] AS VARCHAR[]), CAST(doc AS JSON) FROM ({_JSON_LINES}) WHERE doc IS NOT NULL
+    UNION ALL
+    SELECT path, list_append(steps, coalesce('.' || name, '[]')), child
+    FROM (SELECT path, steps, unnest(json_keys(node)) AS name,
+                 unnest(json_extract(node, '$.*') || json_extract(node, '$[*]')) AS child
+          FROM nodes)
+), kinds AS (
+    SELECT path, steps,
+           CASE WHEN json_type(node) = 'OBJECT' THEN 'struct' WHEN json_type(node) = 'VARCHAR' THEN 'string'
+                WHEN json_type(node) = 'UBIGINT' THEN IF(TRY_CAST(node AS BIGINT) IS NULL, 'double', 'bigint')
+                ELSE nullif(lower(json_type(node)), 'null') END AS kind
+    FROM nodes WHERE len(steps) > 0
+), fields AS (
+    SELECT steps, count(kind) AS value_count, min(path) FILTER (kind IS NOT NULL) AS first_path,
+           CASE WHEN count(DISTINCT kind) = 1 THEN min(kind) WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double'
+                ELSE 'string' END AS data_type
+    FROM kinds GROUP BY steps)
+SELECT substr(array_to_string(steps, ''), 2) AS field, data_type, value_count, first_path FROM fields
+WHERE NOT EXISTS (
+    SELECT 1 FROM fields AS above
+    WHERE above.data_type = 'string' AND len(above.steps) < len(fields.steps)
+      AND above.steps = fields.steps[1:len(above.steps)])
+"""

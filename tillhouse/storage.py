@@ -1,7 +1,7 @@
 """Small files and scratch folders on any file system that Spark can reach.
 
 The library never removes what someone else, or an earlier run, wrote. A folder becomes removable
-only through ``claim_folder``, which succeeds only where nothing exists yet.
+only through ``claim_folder``, which fails where anything exists already.
 """
 
 from __future__ import annotations
@@ -64,6 +64,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int] | None:
+    """The number of files beneath ``folder`` and their bytes; None if it is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return None
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a configuration or a commit record."""
     file_system, location = _locate(spark, path)
@@ -92,11 +101,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
             raise FileExistsError(f"{path} already exists")
 
 
-def claim_folder(spark: SparkSession, folder: str) -> bool:
-    """Reserve an unused path for this run. False if it holds something this run did not make."""
-    if not exists(spark, folder):
-        _claimed_folders.add(qualify(spark, folder))
-    return qualify(spark, folder) in _claimed_folders
+def claim_folder(spark: SparkSession, folder: str) -> None:
+    """Reserve an unused path for this run, which may then remove what it writes there."""
+    if exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists")
+    _claimed_folders.add(qualify(spark, folder))
 
 
 def remove_if_claimed(spark: SparkSession, folder: str) -> bool:

@@ -1,7 +1,8 @@
 """One way out and one way back in for every storage format.
 
-A plain export replaces a folder only if this run made it. To replace any other, take the configured
-writer from ``plain_writer`` or ``touched_partitions_writer`` and choose Spark's overwrite mode yourself.
+A plain export replaces a folder only if this run made it and nobody has added to it since. To replace
+any other, take the configured writer from ``plain_writer`` or ``touched_partitions_writer`` and choose
+Spark's overwrite mode yourself.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ _CSV_OPTIONS = {
 }
 PLAIN_FORMATS = {"parquet": {"mergeSchema": "true"}, "orc": {"mergeSchema": "true"}, "json": {}, "csv": _CSV_OPTIONS}
 
+# The folders that this run exported, each with the size that it was left at.
+_own_exports: dict[str, tuple[int, int] | None] = {}
+
 
 def _options(file_format: str) -> dict[str, str]:
     if file_format not in PLAIN_FORMATS:
@@ -58,9 +62,12 @@ def touched_partitions_writer(rows: DataFrame, new_rows: DataFrame | None, by: s
 def _save(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     if VersionedTable(spark, path).exists():
         raise ValueError(f"{path} holds a versioned table; a plain export would destroy it")
-    if not storage.claim_folder(spark, path):
-        raise FileExistsError(f"{path} was not made by this run and is left as it is; export to a new folder")
-    writer.mode("overwrite").save(path)
+    folder = storage.qualify(spark, path)
+    size = storage.folder_size(spark, folder)
+    if size is not None and size != _own_exports.get(folder):
+        raise FileExistsError(f"{path} is not this run's own export and is left as it is; export to a new folder")
+    writer.mode("errorifexists" if size is None else "overwrite").save(folder)
+    _own_exports[folder] = storage.folder_size(spark, folder)
 
 
 def export(
