@@ -44,19 +44,25 @@ NEWEST_ITEMS = """
     LIMIT 20
 """
 
-# Null ids are kept out of the lookups, so <=> means = here; it lets a hot id be split over tasks.
+# Items are added up before each join, so a walk-in card has at most one row per product. Null ids are
+# kept out of the lookups, so <=> means = here; it lets adaptive execution split what remains of that card.
 REVENUE_BY_SCORE_AND_CATEGORY = """
     WITH scores AS (
         SELECT customer_id, max(loyalty_score) AS loyalty_score
         FROM customers WHERE customer_id IS NOT NULL GROUP BY customer_id
     ), categories AS (
         SELECT product_id, min(product_category) AS product_category
-        FROM products WHERE product_id IS NOT NULL GROUP BY product_id
+        FROM products GROUP BY product_id
+    ), by_customer AS (
+        SELECT customer_id, product_id, count(*) AS item_count, sum(price) AS revenue
+        FROM transactions GROUP BY customer_id, product_id
+    ), by_score AS (
+        SELECT loyalty_score, product_id, sum(item_count) AS item_count, sum(revenue) AS revenue
+        FROM by_customer LEFT JOIN scores ON by_customer.customer_id <=> scores.customer_id
+        GROUP BY loyalty_score, product_id
     )
-    SELECT loyalty_score, product_category, count(*) AS item_count, coalesce(sum(price), 0) AS revenue
-    FROM transactions
-    LEFT JOIN scores ON transactions.customer_id <=> scores.customer_id
-    LEFT JOIN categories ON transactions.product_id <=> categories.product_id
+    SELECT loyalty_score, product_category, sum(item_count) AS item_count, coalesce(sum(revenue), 0) AS revenue
+    FROM by_score LEFT JOIN categories USING (product_id)
     GROUP BY loyalty_score, product_category
 """
 

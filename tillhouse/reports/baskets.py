@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import PAIR, count_pairs, product_sets
-from tillhouse.operators.lookup import join_lookup
+from tillhouse.operators.lookup import heaviest_hashes, join_lookup
 from tillhouse.storage import materialize, materialize_counting
 
 # Up to this many frequent products travel inside the query plan, to thin baskets without a shuffle.
@@ -24,15 +24,17 @@ def _basket_counts(baskets: DataFrame) -> DataFrame:
 
 
 def _with_basket_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    pairs = join_lookup(pairs, counts.toDF("product_a", "baskets_a"), ["product_a"])
-    return join_lookup(pairs, counts.toDF("product_b", "baskets_b"), ["product_b"])
+    best_selling = heaviest_hashes(counts, ["product_id"], "baskets")
+    pairs = join_lookup(pairs, counts.toDF("product_a", "baskets_a"), ["product_a"], hot=best_selling)
+    return join_lookup(pairs, counts.toDF("product_b", "baskets_b"), ["product_b"], hot=best_selling)
 
 
 def pair_affinities(receipts: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` baskets, with confidence and lift."""
     baskets, basket_total = materialize_counting(product_sets(receipts), "baskets")
+    counts = materialize(_basket_counts(baskets), "basket-counts")
     together, baskets_a, baskets_b = (F.col(name).cast("double") for name in ("together", "baskets_a", "baskets_b"))
-    return _with_basket_counts(count_pairs(baskets, min_baskets), _basket_counts(baskets)).withColumns(
+    return _with_basket_counts(count_pairs(baskets, min_baskets), counts).withColumns(
         {"confidence": together / baskets_a, "lift": together * basket_total / (baskets_a * baskets_b)}
     )
 
@@ -53,7 +55,8 @@ def families(receipts: DataFrame, min_baskets: int = 5, min_overlap: Fraction =
     sizes = roots.groupBy("family_id").agg((F.count("*") + 1).alias("family_size"))
     family_id = F.coalesce("family_id", "product_id").alias("family_id")
     members = counts.join(roots, "product_id", "left").select("product_id", family_id)
-    return join_lookup(members, sizes, ["family_id"]).fillna({"family_size": 1})
+    largest = heaviest_hashes(sizes, ["family_id"], "family_size")
+    return join_lookup(members, sizes, ["family_id"], hot=largest).fillna({"family_size": 1})
 
 
 def _without_rare_products(baskets: DataFrame, threshold: int) -> DataFrame:

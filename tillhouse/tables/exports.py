@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
-from tillhouse.operators.lookup import join_lookup
+from tillhouse.operators.lookup import hot_hashes, join_lookup
 from tillhouse.tables.commits import Commit
 from tillhouse.tables.versioned import VersionedTable
 
@@ -54,7 +54,7 @@ def touched_partitions_writer(rows: DataFrame, new_rows: DataFrame | None, by: s
     """
     if new_rows is not None:
         touched = storage.materialize(new_rows.select(by).distinct(), "touched")
-        rows = join_lookup(rows, touched, [by], "semi", nulls_match=True)
+        rows = join_lookup(rows, touched, [by], "semi", hot=hot_hashes(rows, [by]), nulls_match=True)
     writer = plain_writer(rows.hint("rebalance", by), "parquet")
     return writer.option("partitionOverwriteMode", "dynamic").partitionBy(by)
 
