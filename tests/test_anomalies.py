@@ -3,16 +3,16 @@
 from datetime import timedelta
 
 from tests.support import bag, dataset
-from tillhouse.operators.anomalies import judge_delivery_volumes, misspelt_ids, overpriced_items
+from tillhouse.operators.anomalies import check_delivery_volumes, misspelt_ids, overpriced_items
 from tillhouse.sources.datasets import APRIL
 
 
 def test_missing_cut_and_doubled_deliveries_stand_out(spark):
     sizes = {**dict.fromkeys(range(21), 10), 8: 0, 9: 3, 10: 20}
     days = [(APRIL + timedelta(days=day),) for day, size in sizes.items() for _ in range(size)]
-    judged = judge_delivery_volumes(spark.createDataFrame(days, "d date")).collect()
-    unusual = {(row.d - APRIL).days: row.verdict for row in judged if row.verdict != "normal"}
-    assert len(judged) == 21 and unusual == {8: "missing", 9: "low", 10: "high"}
+    labelled = check_delivery_volumes(spark.createDataFrame(days, "d date")).collect()
+    unusual = {(row.d - APRIL).days: row.verdict for row in labelled if row.verdict != "normal"}
+    assert len(labelled) == 21 and unusual == {8: "missing", 9: "low", 10: "high"}
 
 
 def test_only_unlisted_ids_with_a_listed_spelling_are_repairable(spark):
@@ -23,7 +23,7 @@ def test_only_unlisted_ids_with_a_listed_spelling_are_repairable(spark):
     assert bag(found) == bag([("customer_id", "c1", "C1", 2), ("product_id", "p1 ", "P1", 5)])
 
 
-def test_a_price_is_judged_only_against_enough_sales(spark):
+def test_a_price_is_measured_only_against_enough_sales(spark):
     prices = {"often": [*[100] * 8, 1999, 2000, -9000, None], "seldom": [100, 100, 9000], None: [*[1] * 10, 9000]}
     rows = [(product, price) for product, sold_at in prices.items() for price in sold_at]
     items = spark.createDataFrame(rows, "product_id string, price int")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import bag, write_files
-from tillhouse.cli import argument_parser, execute, main, run_query
+from tillhouse.cli import argument_parser, execute, main, ready_made_queries, run_query
 from tillhouse.plans.config import FeedConfig, JobConfig
 from tillhouse.plans.sales_job import ingest_new_receipts, run_sales_job
 from tillhouse.plans.store import SalesStore
@@ -150,3 +150,8 @@ def test_ready_made_queries_are_listed_and_exported(spark, sample_dir, tmp_path,
     folder = str(tmp_path / "result")
     run_query(spark, argument_parser().parse_args(["query", "preview_transactions", sample_dir, "--output", folder]))
     assert spark.read.parquet(folder).count() == 20
+
+
+def test_every_ready_made_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in ready_made_queries() if f"| `{name}` |" not in text] == []

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import queries as model_queries
@@ -107,6 +108,7 @@ def execute(spark: SparkSession, config: JobConfig, arguments: argparse.Namespac
 
 
 def run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a ready-made query, and export its result or show the first rows."""
     result = ready_made_queries()[arguments.name](spark, arguments.data_dir)
     if arguments.output:
         export(result, arguments.output, arguments.format)
@@ -129,5 +131,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             config = JobConfig.from_json(arguments.config.read_text(encoding="utf-8"))
             with start_session(config.spark) as spark:
                 execute(spark, config, arguments)
+    except AnalysisException as error:
+        raise SystemExit(f"tillhouse: {str(error).splitlines()[0]}") from None
     except (ConcurrentCommit, FileExistsError, FileNotFoundError, ValueError, VersionUnavailable) as error:
         raise SystemExit(f"tillhouse: {error}") from None

@@ -11,7 +11,7 @@ from tillhouse.operators.lookup import hot_hashes, join_lookup
 from tillhouse.storage import materialize
 
 
-def judge_delivery_volumes(records: DataFrame, tolerance: float = 1.5) -> DataFrame:
+def check_delivery_volumes(records: DataFrame, tolerance: float = 1.5) -> DataFrame:
     """Every day from the first delivery to the last, as ``missing``, ``low``, ``normal`` or ``high``.
 
     A day is measured against ``usual_count``, the median delivery of its weekday, and is normal within

@@ -44,5 +44,5 @@ def skipped_items(receipts: DataFrame) -> DataFrame:
     is_stored = F.col("d") == F.col("stored_day")
     stored = items.where(is_stored).select(*identity).distinct().withColumn("cause", F.lit("resent"))
     skipped = items.where(~is_stored)
-    judged = join_lookup(skipped, stored, identity, hot=hot_hashes(skipped, identity), nulls_match=True)
-    return judged.fillna({"cause": "lost"})
+    labelled = join_lookup(skipped, stored, identity, hot=hot_hashes(skipped, identity), nulls_match=True)
+    return labelled.fillna({"cause": "lost"})

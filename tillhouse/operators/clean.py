@@ -48,6 +48,7 @@ def clean_transactions(receipts: DataFrame, keep: Sequence[str] = ()) -> DataFra
 
 
 def with_integer_score(customers: DataFrame) -> DataFrame:
+    """Make ``loyalty_score`` an integer; a score that cannot be read becomes null."""
     return customers.withColumn("loyalty_score", text_to_int(F.col("loyalty_score").cast("string")))
 
 

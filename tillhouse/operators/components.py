@@ -17,7 +17,7 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step over edges with ``high`` > ``low``; ``moved`` marks any change."""
     low, least = F.col("low"), F.col("least")
     lifted = join_lookup(edges, _least_neighbours(edges, "low"), ["low"]).select(
@@ -39,5 +39,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges, moved = materialize(edges.where(F.col("high") > F.col("low")), "edges"), True
     while moved:
-        edges, moved = materialize_counting(_contract(edges), "edges", F.col("moved"))
+        edges, moved = materialize_counting(_star_steps(edges), "edges", F.col("moved"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))

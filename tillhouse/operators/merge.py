@@ -52,6 +52,7 @@ class PreparedMerge:
 
 
 def has_null_key(keys: Sequence[str]) -> Column:
+    """Whether any part of the key is null, so that the row can match nothing."""
     return reduce(operator.or_, (column(key).isNull() for key in keys))
 
 

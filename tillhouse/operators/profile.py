@@ -16,6 +16,7 @@ from tillhouse.operators.merge import has_null_key
 
 
 def column_list(schema: StructType) -> str:
+    """The columns as ``name:type`` pairs, joined by commas."""
     return ",".join(f"{field.name}:{field.dataType.simpleString()}" for field in schema)
 
 

@@ -80,8 +80,8 @@ def write_validated(validated: DataFrame, folder: str) -> tuple[DataFrame, DataF
 
     The tables are ``verdict=accepted`` and ``verdict=quarantined`` inside the new ``folder``.
     """
-    judged = validated.withColumn("verdict", F.when(F.col("reasons") == "", "accepted").otherwise("quarantined"))
-    judged.write.partitionBy("verdict").parquet(folder)
-    stored = validated.sparkSession.read.schema(judged.schema).parquet(escape_glob(folder))
+    labelled = validated.withColumn("verdict", F.when(F.col("reasons") == "", "accepted").otherwise("quarantined"))
+    labelled.write.partitionBy("verdict").parquet(folder)
+    stored = validated.sparkSession.read.schema(labelled.schema).parquet(escape_glob(folder))
     accepted = F.col("verdict") == "accepted"
     return stored.where(accepted).drop("verdict", "reasons"), stored.where(~accepted).drop("verdict")

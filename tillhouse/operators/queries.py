@@ -54,7 +54,7 @@ def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's number of receipts against what is usual, to catch a missing, cut or doubled delivery."""
-    return anomalies.judge_delivery_volumes(read_dataset(spark, data_dir, "receipts"))
+    return anomalies.check_delivery_volumes(read_dataset(spark, data_dir, "receipts"))
 
 
 def repairable_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,8 @@ class TableReport:
 
 @dataclass(frozen=True)
 class JobResult:
+    """A report per table, and the still lazy ``answer`` to the configured statement."""
+
     tables: dict[str, TableReport]
     answer: DataFrame
 

@@ -42,6 +42,8 @@ class SalesStore:
         self.tables = {name: VersionedTable(spark, f"{folder}/{name}") for name in TABLE_NAMES}
 
     def stage_merge(self, cleaned: Feeds, run_number: int | None = None, **merge_options) -> dict[str, Commit]:
+        """Write each table's new rows without committing them."""
+
         def stage(name: str) -> Commit:
             return self.tables[name].stage_merge(
                 cleaned[name], self.keys[name], allow_new_columns=True, batch=_batch(run_number), **merge_options
@@ -50,6 +52,7 @@ class SalesStore:
         return side_by_side(self.spark, stage, cleaned)
 
     def commit(self, staged: Mapping[str, Commit]) -> dict[str, Commit]:
+        """Commit staged writes, one table after the other."""
         return {name: self.tables[name].commit(write) for name, write in staged.items()}
 
     def merge(self, cleaned: Feeds, run_number: int | None = None, **merge_options) -> dict[str, Commit]:
@@ -65,6 +68,7 @@ class SalesStore:
         return self.commit(side_by_side(self.spark, stage, cleaned))
 
     def load(self) -> dict[str, DataFrame]:
+        """The latest version of each table, by name."""
         return {name: table.load() for name, table in self.tables.items()}
 
     def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
 
@@ -85,6 +86,30 @@ def _merge_copies(growing: DataFrame, min_rest: int) -> DataFrame:
     return extendable.groupBy("product_ids", "rest").agg(F.sum("copies").alias("copies"))
 
 
+def _larger_sets(baskets: DataFrame, pairs: DataFrame, threshold: int) -> Iterator[DataFrame]:
+    """The frequent sets of three products, then of four, and so on, as ``product_ids`` and ``basket_count``.
+
+    A row of ``growing`` is a set that occurs in ``copies`` baskets, with the ``rest`` that could extend it there.
+    """
+    # Partners are frequent products: at most the mean basket length over the least share, at any table size.
+    partners = pairs.groupBy("product_a").agg(F.sort_array(F.collect_list("product_b")).alias("partners"))
+    empty_sets = baskets.select(
+        F.array().cast("array<string>").alias("product_ids"), F.col("products").alias("rest"), F.lit(1).alias("copies")
+    )
+    singles = _extend(_merge_copies(empty_sets, min_rest=3), partners)
+    growing = _extend(_merge_copies(singles, min_rest=2), partners)
+    while True:
+        growing, unfinished = materialize_counting(_merge_copies(growing, min_rest=1), "sets")
+        if not unfinished:
+            return
+        growing = _extend(growing, partners)
+        counts = growing.groupBy("product_ids").agg(F.sum("copies").alias("basket_count"))
+        frequent = materialize(counts.where(F.col("basket_count") >= threshold), "frequent")
+        yield frequent
+        commonest = heaviest_hashes(frequent, ["product_ids"], "basket_count")
+        growing = join_lookup(growing, frequent, ["product_ids"], "semi", hot=commonest)
+
+
 def frequent_sets(receipts: DataFrame, min_baskets: int = 20, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
     """Every set of two or more products found in ``min_baskets`` baskets and in ``min_share`` of all baskets.
 
@@ -95,20 +120,6 @@ def frequent_sets(receipts: DataFrame, min_baskets: int = 20, min_share: Fractio
     threshold = max(min_baskets, math.ceil(basket_total * min_share))
     baskets = _without_rare_products(baskets, threshold)
     pairs = materialize(count_pairs(baskets, threshold), "pairs")
-    # Partners are frequent products: at most the mean basket length over ``min_share``, at any table size.
-    partners = pairs.groupBy("product_a").agg(F.sort_array(F.collect_list("product_b")).alias("partners"))
-    found = [pairs.select(F.array(*PAIR).alias("product_ids"), F.col("together").alias("basket_count"))]
-
-    growing = baskets.select(
-        F.array().cast("array<string>").alias("product_ids"), F.col("products").alias("rest"), F.lit(1).alias("copies")
-    )
-    growing = _extend(_merge_copies(_extend(_merge_copies(growing, 3), partners), 2), partners)
-    while True:
-        growing, unfinished = materialize_counting(_merge_copies(growing, 1), "sets")
-        if not unfinished:
-            break
-        growing = _extend(growing, partners)
-        counts = growing.groupBy("product_ids").agg(F.sum("copies").alias("basket_count"))
-        found.append(counts.where(F.col("basket_count") >= threshold))
-        growing = join_lookup(growing, found[-1], ["product_ids"], "semi")
-    return reduce(DataFrame.union, found).select("product_ids", F.size("product_ids").alias("set_size"), "basket_count")
+    sets_of_two = pairs.select(F.array(*PAIR).alias("product_ids"), F.col("together").alias("basket_count"))
+    found = reduce(DataFrame.union, _larger_sets(baskets, pairs, threshold), sets_of_two)
+    return found.select("product_ids", F.size("product_ids").alias("set_size"), "basket_count")

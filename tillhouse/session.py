@@ -39,6 +39,7 @@ class SessionSettings:
 
 
 def start_session(settings: SessionSettings) -> SparkSession:
+    """Start Spark with ``DEFAULT_CONF``, which the ``conf`` of the settings overrides."""
     builder = SparkSession.builder.appName(settings.app_name).config(map={**DEFAULT_CONF, **settings.conf})
     if settings.master:
         builder = builder.master(settings.master)

@@ -30,6 +30,7 @@ MAY_FOLDERS = f"d={MAY:%Y-%m}"
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One dataset under its declared schema, so that no job is needed to find it."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

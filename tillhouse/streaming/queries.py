@@ -1,7 +1,7 @@
 """The streams, run over a data folder; see ``sources.datasets``.
 
-In each, the deliveries before May land and are taken in, the stream stops, May's deliveries land,
-and the stream resumes from its checkpoint.
+The deliveries land in stretches of whole months. After each stretch the stream takes in what is new and
+stops, so every later batch comes from a stream that has resumed from its checkpoint.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.archive import restore_files
-from tillhouse.sources.datasets import MAY, MAY_FOLDERS, read_dataset, split_archive, split_deliveries
+from tillhouse.sources.datasets import APRIL, MAY, MAY_FOLDERS, read_dataset, split_archive, split_deliveries
 from tillhouse.storage import scratch_folder
 from tillhouse.streaming import loads
 from tillhouse.tables.versioned import VersionedTable
@@ -24,7 +24,7 @@ def _new_table_and_checkpoint(spark: SparkSession, name: str) -> tuple[Versioned
 
 def _stream_after_each_delivery(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     landing, receipts = scratch_folder(spark, "landing"), read_dataset(spark, data_dir, "receipts")
-    for number, delivery in enumerate(split_deliveries(receipts, MAY)):
+    for number, delivery in enumerate(split_deliveries(receipts, APRIL, MAY)):
         delivery.write.parquet(f"{landing}/delivery-{number}")
         yield loads.parquet_receipt_stream(spark, landing, receipts.schema)
 

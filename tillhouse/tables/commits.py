@@ -104,6 +104,7 @@ class CommitLog:
         return self.spark.read.schema(_HISTORY_SCHEMA).json(paths).orderBy(F.desc("version")).limit(limit)
 
     def add(self, commit: Commit) -> None:
+        """Store a version's record. Of two writers with the same version, the later one fails."""
         record = json.dumps(asdict(commit), default=datetime.isoformat)
         try:
             storage.create_text(self.spark, self._record_path(commit.version), record)

@@ -41,6 +41,7 @@ def _options(file_format: str) -> dict[str, str]:
 
 
 def plain_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    """A writer with the options under which ``load`` gets the same rows back."""
     writer = rows.write.options(**_options(file_format)).format(file_format)
     # Unquoted, a null in a single-column CSV would be a blank line, which readers skip.
     return writer.option("quoteAll", len(rows.columns) == 1) if file_format == "csv" else writer

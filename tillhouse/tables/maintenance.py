@@ -73,6 +73,8 @@ def expired_folders(table: VersionedTable, retention_hours: float = RETENTION_HO
 
 @dataclass(frozen=True)
 class VacuumReport:
+    """The expired folders: those that are gone now, and those that an earlier run wrote."""
+
     removed: list[str]
     left_for_operator: list[str]
 

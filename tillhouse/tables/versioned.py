@@ -55,6 +55,7 @@ class VersionedTable:
         return f"{self.path}/data/{folder}"
 
     def exists(self) -> bool:
+        """Whether the path holds a versioned table, as opposed to nothing or plain files."""
         return self.log.has(0)
 
     def snapshot(self, version: int | None = None) -> Commit:
@@ -112,9 +113,11 @@ class VersionedTable:
             self.commit(Commit(version=0, operation="WRITE", schema_json=schema.toNullable().json()))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
+        """``stage_replace``, then ``commit``."""
         return self.commit(self.stage_replace(rows, batch))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
+        """``stage_append``, then ``commit``."""
         return self.commit(self.stage_append(rows, batch))
 
     def merge(self, rows: DataFrame, keys: str | Sequence[str] | None, **options) -> Commit:
