@@ -112,6 +112,13 @@ def test_purchase_counts_split_a_walk_in_card(as_if_large, sample_dir):
     assert "skew=true" in final_plan(sales.purchase_counts(receipts, customers, products))
 
 
+@pytest.mark.parametrize("lookup_rows", [1000, 2_000_000], ids=["small", "large"])
+def test_exploded_rows_are_never_broadcast_although_they_look_small(spark, lookup_rows):
+    rows = spark.range(10).select(F.explode(F.sequence("id", F.lit(10_000))).alias("id"))
+    joined = join_lookup(rows, spark.range(lookup_rows), ["id"], "inner")
+    assert "BuildLeft" not in final_plan(joined.agg(F.count("*")))
+
+
 def test_lookups_match_equal_keys_of_different_widths(spark):
     rows, lookup = spark.sql("SELECT explode(array(1L, 9999999999L)) AS id"), spark.sql("SELECT 1 AS id, 'one' AS name")
     assert bag(join_lookup(rows, lookup, ["id"])) == bag([(1, "one"), (9999999999, None)])

@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import bag, write_files
 from tillhouse.cli import argument_parser, execute, main, ready_made_queries, run_query
+from tillhouse.plans import sales_job
 from tillhouse.plans.config import FeedConfig, JobConfig
 from tillhouse.plans.sales_job import ingest_new_receipts, run_sales_job
 from tillhouse.plans.store import SalesStore
@@ -84,6 +85,16 @@ def test_an_ingest_opens_only_new_files_and_takes_in_their_fields(spark, config,
     assert bag(table.load().select("customer_id", "quantity")) == bag([("C1", None), ("C2", None), ("C4", 2)])
 
 
+def test_an_ingest_keeps_its_table_compact(spark, config, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales_job, "BATCHES_BETWEEN_UPKEEP", 2)
+    config = replace(config, retention_hours=0)
+    ingest_new_receipts(spark, config).awaitTermination()
+    write_files(tmp_path, {"transactions/b.json": receipt("C4", "2023-05-01")})
+    ingest_new_receipts(spark, config).awaitTermination()
+    assert len(list(Path(config.store, "transactions", "data").rglob("*.parquet"))) == 1
+    assert SalesStore(spark, config.store).tables["transactions"].load().count() == 3
+
+
 def test_a_full_refresh_takes_in_changes_that_merges_ignore(spark, config, tmp_path):
     config = replace(config, sql="SELECT loyalty_score FROM customers WHERE customer_id = 'C1'")
     run_sales_job(spark, config)

@@ -212,6 +212,12 @@ def test_compaction_rewrites_only_small_files_and_keeps_each_rows_version(spark,
     assert values(table.changes(0)) == [1, 1, 2]
 
 
+def test_a_table_without_any_file_survives_its_upkeep(table, ids):
+    table.create_if_absent(ids().schema)
+    assert (compact(table).version, vacuum(table, 0)) == (1, VacuumReport([], []))
+    assert table.merge(ids(1), "id").table_rows == 1
+
+
 def test_vacuum_counts_the_retention_from_the_replacement(table, ids, clock):
     table.replace(ids(1))
     clock.advance(1000)

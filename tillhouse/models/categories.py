@@ -52,7 +52,7 @@ def classify(examples: DataFrame, products: DataFrame) -> DataFrame:
     unseen_word = _log_weight(SMOOTHING / (F.col("label_words") + SMOOTHING * vocabulary_size))
     likelihood = _log_weight(F.col("examples")) + F.col("known_words") * unseen_word + F.col("evidence")
     best = (
-        join_lookup(evidence, labels, ["label"], "inner")
+        join_lookup(evidence, labels, ["label"])
         .withColumn("cost", -likelihood)
         .groupBy("product_id")
         .agg(F.min(F.struct("cost", "label"))["label"].alias("label"))

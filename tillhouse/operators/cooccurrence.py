@@ -68,9 +68,9 @@ def _long_basket_pairs(members: DataFrame) -> DataFrame:
     paired = members.where(~F.col("aside"))
     blocks = paired.groupBy("basket", "copies", "block").agg(F.collect_list("product").alias("ids"))
     earlier_blocks = F.explode(F.sequence(F.lit(0), "block")).alias("block")
+    tiles = blocks.select("basket", earlier_blocks, F.col("ids").alias("later_ids"))
     return (
-        blocks.select("basket", earlier_blocks, F.col("ids").alias("later_ids"))
-        .join(blocks, ["basket", "block"])
+        join_lookup(tiles, blocks, ["basket", "block"], "inner")
         .repartition(shuffle_partitions(members.sparkSession), "basket", "block", F.array_min("later_ids"))
         .select("copies", "later_ids", F.explode("ids").alias("product_a"))
         .select("product_a", F.explode("later_ids").alias("product_b"), "copies")

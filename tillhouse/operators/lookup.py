@@ -1,8 +1,8 @@
 """Joining a large table, however skewed, to a lookup that has few rows per key.
 
-Nothing is broadcast by force: Spark broadcasts a lookup only below its size threshold. Beyond that
-both sides are shuffled, and a hot key is kept from filling one task in two ways. Keys that are known
-to be hot are salted. Whatever else turns out too large is split by adaptive execution.
+The lookup is broadcast only if it is under Spark's size threshold. Beyond that both sides are shuffled,
+and a hot key is kept from filling one task in two ways. Keys that are known to be hot are salted.
+Whatever else turns out too large is split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -73,7 +73,10 @@ def join_lookup(
     own_keys, lookup_keys = list(map(column, keys)), list(map(F.col, aliases))
     conditions = [own.eqNullSafe(other) if nulls_match else own == other for own, other in zip(own_keys, lookup_keys)]
     if fits_broadcast(lookup):
-        return rows.join(lookup, conditions, how).drop(*aliases)
+        return rows.join(F.broadcast(lookup), conditions, how).drop(*aliases)
+    if how == "inner":
+        # Spark's estimates ignore explode, so it could take the rows for the small side and broadcast them.
+        lookup = lookup.hint("merge")
 
     # Adaptive execution splits a key only if both sides come straight from a shuffle, which a lookup
     # that was just grouped by its key does not. Joining on the hash as well gives it that shuffle.

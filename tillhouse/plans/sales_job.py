@@ -22,11 +22,12 @@ from tillhouse.sources.lines import read_lines, stream_lines
 from tillhouse.streaming.loads import FILES_PER_BATCH, write_batches
 from tillhouse.tables.catalog import register_views
 from tillhouse.tables.commits import Batch, Commit
-from tillhouse.tables.maintenance import VacuumReport, vacuum
+from tillhouse.tables.maintenance import VacuumReport, compact, vacuum
 from tillhouse.tables.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+BATCHES_BETWEEN_UPKEEP = 100
 _CSV_COLUMNS = {"customers": feeds.CUSTOMER_COLUMNS, "products": feeds.PRODUCT_COLUMNS}
 
 
@@ -89,14 +90,18 @@ def _log_commit(name: str, commit: Commit) -> None:
     logger.info("%s version %d at %s: %s, %s", name, commit.version, commit.committed_at, commit.operation, counts)
 
 
+def _vacuum(table: VersionedTable, retention_hours: float) -> VacuumReport:
+    vacuumed = vacuum(table, retention_hours)
+    for folder in vacuumed.left_for_operator:
+        logger.warning("%s has expired and can be removed", folder)
+    return vacuumed
+
+
 def _report(name: str, table: VersionedTable, commit: Commit, retention_hours: float) -> TableReport:
     history = [table.snapshot(version) for version in table.log.newest_versions()]
     for entry in history:
         _log_commit(name, entry)
-    vacuumed = vacuum(table, retention_hours)
-    for folder in vacuumed.left_for_operator:
-        logger.warning("%s has expired and can be removed", folder)
-    return TableReport(commit, history, vacuumed)
+    return TableReport(commit, history, _vacuum(table, retention_hours))
 
 
 def run_sales_job(
@@ -129,7 +134,8 @@ def ingest_new_receipts(spark: SparkSession, config: JobConfig, interval: str |
     """Merge into ``transactions`` only the receipt files that no earlier call has taken.
 
     ``run_sales_job`` parses the whole history each time; this parses only what has landed since. Files
-    must not change once they have landed. With an ``interval`` it keeps watching the folder.
+    must not change once they have landed. With an ``interval`` it keeps watching the folder. Now and
+    then it compacts and vacuums the table between two batches, where no commit can collide with its own.
     """
     feed, table = config.feeds["transactions"], SalesStore(spark, config.store).tables["transactions"]
     options = {"null_keys": config.null_keys, "allow_new_columns": True, "copy_source": True}
@@ -139,6 +145,9 @@ def ingest_new_receipts(spark: SparkSession, config: JobConfig, interval: str |
         commit = table.merge(items, config.merge_keys["transactions"], batch=batch, **options)
         _record_profile(table, commit, items)
         _log_commit("transactions", commit)
+        if (batch.number + 1) % BATCHES_BETWEEN_UPKEEP == 0:
+            _log_commit("transactions", compact(table))
+            _vacuum(table, config.retention_hours)
 
     new_lines = stream_lines(spark, feed.path, feed.pattern or feeds.JSON_FILES, FILES_PER_BATCH)
     table.create_if_absent(clean_transactions(parse_json(new_lines, feeds.receipt_schema())).schema)
