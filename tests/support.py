@@ -25,10 +25,15 @@ def bag(rows) -> Counter:
     return Counter(map(_hashable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def duckdb_result(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    connection = duckdb.connect()
+def _connect(data_dir: str, **config: str):
+    connection = duckdb.connect(config=config)
     for name in SCHEMAS:
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    return connection
+
+
+def duckdb_result(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    connection = _connect(data_dir)
     relation = connection.sql(statement)
     return list(relation.columns), relation.fetchall()
 
@@ -45,6 +50,22 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert not surplus and not missing, f"surplus: {surplus}, missing: {missing}"
 
 
+def differing_rows(result: Path, statement: str, data_dir: str) -> int:
+    """How many rows a Parquet folder and a statement hold a different number of times. Works at any size."""
+    connection = _connect(data_dir, memory_limit="10GB", temp_directory=str(result.parent / "spill"))
+    found = connection.sql(f"SELECT * FROM '{result}/*.parquet'")
+    values = ", ".join(
+        f'round("{name}", 6)' if str(kind) == "DOUBLE" else f'"{name}"'
+        for name, kind in zip(found.columns, found.types)
+    )
+    return connection.sql(
+        f"""SELECT count(*) FROM (
+            SELECT 1 FROM (SELECT hash({values}) AS digest, 1 AS side FROM '{result}/*.parquet'
+                           UNION ALL SELECT hash({values}), -1 FROM ({statement}))
+            GROUP BY digest HAVING sum(side) <> 0)"""
+    ).fetchall()[0][0]
+
+
 def write_files(folder: Path, files: dict[str, str]) -> str:
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
