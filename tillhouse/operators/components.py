@@ -1,7 +1,7 @@
 """Connected components by alternating star contraction (Kiveris and others, 2014).
 
 A chain of n links needs about log n passes, not n. A pass only takes each node's least neighbour and
-looks it up, so no task ever holds a node's whole neighbourhood.
+looks it up, with the root of a large component salted, so no task ever holds a node's whole neighbourhood.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import join_lookup
-from tillhouse.storage import materialize, materialize_counting
+from tillhouse.operators.lookup import hot_hashes, join_lookup
+from tillhouse.storage import RollingCopy
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -20,11 +20,11 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
 def _star_steps(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step over edges with ``high`` > ``low``; ``moved`` marks any change."""
     low, least = F.col("low"), F.col("least")
-    lifted = join_lookup(edges, _least_neighbours(edges, "low"), ["low"]).select(
+    lifted = join_lookup(edges, _least_neighbours(edges, "low"), ["low"], hot=hot_hashes(edges, ["low"])).select(
         "high", F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
     )
     return (
-        join_lookup(lifted, _least_neighbours(lifted, "high"), ["high"])
+        join_lookup(lifted, _least_neighbours(lifted, "high"), ["high"], hot=hot_hashes(edges, ["high"]))
         .groupBy(F.when(low == least, F.col("high")).otherwise(low).alias("high"), least.alias("low"))
         .agg(F.bool_or(F.col("moved") | (low != least)).alias("moved"))
     )
@@ -37,7 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges, moved = materialize(edges.where(F.col("high") > F.col("low")), "edges"), True
-    while moved:
-        edges, moved = materialize_counting(_star_steps(edges), "edges", F.col("moved"))
+    state = RollingCopy(links.sparkSession, "edges")
+    edges, unsettled = state.replace(edges.where(F.col("high") > F.col("low")))
+    while unsettled:
+        edges, unsettled = state.replace(_star_steps(edges), F.col("moved"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.functions.text import column
 from tillhouse.session import fits_broadcast, shuffle_partitions
@@ -18,6 +19,7 @@ from tillhouse.session import fits_broadcast, shuffle_partitions
 # A key is hot if it holds at least one row in this many, so there are never more hot keys than this.
 MAX_HOT_KEYS = 200
 _SALT, _LOOKUP_SALT = "_salt", "_lookup_salt"
+_PLAIN_TYPES = (T.NumericType, T.StringType, T.BinaryType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -46,10 +48,12 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each hot row one of many salts, and copy each hot lookup entry once per salt.
 
-    The salt is the task that read the row: it parts even equal rows, and a retry gives it again.
+    The salt hashes the row's plain values, which parts hot rows that lie together, and the task that read it,
+    which parts equal rows that lie apart. A retry gives the same salt again.
     """
     ways = shuffle_partitions(rows.sparkSession)
-    salt = F.when(row_is_hot, F.spark_partition_id() % ways).otherwise(0)
+    plain = [column(field.name) for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES)]
+    salt = F.when(row_is_hot, F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(ways))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(entry_is_hot, ways - 1).otherwise(0))
     return rows.withColumn(_SALT, salt), lookup.withColumn(_LOOKUP_SALT, F.explode(all_salts))
 

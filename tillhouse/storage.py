@@ -173,8 +173,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+def _counting(rows: DataFrame, condition: Column | None) -> tuple[DataFrame, Observation]:
+    seen = Observation()
+    return rows.observe(seen, F.count_if(F.lit(True) if condition is None else condition).alias("rows")), seen
+
+
 def materialize_counting(rows: DataFrame, label: str, condition: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, plus the number of rows that meet ``condition``, counted during the write."""
-    seen = Observation()
-    counted = F.count_if(F.lit(True) if condition is None else condition)
-    return materialize(rows.observe(seen, counted.alias("rows")), label), seen.get["rows"]
+    rows, seen = _counting(rows, condition)
+    return materialize(rows, label), seen.get["rows"]
+
+
+class RollingCopy:
+    """The state of an iteration in shared storage. Each copy frees the one before it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._folder, self._copies = spark, scratch_folder(spark, label), 0
+
+    def replace(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """Like ``materialize_counting``. The rows that the last call returned cannot be read afterwards."""
+        rows, seen = _counting(rows, condition)
+        self._copies += 1
+        claim_folder(self._spark, f"{self._folder}/{self._copies}")
+        stored = write_and_read(rows, f"{self._folder}/{self._copies}")
+        remove_if_claimed(self._spark, f"{self._folder}/{self._copies - 1}")
+        return stored, seen.get["rows"]
