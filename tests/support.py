@@ -27,8 +27,8 @@ def bag(rows) -> Counter:
 
 def _connect(data_dir: str, **config: str):
     connection = duckdb.connect(config=config)
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 

@@ -1,6 +1,6 @@
 """Merges on tables where one key, or one row's copies, make up a third, with no broadcast to lean on."""
 
-import os
+from pathlib import Path
 
 import pytest
 
@@ -10,9 +10,9 @@ from tillhouse.tables import duckdb_sql, queries
 
 
 @pytest.mark.parametrize("skew", ["keys", "rows"])
-def test_a_merge_of_skewed_receipts_equals_its_sql(spark, tmp_path, skew):
+def test_a_merge_of_skewed_receipts_equals_its_sql(spark, sample_dir, tmp_path, skew):
     folder, result = str(tmp_path / "skewed"), tmp_path / "result"
-    enlarge(f"{os.environ['TEST_DATA_DIR']}/sf0.001", folder, 3, skew)
+    enlarge(str(Path(sample_dir).with_name("sf0.001")), folder, 3, skew)
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         stored = queries.merge_composite_key(spark, folder)
     stored.write.parquet(str(result))

@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The six ASCII white space characters; in Spark's regular expressions they are exactly \s.
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def column(name: str) -> Column:
     """The column called ``name``, even if a feed put dots or backticks into it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def distinct_labels(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """Column labels that Spark can tell apart: a name that differs only in case gets underscores."""
+    used = {name.lower() for name in taken}
+    labels = []
+    for label in names:
+        while label.lower() in used:
+            label += "_"
+        used.add(label.lower())
+        labels.append(label)
+    return labels
 
 
 def ascii_trim(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import ascii_trim
 from tillhouse.operators.dimensions import first_products
-from tillhouse.operators.lookup import hot_hashes, join_lookup
+from tillhouse.operators.lookup import heaviest_hashes, hot_hashes, join_lookup
 from tillhouse.storage import materialize
 
 SMOOTHING = 0.5
@@ -36,6 +36,7 @@ def classify(examples: DataFrame, products: DataFrame) -> DataFrame:
     weights = materialize(counts.withColumn("weight", _log_weight(1 + F.col("count") / SMOOTHING)), "weights")
     vocabulary = weights.select("word").distinct()
     labels = examples.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("words")).alias("label_words"))
+    labels = materialize(labels, "labels")
     commonest = labels.orderBy(F.desc("examples"), "label").limit(1).select("label").scalar()
 
     words = products.select("product_id", F.explode("words").alias("word"))
@@ -52,7 +53,7 @@ def classify(examples: DataFrame, products: DataFrame) -> DataFrame:
     unseen_word = _log_weight(SMOOTHING / (F.col("label_words") + SMOOTHING * vocabulary_size))
     likelihood = _log_weight(F.col("examples")) + F.col("known_words") * unseen_word + F.col("evidence")
     best = (
-        join_lookup(evidence, labels, ["label"])
+        join_lookup(evidence, labels, ["label"], hot=heaviest_hashes(labels, ["label"], "examples"))
         .withColumn("cost", -likelihood)
         .groupBy("product_id")
         .agg(F.min(F.struct("cost", "label"))["label"].alias("label"))

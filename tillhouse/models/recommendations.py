@@ -28,8 +28,10 @@ def _rules(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
     """How much likelier a basket holds ``suggested`` if it holds ``product_id``."""
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a").alias("product_id", "suggested")
     rules = count_pairs(baskets, MIN_BASKETS).select(both_ways, "together")
-    rules = join_lookup(rules, popularity.select("product_id", "baskets"), ["product_id"])
-    rules = join_lookup(rules, popularity.select(F.col("product_id").alias("suggested"), "share"), ["suggested"])
+    best_selling = heaviest_hashes(popularity, ["product_id"], "baskets")
+    shares = popularity.select(F.col("product_id").alias("suggested"), "share")
+    rules = join_lookup(rules, popularity.select("product_id", "baskets"), ["product_id"], hot=best_selling)
+    rules = join_lookup(rules, shares, ["suggested"], hot=best_selling)
     confidence = F.col("together") / F.col("baskets")
     return rules.where((confidence >= MIN_CONFIDENCE) & (confidence > F.col("share"))).select(
         "product_id", "suggested", "share", (confidence - F.col("share")).alias("boost")

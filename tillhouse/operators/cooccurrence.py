@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
-from tillhouse.operators.lookup import join_lookup
+from tillhouse.operators.lookup import hot_hashes, join_lookup
 from tillhouse.session import shuffle_partitions
-from tillhouse.storage import materialize_counting
+from tillhouse.storage import materialize, materialize_counting
 
 SHORT_BASKET = 32
 TILE_SIDE = 256
@@ -84,9 +84,11 @@ def _add_baskets_set_aside(counts: DataFrame, members: DataFrame, threshold: int
         F.least(F.sum("copies"), F.lit(allowance)).alias("gain"),
         F.collect_list(F.when(F.col("aside"), F.col("basket"))).alias("aside"),
     )
+    counts = materialize(counts.where(F.col("together") + allowance >= threshold), "pair-counts")
+    most_paired = {side: hot_hashes(counts, [side]) for side in PAIR}
     for side in PAIR:
         counts = (
-            join_lookup(counts, per_product.withColumnRenamed("product", side), [side])
+            join_lookup(counts, per_product.withColumnRenamed("product", side), [side], hot=most_paired[side])
             .where(F.col("together") + F.coalesce("gain", F.lit(0)) >= threshold)
             .withColumnRenamed("aside", f"{side}_aside")
             .drop("gain")
@@ -96,8 +98,9 @@ def _add_baskets_set_aside(counts: DataFrame, members: DataFrame, threshold: int
     probes = counts.withColumn("basket", F.explode_outer(F.array_union("product_a_aside", "product_b_aside"))).select(
         *PAIR, "together", "basket", unconfirmed.alias("product")
     )
+    member = ["basket", "product"]
     return (
-        join_lookup(probes, members.select("basket", "product", "copies"), ["basket", "product"])
+        join_lookup(probes, members.select(*member, "copies"), member, hot=hot_hashes(probes, member))
         .groupBy(*PAIR)
         .agg((F.max("together") + total("copies")).alias("together"))
     )

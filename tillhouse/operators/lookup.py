@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.text import column
-from tillhouse.session import fits_broadcast, shuffle_partitions
+from tillhouse.session import broadcast_limit, estimated_bytes, fits_broadcast, shuffle_partitions
 
 # A key is hot if it holds at least one row in this many, so there are never more hot keys than this.
 MAX_HOT_KEYS = 200
@@ -78,8 +78,8 @@ def join_lookup(
     conditions = [own.eqNullSafe(other) if nulls_match else own == other for own, other in zip(own_keys, lookup_keys)]
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), conditions, how).drop(*aliases)
-    if how == "inner":
-        # Spark's estimates ignore explode, so it could take the rows for the small side and broadcast them.
+    if how == "inner" or estimated_bytes(lookup) <= broadcast_limit(rows.sparkSession):
+        # Spark would trust its estimates, which ignore explode and empty columns, and broadcast a side anyway.
         lookup = lookup.hint("merge")
 
     # Adaptive execution splits a key only if both sides come straight from a shuffle, which a lookup

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,48 +42,60 @@ def describe_tables(spark: SparkSession, names: Sequence[str] | None = None) ->
     return reduce(DataFrame.union, profiles)
 
 
-def describe_columns(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, the exact number of distinct values, and the least and greatest as text.
+def _describe_groupings(
+    rows: DataFrame,
+    groupings: Mapping[str, Sequence[str]],
+    per_value: Sequence[Column],
+    describe: Callable[[str, Column], Column],
+) -> DataFrame:
+    """One row per grouping from one scan. ``describe`` gets its name and a test for its rows of ``per_value``.
 
-    Every column is a narrow job of its own, so a columnar source is read once in all. Values are
-    counted before the shuffle, which makes a hot value one row per task.
+    Values are counted before the shuffle, which makes a hot value one row per task.
     """
-    value, copies = F.col("value"), F.col("count")
-    profiles = [
-        rows.groupBy(column(name).alias("value"))
-        .count()
-        .agg(
+    names = list(dict.fromkeys(name for keys in groupings.values() for name in keys))
+
+    def grouping_id(keys: Sequence[str]) -> int:
+        return sum(1 << place for place, name in enumerate(reversed(names)) if name not in keys)
+
+    sets = {grouping_id(keys): [*map(column, keys)] for keys in groupings.values()}
+    values = rows.groupingSets([*sets.values()], *map(column, names)).agg(F.grouping_id().alias("_set"), *per_value)
+    described = (describe(name, F.col("_set") == grouping_id(keys)) for name, keys in groupings.items())
+    return values.agg(F.array(*described).alias("described")).select(F.inline("described"))
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Per column: rows, nulls, the exact number of distinct values, and the least and greatest as text."""
+
+    def describe(name: str, is_own: Column) -> Column:
+        value, copies = column(name), F.col("_copies")
+        return F.struct(
             F.lit(name).alias("column_name"),
-            total(copies).alias("row_count"),
-            total(F.when(value.isNull(), copies)).alias("null_count"),
+            total(F.when(is_own, copies)).alias("row_count"),
+            total(F.when(is_own & value.isNull(), copies)).alias("null_count"),
             F.count(value).alias("distinct_count"),
             F.min(value).cast("string").alias("min_value"),
             F.max(value).cast("string").alias("max_value"),
         )
-        for name in rows.columns
-    ]
-    return reduce(DataFrame.union, profiles)
+
+    return _describe_groupings(rows, {name: [name] for name in rows.columns}, [F.count("*").alias("_copies")], describe)
 
 
 def describe_keys(rows: DataFrame, candidates: Mapping[str, Sequence[str]], day: str = "d") -> DataFrame:
     """Per candidate key: rows it cannot identify, values that repeat, and values that span several days."""
 
-    def describe(name: str, keys: Sequence[str]) -> DataFrame:
-        usable, copies = ~has_null_key(keys), F.col("copies")
-        return (
-            rows.groupBy(*map(column, keys))
-            .agg(F.count("*").alias("copies"), (F.min(day) < F.max(day)).alias("spans_days"))
-            .agg(
-                F.lit(name).alias("candidate"),
-                total(F.when(~usable, copies)).alias("null_key_rows"),
-                F.count_if(usable).alias("distinct_keys"),
-                F.count_if(usable & (copies > 1)).alias("repeated_keys"),
-                F.count_if(usable & F.col("spans_days")).alias("multi_day_keys"),
-                F.coalesce(F.max(F.when(usable, copies)), F.lit(0)).alias("max_rows"),
-            )
+    def describe(name: str, is_own: Column) -> Column:
+        usable, copies = is_own & ~has_null_key(candidates[name]), F.col("_copies")
+        return F.struct(
+            F.lit(name).alias("candidate"),
+            total(F.when(is_own & ~usable, copies)).alias("null_key_rows"),
+            F.count_if(usable).alias("distinct_keys"),
+            F.count_if(usable & (copies > 1)).alias("repeated_keys"),
+            F.count_if(usable & F.col("_spans_days")).alias("multi_day_keys"),
+            F.coalesce(F.max(F.when(usable, copies)), F.lit(0)).alias("max_rows"),
         )
 
-    return reduce(DataFrame.union, (describe(name, keys) for name, keys in candidates.items()))
+    per_value = [F.count("*").alias("_copies"), (F.min(day) < F.max(day)).alias("_spans_days")]
+    return _describe_groupings(rows, candidates, per_value, describe)
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import PAIR, count_pairs, product_sets
 from tillhouse.operators.lookup import heaviest_hashes, join_lookup
-from tillhouse.storage import materialize, materialize_counting
+from tillhouse.storage import RollingCopy, materialize, materialize_counting
 
 # Up to this many frequent products travel inside the query plan, to thin baskets without a shuffle.
 MAX_LISTED_PRODUCTS = 20_000
@@ -73,7 +73,8 @@ def _without_rare_products(baskets: DataFrame, threshold: int) -> DataFrame:
 def _extend(growing: DataFrame, partners: DataFrame) -> DataFrame:
     """Add each product of ``rest`` to the set in turn. The new ``rest`` is its later partners in the basket."""
     added = growing.select("product_ids", "rest", "copies", F.explode("rest").alias("product_a"))
-    return join_lookup(added, partners, ["product_a"]).select(
+    best_selling = heaviest_hashes(partners, ["product_a"], "pairings")
+    return join_lookup(added, partners, ["product_a"], hot=best_selling).select(
         F.array_append("product_ids", F.col("product_a")).alias("product_ids"),
         F.array_intersect("partners", "rest").alias("rest"),
         "copies",
@@ -92,14 +93,17 @@ def _larger_sets(baskets: DataFrame, pairs: DataFrame, threshold: int) -> Iterat
     A row of ``growing`` is a set that occurs in ``copies`` baskets, with the ``rest`` that could extend it there.
     """
     # Partners are frequent products: at most the mean basket length over the least share, at any table size.
-    partners = pairs.groupBy("product_a").agg(F.sort_array(F.collect_list("product_b")).alias("partners"))
+    partners = pairs.groupBy("product_a").agg(
+        F.sort_array(F.collect_list("product_b")).alias("partners"), F.sum("together").alias("pairings")
+    )
     empty_sets = baskets.select(
         F.array().cast("array<string>").alias("product_ids"), F.col("products").alias("rest"), F.lit(1).alias("copies")
     )
     singles = _extend(_merge_copies(empty_sets, min_rest=3), partners)
     growing = _extend(_merge_copies(singles, min_rest=2), partners)
+    state = RollingCopy(baskets.sparkSession, "sets")
     while True:
-        growing, unfinished = materialize_counting(_merge_copies(growing, min_rest=1), "sets")
+        growing, unfinished = state.replace(_merge_copies(growing, min_rest=1))
         if not unfinished:
             return
         growing = _extend(growing, partners)

@@ -9,6 +9,7 @@ from tillhouse.functions.measures import combined_totals, item_totals
 from tillhouse.operators.clean import clean_transactions, with_integer_score
 from tillhouse.operators.dimensions import first_categories, first_scores
 from tillhouse.operators.lookup import hot_hashes, join_lookup
+from tillhouse.session import fits_broadcast, shuffle_partitions
 from tillhouse.tables.catalog import register_views
 
 # The sketch's rank error is at most one part in this many.
@@ -16,14 +17,17 @@ QUANTILE_ACCURACY = 5000
 
 # Spark SQL. The ids are not null here, so <=> means =; but it gives each lookup a shuffle of its
 # own, without which adaptive execution could not split a walk-in card's rows over several tasks.
+# The cards whose hashes are in :hot are also salted by product, in :ways ways.
 _PURCHASE_COUNTS = """
     WITH purchases AS (
-        SELECT customer_id, product_id, count(*) AS purchase_count
+        SELECT customer_id, product_id, count(*) AS purchase_count,
+               IF(array_contains(:hot, xxhash64(customer_id)), pmod(hash(product_id), :ways), 0) AS salt
         FROM transactions
         WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
         GROUP BY customer_id, product_id
     ), scores AS (
-        SELECT customer_id, max(struct(-unix_date(d), loyalty_score)).loyalty_score AS loyalty_score
+        SELECT customer_id, max(struct(-unix_date(d), loyalty_score)).loyalty_score AS loyalty_score,
+               explode(sequence(0, IF(array_contains(:hot, xxhash64(customer_id)), :ways - 1, 0))) AS salt
         FROM customers
         GROUP BY customer_id
     ), categories AS (
@@ -34,7 +38,7 @@ _PURCHASE_COUNTS = """
     )
     SELECT purchases.customer_id, purchases.product_id, loyalty_score, product_category, purchase_count
     FROM purchases
-    LEFT JOIN scores ON purchases.customer_id <=> scores.customer_id
+    LEFT JOIN scores ON purchases.customer_id <=> scores.customer_id AND purchases.salt = scores.salt
     LEFT JOIN categories ON purchases.product_id <=> categories.product_id
 """
 
@@ -57,7 +61,9 @@ def purchase_counts(receipts: DataFrame, customers: DataFrame, products: DataFra
     register_views(
         {"transactions": clean_transactions(receipts), "customers": with_integer_score(customers), "products": products}
     )
-    return receipts.sparkSession.sql(_PURCHASE_COUNTS)
+    spark = receipts.sparkSession
+    hot = [] if fits_broadcast(customers) else [row.hash for row in hot_hashes(receipts, ["customer_id"]).collect()]
+    return spark.sql(_PURCHASE_COUNTS, {"hot": F.lit(hot), "ways": shuffle_partitions(spark)})
 
 
 def revenue_rollup(receipts: DataFrame, products: DataFrame) -> DataFrame:

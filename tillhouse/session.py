@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import TypeVar
 
@@ -58,14 +59,40 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the jobs that run inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def _planned_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner expects ``rows`` to have. No job runs."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _planned_bytes(rows._jdf.queryExecution().optimizedPlan())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` pass Spark's own size check for a broadcast, ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` and each whole input that they come from are within ``broadcast_limit``.
+
+    The planner's estimate alone can be far too low: it shares a file's bytes among the columns by their types,
+    so the one filled column of a wide, mostly empty table looks tiny.
+    """
+    plan, limit = rows._jdf.queryExecution().optimizedPlan(), broadcast_limit(rows.sparkSession)
+    inputs = plan.collectLeaves()
+    return all(_planned_bytes(part) <= limit for part in [plan, *map(inputs.apply, range(inputs.size()))])
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
