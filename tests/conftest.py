@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.awkward_data import write_awkward_datasets, write_datasets
+from tillhouse import storage
 from tillhouse.session import SessionSettings, start_session
 
 
@@ -25,9 +26,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture
+def new_process(monkeypatch):
+    """Call it to make the library forget which folders it wrote, the one thing that it does not keep in storage."""
+    return lambda: monkeypatch.setattr(storage, "_claimed_folders", set())
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_datasets(tmp_path_factory.mktemp("awkward"))

@@ -1,13 +1,16 @@
 """Importing files. The broken lines in these tests are made up."""
 
+import json
+
 import pytest
+from pyspark.sql.types import StructType
 
-from tests.support import bag, session_conf, write_files
-from tillhouse.sources import csv_files
-from tillhouse.sources.archive import restore_files
-from tillhouse.sources.audits import rejected_lines
+from tests.support import bag, final_plan, session_conf, write_files
+from tillhouse.functions.text import BYTE_ORDER_MARK
+from tillhouse.sources.archive import as_read, restore_files
+from tillhouse.sources.audits import account_for_files, check_headers, reconcile_receipt_lines, rejected_lines
 from tillhouse.sources.datasets import SCHEMAS, read_dataset
-from tillhouse.sources.feeds import CSV_FILES, discover_item_fields
+from tillhouse.sources.feeds import CSV_FILES, parse_receipts, receipt_schema
 from tillhouse.sources.importing import import_data
 from tillhouse.sources.lines import number_lines, read_lines
 from tillhouse.sources.queries import json_scan_inferred, json_scan_permissive
@@ -86,10 +89,71 @@ def test_a_csv_file_split_over_many_tasks_loses_only_its_header(spark, tmp_path)
         assert bag(rows) == bag([(str(n),) for n in range(1000)])
 
 
-def test_files_without_headers_are_refused_before_they_become_thousands_of_columns(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_COLUMNS", 3)
-    with pytest.raises(ValueError, match="more than 3 columns"):
-        import_data(spark, write_files(tmp_path, {"1.csv": "C1,1\n", "2.csv": "C2,2\n"}))
+@pytest.mark.parametrize("schema", [None, "score string"])
+def test_a_header_is_found_whatever_it_looks_like_and_the_data_is_scanned_once(spark, tmp_path, schema):
+    files = {"a.csv": "score\nscore card\n7\nscore\n", "b.csv": "line1\nscore\nline1\n"}
+    rows = import_data(spark, write_files(tmp_path, files), schema=schema).select("score")
+    assert bag(rows) == bag([("score card",), ("7",), ("score",), (None,), (None,)])
+    assert final_plan(rows).count("FileScan text") == 1
+
+
+def test_real_folders_are_searched_whatever_they_are_called(spark, tmp_path):
+    names = ["d=1/a.json", "_late/b.json", ".held/_x,[1]/c.json", "d=1/_d=2/10:30.json", "%2Ea%piece1/%none.json"]
+    files = {name: '{"id": 1}\n' for name in [*names, "_late/_SUCCESS", ".held/.draft"]}
+    rows = import_data(spark, write_files(tmp_path / "_landing", files), path_column="path")
+    assert bag(rows.select("path")) == bag([name] for name in names)
+
+
+def test_a_selected_file_that_spark_cannot_open_is_named(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.json": "{}\n", "late/_b.json": "{}\n"})
+    for path in (folder, f"{folder}/late/_b.json"):
+        with pytest.raises(ValueError, match="_b.json"):
+            import_data(spark, path)
+    assert import_data(spark, folder, "^a").count() == 1
+
+
+def test_every_file_is_accounted_for(spark, tmp_path):
+    files = {"_late/a.json": "{}\n{} junk\n{}\n", "empty.json": "", ".held/notes.txt": "{}\n"}
+    found = account_for_files(spark, write_files(tmp_path, files))
+    assert bag(found) == bag([("_late/a.json", True, 2), ("empty.json", True, 0), (".held/notes.txt", False, None)])
+
+
+def test_a_stray_file_is_never_taken_for_a_piece(spark, tmp_path):
+    names = ["a.csv", "a.csv.piece-1", f"a.csv%piece{1:019d}"]
+    lines = [(name, number, line) for name in names for number, line in enumerate(["id", name], 1)]
+    restore_files(spark.createDataFrame(lines, SCHEMAS["customer_files"]), str(tmp_path / "restored"))
+    write_files(tmp_path / "real", {name: f"id\n{name}\n" for name in names})
+    for path in ("real", "real/a.csv", "restored", "restored/a.csv"):
+        assert bag(import_data(spark, f"{tmp_path}/{path}", CSV_FILES)) == bag([("a.csv",)])
+
+
+def test_only_the_byte_order_mark_that_starts_a_file_is_ignored_by_imports_and_audits(spark, tmp_path):
+    lines = [("a", number, BYTE_ORDER_MARK + "{}") for number in (1, 2, 3)]
+    archive = spark.createDataFrame(lines, SCHEMAS["receipt_files"])
+    restore_files(archive, str(tmp_path), lines_per_piece=2)
+    assert bag(number_lines(read_lines(spark, str(tmp_path)))) == bag(as_read(archive))
+    assert bag(reconcile_receipt_lines(as_read(archive))) == bag([("a", 3, 0, 2, 1, 0, 0)])
+    assert check_headers(as_read(archive), ["{}"]).first().verdict == "same"
+
+
+def test_repeated_names_and_unexpected_types_leave_a_line_valid_under_any_schema(spark, tmp_path):
+    lines = [
+        '{"customer_id":"C0","customer_id":"C1","till":1,"till":2,"basket":[{"price":4,"price":5,"quantity":"x"},7]}',
+        '{"customer_id":{"no":"C\\"2"},"till":1,"till":2,"basket":"[{}]"}',
+    ]
+    folder, quantity = write_files(tmp_path, {"a.json": "\n".join(lines)}), StructType.fromDDL("quantity long")
+    declared = [import_data(spark, folder, schema=receipt_schema(fields)) for fields in ([], quantity)]
+    for receipts in [*declared, parse_receipts(read_lines(spark, folder), quantity)]:
+        found = receipts.select("customer_id", "basket.price", "corrupt_record")
+        assert bag(found) == bag([("C1", ["5", None], None), ('{"no":"C\\"2"}', None, None)])
+    assert bag(import_data(spark, folder).select("till", "corrupt_record")) == {(2, None): 2}
+
+
+def test_both_spellings_of_a_field_are_kept(spark, tmp_path):
+    lines = '{"tillId": 1, "tillid": "a", "pay": {"Fee": 1, "fee": 2}}\n{"tillid": "b", "corrupt_record": 7}\n'
+    rows = import_data(spark, write_files(tmp_path, {"a.json": lines}))
+    assert rows.columns == ["corrupt_record_", "pay", "tillId", "tillid_", "corrupt_record"]
+    assert bag(rows) == bag([(None, (1, 2), 1, "a", None), (7, None, None, "b", None)])
 
 
 def test_a_pattern_sees_only_the_relative_path_and_other_files_stay_shut(spark, tmp_path):
@@ -155,12 +219,21 @@ def test_inference_agrees_with_sparks_json_reader_on_valid_lines(spark, sample_d
     assert bag(inferred) == bag(wanted)
 
 
-def test_further_basket_fields_are_found_despite_odd_baskets(spark, tmp_path):
+def test_further_basket_fields_are_kept_despite_odd_baskets_and_in_any_number(spark, tmp_path):
+    many = {f"field{number}": "x" for number in range(2001)}
     lines = [
         '{"basket": [{"price": 1, "Price": 2, "quantity": 3}]}',
-        '{"basket": [7, {"weight": 0.5}]}',
+        '{"basket": [7, {"quantity": 0.5, "gift": {"to": "you"}}]}',
         '{"basket": "none"}',
         '{"basket": [{"cut": 1}',
+        json.dumps({"basket": [many]}),
+    ]
+    found = read_lines(spark, write_files(tmp_path, {"a.json": "\n".join(lines)}))
+    baskets = [row.basket for row in parse_receipts(found, StructType.fromDDL("quantity long")).collect()]
+    assert baskets == [
+        [("1", None, 3, {"Price": "2"})],
+        [None, (None, None, None, {"quantity": "0.5", "gift": '{"to":"you"}'})],
+        None,
+        None,
+        [(None, None, None, many)],
     ]
-    fields = discover_item_fields(read_lines(spark, write_files(tmp_path, {"a.json": "\n".join(lines)})))
-    assert [field.simpleString() for field in fields] == ["quantity:bigint", "weight:double"]

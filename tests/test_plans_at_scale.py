@@ -71,6 +71,13 @@ def test_salt_spreads_a_third_of_the_rows_although_they_are_equal(skewed, hot_ke
     assert bag(joined.select("count")) == {(1,): 20_000, (hot_key and 10_000,): 10_000}
 
 
+@pytest.mark.usefixtures("without_adaptive_execution")
+def test_salt_spreads_a_hot_key_whose_rows_lie_together(as_if_large):
+    rows = as_if_large.range(0, 30_000, numPartitions=3).withColumn("key", F.greatest("id", F.lit(9999)))
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"], hot=hot_hashes(rows, ["key"]))
+    assert max(rows_per_task(joined.where("count > 0"))) < 1500
+
+
 @pytest.mark.usefixtures("without_adaptive_execution")
 @pytest.mark.parametrize("stored_keys", ["^[0-9]*[0-1]$", "^[0-9]*[0-7]$"], ids=["few", "most"])
 def test_a_merge_splits_a_key_that_holds_a_third_of_the_rows(skewed, stored_keys):
@@ -102,6 +109,7 @@ def test_salted_joins_give_the_same_results(spark, awkward_dir, query, statement
         assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
 
 
+@pytest.mark.usefixtures("without_adaptive_execution")
 def test_purchase_counts_split_a_walk_in_card(as_if_large, sample_dir):
     _, customers, products = read_feeds(as_if_large, sample_dir)
     receipts = as_if_large.range(0, 30_000, numPartitions=8).selectExpr(
@@ -109,7 +117,10 @@ def test_purchase_counts_split_a_walk_in_card(as_if_large, sample_dir):
         "array(struct(id AS price, md5(string(id)) AS product_id)) AS basket",
         "'2023' AS date_of_purchase",
     )
-    assert "skew=true" in final_plan(sales.purchase_counts(receipts, customers, products))
+    listed = customers.union(as_if_large.sql("SELECT 'walk-in', '7', DATE '2023-03-01'"))
+    counts = sales.purchase_counts(receipts, listed, F.broadcast(products))
+    assert max(rows_per_task(counts.where("coalesce(loyalty_score, 0) >= 0"))) < 1500
+    assert bag(counts.select("loyalty_score")) == {(7,): 10_000, (None,): 20_000}
 
 
 @pytest.mark.parametrize("lookup_rows", [1000, 2_000_000], ids=["small", "large"])
@@ -147,10 +158,16 @@ def test_a_large_table_is_narrowed_to_a_small_batch_before_any_shuffle(spark):
 def test_files_become_items_without_a_shuffle_and_with_one_parse(spark, tmp_path):
     receipts = import_data(spark, write_files(tmp_path, {"a.json": "{}\n"}), schema=receipt_schema())
     plan = final_plan(clean_transactions(receipts).where("customer_id IS NOT NULL"))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(items,") == 1
     assert not re.search("Exchange|Python", plan)
 
 
+@pytest.mark.parametrize("query", [operators.profile_columns, operators.merge_key_profile])
+def test_a_profile_scans_and_flattens_the_receipts_once(spark, sample_dir, query):
+    plan = final_plan(query(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Generate explode")) == (1, 1)
+
+
 def test_best_sellers_are_cut_before_the_shuffle(spark, sample_dir):
     receipts, _, products = read_feeds(spark, sample_dir)
     assert re.search("WindowGroupLimit.*Partial", final_plan(sales.best_sellers(receipts, products)))

@@ -23,6 +23,8 @@ QUERIES = [
     (plans.sales_job_rerun, plans_sql.COMMITS_OF_A_RERUN),
     (plans.sales_job_restart, plans_sql.TABLES_AROUND_A_RESTART),
     (plans.sales_job_full_refresh, plans_sql.TABLES_AROUND_A_REFRESH),
+    (plans.sales_job_plain_exports, plans_sql.ROWS_OF_PLAIN_EXPORTS),
+    (plans.erase_lapsed_customers, plans_sql.CUSTOMERS_AFTER_ERASURE),
     (plans.load_customers, plans_sql.CUSTOMERS_AFTER_TWO_LOADS),
     (plans.load_products, plans_sql.PRODUCTS_AFTER_TWO_LOADS),
     (plans.publish_catalog_tables, plans_sql.CLEANED_ITEMS),
@@ -57,6 +59,7 @@ QUERIES = [
     (tables.merge_rejected_items, tables_sql.ITEMS_WITH_A_NULL_KEY),
     (tables.merge_schema_evolution, tables_sql.ITEMS_WITH_LATER_QUANTITY),
     (tables.merge_daily_backfill, tables_sql.ITEMS_MERGED_DAILY),
+    (tables.merge_update_customers, tables_sql.CURRENT_SCORES),
     (tables.table_as_of, tables_sql.DAILY_REVENUE_BY_VERSION),
     (tables.table_changes, tables_sql.ITEMS_ADDED_AFTER_FIRST_VERSION),
     (tables.table_restore, tables_sql.TOTALS_AROUND_A_RESTORE),
@@ -93,6 +96,12 @@ def test_history_has_the_right_counts_and_rising_times(spark, data_dir):
     assert times == sorted(times, reverse=True)
 
 
+def test_weekly_runs_free_the_replaced_versions_after_the_retention(spark, data_dir):
+    states = plans.sales_job_weekly_upkeep(spark, data_dir)
+    assert_matches_sql(states.drop("deleted_files"), plans_sql.WEEKLY_TABLES_WITHOUT_FILE_COUNTS, data_dir)
+    assert all((row.deleted_files > 0) == (row.version == 4) for row in states.collect())
+
+
 def test_compaction_keeps_the_totals_in_one_file(spark, data_dir):
     figures = tables.table_compaction(spark, data_dir)
     assert_matches_sql(figures.drop("file_count"), tables_sql.TOTALS_AROUND_COMPACTION, data_dir)

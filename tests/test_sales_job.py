@@ -9,10 +9,10 @@ import pytest
 
 from tests.support import bag, write_files
 from tillhouse.cli import argument_parser, execute, main, ready_made_queries, run_query
-from tillhouse.plans import sales_job
 from tillhouse.plans.config import FeedConfig, JobConfig
 from tillhouse.plans.sales_job import ingest_new_receipts, run_sales_job
-from tillhouse.plans.store import SalesStore
+from tillhouse.plans.store import PlainExport, SalesStore
+from tillhouse.streaming import loads
 from tillhouse.tables.versioned import VersionedTable
 
 
@@ -41,13 +41,14 @@ def config(tmp_path):
 def test_a_first_run_stores_profiles_and_answers(spark, config):
     result = run_sales_job(spark, config)
     assert bag(result.answer) == bag(
-        [("C1", "2023-03-02 08:00:00", 5, "P1", date(2023, 3, 2)), ("C2", None, 5, "P1", None)]
+        [("C1", "2023-03-02 08:00:00", 5, "P1", None, None, date(2023, 3, 2)), ("C2", None, 5, "P1", None, None, None)]
     )
-    assert bag(spark.table("customers")) == bag(spark.table("delivered_customers")) == bag([("C1", 7), ("C2", None)])
-    assert bag(spark.table("products")) == bag([("P1", "tea", "pantry")])
+    assert bag(spark.table("customers")) == bag([("C1", 7, None), ("C2", None, None)])
+    assert bag(spark.table("delivered_customers")) == bag(spark.table("customers"))
+    assert bag(spark.table("products")) == bag([("P1", "tea", "pantry", None)])
     (profile,) = Path(config.store, "customers", "profiles").glob("*.json")
     schema = spark.table("customers").schema.jsonValue()
-    assert json.loads(profile.read_text()) == {"version": 0, "row_count": 2, "schema": schema}
+    assert json.loads(profile.read_text()) == {"version": 0, "row_count": 2, "schema": schema, "malformed_lines": 1}
 
 
 def test_a_rerun_adds_only_null_keys_and_nothing_if_they_are_rejected(spark, config):
@@ -58,20 +59,45 @@ def test_a_rerun_adds_only_null_keys_and_nothing_if_they_are_rejected(spark, con
     assert [commit.operation for commit in result.tables["products"].history] == ["MERGE", "MERGE", "WRITE"]
 
 
-def test_a_new_basket_field_becomes_a_column_and_keeps_its_type(spark, config, tmp_path):
-    run_sales_job(spark, config)
-    write_files(tmp_path, {"transactions/b.json": receipt("C4", "2023-05-01", quantity=2, date=1)})
-    run_sales_job(spark, config)
-    write_files(tmp_path, {"transactions/c.json": receipt("C5", "2023-05-02", quantity="many", date="today")})
-    answer = run_sales_job(spark, config).answer
-    assert answer.dtypes[-2:] == [("item_date", "bigint"), ("quantity", "bigint")]
-    assert bag(answer.where("date >= '2023-05-01'").select("customer_id", "quantity")) == bag([("C4", 2), ("C5", None)])
+def test_a_declared_basket_field_becomes_a_column_and_no_value_is_lost(spark, config, tmp_path):
+    run_sales_job(spark, replace(config, item_fields=""))
+    late = receipt("C4", "2023-05-01", quantity=2, date=1) + receipt("C5", "2023-05-02", quantity=0.5, gift=True)
+    write_files(tmp_path, {"transactions/_late/b.json": late + "made-up broken line\n"})
+    answer = run_sales_job(spark, replace(config, item_fields="date bigint, quantity int")).answer
+    assert answer.dtypes[-2:] == [("item_date", "bigint"), ("quantity", "int")]
+    found = answer.where("date >= '2023-05-01'").orderBy("date").select("quantity", "further_fields").collect()
+    assert found == [(2, None), (None, {"quantity": "0.5", "gift": "true"})]
+    profile = json.loads(max(Path(config.store, "transactions", "profiles").glob("[0-9]*.json")).read_text())
+    assert (profile["row_count"], profile["corrupt_lines"], profile["mistyped_values"]) == (4, 1, 1)
+
+
+def test_csv_columns_match_exactly_in_every_run_and_any_number_is_kept(spark, config, tmp_path):
+    config, many = replace(config, sql="SELECT * FROM products ORDER BY 1"), [f"c{number}" for number in range(2001)]
+    write_files(tmp_path, {"products.csv": f"product_id,Brand,{','.join(many)}\nP1,OLD,{','.join(many)}\n"})
+    assert "brand" not in run_sales_job(spark, config).answer.columns
+    write_files(tmp_path, {"products.csv": "product_id,brand\nP2,new\n"})
+    found = run_sales_job(spark, config).answer.select("brand", "further_fields").collect()
+    assert found == [(None, {"Brand": "OLD", **dict(zip(many, many))}), ("new", None)]
+
+
+def test_a_plain_table_is_replaced_by_each_run_of_any_process(spark, config, tmp_path, new_process, capsys):
+    exports = {"customers": PlainExport("csv", str(tmp_path / "out"))}
+    config = replace(config, exports=exports, sql="SELECT customer_id, loyalty_score FROM customers")
+    earlier = run_sales_job(spark, config).exports["customers"]
+    new_process()
+    write_files(tmp_path, {"customers.csv": "customer_id,loyalty_score\nC1,9\n"})
+    assert bag(run_sales_job(spark, config).answer) == bag([("C1", 9)])
+    execute(spark, config, argument_parser().parse_args(["expired", "sales_job.json"]))
+    assert capsys.readouterr().out == f"{tmp_path}/out/{earlier.folders[0]}\n"
 
 
-def test_declared_basket_fields_replace_the_search_for_them(spark, config, tmp_path):
-    write_files(tmp_path, {"transactions/b.json": receipt("C4", "2023-05-01", quantity=2, gift=True)})
-    answer = run_sales_job(spark, replace(config, item_fields="quantity int")).answer
-    assert ("quantity", "int") in answer.dtypes and "gift" not in answer.columns
+def test_an_ingest_is_one_merge_for_any_number_of_files_in_any_folder(spark, config, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "FILES_PER_BATCH", 2)
+    folders = ["d=1", "d=2", "_late", "d=1/.held, [too]"]
+    write_files(tmp_path, {f"transactions/{folder}/a.json": receipt(folder, "2023-05-01") for folder in folders})
+    ingest_new_receipts(spark, config).awaitTermination()
+    table = SalesStore(spark, config.store).tables["transactions"]
+    assert (table.snapshot().version, table.load().count()) == (1, 6)
 
 
 def test_an_ingest_opens_only_new_files_and_takes_in_their_fields(spark, config, tmp_path):
@@ -86,7 +112,7 @@ def test_an_ingest_opens_only_new_files_and_takes_in_their_fields(spark, config,
 
 
 def test_an_ingest_keeps_its_table_compact(spark, config, tmp_path, monkeypatch):
-    monkeypatch.setattr(sales_job, "BATCHES_BETWEEN_UPKEEP", 2)
+    monkeypatch.setattr(loads, "BATCHES_BETWEEN_UPKEEP", 2)
     config = replace(config, retention_hours=0)
     ingest_new_receipts(spark, config).awaitTermination()
     write_files(tmp_path, {"transactions/b.json": receipt("C4", "2023-05-01")})
@@ -153,6 +179,8 @@ def test_the_commands(spark, config, capsys):
     assert "COMPACT" in output("history", "products")
     assert "version 2" in output("restore", "products", "0")
     assert output("expired") == ""
+    assert "version 1 of customers" in output("erase", config.feeds["customers"].path)
+    assert "C1" not in output("sql", "SELECT customer_id FROM transactions UNION SELECT customer_id FROM customers")
 
 
 def test_ready_made_queries_are_listed_and_exported(spark, sample_dir, tmp_path, capsys):

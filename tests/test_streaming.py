@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, bag, write_files
+from tests.support import assert_matches_sql, bag, session_conf, write_files
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.streaming import duckdb_sql, loads
 from tillhouse.tables.versioned import VersionedTable
@@ -57,6 +57,34 @@ def test_a_replayed_batch_is_totalled_once(spark, receipts, awkward_dir, tmp_pat
     assert_matches_sql(totals, duckdb_sql.REVENUE_BY_DATE_AND_CATEGORY, awkward_dir)
 
 
+@pytest.mark.parametrize("start", [loads.append_items, loads.merge_receipts])
+def test_a_long_stream_keeps_its_table_in_few_folders(spark, tmp_path, monkeypatch, start):
+    monkeypatch.setattr(loads, "BATCHES_BETWEEN_UPKEEP", 2)
+    files = {f"{price}.json": RECEIPT.replace("5", str(price)) for price in range(5)}
+    stream = loads.json_receipt_stream(spark, write_files(tmp_path / "landing", files), files_per_batch=1)
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    start(stream, table, str(tmp_path / "state")).awaitTermination()
+    assert max(len(table.snapshot(version).folders) for version in range(table.log.length())) == 3
+    assert bag(table.load().select("price")) == bag([price] for price in range(5))
+
+
+def test_a_stream_into_a_large_table_opens_only_the_days_of_each_batch(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"))
+
+    def deliver(name, *days):
+        lines = "".join(RECEIPT.replace("{", f'{{"date_of_purchase": "2023-3-{day}", ', 1) for day in days)
+        stream = loads.json_receipt_stream(spark, write_files(tmp_path / "landing", {f"{name}.json": lines}))
+        with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            loads.merge_receipts(stream, table, str(tmp_path / "checkpoint")).awaitTermination()
+        return table.snapshot()
+
+    first = deliver("a", 1)
+    deliver("b", 2)
+    for file in (tmp_path / "table" / "data" / first.new_folder).glob("*.parquet"):
+        file.write_text("made-up damage that fails any read")
+    assert deliver("c", 2, 3).inserted_rows == 1
+
+
 def test_a_file_with_an_old_modification_time_is_still_taken(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
     landing = write_files(tmp_path / "landing", {"new.json": RECEIPT})

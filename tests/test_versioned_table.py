@@ -2,17 +2,21 @@
 
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, session_conf
+from tests.support import bag, final_plan, session_conf
 from tillhouse import storage
 from tillhouse.operators.alignment import MergeRefused
-from tillhouse.operators.merge import SourceChanged
+from tillhouse.operators.lookup import join_lookup
+from tillhouse.operators.merge import insert_only
+from tillhouse.session import estimated_bytes
 from tillhouse.tables.commits import Batch, Commit, ConcurrentCommit, VersionUnavailable
 from tillhouse.tables.differences import version_difference
-from tillhouse.tables.maintenance import VacuumReport, compact, data_files, expired_folders, vacuum
+from tillhouse.tables.maintenance import VacuumReport, compact, data_files, expired_folders, marked_folders, vacuum
+from tillhouse.tables.rewrites import erase, merge_newer
 from tillhouse.tables.summaries import refresh_product_totals
 from tillhouse.tables.versioned import TableReplaced, VersionedTable
 
@@ -106,22 +110,103 @@ def test_replacing_changes_rows_and_columns_even_from_the_table_itself(table, id
         table.changes(0)
 
 
-@pytest.mark.usefixtures("too_large_to_broadcast")
-def test_a_source_that_changes_between_reads_needs_a_copy(spark, table, ids):
+@pytest.mark.usefixtures("any_table_size")
+def test_a_source_that_changes_between_reads_merges_at_any_size(spark, table, ids):
     table.replace(ids(*range(9)).select(F.col("id").cast("long")))
     restless = spark.range(10).select(F.expr("IF(id < 9, id, unix_micros(current_timestamp()))").alias("id"))
-    with pytest.raises(SourceChanged):
-        table.merge(restless, "id")
-    commit = table.merge(restless, "id", copy_source=True)
+    assert insert_only(table.load(), restless, "id").count() == 1
+    commit = table.merge(restless, "id")
     assert (commit.version, commit.source_rows, commit.inserted_rows) == (1, 10, 1)
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_a_merge_opens_only_the_files_that_hold_its_days(spark, table):
+    def times(*texts):
+        return spark.createDataFrame([(text,) for text in texts], "time string").coalesce(1)
+
+    table.replace(spark.range(1, 10, numPartitions=9).select(F.format_string("2023-03-0%d 10:00", "id").alias("time")))
+    table.merge(times("unknown", "2000-01-01 00:00", None), "time")
+    files = {row.time: row.file for row in table.load(0).withColumn("file", F.input_file_name()).collect()}
+    for day in range(3, 9):
+        Path(unquote(urlparse(files[f"2023-03-0{day} 10:00"]).path)).write_text("made-up damage that fails any read")
+
+    known, new = ["2023-03-01 10:00", "2023-03-09 10:00", "unknown", "2000-01-01 00:00"], ["2023-03-02 11:00", "", None]
+    table.merge(times(*known, *new), "time")
+    assert bag(table.changes(1).select("time")) == bag([text] for text in new)
+
+
+def test_keys_are_broadcast_by_their_measured_size_not_by_the_planners_estimate(spark, table):
+    keys = spark.range(0, 20_000, numPartitions=1).select(F.lpad(F.col("id").cast("string"), 200, "0").alias("key"))
+    wide = keys.withColumns({f"empty{number}": F.lit(None).cast("string") for number in range(30)})
+    first = table.merge(wide, "key")
+    assert first.text_bytes["key"] == 4_000_000 and estimated_bytes(table.load().select("key")) < 100_000
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "Broadcast" not in final_plan(join_lookup(keys, table.load().select("key"), ["key"], "anti"))
+        assert not any(first.new_folder in file for file in insert_only(table.load(), wide, "key").inputFiles())
+        assert table.merge(wide, "key").inserted_rows == 0
+    assert "_days" in storage.child_names(spark, table.data_path(first.new_folder))
+
+
+@pytest.mark.usefixtures("any_table_size")
+def test_an_update_rewrites_only_the_folders_with_outdated_rows(spark, table):
+    def scores(*rows):
+        return spark.createDataFrame(rows, "id int, score int, day int").coalesce(1)
+
+    first = merge_newer(table, scores((1, 5, 2), (None, 9, 9)), "id", "day")
+    merge_newer(table, scores((2, 1, 1), (3, 1, None), (4, 1, 1)), "id", "day")
+    offered = scores((1, 9, 2), (1, 8, 1), (2, None, 2), (3, 2, 1), (3, 3, 1), (4, 7, None))
+    last = merge_newer(table, offered, "id", "day")
+    assert (last.folders, last.table_rows) == ([first.new_folder, last.new_folder], 4)
+    assert bag(table.load(version_column="v")) == bag([(1, 5, 2, 0), (2, None, 2, 2), (3, 3, 1, 2), (4, 1, 1, 1)])
+    assert bag(table.load(1).select("score")) == {(5,): 1, (1,): 3}
+    with pytest.raises(TableReplaced):
+        table.changes(1)
+
+
+@pytest.mark.usefixtures("any_table_size")
+def test_an_erased_id_is_left_in_no_file(spark, table, ids):
+    table.replace(ids(1, 2).withColumn("time", F.lit(0)))
+    table.replace(ids(3).withColumn("time", F.lit(0)))
+    table.merge(spark.createDataFrame([(1, 5), (2, 6), (1, None)], "id int, time int"), "time", null_keys="reject")
+    for _ in range(2):
+        commit, purged = erase(table, ids(1, None))
+        assert (values(table.load()), commit.table_rows, purged.left_for_operator) == ([2, 3], 2, [])
+    everything = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    assert values(everything.parquet(storage.escape_glob(table.path))) == [2, 3]
+    assert values(table.load(1)) == [3]
+    for read in (table.load, table.rejected):
+        with pytest.raises(VersionUnavailable, match="version 2"):
+            read(2)
+
+
+def test_a_new_process_makes_erased_versions_unreadable_and_names_their_folders(table, ids, new_process):
+    earlier = table.data_path(table.replace(ids(1, 2)).new_folder)
+    new_process()
+    assert erase(table, ids(1), keep_rows=True).purged == VacuumReport([], [earlier])
+    assert (values(table.load()), marked_folders(table)) == ([2, None], [earlier])
+    with pytest.raises(VersionUnavailable, match="version 0"):
+        table.load(0)
+
+
+def test_an_expired_version_fails_by_name_in_a_new_process(table, ids, clock, new_process):
+    earlier = table.data_path(table.replace(ids(1)).new_folder)
+    table.replace(ids(2))
+    clock.advance(169)
+    for _ in range(2):
+        new_process()
+        assert vacuum(table) == VacuumReport([], [earlier])
+    assert storage.exists(table.spark, earlier)
+    for read in (table.load, table.restore):
+        with pytest.raises(VersionUnavailable, match="version 0 .* vacuumed"):
+            read(0)
+
+
 @pytest.mark.usefixtures("too_large_to_broadcast")
 def test_a_merge_leaves_no_working_files(spark, table, ids):
     shared = spark.conf.get("spark.checkpoint.dir")
     table.merge(ids(1), "id")
     before = storage.child_names(spark, shared)
-    table.merge(ids(1, 2), "id", copy_source=True)
+    table.merge(ids(1, 2), "id")
     assert storage.child_names(spark, shared) == before
 
 

@@ -8,6 +8,7 @@ from tillhouse.plans.store import SalesStore
 from tillhouse.sources.importing import import_data
 from tillhouse.tables.exports import export, load
 from tillhouse.tables.maintenance import compact, vacuum
+from tillhouse.tables.rewrites import erase, merge_newer
 from tillhouse.tables.versioned import VersionedTable
 
 __all__ = [
@@ -19,10 +20,12 @@ __all__ = [
     "clean_products",
     "clean_transactions",
     "compact",
+    "erase",
     "export",
     "import_data",
     "insert_only",
     "load",
+    "merge_newer",
     "run_sales_job",
     "vacuum",
 ]

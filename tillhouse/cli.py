@@ -17,16 +17,18 @@ from tillhouse.operators.profile import describe_tables
 from tillhouse.plans import queries as plan_queries
 from tillhouse.plans.config import JobConfig
 from tillhouse.plans.sales_job import ingest_new_receipts, run_sales_job
-from tillhouse.plans.store import TABLE_NAMES, SalesStore
+from tillhouse.plans.store import TABLE_NAMES
 from tillhouse.reports import queries as report_queries
 from tillhouse.session import SessionSettings, start_session
 from tillhouse.sources import queries as source_queries
+from tillhouse.sources.importing import import_data
 from tillhouse.streaming import queries as stream_queries
 from tillhouse.tables import queries as table_queries
 from tillhouse.tables.catalog import register_views
 from tillhouse.tables.commits import ConcurrentCommit, VersionUnavailable
-from tillhouse.tables.exports import PLAIN_FORMATS, export
-from tillhouse.tables.maintenance import compact, expired_folders
+from tillhouse.tables.exports import export, superseded_folders
+from tillhouse.tables.formats import PLAIN_FORMATS
+from tillhouse.tables.maintenance import compact, expired_folders, marked_folders
 
 _QUERY_MODULES = (
     plan_queries,
@@ -70,20 +72,24 @@ def argument_parser() -> argparse.ArgumentParser:
     restore = store_command("restore", "make an earlier version of a table the latest again")
     restore.add_argument("table", choices=TABLE_NAMES)
     restore.add_argument("version", type=int)
-    store_command("expired", "list the data folders that no version within the retention needs")
+    store_command("expired", "list the folders that no readable version and no current export needs")
+    erase = store_command("erase", "erase customers from the tables and their history, keeping anonymous sales")
+    erase.add_argument("ids", help="a CSV or JSON-lines file or folder with the column customer_id")
 
     commands.add_parser("queries", help="list the ready-made queries and what each is for")
     query = commands.add_parser("query", help="run a ready-made query over a data folder")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder with the six Parquet datasets")
-    query.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
+    query.add_argument("--output", help="where to export the whole result; without it, the first rows are shown")
     query.add_argument("--format", choices=PLAIN_FORMATS, default="parquet")
     return parser
 
 
 def execute(spark: SparkSession, config: JobConfig, arguments: argparse.Namespace) -> None:
     """Carry out a command on the configured store."""
-    store = SalesStore(spark, config.store)
+    store = config.open_store(spark)
+    if getattr(arguments, "table", None) in store.exports:
+        raise ValueError(f"{arguments.table} is a plain export and has no versions")
     match arguments.command:
         case "run":
             result = run_sales_job(spark, config, run_number=arguments.run_number, full_refresh=arguments.full_refresh)
@@ -103,8 +109,17 @@ def execute(spark: SparkSession, config: JobConfig, arguments: argparse.Namespac
             print(f"committed version {store.tables[arguments.table].restore(arguments.version).version}")
         case "expired":
             for table in store.tables.values():
-                for folder in expired_folders(table, config.retention_hours):
+                for folder in sorted({*expired_folders(table, config.retention_hours), *marked_folders(table)}):
                     print(folder)
+            for target in store.exports.values():
+                for folder in superseded_folders(spark, target.path):
+                    print(folder)
+        case "erase":
+            ids = import_data(spark, arguments.ids, schema="customer_id string").select("customer_id")
+            for name, (commit, purged) in store.erase_customers(ids).items():
+                print(f"committed version {commit.version} of {name}")
+                for folder in purged.left_for_operator:
+                    print(f"still to be removed: {folder}")
 
 
 def run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ def stale_scores(customers: DataFrame) -> DataFrame:
     )
 
 
+def lapsed_customers(receipts: DataFrame, customers: DataFrame, since: date) -> DataFrame:
+    """The ``customer_id`` of everyone of whom neither a receipt nor a record has arrived from ``since`` on."""
+    sightings = receipts.select("customer_id", "d").union(customers.select("customer_id", "d")).dropna()
+    return sightings.groupBy("customer_id").agg(F.max("d").alias("d")).where(F.col("d") < since).drop("d")
+
+
 def score_periods(customers: DataFrame) -> DataFrame:
     """One row per stretch of deliveries with the same score; ``valid_to`` is exclusive, null if current.
 

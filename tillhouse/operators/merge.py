@@ -3,7 +3,8 @@
 A source row goes in unless its key is already stored. Stored rows never change. Keys need not be
 unique: all items of a new receipt share one timestamp and all go in. A null key matches nothing.
 
-If the table's keys fit a broadcast, the merge is one pass over the source. Otherwise keys are compared
+The source is computed exactly once, so it may be costly or unrepeatable at any table size. If the table's keys
+are known to be small, the merge is that one pass. Otherwise the source is copied and keys are compared
 first, on their own. That shuffles each key at most once per task and tells which of the source's keys
 are fewer, the stored or the new ones. The source is then filtered by the fewer. These often fit a
 broadcast in turn, so its rows are not shuffled at all and stay in the order of their arrival.
@@ -16,39 +17,39 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.functions.measures import total
-from tillhouse.functions.text import column
+from tillhouse.functions.text import column, quoted
 from tillhouse.operators.alignment import align_columns, checked_keys
 from tillhouse.operators.lookup import heaviest_hashes, join_lookup
-from tillhouse.session import estimated_bytes, fits_broadcast
+from tillhouse.session import broadcast_limit, estimated_bytes, fits_broadcast
 
 # A target that is this many times larger than a small source is narrowed to the source's keys first.
 NARROWING_RATIO = 10
+# Spark's broadcast limit is meant for compressed bytes. Keys are measured raw, and before copies collapse.
+RAW_BYTES_PER_LIMIT_BYTE = 4
+# What a value takes besides its text.
+VALUE_BYTES = 8
 _COPIES, _IS_STORED = "offered_copies", "key_is_stored"
 
 
-class SourceChanged(RuntimeError):
-    """A merge's source gave other rows when it was read again. Nothing was committed."""
-
-
 @dataclass(frozen=True)
 class PreparedMerge:
-    """A ``source`` and its ``new_rows``. The ``counts`` are known at the latest once those are written."""
+    """The ``new_rows`` of a source. Its number of ``source_rows`` is known at the latest once those are written."""
 
-    source: DataFrame
     new_rows: DataFrame
     counts: Observation
 
-    def confirm(self, new_rows_seen: int) -> int:
-        """Check the number of new rows that the write saw, and return the number of source rows."""
-        counts = self.counts.get
-        if counts.get("new_rows", new_rows_seen) != new_rows_seen:
-            raise SourceChanged("the source changed between two reads; merge it with copy_source")
-        return counts["source_rows"]
+    @property
+    def source_rows(self) -> int:
+        return self.counts.get["source_rows"]
+
+
+def keys_fit_broadcast(spark: SparkSession, raw_bytes: float) -> bool:
+    return raw_bytes <= RAW_BYTES_PER_LIMIT_BYTE * broadcast_limit(spark)
 
 
 def has_null_key(keys: Sequence[str]) -> Column:
@@ -77,14 +78,22 @@ def compare_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     )
 
 
-def _filter_by_fewer_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], folder: str) -> PreparedMerge:
+def merge_in_one_pass(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> PreparedMerge:
+    """For a target that has passed ``keys_fit_broadcast``."""
+    stored, seen = _stored_keys(target, keys).distinct().alias("stored"), Observation()
+    counted = source.observe(seen, F.count("*").alias("source_rows")).alias("offered")
+    is_equal = [F.col(f"offered.{quoted(key)}") == F.col(f"stored.{quoted(key)}") for key in keys]
+    return PreparedMerge(counted.join(F.broadcast(stored), is_equal, "anti"), seen)
+
+
+def merge_by_fewer_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], folder: str) -> PreparedMerge:
+    """For a target of any size, and a source that is stored already. The result reads the new ``folder``."""
     is_stored, copies, seen = F.col(_IS_STORED), F.col(_COPIES), Observation()
     compared = compare_keys(source, target, keys).observe(
         seen,
         F.count_if(is_stored).alias("stored_keys"),
         F.count_if(~is_stored).alias("new_keys"),
         total(copies).alias("source_rows"),
-        total(F.when(~is_stored, copies)).alias("new_rows"),
     )
     # In folders of their own, the stored and the new keys each show the planner their real size.
     compared.write.partitionBy(_IS_STORED).parquet(folder)
@@ -95,33 +104,24 @@ def _filter_by_fewer_keys(source: DataFrame, target: DataFrame, keys: Sequence[s
         return source.sparkSession.read.schema(compared.drop(_IS_STORED).schema).parquet(path)
 
     if not counts["stored_keys"]:
-        return PreparedMerge(source, source, seen)
+        return PreparedMerge(source, seen)
     if not counts["new_keys"]:
-        return PreparedMerge(source, source.limit(0), seen)
+        return PreparedMerge(source.limit(0), seen)
     hot = heaviest_hashes(read_keys("*"), keys, _COPIES)
     if counts["stored_keys"] <= counts["new_keys"]:
         new_rows = join_lookup(source, read_keys("true"), keys, "anti", hot=hot)
     else:
         new_rows = join_lookup(source, read_keys("false"), keys, "semi", hot=hot, nulls_match=True)
-    return PreparedMerge(source, new_rows, seen)
+    return PreparedMerge(new_rows, seen)
 
 
-def prepare_merge(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], work_folder: str, copy_source: bool = False
-) -> PreparedMerge:
-    """Work out which rows to insert. They can be read while ``work_folder`` exists.
-
-    Against a large target the source is read twice, for its keys and for its rows. If that is costly,
-    as with parsed text, or not repeatable, ``copy_source`` has it computed once into the folder.
-    """
-    stored = _stored_keys(target, keys).distinct()
-    if fits_broadcast(stored):
-        seen = Observation()
-        counted = source.observe(seen, F.count("*").alias("source_rows"))
-        return PreparedMerge(source, join_lookup(counted, stored, keys, "anti"), seen)
-    if copy_source:
-        source = storage.write_and_read(source, f"{work_folder}/source")
-    return _filter_by_fewer_keys(source, target, keys, f"{work_folder}/keys")
+def _has_small_keys(target: DataFrame, keys: Sequence[str]) -> bool:
+    """Measures the keys, unless the planner's estimate, which errs on the low side, is too large already."""
+    spark, stored = target.sparkSession, _stored_keys(target, keys)
+    row_bytes = sum(F.octet_length(column(key).cast("string")) + VALUE_BYTES for key in keys)
+    if not keys_fit_broadcast(spark, estimated_bytes(stored)):
+        return False
+    return keys_fit_broadcast(spark, stored.agg(total(row_bytes)).first()[0])
 
 
 def insert_only(
@@ -130,4 +130,8 @@ def insert_only(
     """The rows that merging ``source`` adds to ``target``, ready to append to it in any table format."""
     names = checked_keys(keys, source.schema, target.schema)
     aligned = align_columns(source, target.schema, allow_new_columns)
-    return prepare_merge(aligned, target, names, storage.scratch_folder(source.sparkSession, "merge")).new_rows
+    if _has_small_keys(target, names):
+        return merge_in_one_pass(aligned, target, names).new_rows
+    folder = storage.scratch_folder(source.sparkSession, "merge")
+    copied = storage.write_and_read(aligned, f"{folder}/source")
+    return merge_by_fewer_keys(copied, target, names, f"{folder}/keys").new_rows

@@ -3,39 +3,46 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from tillhouse import storage
-from tillhouse.plans.store import MERGE_KEYS, TABLE_NAMES
+from tillhouse.plans.store import MERGE_KEYS, TABLE_NAMES, PlainExport, SalesStore
 from tillhouse.session import SessionSettings
 from tillhouse.tables.maintenance import RETENTION_HOURS
+from tillhouse.tables.versioned import utc_now
 
 
 @dataclass(frozen=True)
 class FeedConfig:
-    """Where a feed lands. ``pattern`` selects files by relative path; by default, all with the feed's extension."""
+    """Where a feed lands. ``pattern`` selects files by relative path; by default, all with the feed's extension.
+
+    ``columns`` are further CSV columns that join the table once a header names them; by default, a product's brand.
+    """
 
     path: str
     pattern: str | None = None
     keys: Sequence[str] | None = None
+    columns: Sequence[str] | None = None
 
 
 @dataclass(frozen=True)
 class JobConfig:
     """What the job reads, where it stores it, and what it asks afterwards.
 
-    ``item_fields`` declares the basket fields beyond price and product, such as ``"quantity bigint"``
-    or ``""`` for none. Left out, they are found by an extra pass over the receipts. ``null_keys``
-    says whether merges ``insert`` the rows without a key or ``reject`` them.
+    ``item_fields`` declares the basket fields, beyond price and product, that get a column of their own. Every
+    other delivered field is kept in the map ``further_fields``. ``null_keys`` says whether merges ``insert`` the
+    rows without a key or ``reject`` them. A table named in ``exports`` is a plain export that each run replaces.
     """
 
     feeds: Mapping[str, FeedConfig]
     store: str
     sql: str = "SELECT * FROM transactions"
-    item_fields: str | None = None
+    item_fields: str = "quantity bigint"
+    exports: Mapping[str, PlainExport] = field(default_factory=dict)
     null_keys: str = "insert"
     retention_hours: float = RETENTION_HOURS
     spark: SessionSettings = field(default_factory=SessionSettings)
@@ -43,6 +50,8 @@ class JobConfig:
     def __post_init__(self) -> None:
         if set(self.feeds) != set(TABLE_NAMES):
             raise ValueError(f"feeds must be exactly {list(TABLE_NAMES)}, not {list(self.feeds)}")
+        if not set(self.exports) <= set(TABLE_NAMES):
+            raise ValueError(f"exports must be among {list(TABLE_NAMES)}, not {list(self.exports)}")
         if self.null_keys not in ("insert", "reject"):
             raise ValueError(f"null_keys must be 'insert' or 'reject', not {self.null_keys!r}")
         if self.retention_hours < 0:
@@ -52,13 +61,18 @@ class JobConfig:
     def merge_keys(self) -> dict[str, Sequence[str]]:
         return {name: MERGE_KEYS[name] if feed.keys is None else feed.keys for name, feed in self.feeds.items()}
 
+    def open_store(self, spark: SparkSession, clock: Callable[[], datetime] = utc_now) -> SalesStore:
+        return SalesStore(spark, self.store, self.merge_keys, self.exports, clock)
+
     @classmethod
     def from_json(cls, text: str) -> JobConfig:
         """Parse a configuration. A missing or misspelt setting is an error, never ignored."""
         settings = json.loads(text)
         try:
             feeds = {name: FeedConfig(**feed) for name, feed in settings.get("feeds", {}).items()}
-            return cls(**{**settings, "feeds": feeds, "spark": SessionSettings(**settings.get("spark", {}))})
+            exports = {name: PlainExport(**target) for name, target in settings.get("exports", {}).items()}
+            session = SessionSettings(**settings.get("spark", {}))
+            return cls(**{**settings, "feeds": feeds, "exports": exports, "spark": session})
         except (AttributeError, TypeError) as error:
             raise ValueError(f"invalid job configuration: {error}") from None
 

@@ -1,7 +1,13 @@
 """The outcomes of the sales job restated for DuckDB."""
 
 from tillhouse.functions.duckdb_sql import INTEGER_SCORE, REVENUE
-from tillhouse.operators.duckdb_sql import CLEANED_ITEMS, DELIVERED_ITEMS, ITEM_COLUMNS
+from tillhouse.operators.duckdb_sql import (
+    CLEANED_CUSTOMERS,
+    CLEANED_ITEMS,
+    CLEANED_PRODUCTS,
+    DELIVERED_ITEMS,
+    ITEM_COLUMNS,
+)
 from tillhouse.sources.duckdb_sql import CSV_RECORDS, ITEMS_IN_FILES
 from tillhouse.tables.duckdb_sql import FROM_MAY, merged_in_order
 
@@ -57,6 +63,42 @@ UNION ALL SELECT 'customers', 1, count(*), 'customer_id,loyalty_score' FROM cust
 UNION ALL SELECT 'products', 1, count(*), 'product_id,product_description,product_category' FROM products
 """
 
+WEEKLY_TABLES_WITHOUT_FILE_COUNTS = f"""
+WITH offered AS (
+    SELECT table_name, merge_key, least(4, greatest(0, floor((d - DATE '2023-04-27') / 7))) AS week
+    FROM ({_OFFERED_KEYS})
+), versions AS (
+    SELECT table_name, version, CASE WHEN version < 2 THEN 0 ELSE 2 END AS rebuilt
+    FROM (SELECT table_name, unnest(range(5)) AS version FROM ({_TABLE_NAMES}))
+), stored AS (
+    SELECT table_name, version, greatest(week, rebuilt) AS taken,
+           CASE WHEN merge_key IS NULL THEN version - taken + 1 ELSE 1 END AS copies
+    FROM versions JOIN offered USING (table_name) WHERE week <= version
+    QUALIFY merge_key IS NULL OR taken = min(taken) OVER (PARTITION BY table_name, version, merge_key))
+SELECT table_name, version, CAST(coalesce(sum(copies), 0) AS BIGINT) AS row_count,
+       CAST(CASE WHEN version = 4 THEN 2 ELSE 0 END AS BIGINT) AS oldest_readable
+FROM versions LEFT JOIN stored USING (table_name, version) GROUP BY table_name, version
+"""
+
+ROWS_OF_PLAIN_EXPORTS = rf"""
+SELECT 'transactions' AS table_name, * FROM ({CLEANED_ITEMS})
+UNION ALL BY NAME SELECT 'customers' AS table_name, * FROM ({CLEANED_CUSTOMERS})
+UNION ALL BY NAME
+SELECT 'products' AS table_name, regexp_replace(COLUMNS(*), '[\x00-\x08\x0b\x0c\x0e-\x1f]', chr(65533), 'g')
+FROM ({CLEANED_PRODUCTS})
+"""
+
+CUSTOMERS_AFTER_ERASURE = f"""
+WITH active AS (
+    SELECT customer_id FROM receipts WHERE {FROM_MAY} UNION SELECT customer_id FROM customers WHERE {FROM_MAY})
+SELECT customer_id, count(*) FILTER (NOT is_item) AS customer_rows, count(*) FILTER (is_item) AS item_count, {REVENUE}
+FROM (SELECT CASE WHEN customer_id IN (FROM active) THEN customer_id END AS customer_id, price, true AS is_item
+      FROM ({CLEANED_ITEMS})
+      UNION ALL
+      SELECT customer_id, NULL, false FROM customers WHERE customer_id IS NULL OR customer_id IN (FROM active))
+GROUP BY customer_id
+"""
+
 CUSTOMERS_AFTER_TWO_LOADS = f"""
 SELECT customer_id, {INTEGER_SCORE} AS loyalty_score
 FROM ({merged_in_order(CSV_RECORDS, "customer_id", "in_may")}) WHERE feed = 'customers'

@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
+from tillhouse.functions.measures import total
 from tillhouse.operators.clean import ITEM_COLUMNS, clean_transactions
+from tillhouse.operators.dimensions import lapsed_customers
 from tillhouse.operators.merge import has_null_key
 from tillhouse.operators.profile import describe_tables
 from tillhouse.plans.config import JobConfig
@@ -32,10 +35,11 @@ from tillhouse.sources.datasets import (
     split_archive,
     split_deliveries,
 )
-from tillhouse.sources.feeds import CSV_FILES, CUSTOMER_COLUMNS, PRODUCT_COLUMNS
+from tillhouse.sources.feeds import CSV_FILES, CUSTOMER_COLUMNS, FURTHER_FIELDS, PRODUCT_COLUMNS
 from tillhouse.sources.lines import read_lines
 from tillhouse.tables.catalog import create_database, publish_tables, register_views
 from tillhouse.tables.exports import export, load
+from tillhouse.tables.maintenance import oldest_readable_version
 
 NEWEST_ITEMS = """
     SELECT * FROM transactions
@@ -84,10 +88,14 @@ def _labels(name: str, version: int) -> list[Column]:
     return [F.lit(name).alias("table_name"), F.lit(version).cast("long").alias("version")]
 
 
-def _new_config_file(spark: SparkSession) -> str:
+def _new_config_file(spark: SparkSession, plain_formats: Mapping[str, str] | None = None) -> str:
     """Write the configuration of a job with its own landing folders and store, and return its path."""
     home = storage.scratch_folder(spark, "sales-job")
-    config = {"feeds": {name: {"path": f"{home}/landing/{name}"} for name in TABLE_NAMES}, "store": f"{home}/store"}
+    config = {
+        "feeds": {name: {"path": f"{home}/landing/{name}"} for name in TABLE_NAMES},
+        "store": f"{home}/store",
+        "exports": {name: {"format": kind, "path": f"{home}/{name}"} for name, kind in (plain_formats or {}).items()},
+    }
     storage.create_text(spark, f"{home}/sales_job.json", json.dumps(config))
     return f"{home}/sales_job.json"
 
@@ -184,6 +192,49 @@ def sales_job_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (state(name, version) for name in TABLE_NAMES for version in (0, 1)))
 
 
+def sales_job_weekly_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table after five weekly runs, the third a full refresh: its rows, what is readable, and what was freed.
+
+    The runs share one process, as under a long-lived scheduler, which is why the last can remove expired files.
+    """
+    config, delivered, states = _new_config_file(spark), _feeds(spark, data_dir), []
+    starts = [datetime(2023, 5, 4, tzinfo=timezone.utc) + timedelta(weeks=week) for week in range(5)]
+    for start in starts:
+        arrived = {name: split_deliveries(rows, start.date())[0] for name, rows in delivered.items()}
+        records = delivered if start == starts[-1] else arrived
+        result = run_sales_job(
+            spark, config, records=records, full_refresh=start == starts[2], clock=lambda now=start: now
+        )
+        tables = JobConfig.from_file(spark, config).open_store(spark).tables
+        for name, report in result.tables.items():
+            oldest = oldest_readable_version(tables[name])
+            states.append((name, report.commit.version, report.commit.table_rows, oldest, report.vacuum.removed_files))
+    columns = "table_name string, version long, row_count long, oldest_readable long, deleted_files long"
+    return spark.createDataFrame(states, columns)
+
+
+def sales_job_plain_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all three tables after two runs that export them as ORC, text and XML instead of merging."""
+    config = _new_config_file(spark, {"transactions": "orc", "customers": "text", "products": "xml"})
+    for records in (_feeds_before_and_from_may(spark, data_dir)[0], _feeds(spark, data_dir)):
+        run_sales_job(spark, config, records=records)
+    exported = JobConfig.from_file(spark, config).open_store(spark).load()
+    named = (exported[name].select(F.lit(name).alias("table_name"), "*") for name in TABLE_NAMES)
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
+
+
+def erase_lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, items and revenue per customer after those not seen since May are erased; their sales stay."""
+    receipts, customers, _ = read_feeds(spark, data_dir)
+    store = _new_store(spark)
+    store.merge(clean_feeds({"transactions": receipts, "customers": customers}))
+    store.erase_customers(lapsed_customers(receipts, customers, MAY))
+    items = store.tables["transactions"].load().select("customer_id", "price", F.lit(True).alias("is_item"))
+    records = store.tables["customers"].load().select("customer_id", F.lit(None), F.lit(False))
+    counts = F.count_if(~F.col("is_item")).alias("customer_rows"), F.count_if("is_item").alias("item_count")
+    return items.union(records).groupBy("customer_id").agg(*counts, total("price").alias("revenue"))
+
+
 def _load_csv_feed(archive: DataFrame, name: str, columns: Sequence[str], may_columns: Sequence[str]) -> DataFrame:
     """Create a table from the files before May, merge May's files into it, and load it."""
     spark = archive.sparkSession
@@ -191,11 +242,11 @@ def _load_csv_feed(archive: DataFrame, name: str, columns: Sequence[str], may_co
 
     def import_delivery(number: int) -> DataFrame:
         files, expected = deliveries[number]
-        return parse_csv(read_lines(spark, landing_folder(files), CSV_FILES), expected)
+        return parse_csv(read_lines(spark, landing_folder(files), CSV_FILES), expected, rest_column=FURTHER_FIELDS)
 
     store = _new_store(spark)
     for records in side_by_side(spark, import_delivery, range(len(deliveries))).values():
-        store.merge(clean_feeds({name: records}), copy_source=True)
+        store.merge(clean_feeds({name: records}))
     return store.tables[name].load().select(*may_columns)
 
 
@@ -214,7 +265,7 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned feeds in a new database; publishing May's rows under the same names changes nothing."""
     database = f"sales_{uuid.uuid4().hex}"
-    create_database(spark, database, storage.scratch_folder(spark, "warehouse"))
+    create_database(spark, database)
     publish_tables(spark, clean_feeds(_feeds(spark, data_dir)), database)
     publish_tables(spark, clean_feeds(_feeds_before_and_from_may(spark, data_dir)[1]), database)
     return spark.table(f"{database}.transactions")

@@ -4,31 +4,36 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse import storage
-from tillhouse.operators.clean import clean_transactions, item_column_name
+from tillhouse.functions.measures import total
+from tillhouse.operators.clean import clean_transactions
 from tillhouse.plans.config import JobConfig
-from tillhouse.plans.store import TABLE_NAMES, SalesStore, clean_feeds
+from tillhouse.plans.store import TABLE_NAMES, Feeds, clean_feeds
 from tillhouse.session import side_by_side
 from tillhouse.sources import feeds
 from tillhouse.sources.csv_files import parse_csv
-from tillhouse.sources.json_lines import parse_json
+from tillhouse.sources.json_lines import CORRUPT_RECORD
 from tillhouse.sources.lines import read_lines, stream_lines
-from tillhouse.streaming.loads import FILES_PER_BATCH, write_batches
+from tillhouse.streaming.loads import write_batches
 from tillhouse.tables.catalog import register_views
 from tillhouse.tables.commits import Batch, Commit
-from tillhouse.tables.maintenance import VacuumReport, compact, vacuum
-from tillhouse.tables.versioned import VersionedTable
+from tillhouse.tables.exports import ExportRecord, superseded_folders
+from tillhouse.tables.maintenance import VacuumReport, vacuum
+from tillhouse.tables.versioned import VersionedTable, utc_now
 
 logger = logging.getLogger(__name__)
 
-BATCHES_BETWEEN_UPKEEP = 100
 _CSV_COLUMNS = {"customers": feeds.CUSTOMER_COLUMNS, "products": feeds.PRODUCT_COLUMNS}
+_LATER_CSV_COLUMNS = {"customers": (), "products": ("brand",)}
 
 
 @dataclass(frozen=True)
@@ -42,47 +47,61 @@ class TableReport:
 
 @dataclass(frozen=True)
 class JobResult:
-    """A report per table, and the still lazy ``answer`` to the configured statement."""
+    """What became of each versioned table and plain export, and the still lazy ``answer`` to the statement."""
 
     tables: dict[str, TableReport]
+    exports: dict[str, ExportRecord]
     answer: DataFrame
 
 
-def _item_fields(lines: DataFrame, config: JobConfig, transactions: VersionedTable) -> list[StructField]:
-    """Further basket fields. One that is already stored keeps its type, so a stray value cannot block a merge."""
-    if config.item_fields is not None:
-        return StructType.fromDDL(config.item_fields).fields if config.item_fields else []
-    latest = transactions.log.latest()
-    stored = {field.name.lower(): field.dataType for field in latest.schema} if latest else {}
-    return [
-        StructField(field.name, stored.get(item_column_name(field.name).lower(), field.dataType))
-        for field in feeds.discover_item_fields(lines)
-    ]
+def _item_fields(config: JobConfig) -> StructType:
+    return StructType.fromDDL(config.item_fields) if config.item_fields else StructType()
 
 
-def _parse_receipts(lines: DataFrame, config: JobConfig, transactions: VersionedTable) -> DataFrame:
-    return parse_json(lines, feeds.receipt_schema(_item_fields(lines, config, transactions)))
+def _parse_receipts(lines: DataFrame, config: JobConfig, losses: Observation) -> DataFrame:
+    declared = _item_fields(config)
+    set_aside = F.flatten(F.transform(F.array_compact(f"basket.{feeds.FURTHER_FIELDS}"), lambda kept: F.map_keys(kept)))
+    # Computed in a column of its own: an observed lambda function is sent back with its last value, which can
+    # point into a reused buffer and crash the JVM.
+    mistyped = F.array_size(F.filter(set_aside, lambda name: name.isin(declared.names)))
+    return (
+        feeds.parse_receipts(lines, declared)
+        .withColumn("mistyped", mistyped)
+        .observe(losses, F.count(CORRUPT_RECORD).alias("corrupt_lines"), total("mistyped").alias("mistyped_values"))
+        .drop("mistyped")
+    )
 
 
-def import_feeds(spark: SparkSession, config: JobConfig, store: SalesStore) -> dict[str, DataFrame]:
-    """The delivered records of the three feeds. A missing path is an error."""
+def import_feeds(spark: SparkSession, config: JobConfig, losses: dict[str, Observation]) -> dict[str, DataFrame]:
+    """The delivered records of the three feeds. A missing path is an error.
+
+    When a feed is first computed, its entry in ``losses`` counts what it could not take as it came.
+    """
 
     def import_feed(name: str) -> DataFrame:
         feed = config.feeds[name]
-        if name in _CSV_COLUMNS:
-            return parse_csv(read_lines(spark, feed.path, feed.pattern or feeds.CSV_FILES), _CSV_COLUMNS[name])
-        lines = read_lines(spark, feed.path, feed.pattern or feeds.JSON_FILES)
-        return _parse_receipts(lines, config, store.tables[name])
+        if name not in _CSV_COLUMNS:
+            return _parse_receipts(read_lines(spark, feed.path, feed.pattern or feeds.JSON_FILES), config, losses[name])
+        return parse_csv(
+            read_lines(spark, feed.path, feed.pattern or feeds.CSV_FILES),
+            _CSV_COLUMNS[name],
+            optional_columns=_LATER_CSV_COLUMNS[name] if feed.columns is None else feed.columns,
+            rest_column=feeds.FURTHER_FIELDS,
+            losses=losses[name],
+        )
 
     return side_by_side(spark, import_feed, TABLE_NAMES)
 
 
-def _record_profile(table: VersionedTable, commit: Commit, cleaned: DataFrame) -> None:
-    """Keep the cleaned feed's row count and schema beside the table. The count comes from the write."""
+def _record_profile(table: VersionedTable, commit: Commit, cleaned: DataFrame, losses: Observation | None) -> None:
+    """Keep the cleaned feed's row count, schema and losses beside the table. All counts come from the write."""
     path = f"{table.path}/profiles/{commit.version:012d}.json"
     if not storage.exists(table.spark, path):
         profile = {"version": commit.version, "row_count": commit.source_rows, "schema": cleaned.schema.jsonValue()}
-        storage.create_text(table.spark, path, json.dumps(profile))
+        lost = losses.get if losses else {}
+        storage.create_text(table.spark, path, json.dumps(profile | lost))
+        if any(lost.values()):
+            logger.warning("the input to version %d of %s had %s", commit.version, table.path, lost)
 
 
 def _log_commit(name: str, commit: Commit) -> None:
@@ -90,65 +109,83 @@ def _log_commit(name: str, commit: Commit) -> None:
     logger.info("%s version %d at %s: %s, %s", name, commit.version, commit.committed_at, commit.operation, counts)
 
 
-def _vacuum(table: VersionedTable, retention_hours: float) -> VacuumReport:
-    vacuumed = vacuum(table, retention_hours)
-    for folder in vacuumed.left_for_operator:
-        logger.warning("%s has expired and can be removed", folder)
-    return vacuumed
-
-
 def _report(name: str, table: VersionedTable, commit: Commit, retention_hours: float) -> TableReport:
     history = [table.snapshot(version) for version in table.log.newest_versions()]
     for entry in history:
         _log_commit(name, entry)
-    return TableReport(commit, history, _vacuum(table, retention_hours))
+    vacuumed = vacuum(table, retention_hours)
+    for folder in vacuumed.left_for_operator:
+        logger.warning("%s has expired and can be removed", folder)
+    return TableReport(commit, history, vacuumed)
 
 
 def run_sales_job(
-    spark: SparkSession, config: JobConfig | str, *, run_number: int | None = None, full_refresh: bool = False
+    spark: SparkSession,
+    config: JobConfig | str,
+    *,
+    run_number: int | None = None,
+    full_refresh: bool = False,
+    records: Feeds | None = None,
+    clock: Callable[[], datetime] = utc_now,
 ) -> JobResult:
     """Run the job once, from a configuration or the path of its JSON file.
 
     Each table is created if absent; otherwise only rows with new keys go in. ``full_refresh``
     replaces the tables instead. With a ``run_number`` that rises from run to run, a run that was
-    cut short can be repeated without any table taking its rows twice.
+    cut short can be repeated without any table taking its rows twice. ``records`` that are decoded
+    already take the place of the feeds' files.
     """
     if isinstance(config, str):
         config = JobConfig.from_file(spark, config)
-    store = SalesStore(spark, config.store, config.merge_keys)
-    cleaned = clean_feeds(import_feeds(spark, config, store))
+    store, losses = config.open_store(spark, clock), {}
+    if records is None:
+        losses = {name: Observation() for name in TABLE_NAMES}
+        records = import_feeds(spark, config, losses)
+    cleaned = clean_feeds(records)
     register_views({f"delivered_{name}": rows for name, rows in cleaned.items()})
+
+    versioned = {name: cleaned[name] for name in store.tables}
+    next_versions = {name: table.log.length() for name, table in store.tables.items()}
     if full_refresh:
-        commits = store.replace(cleaned, run_number)
+        commits = store.replace(versioned, run_number)
     else:
-        commits = store.merge(cleaned, run_number, null_keys=config.null_keys, copy_source=True)
+        commits = store.merge(versioned, run_number, null_keys=config.null_keys)
+    exported = store.export(cleaned)
 
     reports = {}
     for name, commit in commits.items():
-        _record_profile(store.tables[name], commit, cleaned[name])
+        # A table that had this run already did not read its feed, so nothing was counted.
+        counted = losses.get(name) if commit.version == next_versions[name] else None
+        _record_profile(store.tables[name], commit, cleaned[name], counted)
         reports[name] = _report(name, store.tables[name], commit, config.retention_hours)
-    return JobResult(reports, store.sql(config.sql))
+    for target in store.exports.values():
+        for folder in superseded_folders(spark, target.path):
+            logger.warning("%s has been superseded and can be removed", folder)
+    return JobResult(reports, exported, store.sql(config.sql))
 
 
 def ingest_new_receipts(spark: SparkSession, config: JobConfig, interval: str | None = None) -> StreamingQuery:
     """Merge into ``transactions`` only the receipt files that no earlier call has taken.
 
-    ``run_sales_job`` parses the whole history each time; this parses only what has landed since. Files
-    must not change once they have landed. With an ``interval`` it keeps watching the folder. Now and
-    then it compacts and vacuums the table between two batches, where no commit can collide with its own.
+    ``run_sales_job`` parses the whole history each time; this parses only what has landed since. All of that is
+    one merge, however many files it is: cut in parts, a later part would lose the items whose till time an
+    earlier one stored. Files must not change once they have landed. With an ``interval`` it keeps watching.
     """
-    feed, table = config.feeds["transactions"], SalesStore(spark, config.store).tables["transactions"]
-    options = {"null_keys": config.null_keys, "allow_new_columns": True, "copy_source": True}
+    if "transactions" in config.exports:
+        raise ValueError("an ingest merges, so transactions must be a versioned table and not a plain export")
+    feed, table = config.feeds["transactions"], config.open_store(spark).tables["transactions"]
+    options = {"null_keys": config.null_keys, "allow_new_columns": True}
 
     def merge_batch(lines: DataFrame, batch: Batch) -> None:
-        items = clean_transactions(_parse_receipts(lines, config, table))
+        if table.snapshot().includes(batch):
+            return
+        losses = Observation()
+        items = clean_transactions(_parse_receipts(lines, config, losses))
         commit = table.merge(items, config.merge_keys["transactions"], batch=batch, **options)
-        _record_profile(table, commit, items)
+        _record_profile(table, commit, items, losses)
         _log_commit("transactions", commit)
-        if (batch.number + 1) % BATCHES_BETWEEN_UPKEEP == 0:
-            _log_commit("transactions", compact(table))
-            _vacuum(table, config.retention_hours)
 
-    new_lines = stream_lines(spark, feed.path, feed.pattern or feeds.JSON_FILES, FILES_PER_BATCH)
-    table.create_if_absent(clean_transactions(parse_json(new_lines, feeds.receipt_schema())).schema)
-    return write_batches(new_lines, merge_batch, f"{table.path}/ingest_checkpoint", interval)
+    new_lines = stream_lines(spark, feed.path, feed.pattern or feeds.JSON_FILES, files_per_batch=None)
+    table.create_if_absent(clean_transactions(feeds.parse_receipts(new_lines, _item_fields(config))).schema)
+    checkpoint = f"{table.path}/ingest_checkpoint"
+    return write_batches(new_lines, merge_batch, table, checkpoint, interval, config.retention_hours)

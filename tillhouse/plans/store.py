@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.clean import clean_customers, clean_products, clean_transactions
 from tillhouse.session import side_by_side
+from tillhouse.storage import temporary_folder, write_and_read
 from tillhouse.tables.catalog import register_views
 from tillhouse.tables.commits import Batch, Commit
-from tillhouse.tables.versioned import VersionedTable
+from tillhouse.tables.exports import ExportRecord, export, load
+from tillhouse.tables.formats import format_options
+from tillhouse.tables.rewrites import Erasure, erase
+from tillhouse.tables.versioned import VersionedTable, utc_now
 
 Feeds = Mapping[str, DataFrame]
 
@@ -29,6 +35,17 @@ def _batch(run_number: int | None) -> Batch | None:
     return None if run_number is None else Batch("sales_job", run_number)
 
 
+@dataclass(frozen=True)
+class PlainExport:
+    """Where a table goes, and in which of the plain formats, instead of being a versioned table."""
+
+    format: str
+    path: str
+
+    def __post_init__(self) -> None:
+        format_options(self.format)
+
+
 class SalesStore:
     """Writes all tables side by side first and commits them afterwards, so a failed write changes none.
 
@@ -36,10 +53,19 @@ class SalesStore:
     have that run skip it, and the others catch up.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Mapping[str, Sequence[str]] = MERGE_KEYS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Mapping[str, Sequence[str]] = MERGE_KEYS,
+        exports: Mapping[str, PlainExport] | None = None,
+        clock: Callable[[], datetime] = utc_now,
+    ):
         self.spark = spark
         self.keys = keys
-        self.tables = {name: VersionedTable(spark, f"{folder}/{name}") for name in TABLE_NAMES}
+        self.exports = exports or {}
+        versioned = (name for name in TABLE_NAMES if name not in self.exports)
+        self.tables = {name: VersionedTable(spark, f"{folder}/{name}", clock) for name in versioned}
 
     def stage_merge(self, cleaned: Feeds, run_number: int | None = None, **merge_options) -> dict[str, Commit]:
         """Write each table's new rows without committing them."""
@@ -67,9 +93,27 @@ class SalesStore:
 
         return self.commit(side_by_side(self.spark, stage, cleaned))
 
+    def export(self, cleaned: Feeds) -> dict[str, ExportRecord]:
+        """Replace each plain export by the rows of its name."""
+
+        def write(name: str) -> ExportRecord:
+            return export(cleaned[name], self.exports[name].path, self.exports[name].format)
+
+        return side_by_side(self.spark, write, self.exports)
+
+    def erase_customers(self, ids: DataFrame) -> dict[str, Erasure]:
+        """Remove the customers in the column ``customer_id`` of ``ids``, and make their purchases anonymous."""
+        keeps_rows = {"transactions": True, "customers": False}
+        if not keeps_rows.keys() <= self.tables.keys():
+            raise ValueError("only versioned tables can be erased from; a plain export changes with its next run")
+        with temporary_folder(self.spark, "erase") as work:
+            ids = write_and_read(ids.select("customer_id"), f"{work}/ids")
+            return {name: erase(self.tables[name], ids, keep_rows=keeps) for name, keeps in keeps_rows.items()}
+
     def load(self) -> dict[str, DataFrame]:
-        """The latest version of each table, by name."""
-        return {name: table.load() for name, table in self.tables.items()}
+        """The latest version or export of each table, by name."""
+        exported = {name: load(self.spark, target.path, target.format) for name, target in self.exports.items()}
+        return {name: table.load() for name, table in self.tables.items()} | exported
 
     def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run a statement over the latest tables, as views of their names. ``:name`` takes a parameter."""

@@ -19,22 +19,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import storage
+from tillhouse.functions.text import BYTE_ORDER_MARK
 from tillhouse.session import send_with_tasks
-from tillhouse.sources.lines import COLON_MARK, PIECE_INFIX, VISIBLE_MARK
+from tillhouse.sources.lines import EMPTY_MARK, PIECE_MARK, RESTORED_MARKER
 
 send_with_tasks(__name__)
 
 LINES_PER_PIECE = 100_000
+_PIECE_DIGITS = 19
+
+
+def as_read(archive: DataFrame) -> DataFrame:
+    """The lines as a reader of the files sees them: without the byte order mark that may start a file."""
+    line = F.col("line")
+    is_marked = (F.col("line_no") == 1) & line.startswith(BYTE_ORDER_MARK)
+    return archive.withColumn("line", F.when(is_marked, F.substr(line, F.lit(2))).otherwise(line))
+
+
+def _encoded(name: str, is_file: bool) -> str:
+    name = name.replace("%", "%25").replace(":", "%3A")
+    if name in (".", "..") or (is_file and name.startswith((".", "_"))):
+        return f"%{ord(name[0]):X}{name[1:]}"
+    return name or EMPTY_MARK
 
 
 def restored_name(path: str) -> str:
     """Where an archived path is restored, relative to the folder. An ordinary path stays as it is.
 
-    Names that Spark would skip or refuse, or that would lead out of the folder, get the marks that
-    ``read_lines`` takes off again.
+    What Spark could not open, or what would lead out of the folder, is percent-encoded; ``read_lines`` decodes it.
     """
-    names = path.replace(":", COLON_MARK).split("/")
-    return "/".join(VISIBLE_MARK + name if name[:1] in ("", ".", "_") else name for name in names)
+    *folders, file = path.split("/")
+    return "/".join([*(_encoded(folder, is_file=False) for folder in folders), _encoded(file, is_file=True)])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -47,10 +62,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream rows that are sorted by ``name`` into files, and report the names. Spark's writers choose their own."""
+    """Stream rows that are sorted by ``name``, a path and a piece number, into files, and report the names.
+
+    Spark's own writers cannot be told what to call a file.
+    """
     file_system, root = FileSystem.from_uri(folder_uri)
     for name, chunks in groupby(_chunks(batches), key=lambda chunk: chunk[0]):
-        target = f"{root}/{restored_name(name)}"
+        path, piece = name[:-_PIECE_DIGITS], name[-_PIECE_DIGITS:]
+        target = f"{root}/{restored_name(path)}{PIECE_MARK + piece if int(piece) else ''}"
         parent = target.rpartition("/")[0]
         draft = f"{parent}/.{uuid.uuid4().hex}"
         file_system.create_dir(parent)
@@ -68,15 +87,18 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
     complete, so a lost or repeated task never shows a reader half a file.
     """
     spark = archive.sparkSession
-    storage.make_folder(spark, folder)
+    if not storage.exists(spark, f"{folder}/{RESTORED_MARKER}"):
+        storage.create_text(spark, f"{folder}/{RESTORED_MARKER}", "")
     folder_uri = quote(re.sub(r"^s3[an]:", "s3:", storage.qualify(spark, folder)), safe="/:@")
     piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    suffix = F.when(piece > 0, F.concat(F.lit(PIECE_INFIX), F.lpad(piece.cast("string"), 19, "0"))).otherwise("")
+    name = F.concat("path", F.lpad(piece.cast("string"), _PIECE_DIGITS, "0"))
+    # A reader strips one byte order mark from every piece, so a later piece brings its own.
+    lead = F.when((piece > 0) & (F.col("line_no") == piece * lines_per_piece + 1), BYTE_ORDER_MARK).otherwise("")
     (
-        archive.select(F.concat("path", suffix).alias("name"), "line_no", "line")
+        archive.select(name.alias("name"), "line_no", "line")
         .repartition("name")
         .sortWithinPartitions(F.xxhash64("name"), "name", "line_no")
-        .select("name", F.concat("line", F.lit("\n")).cast("binary").alias("content"))
+        .select("name", F.concat(lead, "line", F.lit("\n")).cast("binary").alias("content"))
         .mapInArrow(partial(_write_files, folder_uri), "name string")
         .write.format("noop")
         .mode("append")

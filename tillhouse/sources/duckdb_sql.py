@@ -3,14 +3,15 @@
 from tillhouse.functions.duckdb_sql import PURCHASE_DATE, WHITE_SPACE
 
 _IS_BLANK = f"trim(line, {WHITE_SPACE}) = ''"
+_LINE_AS_READ = "CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN line[2:] ELSE line END AS line"
 
-_JSON_LINES = f"""
+JSON_LINES = f"""
 SELECT *, doc ->> 'customer_id' AS customer_id, doc ->> 'date_of_purchase' AS date_of_purchase,
        CASE WHEN json_type(doc, '$.basket') = 'ARRAY' THEN json_extract(doc, '$.basket[*]') END AS elements
 FROM (
     SELECT path, line, {_IS_BLANK} AS blank,
            CASE WHEN json_valid(line) AND starts_with(trim(line, {WHITE_SPACE}), '{{') THEN line END AS doc
-    FROM receipt_files WHERE ends_with(path, '.json'))
+    FROM (SELECT path, {_LINE_AS_READ} FROM receipt_files) WHERE ends_with(path, '.json'))
 """
 
 _NUMERIC_PRICE = """
@@ -24,7 +25,7 @@ SELECT path, customer_id, date_of_purchase, TRY_CAST(trunc({_NUMERIC_PRICE}) AS
        CASE WHEN json_type(element, '$.quantity') IN ('BIGINT', 'UBIGINT')
             THEN TRY_CAST(element ->> 'quantity' AS BIGINT) END AS quantity,
        contains(path, 'd=2023-05') AS in_may
-FROM (SELECT path, customer_id, date_of_purchase, unnest(elements) AS element FROM ({_JSON_LINES}))
+FROM (SELECT path, customer_id, date_of_purchase, unnest(elements) AS element FROM ({JSON_LINES}))
 """
 
 NESTED_RECEIPTS_WITH_CORRUPT_LINES = f"""
@@ -33,12 +34,12 @@ SELECT path, customer_id,
              THEN struct_pack(price := {_NUMERIC_PRICE}, product_id := element ->> 'product_id') END
         FOR element IN elements] AS basket,
        date_of_purchase, CASE WHEN doc IS NULL THEN line END AS corrupt_record
-FROM ({_JSON_LINES}) WHERE NOT blank
+FROM ({JSON_LINES}) WHERE NOT blank
 """
 
 RECEIPTS_OF_APRIL_AND_RETRIES = f"""
 SELECT path, customer_id, date_of_purchase, CAST(len(elements) AS INTEGER) AS basket_size
-FROM ({_JSON_LINES})
+FROM ({JSON_LINES})
 WHERE doc IS NOT NULL AND regexp_matches(path, '(d=2023-04-[0-9]{{2}}|retry)/[^/]*[.]json$')
 """
 
@@ -48,7 +49,7 @@ SELECT path, count(*) AS line_count, count(*) FILTER (blank) AS blank_lines,
        count(*) FILTER (doc IS NOT NULL AND coalesce(len(elements), 0) = 0) AS empty_receipts,
        count(*) FILTER (len(elements) > 0) AS loaded_receipts,
        CAST(coalesce(sum(len(elements)), 0) AS BIGINT) AS item_count
-FROM ({_JSON_LINES}) GROUP BY path
+FROM ({JSON_LINES}) GROUP BY path
 """
 
 _CSV_LINES = rf"""
@@ -60,7 +61,8 @@ FROM (
                FOR raw IN regexp_extract_all(',' || line, ',((?:"(?:[^"\\]|\\.)*)?[^,]*)', 1)] AS fields
     FROM (
         SELECT feed, path, line_no, regexp_replace(line, '\r$', '') AS line
-        FROM (SELECT 'customers' AS feed, * FROM customer_files UNION ALL SELECT 'products', * FROM product_files)
+        FROM (SELECT 'customers' AS feed, path, line_no, {_LINE_AS_READ} FROM customer_files
+              UNION ALL SELECT 'products', path, line_no, {_LINE_AS_READ} FROM product_files)
         WHERE ends_with(path, '.csv') AND NOT {_IS_BLANK}))
 WINDOW in_file AS (PARTITION BY feed, path)
 """
@@ -122,7 +124,7 @@ FROM folders
 
 RECEIPT_FIELD_PROFILES = f"""
 WITH RECURSIVE nodes(path, steps, node) AS (
-    SELECT path, CAST([] AS VARCHAR[]), CAST(doc AS JSON) FROM ({_JSON_LINES}) WHERE doc IS NOT NULL
+    SELECT path, CAST([] AS VARCHAR[]), CAST(doc AS JSON) FROM ({JSON_LINES}) WHERE doc IS NOT NULL
     UNION ALL
     SELECT path, list_append(steps, coalesce('.' || name, '[]')), child
     FROM (SELECT path, steps, unnest(json_keys(node)) AS name,

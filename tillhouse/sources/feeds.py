@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StringType, StructField, StructType
 
 from tillhouse.functions.casts import text_to_number
-from tillhouse.sources.json_lines import infer_element_fields
+from tillhouse.functions.json_values import last_value
+from tillhouse.sources.json_lines import parse_json
 
 JSON_FILES = r"[.]json\z"
 CSV_FILES = r"[.]csv\z"
@@ -17,21 +18,46 @@ CSV_FILES = r"[.]csv\z"
 CUSTOMER_COLUMNS = ("customer_id", "loyalty_score")
 PRODUCT_COLUMNS = ("product_id", "product_description", "product_category")
 ITEM_FIELDS = ("price", "product_id")
+# A map, by exact name, of the delivered values that have no column of their own or do not fit theirs.
+FURTHER_FIELDS = "further_fields"
+
+
+def _receipt_of(item: DataType) -> StructType:
+    return StructType().add("customer_id", "string").add("basket", ArrayType(item)).add("date_of_purchase", "string")
 
 
 def receipt_schema(further_item_fields: Iterable[StructField] = ()) -> StructType:
     """A receipt line. Tills write prices with or without quotes, so the price is read as text."""
-    item = StructType([*(StructField(name, StringType()) for name in ITEM_FIELDS), *further_item_fields])
-    return StructType().add("customer_id", "string").add("basket", ArrayType(item)).add("date_of_purchase", "string")
+    return _receipt_of(StructType([*(StructField(name, StringType()) for name in ITEM_FIELDS), *further_item_fields]))
+
 
+def _converted(text: Column, data_type: DataType) -> Column:
+    return text.try_cast(data_type) if isinstance(data_type, AtomicType) else F.from_json(text, data_type)
 
-def discover_item_fields(lines: DataFrame) -> list[StructField]:
-    """The basket fields beyond price and product that occur in any receipt line.
 
-    Spark's names ignore case, so of several spellings of one name only the last in order is kept.
+def parse_receipts(lines: DataFrame, declared: StructType) -> DataFrame:
+    """Like ``parse_json`` with ``receipt_schema(declared)``, but no basket field is lost, however many there are.
+
+    One that is not declared, or whose text does not convert to its declared type, goes into ``FURTHER_FIELDS``.
     """
-    by_name = {field.name.lower(): field for field in infer_element_fields(lines, "basket", ITEM_FIELDS)}
-    return [field for name, field in by_name.items() if name and name not in ITEM_FIELDS]
+
+    def is_further(name: Column, value: Column) -> Column:
+        has_column = name.isin(*ITEM_FIELDS)
+        for field in declared:
+            has_column |= (name == field.name) & _converted(value, field.dataType).isNotNull()
+        return value.isNotNull() & ~has_column
+
+    def typed(members: Column) -> Column:
+        further = F.map_filter(members, is_further)
+        values = [
+            *(last_value(members, name).alias(name) for name in ITEM_FIELDS),
+            *(_converted(last_value(members, field.name), field.dataType).alias(field.name) for field in declared),
+            F.when(F.size(further) > 0, further).alias(FURTHER_FIELDS),
+        ]
+        return F.when(members.isNotNull(), F.struct(*values))
+
+    receipts = parse_json(lines, _receipt_of(MapType(StringType(), StringType())))
+    return receipts.withColumn("basket", F.transform("basket", typed))
 
 
 def with_numeric_prices(receipts: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 """Delivered files as a table of lines, the common ground of the CSV and JSON readers.
 
-A long file may lie in pieces: ``NAME``, then ``NAME.piece-0001`` and so on, with numbers of equal
-width. The pieces count as the one file ``NAME``. As everywhere in Spark, files and folders whose
-names start with ``.`` or ``_`` are unfinished or private and are not read.
+Every subfolder is searched, also one whose name starts with ``.`` or ``_``. Spark cannot open a file with such
+a name: if it is a selected CSV or JSON file the import fails and names it, and otherwise it is taken for a
+marker or a draft. A byte order mark at the start of a file is no part of its first line.
+
+Only beneath a folder that ``archive.restore_files`` wrote are names decoded and pieces joined.
 """
 
 from __future__ import annotations
 
 import re
+from pathlib import PurePosixPath
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -16,22 +20,45 @@ from pyspark.sql.streaming import DataStreamReader
 from tillhouse import storage
 from tillhouse.operators.lookup import join_lookup
 
-PIECE_INFIX = ".piece-"
-# Marks in the names of restored files: one goes before a name that Spark would skip, one stands for a colon.
-VISIBLE_MARK = "%visible%"
-COLON_MARK = "%colon%"
+# In a restored folder names are percent-encoded, so none of these marks can come from an archived name.
+RESTORED_MARKER, PIECE_MARK, EMPTY_MARK = "_%restored", "%piece", "%none"
+_HIDDEN = r"(?s)(^|/)(\.[^/]*|_[^/=]*)\Z"
+_DATA_FILE = r"(?i)\.(csv|json)(\.gz|\.bz2|\.zst)?\Z"
+# Hadoop's usual local file system cannot name the checksum of a file that has a colon in its name.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
 
+def _as_archived(restored_path: Column) -> Column:
+    return _percent_decoded(F.regexp_replace(restored_path, rf"{PIECE_MARK}\d+\z|{EMPTY_MARK}", ""))
 
-def _path_below(folder_uri: str) -> Column:
-    """The path of the file being read, relative to a folder and without a piece number or marks.
+
+def _path_below(folder_uri: str, restored: bool) -> Column:
+    """The path of the file being read, relative to a folder.
 
     Spark evaluates this for every row, so an ordinary path takes no regular expression.
     """
     relative = F.substr(F.col("_metadata.file_path"), F.lit(len(folder_uri.rstrip("/")) + 2))
-    whole = F.regexp_replace(relative, rf"{re.escape(PIECE_INFIX)}\d+\z", "")
-    decoded = F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
-    unmarked = F.replace(F.replace(decoded, F.lit(VISIBLE_MARK)), F.lit(COLON_MARK), F.lit(":"))
-    return F.when(relative.contains("%") | relative.contains(PIECE_INFIX), unmarked).otherwise(relative)
+    decoded = _percent_decoded(relative)
+    return F.when(relative.contains("%"), _as_archived(decoded) if restored else decoded).otherwise(relative)
+
+
+def _is_restored(spark: SparkSession, folder: str) -> bool:
+    store, path = re.fullmatch(r"(?s)([^:]+:(?://[^/]*)?)(.*)", folder).groups()
+    holders = [PurePosixPath(path), *PurePosixPath(path).parents]
+    return any(storage.exists(spark, f"{store}{holder / RESTORED_MARKER}") for holder in holders)
+
+
+def _refuse_hidden_files(spark: SparkSession, folder: str, files: list[str], pattern: str | None) -> None:
+    hidden = [name for name in files if re.search(_HIDDEN, name) and re.search(_DATA_FILE, name)]
+    if hidden and pattern is not None:
+        compiled = spark._jvm.java.util.regex.Pattern.compile(pattern)
+        hidden = [name for name in hidden if compiled.matcher(name).find()]
+    if hidden:
+        raise ValueError(f"Spark cannot open {hidden[:20]} in {folder}; rename them, or leave them out with a pattern")
 
 
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, pattern: str | None) -> DataFrame:
@@ -39,12 +66,26 @@ def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path:
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
     root = storage.qualify(spark, path)
-    if storage.is_folder(spark, root):
-        folder, glob = root, storage.escape_glob(root)
-    else:
-        folder, glob = root.rpartition("/")[0], f"{storage.escape_glob(root)}{{,{PIECE_INFIX}*[0-9]}}"
+    is_tree, (parent, _, name) = storage.is_folder(spark, root), root.rpartition("/")
+    folder, levels = (root, storage.walk(spark, root)) if is_tree else (parent, [([], [name])])
+
+    hidden_folders = []
+    for subfolders, files in levels:
+        hidden_folders += (subfolder for subfolder in subfolders if re.search(_HIDDEN, subfolder))
+        _refuse_hidden_files(spark, folder, files, pattern)
+        if any(":" in file for file in files):
+            reader = reader.options(**_WITHOUT_CHECKSUMS)
+
+    restored, glob = _is_restored(spark, folder), storage.escape_glob(root)
+    if restored and not is_tree:
+        glob += f"{{,{PIECE_MARK}*}}"
+    elif hidden_folders and isinstance(reader, DataStreamReader):
+        # A stream takes one pattern only, and escapes do not survive inside its braces.
+        glob += "{" + "".join(",/" + re.sub(r"[\\*\[\]{},]", "?", hidden) for hidden in hidden_folders) + "}"
+    elif hidden_folders:
+        glob = [glob, *(f"{glob}/{storage.escape_glob(hidden)}" for hidden in hidden_folders)]
     files = reader.option("recursiveFileLookup", True).load(glob)
-    files = files.withColumn("path", _path_below(storage.as_uri(spark, folder)))
+    files = files.withColumn("path", _path_below(storage.as_uri(spark, folder), restored))
     return files if pattern is None else files.where(F.col("path").rlike(pattern))
 
 
@@ -53,6 +94,14 @@ def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> Da
     return _scan(spark, spark.read.format("binaryFile"), path, pattern).select("path")
 
 
+def list_every_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``list_files``, but also with the empty and hidden files, which no reader sees."""
+    names = [name for _, files in storage.walk(spark, folder) for name in files if name != RESTORED_MARKER]
+    files = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
+    is_restored = _is_restored(spark, storage.qualify(spark, folder))
+    return files.withColumn("path", _as_archived(F.col("path"))) if is_restored else files
+
+
 def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """``path``, ``position`` and ``line`` for every line of the selected files.
 
@@ -65,15 +114,22 @@ def read_lines(spark: SparkSession, path: str, pattern: str | None = None) -> Da
     return text.select("path", position.alias("position"), F.col("value").alias("line"))
 
 
-def stream_lines(spark: SparkSession, folder: str, pattern: str | None, files_per_batch: int) -> DataFrame:
-    """``path`` and ``line`` as a stream over the files that land in ``folder``."""
+def stream_lines(spark: SparkSession, folder: str, pattern: str | None, files_per_batch: int | None) -> DataFrame:
+    """``path`` and ``line`` as a stream over the files that land in ``folder``.
+
+    A subfolder with a hidden name that appears while the stream runs is taken in at its next start.
+    """
     reader = spark.readStream.format("text").options(lineSep="\n", **file_stream_options(files_per_batch))
     return _scan(spark, reader, folder, pattern).select("path", F.col("value").alias("line"))
 
 
-def file_stream_options(files_per_batch: int) -> dict[str, str]:
-    """Options for a file stream that also takes files copied in with an old modification time."""
-    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d", "recursiveFileLookup": "true"}
+def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
+    """Options for a file stream that also takes files copied in with an old modification time.
+
+    Without ``files_per_batch``, all files that have landed make one batch.
+    """
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
+    return {"maxFileAge": "36500d", "recursiveFileLookup": "true", **limit}
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

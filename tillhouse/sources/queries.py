@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources import audits
-from tillhouse.sources.archive import landing_folder, restored_name
+from tillhouse.sources.archive import as_read, landing_folder, restored_name
 from tillhouse.sources.datasets import read_archives, read_dataset
 from tillhouse.sources.feeds import (
     CSV_FILES,
@@ -28,7 +28,7 @@ APRIL_AND_RETRIES = r"(d=2023-04-[0-9]{2}|retry)/[^/]*[.]json$"
 
 
 def _archived_lines(spark: SparkSession, data_dir: str, name: str, extension: str) -> DataFrame:
-    return read_dataset(spark, data_dir, name).where(F.col("path").endswith(extension))
+    return as_read(read_dataset(spark, data_dir, name).where(F.col("path").endswith(extension)))
 
 
 def _audit_csv_feeds(
@@ -67,7 +67,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the customer and product lines that the import drops in quarantine, and return them from there."""
-    rejected = _audit_csv_feeds(spark, data_dir, lambda lines, _: audits.rejected_lines(lines))
+    rejected = _audit_csv_feeds(spark, data_dir, audits.rejected_lines)
     quarantine = f"{scratch_folder(spark, 'quarantine')}/lines"
     export(rejected, quarantine, "parquet")
     return load(spark, quarantine, "parquet", rejected.schema)

@@ -51,11 +51,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside ``folder``; none if it is absent."""
     file_system, location = _locate(spark, folder)
@@ -64,13 +59,28 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def folder_size(spark: SparkSession, folder: str) -> tuple[int, int] | None:
-    """The number of files beneath ``folder`` and their bytes; None if it is absent."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return None
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[list[str], list[str]]]:
+    """The subfolders and the files at each depth beneath ``folder``, as relative paths, hidden ones included.
+
+    A whole depth is listed and sorted out in the JVM, since a call from Python per entry would be slow.
+    """
+    file_system, location = _locate(spark, qualify(spark, folder))
+    collections, iterators, tests, getters = (
+        getattr(spark._jvm, f"org.apache.commons.collections4.{kind}Utils")
+        for kind in ("Collection", "Iterator", "Predicate", "Transformer")
+    )
+    is_folder, path_of = tests.invokerPredicate("isDirectory"), getters.invokerTransformer("getPath")
+    join = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join
+    prefix_length = len(location.toString().rstrip("/")) + 1
+
+    def relative(paths) -> list[str]:
+        return [path[prefix_length:] for path in join("\0", paths).split("\0") if path]
+
+    level = location
+    while entries := iterators.toList(iterators.arrayIterator(file_system.listStatus(level))):
+        folders = collections.collect(collections.select(entries, is_folder), path_of)
+        yield relative(folders), relative(collections.collect(collections.selectRejected(entries, is_folder), path_of))
+        level = iterators.toArray(folders.iterator(), location.getClass())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,12 +2,14 @@
 
 Spark may run a micro-batch again after a failure. Every write here is named by its stream and batch
 number, and a table skips a batch it already has, so each receipt takes effect once. All state lies in
-the tables, which is why no watermark is needed and no receipt is ever too late.
+the tables, which is why no watermark is needed and no receipt is ever too late. Every so many batches a
+stream compacts and vacuums its table, between two batches, where no commit can collide with its own.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
+from tillhouse.functions.casts import text_to_date
 from tillhouse.functions.measures import combined_totals, item_totals
 from tillhouse.operators.clean import clean_transactions
 from tillhouse.operators.dimensions import first_categories
@@ -25,10 +28,15 @@ from tillhouse.sources.feeds import JSON_FILES, receipt_schema
 from tillhouse.sources.json_lines import parse_json
 from tillhouse.sources.lines import file_stream_options, stream_lines
 from tillhouse.tables.commits import Batch
+from tillhouse.tables.maintenance import RETENTION_HOURS, compact, vacuum
 from tillhouse.tables.summaries import fold_into
 from tillhouse.tables.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
+# The streams of this module give the same rows however the files are cut into batches.
 FILES_PER_BATCH = 10_000
+BATCHES_BETWEEN_UPKEEP = 50
 RECEIPT_KEY = "receipt_key"
 
 
@@ -48,14 +56,23 @@ def parquet_receipt_stream(
 
 
 def write_batches(
-    stream: DataFrame, write: Callable[[DataFrame, Batch], object], checkpoint: str, interval: str | None
+    stream: DataFrame,
+    write: Callable[[DataFrame, Batch], object],
+    table: VersionedTable,
+    checkpoint: str,
+    interval: str | None,
+    retention_hours: float = RETENTION_HOURS,
 ) -> StreamingQuery:
-    """Write a batch every ``interval``; without one, take in what has landed and then stop."""
+    """Write a batch to ``table`` every ``interval``; without one, take in what has landed and then stop."""
 
     def write_batch(rows: DataFrame, number: int) -> None:
         # The id lives and dies with the checkpoint, as the batch numbers do.
         stream_id = json.loads(storage.read_text(rows.sparkSession, f"{checkpoint}/metadata"))["id"]
         write(rows, Batch(f"stream-{stream_id}", number))
+        if (number + 1) % BATCHES_BETWEEN_UPKEEP == 0:
+            compact(table)
+            for folder in vacuum(table, retention_hours).left_for_operator:
+                logger.warning("%s has expired and can be removed", folder)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
@@ -67,13 +84,13 @@ def append_items(
     """Append the cleaned items of every arriving receipt."""
     items = clean_transactions(receipts)
     table.create_if_absent(items.schema)
-    return write_batches(items, table.append, checkpoint, interval)
+    return write_batches(items, table.append, table, checkpoint, interval)
 
 
 def _keyed_items(receipts: DataFrame) -> DataFrame:
     identity = F.to_json(F.struct(*RECEIPT_IDENTITY), {"ignoreNullFields": "false"})
-    distinct = receipts.select(*RECEIPT_IDENTITY).distinct()
-    return clean_transactions(distinct.withColumn(RECEIPT_KEY, F.unhex(F.sha2(identity, 256))), [RECEIPT_KEY])
+    key = F.concat_ws(" ", text_to_date(F.col("date_of_purchase")), F.base64(F.unhex(F.sha2(identity, 256))))
+    return clean_transactions(receipts.select(*RECEIPT_IDENTITY).distinct().withColumn(RECEIPT_KEY, key), [RECEIPT_KEY])
 
 
 def merge_receipts(
@@ -82,14 +99,14 @@ def merge_receipts(
     """Store the items of each distinct receipt once, however late its copies come.
 
     The merge key is a SHA-256 of the whole receipt. Unlike the till time, it is never null and never
-    shared by different receipts.
+    shared by different receipts. It starts with the purchase date, so a batch meets only the files of its days.
     """
 
     def merge_batch(arrived: DataFrame, batch: Batch) -> None:
-        table.merge(_keyed_items(arrived), RECEIPT_KEY, copy_source=True, batch=batch)
+        table.merge(_keyed_items(arrived), RECEIPT_KEY, batch=batch)
 
     table.create_if_absent(_keyed_items(receipts).schema)
-    return write_batches(receipts, merge_batch, checkpoint, interval)
+    return write_batches(receipts, merge_batch, table, checkpoint, interval)
 
 
 def track_category_revenue(
@@ -105,4 +122,4 @@ def track_category_revenue(
 
     totals.create_if_absent(StructType.fromDDL("date date, product_category string, item_count long, revenue long"))
     sales = clean_transactions(receipts).select("date", "product_id", "price")
-    return write_batches(sales, add_batch, checkpoint, interval)
+    return write_batches(sales, add_batch, totals, checkpoint, interval)

@@ -15,9 +15,9 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def create_database(spark: SparkSession, name: str, location: str) -> None:
-    """Create a database whose managed tables lie under ``location``, unless it exists."""
-    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location"
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a database, unless it exists. Its managed tables lie under ``location``, by default in the warehouse."""
+    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)" + (" LOCATION :location" if location else "")
     spark.sql(statement, {"name": name, "location": location})
 
 

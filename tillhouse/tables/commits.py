@@ -38,7 +38,10 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version. ``folders`` and ``schema_json`` describe it in full, so a read needs no other record."""
+    """One version. ``folders`` and ``schema_json`` describe it in full, so a read needs no other record.
+
+    ``text_bytes`` is at least the number of bytes in each text or binary column of the whole table.
+    """
 
     version: int
     operation: str
@@ -52,6 +55,7 @@ class Commit:
     new_folder: str | None = None
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    text_bytes: dict[str, int] = field(default_factory=dict)
     committed_at: datetime | None = None
 
     @property

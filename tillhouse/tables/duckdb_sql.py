@@ -1,7 +1,7 @@
 """What the stored tables and exports must hold, restated for DuckDB without any storage."""
 
 from tillhouse.functions.duckdb_sql import REVENUE
-from tillhouse.operators.duckdb_sql import DELIVERED_ITEMS, ITEM_COLUMNS, ITEMS_OF_DISTINCT_RECEIPTS
+from tillhouse.operators.duckdb_sql import DAILY_SCORES, DELIVERED_ITEMS, ITEM_COLUMNS, ITEMS_OF_DISTINCT_RECEIPTS
 from tillhouse.sources.duckdb_sql import ITEMS_IN_FILES
 
 
@@ -41,6 +41,11 @@ SELECT {ITEM_COLUMNS}, d AS loaded_day
 FROM ({merged_in_order(DELIVERED_ITEMS, "date_of_purchase", "d - DATE '1970-01-01'")})
 """
 
+CURRENT_SCORES = f"""
+SELECT customer_id, loyalty_score, d AS score_day, CAST([0, 2, 1][1 + {_MONTH}] AS BIGINT) AS last_version
+FROM ({DAILY_SCORES}) QUALIFY d = max(d) OVER (PARTITION BY customer_id)
+"""
+
 DAILY_REVENUE_BY_VERSION = f"""
 SELECT as_of AS version, date, count(*) AS item_count, {REVENUE}
 FROM (SELECT date, price, unnest(range(version, 3)) AS as_of FROM ({_MONTHLY_TABLE})) GROUP BY as_of, date

@@ -1,101 +1,165 @@
 """One way out and one way back in for every storage format.
 
-A plain export replaces a folder only if this run made it and nobody has added to it since. To replace
-any other, take the configured writer from ``plain_writer`` or ``touched_partitions_writer`` and choose
-Spark's overwrite mode yourself.
+A plain export overwrites nothing. It writes a new subfolder, ``generation=...``, and then a small record under
+``_exports`` that names the folders which now make up the export; ``load`` follows the newest record. So any
+process can repeat an export, a failed one changes nothing, and an export can be made from its own rows.
+Superseded generations are removed if this run wrote them. ``superseded_folders`` lists the others.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
-from tillhouse.operators.lookup import hot_hashes, join_lookup
+from tillhouse.functions.text import column
+from tillhouse.operators.alignment import align_columns
 from tillhouse.tables.commits import Commit
+from tillhouse.tables.formats import format_options, plain_writer, read_plain
 from tillhouse.tables.versioned import VersionedTable
 
 VERSIONED = "versioned"
+_RECORDS, _GENERATION = "_exports", "generation"
 
-# With these options CSV text comes back as it was written, except that empty text becomes null.
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-PLAIN_FORMATS = {"parquet": {"mergeSchema": "true"}, "orc": {"mergeSchema": "true"}, "json": {}, "csv": _CSV_OPTIONS}
 
-# The folders that this run exported, each with the size that it was left at.
-_own_exports: dict[str, tuple[int, int] | None] = {}
+@dataclass(frozen=True)
+class ExportRecord:
+    """One state of a plain export, numbered from 1. ``folders`` are relative to the export's path."""
 
+    number: int
+    file_format: str
+    schema_json: str
+    row_count: int
+    folders: list[str]
+    partitioned_by: str | None = None
 
-def _options(file_format: str) -> dict[str, str]:
-    if file_format not in PLAIN_FORMATS:
-        raise ValueError(f"unsupported format {file_format!r}; expected one of {[VERSIONED, *PLAIN_FORMATS]}")
-    return PLAIN_FORMATS[file_format]
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema_json))
 
 
-def plain_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    """A writer with the options under which ``load`` gets the same rows back."""
-    writer = rows.write.options(**_options(file_format)).format(file_format)
-    # Unquoted, a null in a single-column CSV would be a blank line, which readers skip.
-    return writer.option("quoteAll", len(rows.columns) == 1) if file_format == "csv" else writer
+def latest_export(spark: SparkSession, path: str) -> ExportRecord | None:
+    names = [name for name in storage.child_names(spark, f"{path}/{_RECORDS}") if not name.startswith(".")]
+    return ExportRecord(**json.loads(storage.read_text(spark, f"{path}/{_RECORDS}/{names[-1]}"))) if names else None
 
 
-def touched_partitions_writer(rows: DataFrame, new_rows: DataFrame | None, by: str) -> DataFrameWriter:
-    """A Parquet writer with one folder per value of ``by``, for the values that occur in ``new_rows``.
-
-    ``rows`` holds old and new rows alike; without ``new_rows``, all are written. Rebalancing gives
-    a small folder one file and spreads a busy one over many tasks.
-    """
-    if new_rows is not None:
-        touched = storage.materialize(new_rows.select(by).distinct(), "touched")
-        rows = join_lookup(rows, touched, [by], "semi", hot=hot_hashes(rows, [by]), nulls_match=True)
-    writer = plain_writer(rows.hint("rebalance", by), "parquet")
-    return writer.option("partitionOverwriteMode", "dynamic").partitionBy(by)
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The generations before the newest one that the export no longer uses."""
+    record = latest_export(spark, path)
+    if record is None:
+        return []
+    newest, used = f"{_GENERATION}={record.number:012d}", {folder.partition("/")[0] for folder in record.folders}
+    earlier = (name for name in storage.child_names(spark, path) if f"{_GENERATION}=" < name < newest)
+    return [f"{path}/{name}" for name in earlier if name not in used]
 
 
-def _save(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+def _previous_export(spark: SparkSession, path: str) -> ExportRecord | None:
+    """The export to replace. A folder with other content is refused, since ``load`` would no longer show that."""
     if VersionedTable(spark, path).exists():
-        raise ValueError(f"{path} holds a versioned table; a plain export would destroy it")
-    folder = storage.qualify(spark, path)
-    size = storage.folder_size(spark, folder)
-    if size is not None and size != _own_exports.get(folder):
-        raise FileExistsError(f"{path} is not this run's own export and is left as it is; export to a new folder")
-    writer.mode("errorifexists" if size is None else "overwrite").save(folder)
-    _own_exports[folder] = storage.folder_size(spark, folder)
+        raise ValueError(f"{path} holds a versioned table; a plain export cannot take its place")
+    previous, names = latest_export(spark, path), storage.child_names(spark, path)
+    if previous is None and not all(name == _RECORDS or name.startswith(f"{_GENERATION}=") for name in names):
+        raise FileExistsError(f"{path} holds files that are no export and is left as it is; export to a new folder")
+    return previous
+
+
+def _write_generation(rows: DataFrame, path: str, file_format: str, by: str | None = None) -> ExportRecord:
+    """Write ``rows`` to a new subfolder, and return the record that would make them the whole export."""
+    spark, seen = rows.sparkSession, Observation()
+    # Rebalancing gives a small folder one file and spreads a busy one over many tasks.
+    arranged = rows.hint("rebalance", column(by)) if by else rows
+    writer = plain_writer(arranged.observe(seen, F.count("*").alias("rows")), file_format)
+    previous = _previous_export(spark, path)
+    number = previous.number + 1 if previous else 1
+    generation = f"{_GENERATION}={number:012d}-{uuid.uuid4().hex}"
+    storage.claim_folder(spark, f"{path}/{generation}")
+    writer.save(f"{path}/{generation}", partitionBy=by)
+
+    partitions = (f"{generation}/{name}" for name in storage.child_names(spark, f"{path}/{generation}") if "=" in name)
+    folders = list(partitions) if by else [generation]
+    return ExportRecord(number, file_format, rows.schema.toNullable().json(), seen.get["rows"], folders, by)
+
+
+def _publish(spark: SparkSession, path: str, record: ExportRecord) -> ExportRecord:
+    storage.create_text(spark, f"{path}/{_RECORDS}/{record.number:012d}.json", json.dumps(asdict(record)))
+    for folder in superseded_folders(spark, path):
+        storage.remove_if_claimed(spark, folder)
+    return record
 
 
 def export(
     rows: DataFrame, path: str, file_format: str = VERSIONED, keys: str | Sequence[str] | None = None, **merge_options
-) -> Commit | None:
-    """Create or merge into a versioned table, or write a plain folder in place of the export before."""
+) -> Commit | ExportRecord:
+    """Create or merge into a versioned table, or make ``rows`` the plain export at ``path`` in place of the last."""
     if file_format == VERSIONED:
         return VersionedTable(rows.sparkSession, path).merge(rows, keys, **merge_options)
-    writer = plain_writer(rows, file_format)
+    format_options(file_format)
     if keys or merge_options:
-        raise ValueError(f"a {file_format} export replaces its folder and cannot merge")
-    _save(rows.sparkSession, writer, path)
-    return None
+        raise ValueError(f"a {file_format} export replaces the one before and cannot merge")
+    return _publish(rows.sparkSession, path, _write_generation(rows, path, file_format))
 
 
-def export_partitions(rows: DataFrame, path: str, by: str, new_rows: DataFrame | None = None) -> None:
-    """Write one Parquet folder per value of ``by``; with ``new_rows``, only the folders they touch."""
-    _save(rows.sparkSession, touched_partitions_writer(rows, new_rows, by), path)
+def export_partitions(rows: DataFrame, path: str, by: str) -> ExportRecord:
+    """Like a Parquet ``export``, with one folder per value of ``by``."""
+    return _publish(rows.sparkSession, path, _write_generation(rows, path, "parquet", by))
+
+
+def add_to_partitions(new_rows: DataFrame, path: str) -> ExportRecord:
+    """Replace each folder that ``new_rows`` touch by its old and new rows. No other folder is read or written."""
+    spark, previous = new_rows.sparkSession, latest_export(new_rows.sparkSession, path)
+    if previous is None or previous.partitioned_by is None:
+        raise FileNotFoundError(f"{path} holds no partitioned export")
+    added = _write_generation(align_columns(new_rows, previous.schema), path, "parquet", previous.partitioned_by)
+    touched = {folder.partition("/")[2] for folder in added.folders}
+    carried = [folder for folder in previous.folders if folder.partition("/")[2] in touched]
+    if carried:
+        old_rows = _read_partitions(spark, path, replace(previous, folders=carried)).drop(_GENERATION)
+        generation = added.folders[0].partition("/")[0]
+        old_rows.write.mode("append").parquet(f"{path}/{generation}", partitionBy=previous.partitioned_by)
+    folders = sorted({*previous.folders, *added.folders} - {*carried})
+    return _publish(spark, path, replace(added, folders=folders, row_count=previous.row_count + added.row_count))
+
+
+def _read_partitions(spark: SparkSession, path: str, record: ExportRecord) -> DataFrame:
+    folders, schema = [f"{path}/{folder}" for folder in record.folders], record.schema.add(_GENERATION, "string")
+    return read_plain(spark, folders, "parquet", schema, basePath=path).select(*map(column, schema.names))
 
 
 def load(
-    spark: SparkSession, path: str, file_format: str = VERSIONED, schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str = VERSIONED,
+    schema: StructType | str | None = None,
+    number_column: str | None = None,
 ) -> DataFrame:
-    """Read what ``export`` wrote. Without ``schema``, a plain folder has the columns of all its files."""
+    """Read what ``export`` wrote, with the columns that it was given, or any other folder of ``file_format``.
+
+    Without ``schema``, such a folder has the columns of all its files. For an export, ``number_column`` adds the
+    number of the export, or the version of the table, that wrote each row.
+    """
     if file_format == VERSIONED:
-        return VersionedTable(spark, path).load()
-    options = _options(file_format)
+        return VersionedTable(spark, path).load(version_column=number_column)
+    format_options(file_format)
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
-    return spark.read.load(storage.escape_glob(path), file_format, schema, **options)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    record = latest_export(spark, path)
+    if record is None:
+        return read_plain(spark, [path], file_format, schema)
+    if record.file_format != file_format:
+        raise ValueError(f"{path} was last exported as {record.file_format}, not as {file_format}")
+
+    if record.partitioned_by:
+        rows = _read_partitions(spark, path, record)
+        number = F.substring_index(_GENERATION, "-", 1)
+    else:
+        rows = read_plain(spark, [f"{path}/{folder}" for folder in record.folders], file_format, record.schema)
+        number = F.lit(record.number)
+    values = [column(field.name).cast(field.dataType) for field in (schema or record.schema).toNullable()]
+    return rows.select(*values, *([number.cast("long").alias(number_column)] if number_column else []))

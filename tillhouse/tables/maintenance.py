@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import storage
-from tillhouse.tables.commits import Commit
+from tillhouse.tables.commits import Commit, VersionUnavailable
 from tillhouse.tables.versioned import FOLDER_TIME_FORMAT, VersionedTable
 
 RETENTION_HOURS = 168
@@ -40,17 +42,17 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
         .first()
     )
     if not folders or files == 1:
-        return table.commit(table.stage_rewrite(base, [], 1))
-    return table.commit(table.stage_rewrite(base, folders, math.ceil(size / target_file_bytes)))
+        folders, size = [], 1
+    rows = table.read_folders(folders, base.schema).coalesce(math.ceil(size / target_file_bytes))
+    return table.commit(table.stage_rewrite("COMPACT", base, folders, rows))
 
 
-def _written_before(folder: str, cutoff: datetime) -> bool:
+def written_at(folder: str) -> datetime | None:
     """Data folders are named after their time; a folder with any other name is not the table's."""
     try:
-        written_at = datetime.strptime(folder.partition("-")[0], FOLDER_TIME_FORMAT)
+        return datetime.strptime(folder.partition("-")[0], FOLDER_TIME_FORMAT).replace(tzinfo=timezone.utc)
     except ValueError:
-        return False
-    return written_at.replace(tzinfo=timezone.utc) < cutoff
+        return None
 
 
 def expired_folders(table: VersionedTable, retention_hours: float = RETENTION_HOURS) -> list[str]:
@@ -63,8 +65,8 @@ def expired_folders(table: VersionedTable, retention_hours: float = RETENTION_HO
         raise ValueError("the retention cannot be negative")
     cutoff = table.now() - timedelta(hours=retention_hours)
     commit = table.snapshot()
-    unused = {name for name in storage.child_names(table.spark, table.data_path()) if _written_before(name, cutoff)}
-    unused -= set(commit.folders)
+    own = filter(written_at, storage.child_names(table.spark, table.data_path()))
+    unused = {name for name in own if written_at(name) < cutoff} - set(commit.folders)
     while unused and commit.read_version is not None and commit.committed_at >= cutoff:
         commit = table.snapshot(commit.read_version)
         unused -= set(commit.folders)
@@ -77,16 +79,46 @@ class VacuumReport:
 
     removed: list[str]
     left_for_operator: list[str]
+    removed_files: int = field(default=0, compare=False)
 
 
-def vacuum(table: VersionedTable, retention_hours: float = RETENTION_HOURS) -> VacuumReport:
-    """Remove the expired folders that this run wrote, and list the other expired ones.
+def expire(table: VersionedTable, folder_paths: Sequence[str]) -> VacuumReport:
+    """Make folders of the table unreadable for every process: remove those that this run wrote, and mark the others.
 
-    The library removes nothing from an earlier run. Those folders are safe to remove with the
-    store's own tools, after which their versions report that they have been vacuumed.
+    The library removes nothing from an earlier run. Marked folders are safe to remove with the store's own tools.
     """
-    report = VacuumReport([], [])
-    for folder in expired_folders(table, retention_hours):
-        removed = storage.remove_if_claimed(table.spark, folder)
-        (report.removed if removed else report.left_for_operator).append(folder)
-    return report
+    spark, removed, left, removed_files = table.spark, [], [], 0
+    for folder in folder_paths:
+        files = sum(name.endswith(".parquet") for name in storage.child_names(spark, folder))
+        if storage.remove_if_claimed(spark, folder):
+            removed.append(folder)
+            removed_files += files
+        else:
+            left.append(folder)
+            if not storage.exists(spark, table.expiry_mark(folder)):
+                storage.create_text(spark, table.expiry_mark(folder), "")
+    return VacuumReport(removed, left, removed_files)
+
+
+def marked_folders(table: VersionedTable) -> list[str]:
+    """The folders that ``expire`` marked and that nobody has removed yet."""
+    return [
+        parent + name
+        for parent in (table.data_path(), table.quarantine_path())
+        for name in storage.child_names(table.spark, table.expiry_mark(parent))
+        if storage.exists(table.spark, parent + name)
+    ]
+
+
+def vacuum(table: VersionedTable, retention_hours: float = RETENTION_HOURS) -> VacuumReport:
+    """``expire`` the ``expired_folders``. Reading a version that needs one then fails and names the version."""
+    return expire(table, expired_folders(table, retention_hours))
+
+
+def oldest_readable_version(table: VersionedTable) -> int:
+    latest = table.snapshot()
+    for version in range(latest.version):
+        with suppress(VersionUnavailable):
+            table.require_folders(set(table.snapshot(version).folders) - set(latest.folders), version)
+            return version
+    return latest.version

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField
 
 from tillhouse.functions.measures import combined_totals, item_totals
 from tillhouse.operators.backfill import first_delivered_items
-from tillhouse.operators.clean import clean_customers, clean_products, clean_transactions
+from tillhouse.operators.clean import clean_customers, clean_products, clean_transactions, with_integer_score
 from tillhouse.operators.quality import distinct_receipts
 from tillhouse.session import side_by_side
 from tillhouse.sources.archive import landing_folder
@@ -24,8 +24,9 @@ from tillhouse.sources.importing import import_data
 from tillhouse.storage import scratch_folder
 from tillhouse.tables.commits import VersionUnavailable
 from tillhouse.tables.differences import version_difference
-from tillhouse.tables.exports import VERSIONED, export, export_partitions, load
+from tillhouse.tables.exports import VERSIONED, add_to_partitions, export, export_partitions, load
 from tillhouse.tables.maintenance import compact, data_files, vacuum
+from tillhouse.tables.rewrites import merge_newer
 from tillhouse.tables.summaries import refresh_product_totals
 from tillhouse.tables.versioned import VersionedTable
 
@@ -102,6 +103,15 @@ def merge_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.load()
 
 
+def merge_update_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per customer, although April's deliveries come after May's and then all come again."""
+    scores = with_integer_score(read_dataset(spark, data_dir, "customers"))
+    (march, april, may), table = split_deliveries(scores, APRIL, MAY), _new_table(spark, "customers")
+    for batch in (march, may, april, scores):
+        merge_newer(table, batch.withColumnRenamed("d", "score_day"), "customer_id", newer_by="score_day")
+    return table.load(version_column="last_version")
+
+
 def write_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer May's customers in four unsafe ways and a sound one; show each outcome and the table after it."""
     earlier, later = split_deliveries(read_dataset(spark, data_dir, "customers"), MAY)
@@ -231,7 +241,7 @@ def export_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
         path = _new_path(spark, file_format)
         export(earlier, path, file_format)
         export(everything, path, file_format)
-        return load(spark, path, file_format, everything.schema).select(F.lit(file_format).alias("file_format"), "*")
+        return load(spark, path, file_format).select(F.lit(file_format).alias("file_format"), "*")
 
     return reduce(DataFrame.union, side_by_side(spark, exported, ("parquet", "json", "csv")).values())
 
@@ -239,9 +249,8 @@ def export_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_by_purchase_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export by purchase date, then rewrite only the dates that May's deliveries touch; report each date."""
     earlier, later = _item_batches(spark, data_dir, MAY)
-    everything = clean_transactions(read_dataset(spark, data_dir, "receipts")).withColumn("export_number", F.lit(2))
     path = _new_path(spark, "items_by_date")
-    export_partitions(earlier.withColumn("export_number", F.lit(1)), path, "date")
-    export_partitions(everything, path, "date", new_rows=later)
-    exported = load(spark, path, "parquet", everything.schema)
-    return exported.groupBy("date").agg(*item_totals(), (F.max("export_number") == 2).alias("rewritten"))
+    export_partitions(earlier, path, "date")
+    second = add_to_partitions(later, path)
+    exported = load(spark, path, "parquet", number_column="export_number")
+    return exported.groupBy("date").agg(*item_totals(), (F.min("export_number") == second.number).alias("rewritten"))

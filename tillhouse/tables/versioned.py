@@ -8,6 +8,7 @@ earlier versions stay readable. Run one writer per table on stores without an at
 from __future__ import annotations
 
 import dataclasses
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -15,23 +16,47 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from tillhouse import storage
+from tillhouse.functions.measures import total
+from tillhouse.functions.text import column
 from tillhouse.operators.alignment import MergeRefused, align_columns, checked_keys
-from tillhouse.operators.merge import has_null_key, prepare_merge
+from tillhouse.operators.merge import (
+    VALUE_BYTES,
+    has_null_key,
+    keys_fit_broadcast,
+    merge_by_fewer_keys,
+    merge_in_one_pass,
+)
 from tillhouse.tables.commits import HISTORY_LENGTH, Batch, Commit, CommitLog, VersionUnavailable
+from tillhouse.tables.day_index import keys_on_the_days_of
 
 ADDED_IN = "_added_in"
 FOLDER_TIME_FORMAT = "%Y%m%dT%H%M%SZ"
+_FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def _key_bytes(commit: Commit, keys: Sequence[str]) -> float:
+    """An upper bound on the raw size of a version's keys, from what its writes measured."""
+    fields, size = {field.name.lower(): field for field in commit.schema}, len(keys) * commit.table_rows * VALUE_BYTES
+    for field in (fields[key.lower()] for key in keys if commit.table_rows):
+        if not isinstance(field.dataType, _FIXED_WIDTH_TYPES):
+            size += commit.text_bytes.get(field.name, math.inf)
+    return size
+
+
+def _text_bytes_after(base: Commit, added: dict[str, int]) -> dict[str, int]:
+    unmeasured = set(base.schema.names) - set(base.text_bytes) if base.table_rows else set()
+    return {name: size + base.text_bytes.get(name, 0) for name, size in added.items() if name not in unmeasured}
+
+
 class TableReplaced(ValueError):
-    """The table was replaced within a range of versions, so added rows alone do not describe the change."""
+    """Rows were replaced or removed within a range of versions, so added rows alone do not describe the change."""
 
 
 class VersionedTable:
@@ -54,6 +79,13 @@ class VersionedTable:
     def data_path(self, folder: str = "") -> str:
         return f"{self.path}/data/{folder}"
 
+    def quarantine_path(self, folder: str = "") -> str:
+        return f"{self.path}/quarantine/{folder}"
+
+    def expiry_mark(self, folder_path: str) -> str:
+        """The file whose presence says that a data or quarantine folder must no longer be read."""
+        return f"{self.path}/expired{folder_path.removeprefix(self.path)}"
+
     def exists(self) -> bool:
         """Whether the path holds a versioned table, as opposed to nothing or plain files."""
         return self.log.has(0)
@@ -84,8 +116,8 @@ class VersionedTable:
         last = self.snapshot(through)
         folders = []
         for commit in map(self.snapshot, range(after + 1, last.version + 1)):
-            if commit.operation in ("WRITE", "RESTORE"):
-                raise TableReplaced(f"version {commit.version} replaced {self.path}; load it afresh")
+            if commit.operation in ("WRITE", "RESTORE", "UPDATE", "ERASE"):
+                raise TableReplaced(f"version {commit.version} replaced rows of {self.path}; load it afresh")
             if commit.inserted_rows:
                 self.require_folders({commit.new_folder}, commit.version)
                 folders.append(commit.new_folder)
@@ -94,20 +126,25 @@ class VersionedTable:
     def rejected(self, version: int) -> DataFrame:
         """The rows that the merge of ``version`` put in quarantine for their null keys."""
         commit = self.snapshot(version)
-        paths = [storage.escape_glob(self._quarantine_path(commit))] if commit.rejected_rows else []
-        return self.spark.read.schema(commit.schema).parquet(*paths)
+        paths = [self.quarantine_path(commit.new_folder)] if commit.rejected_rows else []
+        self._require(paths, version)
+        return self.spark.read.schema(commit.schema).parquet(*map(storage.escape_glob, paths))
 
-    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def read_folders(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         """Data folders under one declared schema plus ``ADDED_IN``; older files give null for newer columns."""
         paths = [storage.escape_glob(self.data_path(folder)) for folder in folders]
-        return self.spark.read.schema(StructType([*schema]).add(ADDED_IN, "long")).parquet(*paths)
+        return self.spark.read.schema(T.StructType([*schema]).add(ADDED_IN, "long")).parquet(*paths)
 
     def require_folders(self, folders: set[str], version: int) -> None:
-        """Fail, naming ``version``, if a vacuum has removed any of these data folders."""
-        if not all(storage.exists(self.spark, self.data_path(folder)) for folder in folders):
+        """Fail, naming ``version``, if a vacuum has removed any of these data folders or marked it as expired."""
+        self._require([*map(self.data_path, folders)], version)
+
+    def _require(self, paths: Sequence[str], version: int) -> None:
+        spark = self.spark
+        if any(not storage.exists(spark, path) or storage.exists(spark, self.expiry_mark(path)) for path in paths):
             raise VersionUnavailable(f"the data of version {version} of {self.path} has been vacuumed")
 
-    def create_if_absent(self, schema: StructType) -> None:
+    def create_if_absent(self, schema: T.StructType) -> None:
         """Commit an empty first version, so that readers find the table before any rows arrive."""
         if not self.exists():
             self.commit(Commit(version=0, operation="WRITE", schema_json=schema.toNullable().json()))
@@ -166,14 +203,13 @@ class VersionedTable:
         *,
         null_keys: Literal["insert", "reject"] = "insert",
         allow_new_columns: bool = False,
-        copy_source: bool = False,
         batch: Batch | None = None,
     ) -> Commit:
         """Create the table, or insert the rows whose key it lacks; see ``operators.merge``.
 
         A null key matches nothing, so by default such rows go in on every run. With
         ``null_keys="reject"`` they go to a quarantine instead, and a rerun adds nothing.
-        Pass ``copy_source`` for rows that are costly to compute, such as parsed text, or not repeatable.
+        Of a large table, only the files that share a key's day with ``rows`` are read; see ``day_index``.
         """
         base = self.log.latest()
         names = checked_keys(keys, rows.schema, *([base.schema] if base else []))
@@ -183,25 +219,39 @@ class VersionedTable:
             return base
 
         reject = has_null_key(names) if null_keys == "reject" else None
-        if base is None:
-            staged = self._stage("WRITE", base, rows, batch, reject)
-            self._quarantine(staged, rows, names)
-            return staged
-
-        source = align_columns(rows, base.schema, allow_new_columns)
-        with storage.temporary_folder(self.spark, "merge") as work_folder:
-            merge = prepare_merge(source, self.read_folders(base.folders, base.schema), names, work_folder, copy_source)
-            staged = self._stage("MERGE", base, merge.new_rows, batch, reject)
-            self._quarantine(staged, merge.source, names)
-        return dataclasses.replace(staged, merge_key=",".join(names), source_rows=merge.confirm(staged.source_rows))
-
-    def stage_rewrite(self, base: Commit, folders: Sequence[str], file_count: int) -> Commit:
-        """Copy the rows of some of ``base``'s folders into at most ``file_count`` files that take their place."""
-        rows = self.read_folders(folders, base.schema).coalesce(file_count)
-        staged = self._stage("COMPACT", base, rows, None)
-        replaced = set(folders)
-        kept = [folder for folder in staged.folders if folder not in replaced]
-        return dataclasses.replace(staged, inserted_rows=0, table_rows=base.table_rows, folders=kept)
+        source = rows if base is None else align_columns(rows, base.schema, allow_new_columns)
+        is_large = base is not None and not keys_fit_broadcast(self.spark, _key_bytes(base, names))
+        with storage.temporary_folder(self.spark, "merge") as work:
+            if is_large or reject is not None:
+                source = storage.write_and_read(source, f"{work}/source")
+            if base is None:
+                staged = self._stage("WRITE", base, source, batch, reject)
+            else:
+                if is_large:
+                    offered = source.select(*map(column, names))
+                    stored = keys_on_the_days_of(offered, self.data_path(), base.folders, work)
+                    merge = merge_by_fewer_keys(source, stored, names, f"{work}/keys")
+                else:
+                    merge = merge_in_one_pass(source, self.read_folders(base.folders, base.schema), names)
+                staged = self._stage("MERGE", base, merge.new_rows, batch, reject)
+                staged = dataclasses.replace(staged, merge_key=",".join(names), source_rows=merge.source_rows)
+            if staged.rejected_rows:
+                storage.claim_folder(self.spark, self.quarantine_path(staged.new_folder))
+                source.where(reject).write.parquet(self.quarantine_path(staged.new_folder))
+        return staged
+
+    def stage_rewrite(
+        self, operation: str, base: Commit, folders: Sequence[str], rows: DataFrame, gained_rows: int = 0
+    ) -> Commit:
+        """Write ``rows``, which bring their own ``ADDED_IN``, to take the place of some of ``base``'s folders."""
+        staged, replaced = self._stage(operation, base, rows, None, keep_versions=True), set(folders)
+        return dataclasses.replace(
+            staged,
+            inserted_rows=max(gained_rows, 0),
+            table_rows=base.table_rows + gained_rows,
+            folders=[folder for folder in staged.folders if folder not in replaced],
+            text_bytes=staged.text_bytes if operation == "UPDATE" else base.text_bytes,
+        )
 
     def commit(self, staged: Commit) -> Commit:
         """Make a staged write the table's next version. Commit times never fall, even if the clock does."""
@@ -214,7 +264,13 @@ class VersionedTable:
         return commit
 
     def _stage(
-        self, operation: str, base: Commit | None, rows: DataFrame, batch: Batch | None, reject: Column | None = None
+        self,
+        operation: str,
+        base: Commit | None,
+        rows: DataFrame,
+        batch: Batch | None,
+        reject: Column | None = None,
+        keep_versions: bool = False,
     ) -> Commit:
         """Write the rows that are not rejected to a new folder.
 
@@ -224,21 +280,24 @@ class VersionedTable:
         version = base.version + 1 if base else 0
         folder = f"{self.now():{FOLDER_TIME_FORMAT}}-{uuid.uuid4().hex}"
         reject = F.lit(False) if reject is None else reject
-        counts = Observation()
+        texts = [field.name for field in rows.schema if isinstance(field.dataType, (T.StringType, T.BinaryType))]
+        seen = Observation()
         inserted = rows.observe(
-            counts,
+            seen,
             F.count("*").alias("source_rows"),
             F.count_if(~reject).alias("inserted_rows"),
             F.count_if(reject).alias("rejected_rows"),
+            *(total(F.octet_length(column(name))).alias(f"bytes_{place}") for place, name in enumerate(texts)),
         ).where(~reject)
-        if operation != "COMPACT":
+        if not keep_versions:
             inserted = inserted.withColumn(ADDED_IN, F.lit(version).cast("long"))
         storage.claim_folder(self.spark, self.data_path(folder))
         inserted.write.parquet(self.data_path(folder))
 
-        fresh = operation == "WRITE"
+        counts, fresh = seen.get, operation == "WRITE"
+        added_bytes = {name: counts.pop(f"bytes_{place}") for place, name in enumerate(texts)}
         folders = [] if fresh else list(base.folders)
-        if fresh or counts.get["inserted_rows"]:
+        if fresh or counts["inserted_rows"]:
             folders.append(folder)
         else:
             storage.remove_if_claimed(self.spark, self.data_path(folder))
@@ -246,17 +305,11 @@ class VersionedTable:
             version=version,
             operation=operation,
             read_version=base.version if base else None,
-            table_rows=counts.get["inserted_rows"] + (0 if fresh else base.table_rows),
+            table_rows=counts["inserted_rows"] + (0 if fresh else base.table_rows),
             schema_json=inserted.drop(ADDED_IN).schema.toNullable().json(),
             new_folder=folder,
             folders=folders,
             last_batches={**(base.last_batches if base else {}), **dict([batch] if batch else [])},
-            **counts.get,
+            text_bytes=added_bytes if fresh else _text_bytes_after(base, added_bytes),
+            **counts,
         )
-
-    def _quarantine(self, staged: Commit, source: DataFrame, keys: Sequence[str]) -> None:
-        if staged.rejected_rows:
-            source.where(has_null_key(keys)).write.parquet(self._quarantine_path(staged))
-
-    def _quarantine_path(self, commit: Commit) -> str:
-        return f"{self.path}/quarantine/{commit.new_folder}"
