@@ -7,13 +7,10 @@ import string
 from collections.abc import Callable, Sequence
 from itertools import combinations
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import bag
-
 # Names that the operators use for their own working columns, and two that need quoting.
 CLASHING_NAMES = [
     "row", "doc_digest", "group", "size", "rows", "lines", "kept", "spans", "cut", "draw", "value_0", "fingerprint",
@@ -45,15 +42,6 @@ def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    connection = duckdb.connect()
-    for name in ("documents", "embeddings"):
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    wanted = connection.sql(statement)
-    assert result.columns == wanted.columns
-    assert bag(result) == bag(wanted.fetchall())
-
-
 def components(items: Sequence, linked: Callable[[object, object], bool]) -> list[int]:
     """For each item the first position that it reaches, from a test of all pairs."""
     roots = list(range(len(items)))

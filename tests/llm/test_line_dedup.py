@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -17,9 +18,9 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import bag, session_conf
-from tillhouse.llm import line_links, pigeonhole
+from tillhouse.llm import edit_distance, line_links, pigeonhole
 from tillhouse.llm.arrays import mix64
-from tillhouse.llm.edit_distance import edit_distance, within_edits
+from tillhouse.llm.edit_distance import within_edits
 from tillhouse.llm.line_dedup import normalised_lines, remove_repeated_lines
 from tillhouse.llm.queries import line_dedup
 
@@ -44,7 +45,7 @@ def plain_fingerprint(line):
 def are_linked(left, right):
     if (left[0] ^ right[0]).bit_count() > 3:
         return False
-    return 5 * edit_distance(left[1], right[1]) <= max(len(left[1]), len(right[1]))
+    return within_edits(left[1], right[1], max(len(left[1]), len(right[1])) // 5)
 
 
 def plain_dedup(rows):
@@ -75,13 +76,20 @@ def drifting_rows():
     return [(start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
 
 
-@settings(deadline=None, database=None)
-@given(st.text("abé", max_size=70), st.text("abé", max_size=70), st.text("abcd", max_size=30))
-def test_edit_distances(left, right, shared):
-    left, right = shared + left + shared, shared + right + shared
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text("abé", max_size=70), st.text("abé", max_size=70), st.text("abcd", max_size=30), st.integers(1, 80))
+def test_edit_distances(left, right, shared, columns_at_once):
+    left, right = left + shared + left[:3], shared[:5] + right + shared
     wanted = plain_distance(left, right)
-    assert edit_distance(left, right) == wanted
-    assert within_edits(left, right, wanted) and not within_edits(left, right, wanted - 1)
+    with patch.object(edit_distance, "COLUMNS_AT_ONCE", columns_at_once):
+        assert within_edits(left, right, wanted) and not within_edits(left, right, wanted - 1)
+
+
+def test_long_lines_of_the_same_few_words_are_told_apart():
+    chance = random.Random(17)
+    left, right = (" ".join(chance.choices(["alpha", "beta", "gamma", "omicron"], k=20_000)) for _ in range(2))
+    assert not within_edits(left, right, len(left) // 5)
+    assert within_edits(left, left[:9000] + "x" * 300 + left[9000:], 300)
 
 
 def test_normalisation():
@@ -111,7 +119,8 @@ def test_near_fingerprints_share_a_family(spark, monkeypatch, buffered, longest_
         for code, family in pigeonhole.near_families(table, 10**7, 3).collect():
             families[code].add(family)
     assert not any(families[code] for code in lonely)
-    assert all(families[one] & families[other] for one, other in combinations(codes, 2) if (one ^ other).bit_count() < 4)
+    near = [(one, other) for one, other in combinations(codes, 2) if (one ^ other).bit_count() <= 3]
+    assert near and all(families[one] & families[other] for one, other in near)
 
 
 def test_the_query_equals_all_pairs(spark, small_dir):

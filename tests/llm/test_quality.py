@@ -52,7 +52,8 @@ def test_odd_rows_and_labels(spark):
     bad = [(number, "BUY!!! $$$ " * (number - 15), None, "en") for number in range(20, 40)]
     odd = [(40, None), (41, " \n"), (None, "Another plain sentence stands here."), (42, "BUY!!! $$$ " * 100_000)]
     rows = good + bad + good[:1] + [(*row, None, None) for row in odd]
-    labels = [(number, int(number < 20)) for number in range(40)] + [(0, 1), (0, 0), (1, 0), (None, 0), (42, 7), (2, None)]
+    labels = [(number, int(number < 20)) for number in range(40)]
+    labels += [(0, 1), (0, 0), (1, 0), (None, 0), (42, 7), (2, None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, COLUMNS)).withColumn("keep", F.lit("old"))
     found = score_quality(docs, spark.createDataFrame(labels, LABEL_COLUMNS)).collect()
     assert_clashing_columns_survive(found)

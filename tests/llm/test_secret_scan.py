@@ -18,7 +18,8 @@ KINDS = {
     "hex": ("[0-9a-f]+", 0, 16),
 }
 SPLINTERS = [
-    "token", "PassWord", "api_key", "secret", "=", ":", " ", '"', "'", "AKIA", "Q7ZT4M9", "0a1b2c3d", "é", "🔑", "\n", "-",
+    "token", "PassWord", "api_key", "secret", "=", ":", " ", '"', "'",
+    "AKIA", "Q7ZT4M9", "0a1b2c3d", "é", "🔑", "\n", "-",
 ]
 
 

@@ -87,7 +87,8 @@ def test_the_query_takes_null_empty_and_long_texts(spark, tmp_path):
 def test_shards_of_a_capacity_equal_the_plain_packing(spark, tmp_path):
     rows = [(str(number), 3 if number % 3 else number % 50) for number in range(4000)]
     rows += [(None, 2500)] * 2 + [("unsized", None), ("negative", -4)]
-    docs = with_clashing_columns(spark.createDataFrame(rows, "host string, bytes int")).withColumn("SHARD", F.lit("old"))
+    docs = with_clashing_columns(spark.createDataFrame(rows, "host string, bytes int"))
+    docs = docs.withColumn("SHARD", F.lit("old"))
     with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_shards(assign_shards(docs, "bytes", "host", capacity=3001), str(tmp_path / "shards"))
     found = spark.read.parquet(str(tmp_path / "shards")).collect()

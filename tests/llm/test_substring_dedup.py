@@ -5,14 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import (
-    assert_clashing_columns_survive,
-    assert_matches_sql,
-    prose,
-    texts_frame,
-    with_clashing_columns,
-)
-from tests.support import bag
+from tests.llm.support import assert_clashing_columns_survive, prose, texts_frame, with_clashing_columns
+from tests.support import assert_matches_sql, bag
 from tillhouse.llm import duckdb_sql
 from tillhouse.llm.frames import keyed_texts, utf8, workspace
 from tillhouse.llm.queries import substring_dedup
@@ -38,7 +32,8 @@ def plain_dedup(rows, window):
 
 
 def assert_equals_plain(found, rows, window):
-    assert bag((row.doc_id, split(row.text), row.n_words, row.n_removed) for row in found) == bag(plain_dedup(rows, window))
+    wanted = bag(plain_dedup(rows, window))
+    assert bag((row.doc_id, split(row.text), row.n_words, row.n_removed) for row in found) == wanted
     for row in found:
         assert sum(end - start for start, end in row.repeats) == row.n_removed
         assert all(before.end < after.start for before, after in zip(row.repeats, row.repeats[1:]))

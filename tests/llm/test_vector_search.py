@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import assert_matches_sql, table_rows, with_clashing_columns
-from tests.support import bag, final_plan
+from tests.llm.support import table_rows, with_clashing_columns
+from tests.support import assert_matches_sql, bag, final_plan
 from tillhouse.llm import duckdb_sql, vectors
 from tillhouse.llm.exact_search import top_inner_products
 from tillhouse.llm.graph_search import build_index, nearest_neighbours

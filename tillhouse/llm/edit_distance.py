@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import numpy as np
 
 _ANCHOR_LENGTH = 6
 _ANCHOR_REACH = 48
+COLUMNS_AT_ONCE = 512
 
 
 def _greedy_cost(left: str, right: str) -> int:
@@ -20,22 +21,43 @@ def _greedy_cost(left: str, right: str) -> int:
     return cost + max(len(left) - left_done, len(right) - right_done)
 
 
-def edit_distance(left: str, right: str) -> int:
-    """The Levenshtein distance, with a whole column of the table held in the bits of two integers (Myers, 1999)."""
-    places = defaultdict(int)
-    for place, character in enumerate(left):
-        places[character] |= 1 << place
-    column = (1 << len(left)) - 1
-    rises, falls = column, 0
+def _packed(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+
+def _unpacked(bits: int, count: int) -> np.ndarray:
+    packed = np.frombuffer(bits.to_bytes(count // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(packed, count=count, bitorder="little").view(np.int8)
+
+
+def _advance(column: np.ndarray, left: str, right: str) -> np.ndarray:
+    """A column of the distance table, moved past ``right`` with its steps as bits of two integers (Myers, 1999)."""
+    characters, steps = np.frombuffer(left.encode("utf-32-le"), np.uint32), np.diff(column)
+    places = {character: _packed(characters == ord(character)) for character in set(right)}
+    rises, falls, every = _packed(steps > 0), _packed(steps < 0), (1 << len(left)) - 1
     for character in right:
         matches = places[character] | falls
         unchanged = (((matches & rises) + rises) ^ rises) | matches
-        rises_across = (falls | ~(unchanged | rises)) << 1 | 1
+        rises_across = (falls | (unchanged | rises) ^ every) << 1 | 1
         falls_across = (rises & unchanged) << 1
-        rises, falls = (falls_across | ~(unchanged | rises_across)) & column, rises_across & unchanged & column
-    return len(right) + rises.bit_count() - falls.bit_count()
+        rises, falls = (falls_across | (unchanged | rises_across) ^ every) & every, rises_across & unchanged & every
+    return np.cumsum(np.append(column[0] + len(right), _unpacked(rises, len(left)) - _unpacked(falls, len(left))))
+
+
+def _within_band(left: str, right: str, edits: int) -> bool:
+    """Fill only the rows of the table from which the end is still in reach, and stop when there are none."""
+    column, top = np.arange(len(left) + 1), 0
+    for done in range(0, len(right), COLUMNS_AT_ONCE):
+        length_gaps = np.abs(len(left) - top - np.arange(len(column)) - (len(right) - done))
+        if not len(in_reach := np.flatnonzero(column + length_gaps <= edits)):
+            return False
+        column, top = column[in_reach[0] : in_reach[-1] + 1], top + in_reach[0]
+        rows = left[top : top + len(column) - 1 + COLUMNS_AT_ONCE]
+        column = np.append(column, column[-1] + np.arange(1, len(rows) + 2 - len(column)))
+        column = _advance(column, rows, right[done : done + COLUMNS_AT_ONCE])
+    return top + len(column) > len(left) and column[-1] <= edits
 
 
 def within_edits(left: str, right: str, edits: int) -> bool:
-    """Exact. Most near copies are settled by a quick upper bound."""
-    return _greedy_cost(left, right) <= edits or edit_distance(left, right) <= edits
+    """Whether the Levenshtein distance is at most ``edits``. Most near copies are settled by a quick upper bound."""
+    return _greedy_cost(left, right) <= edits or _within_band(left, right, edits)

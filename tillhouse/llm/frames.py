@@ -14,8 +14,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import column
+from tillhouse.functions.text import column, quoted
 from tillhouse.operators.lookup import join_lookup
+from tillhouse.session import session_setting
 from tillhouse.storage import scratch_folder, temporary_folder, write_and_read
 
 DOC_KEY = ["doc_id", "doc_digest"]
@@ -30,13 +31,8 @@ class Workspace:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once. The shuffle files that led to them are freed as soon as they are written."""
-        conf = rows.sparkSession.conf
-        before = conf.get(_RELEASE_SHUFFLES)
-        conf.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
             return write_and_read(rows, next(self._paths))
-        finally:
-            conf.set(_RELEASE_SHUFFLES, before)
 
     def counted(self, rows: DataFrame, weight: str | None = None) -> tuple[DataFrame, int]:
         """``table``, plus the number of rows or the sum of their ``weight``, taken during the write."""
@@ -97,7 +93,7 @@ def unwrap(rows: DataFrame, outputs: Mapping[str, Column | str] | None = None) -
     """The caller's columns again. Each of ``outputs`` replaces the column of its name, or is appended."""
     row = F.col("row")
     for name, value in (outputs or {}).items():
-        row = row.withField("`" + name.replace("`", "``") + "`", as_column(value))
+        row = row.withField(quoted(name), as_column(value))
     return rows.select(row.alias("row")).select("row.*")
 
 
