@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from tillhouse import storage
 from tillhouse.functions.text import BYTE_ORDER_MARK
 from tillhouse.session import send_with_tasks
-from tillhouse.sources.lines import EMPTY_MARK, PIECE_MARK, RESTORED_MARKER
+from tillhouse.sources.lines import EMPTY_MARK, PIECE_DIGITS, PIECE_MARK, RESTORED_MARKER
 
 send_with_tasks(__name__)
 
 LINES_PER_PIECE = 100_000
-_PIECE_DIGITS = 19
 
 
 def as_read(archive: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
     """
     file_system, root = FileSystem.from_uri(folder_uri)
     for name, chunks in groupby(_chunks(batches), key=lambda chunk: chunk[0]):
-        path, piece = name[:-_PIECE_DIGITS], name[-_PIECE_DIGITS:]
+        path, piece = name[:-PIECE_DIGITS], name[-PIECE_DIGITS:]
         target = f"{root}/{restored_name(path)}{PIECE_MARK + piece if int(piece) else ''}"
         parent = target.rpartition("/")[0]
         draft = f"{parent}/.{uuid.uuid4().hex}"
@@ -91,7 +90,7 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
         storage.create_text(spark, f"{folder}/{RESTORED_MARKER}", "")
     folder_uri = quote(re.sub(r"^s3[an]:", "s3:", storage.qualify(spark, folder)), safe="/:@")
     piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    name = F.concat("path", F.lpad(piece.cast("string"), _PIECE_DIGITS, "0"))
+    name = F.concat("path", F.lpad(piece.cast("string"), PIECE_DIGITS, "0"))
     # A reader strips one byte order mark from every piece, so a later piece brings its own.
     lead = F.when((piece > 0) & (F.col("line_no") == piece * lines_per_piece + 1), BYTE_ORDER_MARK).otherwise("")
     (

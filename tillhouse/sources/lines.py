@@ -22,6 +22,7 @@ from tillhouse.operators.lookup import join_lookup
 
 # In a restored folder names are percent-encoded, so none of these marks can come from an archived name.
 RESTORED_MARKER, PIECE_MARK, EMPTY_MARK = "_%restored", "%piece", "%none"
+PIECE_DIGITS = 19
 _HIDDEN = r"(?s)(^|/)(\.[^/]*|_[^/=]*)\Z"
 _DATA_FILE = r"(?i)\.(csv|json)(\.gz|\.bz2|\.zst)?\Z"
 # Hadoop's usual local file system cannot name the checksum of a file that has a colon in its name.
@@ -47,6 +48,7 @@ def _path_below(folder_uri: str, restored: bool) -> Column:
 
 
 def _is_restored(spark: SparkSession, folder: str) -> bool:
+    """Looks into the folders above, which may be closed to the reader, so ask only where a name has a percent sign."""
     store, path = re.fullmatch(r"(?s)([^:]+:(?://[^/]*)?)(.*)", folder).groups()
     holders = [PurePosixPath(path), *PurePosixPath(path).parents]
     return any(storage.exists(spark, f"{store}{holder / RESTORED_MARKER}") for holder in holders)
@@ -70,13 +72,15 @@ def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path:
     folder, levels = (root, storage.walk(spark, root)) if is_tree else (parent, [([], [name])])
 
     hidden_folders = []
+    has_marks = not is_tree and storage.exists(spark, f"{root}{PIECE_MARK}{1:0{PIECE_DIGITS}d}")
     for subfolders, files in levels:
         hidden_folders += (subfolder for subfolder in subfolders if re.search(_HIDDEN, subfolder))
         _refuse_hidden_files(spark, folder, files, pattern)
+        has_marks |= any("%" in file for file in files)
         if any(":" in file for file in files):
             reader = reader.options(**_WITHOUT_CHECKSUMS)
 
-    restored, glob = _is_restored(spark, folder), storage.escape_glob(root)
+    restored, glob = has_marks and _is_restored(spark, folder), storage.escape_glob(root)
     if restored and not is_tree:
         glob += f"{{,{PIECE_MARK}*}}"
     elif hidden_folders and isinstance(reader, DataStreamReader):
@@ -98,7 +102,7 @@ def list_every_file(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``list_files``, but also with the empty and hidden files, which no reader sees."""
     names = [name for _, files in storage.walk(spark, folder) for name in files if name != RESTORED_MARKER]
     files = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
-    is_restored = _is_restored(spark, storage.qualify(spark, folder))
+    is_restored = any("%" in name for name in names) and _is_restored(spark, storage.qualify(spark, folder))
     return files.withColumn("path", _as_archived(F.col("path"))) if is_restored else files
 
 
