@@ -242,7 +242,8 @@ def _load_csv_feed(archive: DataFrame, name: str, columns: Sequence[str], may_co
 
     def import_delivery(number: int) -> DataFrame:
         files, expected = deliveries[number]
-        return parse_csv(read_lines(spark, landing_folder(files), CSV_FILES), expected, rest_column=FURTHER_FIELDS)
+        lines, optional = read_lines(spark, landing_folder(files), CSV_FILES), may_columns[len(expected) :]
+        return parse_csv(lines, expected, optional_columns=optional, rest_column=FURTHER_FIELDS)
 
     store = _new_store(spark)
     for records in side_by_side(spark, import_delivery, range(len(deliveries))).values():
