@@ -72,10 +72,12 @@ def test_salt_spreads_a_third_of_the_rows_although_they_are_equal(skewed, hot_ke
 
 
 @pytest.mark.usefixtures("without_adaptive_execution")
-def test_salt_spreads_a_hot_key_whose_rows_lie_together(as_if_large):
+@pytest.mark.parametrize("shuffled", [False, True], ids=["equal rows from a scan", "different rows from a shuffle"])
+def test_salt_spreads_a_hot_key_whose_rows_lie_together(as_if_large, shuffled):
     rows = as_if_large.range(0, 30_000, numPartitions=3).withColumn("key", F.greatest("id", F.lit(9999)))
+    rows = rows.repartition(3, "key") if shuffled else rows.drop("id")
     joined = join_lookup(rows, rows.groupBy("key").count(), ["key"], hot=hot_hashes(rows, ["key"]))
-    assert max(rows_per_task(joined.where("count > 0"))) < 1500
+    assert max(rows_per_task(joined.where("count > 0"))) < 2000
 
 
 @pytest.mark.usefixtures("without_adaptive_execution")

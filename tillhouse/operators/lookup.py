@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.text import column
-from tillhouse.session import broadcast_limit, estimated_bytes, fits_broadcast, shuffle_partitions
+from tillhouse.session import broadcast_limit, estimated_bytes, fits_broadcast, has_repeatable_order, shuffle_partitions
 
 # A key is hot if it holds at least one row in this many, so there are never more hot keys than this.
 MAX_HOT_KEYS = 200
@@ -48,12 +48,13 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each hot row one of many salts, and copy each hot lookup entry once per salt.
 
-    The salt hashes the row's plain values, which parts hot rows that lie together, and the task that read it,
-    which parts equal rows that lie apart. A retry gives the same salt again.
+    A retry must give the same salt again. Straight from a scan it hashes the row's position, which parts even equal
+    rows that lie together. After a shuffle it hashes the row's plain values and the task that has it.
     """
     ways = shuffle_partitions(rows.sparkSession)
     plain = [column(field.name) for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES)]
-    salt = F.when(row_is_hot, F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(ways))).otherwise(0)
+    identity = [F.monotonically_increasing_id()] if has_repeatable_order(rows) else [F.spark_partition_id(), *plain]
+    salt = F.when(row_is_hot, F.pmod(F.hash(*identity), F.lit(ways))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(entry_is_hot, ways - 1).otherwise(0))
     return rows.withColumn(_SALT, salt), lookup.withColumn(_LOOKUP_SALT, F.explode(all_salts))
 

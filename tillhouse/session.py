@@ -27,6 +27,7 @@ DEFAULT_CONF = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ORDER_KEEPING_STEPS = {"LogicalRelation", "Range", "Project", "Filter", "Generate", "Union"}
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return all(_planned_bytes(part) <= limit for part in [plan, *map(inputs.apply, range(inputs.size()))])
 
 
+def has_repeatable_order(rows: DataFrame) -> bool:
+    """Whether a task that is run again gives its rows in the same order, as a scan does and a shuffle does not."""
+    pending = [rows._jdf.queryExecution().optimizedPlan()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() not in _ORDER_KEEPING_STEPS:
+            return False
+        children = step.children()
+        pending += map(children.apply, range(children.size()))
+    return True
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Call ``work`` for every key at once, so that small jobs fill the gaps that a large one leaves.
 
