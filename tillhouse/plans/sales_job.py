@@ -93,15 +93,19 @@ def import_feeds(spark: SparkSession, config: JobConfig, losses: dict[str, Obser
     return side_by_side(spark, import_feed, TABLE_NAMES)
 
 
+def _logged_losses(target: str, losses: Observation | None) -> dict[str, int]:
+    lost = losses.get if losses else {}
+    if any(lost.values()):
+        logger.warning("the input to %s had %s", target, lost)
+    return lost
+
+
 def _record_profile(table: VersionedTable, commit: Commit, cleaned: DataFrame, losses: Observation | None) -> None:
     """Keep the cleaned feed's row count, schema and losses beside the table. All counts come from the write."""
     path = f"{table.path}/profiles/{commit.version:012d}.json"
     if not storage.exists(table.spark, path):
         profile = {"version": commit.version, "row_count": commit.source_rows, "schema": cleaned.schema.jsonValue()}
-        lost = losses.get if losses else {}
-        storage.create_text(table.spark, path, json.dumps(profile | lost))
-        if any(lost.values()):
-            logger.warning("the input to version %d of %s had %s", commit.version, table.path, lost)
+        storage.create_text(table.spark, path, json.dumps(profile | _logged_losses(table.path, losses)))
 
 
 def _log_commit(name: str, commit: Commit) -> None:
@@ -158,7 +162,8 @@ def run_sales_job(
         counted = losses.get(name) if commit.version == next_versions[name] else None
         _record_profile(store.tables[name], commit, cleaned[name], counted)
         reports[name] = _report(name, store.tables[name], commit, config.retention_hours)
-    for target in store.exports.values():
+    for name, target in store.exports.items():
+        _logged_losses(target.path, losses.get(name))
         for folder in superseded_folders(spark, target.path):
             logger.warning("%s has been superseded and can be removed", folder)
     return JobResult(reports, exported, store.sql(config.sql))
