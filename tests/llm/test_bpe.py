@@ -39,7 +39,7 @@ def test_the_query_equals_the_library_and_encodes_once(spark, small_dir, library
     result = bpe_round_trip(spark, small_dir)
     assert bag(result) == bag(digests(*row) for row in table_rows(small_dir, "documents", "doc_id", "text"))
     plan = final_plan(result)
-    assert plan.count("bpe_encode(") == 1 and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_odd_texts_encode_like_the_library_and_come_back(spark, vocabulary, library):

@@ -68,8 +68,10 @@ def _require_plain_byte_level(spec: dict, path: str) -> None:
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
+    """``spellings`` has the bytes of each id, and an empty entry at the end that stands for unknown ids."""
+
     merges: MergeTable
-    token_bytes: list[bytes]
+    spellings: pa.Array
     added_tokens: dict[str, int]
 
     @classmethod
@@ -83,11 +85,11 @@ class Vocabulary:
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
         to_byte = {ord(character): byte for byte, character in enumerate(characters)}
-        token_bytes = [b""] * (max((ids | added).values()) + 1)
+        token_bytes = [b""] * (max((ids | added).values()) + 2)
         for token, number in (ids | added).items():
             token_bytes[number] = token.encode() if token in added else token.translate(to_byte).encode("latin-1")
         byte_ids = np.array([ids[character] for character in characters], np.int64)
-        return cls(MergeTable(byte_ids, merges.reshape(-1, 3)), token_bytes, added)
+        return cls(MergeTable(byte_ids, merges.reshape(-1, 3)), pa.array(token_bytes), added)
 
 
 class _Encoder:
@@ -120,17 +122,30 @@ class _Encoder:
         return list_array(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
 
 
+def _decoded(batch: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    lengths, unknown, texts = pc.list_value_length(batch).fill_null(0).to_numpy(), len(spellings) - 1, []
+    for rows in slices_by_size(lengths, _IDS_AT_ONCE):
+        numbers = batch[rows].flatten().fill_null(unknown).to_numpy()
+        tokens = spellings.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
+        joined = pc.binary_join(list_array(tokens, lengths[rows]), b"").to_pylist()
+        texts += (text.decode(errors="replace") for text in joined)
+    return pa.array(texts, pa.string())
+
+
+def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    return map(_Encoder(vocabulary.merges, vocabulary.added_tokens).encode, text_lists(batches, _TEXT_BYTES_AT_ONCE))
+
+
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text of any length, as an array of int; empty for null and empty texts.
 
     No special token is added, but one that is spelt out in the text becomes its id. Of pairs with the same
     rank the leftmost merges first. Each row is encoded on its own, whatever other rows and columns there are.
     """
-    merges, added_tokens = vocabulary.merges, vocabulary.added_tokens
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Encoder(merges, added_tokens).encode, text_lists(batches, _TEXT_BYTES_AT_ONCE))
+        yield from _encoded(batches, vocabulary)
 
     # The mark keeps the planner from encoding a text once for every use of its ids.
     return bpe_encode.asNondeterministic()(utf8(text))
@@ -141,16 +156,20 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    spellings, unknown = pa.array([*vocabulary.token_bytes, b""]), len(vocabulary.token_bytes)
 
     @F.arrow_udf("string")
     def bpe_decode(batch: pa.Array) -> pa.Array:
-        lengths, texts = pc.list_value_length(batch).fill_null(0).to_numpy(), []
-        for rows in slices_by_size(lengths, _IDS_AT_ONCE):
-            numbers = batch[rows].flatten().fill_null(unknown).to_numpy()
-            tokens = spellings.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
-            joined = pc.binary_join(list_array(tokens, lengths[rows]), b"").to_pylist()
-            texts += (text.decode(errors="replace") for text in joined)
-        return pa.array(texts, pa.string())
+        return _decoded(batch, vocabulary.spellings)
 
     return bpe_decode(as_column(ids))
+
+
+def encode_and_decode(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of the ``ids`` from ``encode`` and the text ``decoded`` from them, with one Python worker per task."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded(batches, vocabulary):
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary.spellings)], ["ids", "decoded"])
+
+    return bpe_round_trip.asNondeterministic()(utf8(text))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
@@ -87,18 +88,17 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, a digest of its ids, and a digest of the text decoded from them."""
 
-    @F.arrow_udf("string")
-    def ids_digest(batch: pa.Array) -> pa.Array:
-        return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch], pa.string())
-
-    vocabulary = default_vocabulary()
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = [own.values.to_numpy().astype("<u4") for own in batch.field("ids")]
+            texts = [text.as_buffer() for text in batch.field("decoded")]
+            hashes = ([sha256(content).hexdigest() for content in contents] for contents in (ids, texts))
+            yield pa.StructArray.from_arrays([[*map(len, ids)], *hashes], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    both_ways = bpe.encode_and_decode("text", default_vocabulary())
+    digested = read_table(spark, data_dir, "documents").select("doc_id", digests(both_ways).alias("digests"))
+    return digested.select("doc_id", "digests.*")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
