@@ -71,7 +71,7 @@ def drifting_rows():
     for _ in range(240):
         line, place = chance.choice(lines), chance.randrange(700)
         lines.append(line[:place] + chance.choice("xyzé") + line[place + 1 :])
-    lines += [" ".join(["aa"] * count + ["bb"] * (90 - count)) for count in (3, 5, 45, 47, 85)]
+    lines += [" ".join(["aa"] * count + ["bb"] * (90 - count)) for count in [*range(2, 60, 3), *range(78, 88)]]
     chance.shuffle(lines)
     return [(start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
 
@@ -128,11 +128,12 @@ def test_the_query_equals_all_pairs(spark, small_dir):
     assert bag(line_dedup(spark, small_dir)) == bag(wanted)
 
 
-@pytest.mark.parametrize("chunk_bytes", [4 << 20, 9000], ids=["whole", "in chunks"])
+@pytest.mark.parametrize("chunk_bytes", [4 << 20, 5000], ids=["whole", "in chunks"])
 def test_near_copies_equal_all_pairs(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(line_links, "FAMILY_BYTES", chunk_bytes)
     monkeypatch.setattr(line_links, "CHUNK_BYTES", chunk_bytes)
     wanted, fuzzy_removals = plain_dedup(drifting_rows())
-    assert 100 < fuzzy_removals < 240
+    assert 100 < fuzzy_removals < 265
     assert bag(remove_repeated_lines(texts_frame(spark, drifting_rows()))) == bag(wanted)
 
 

@@ -17,8 +17,9 @@ from tests.llm.support import (
 )
 from tests.support import bag
 from tillhouse.llm.gray_index import GrayIndex, gray_rank
+from tillhouse.llm.hamming_join import near_links
 from tillhouse.llm.queries import simhash_groups
-from tillhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
+from tillhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
 
 def plain_fingerprint(text):
@@ -75,9 +76,12 @@ def test_neighbours_in_gray_order_differ_in_one_bit():
 def test_no_link_is_lost_between_ranges(spark):
     codes = chained_fingerprints(700)
     signed = codes.view(np.int64).tolist()
-    links = set(bag(near_links(spark.createDataFrame([(code,) for code in signed], "fingerprint long"), 23, 2)))
-    found = components(signed, lambda left, right: (left, right) in links or (right, left) in links)
-    assert found == components(codes.tolist(), are_near)
+    rows = near_links(spark.createDataFrame([(code,) for code in signed], "fingerprint long"), 23, 2).collect()
+    assert all(are_near(row.left % 2**64, row.right % 2**64) for row in rows)
+    pairs, stars = {row[:2] for row in rows}, {(end, row.root) for row in rows for end in row[:2]}
+    wanted = components(codes.tolist(), are_near)
+    assert components(signed, lambda *ends: ends in pairs or ends[::-1] in pairs) == wanted
+    assert components(signed, lambda *ends: ends in stars or ends[::-1] in stars) == wanted
 
 
 def test_the_query_equals_all_pairs(spark, small_dir):

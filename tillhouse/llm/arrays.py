@@ -111,11 +111,17 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return majorities
 
 
-def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Add links to a forest in which every position points at the least position of its component."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+def unite(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Join the two rows of ``pairs`` in ``roots``, where each position holds the least of its component.
+
+    Returns the pairs that joined two components, which form no cycle.
+    """
+    joining = [pairs[:, :0]]
+    while (pairs := pairs[:, roots[pairs[0]] != roots[pairs[1]]]).size:
+        low, high = np.minimum(*roots[pairs]), np.maximum(*roots[pairs])
+        np.minimum.at(roots, high, low)
+        hooked = np.flatnonzero(roots[high] == low)
+        joining.append(pairs[:, hooked[np.unique(high[hooked], return_index=True)[1]]])
         while not np.array_equal(jumped := roots[roots], roots):
-            roots = jumped
-    return roots
+            roots[:] = jumped
+    return np.hstack(joining)

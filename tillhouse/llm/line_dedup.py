@@ -135,10 +135,10 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     def cut_out(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
-    wanted = F.collect_list(F.struct("line_no", "node", "fingerprint", "alike", "families")).alias("wanted")
+    wanted = F.collect_list(F.struct("line_no", "node", "fingerprint", "families")).alias("wanted")
     holders = with_findings(texts, candidates.groupBy(*DOC_KEY).agg(wanted), "inner")
     lines = holders.select(F.inline(bind(F.split("text", "\n"), cut_out))).withColumn("line", normalise(utf8("line")))
-    return lines.select(F.explode("families").alias("family"), "node", "fingerprint", "alike", "line").distinct()
+    return lines.select(F.explode("families").alias("family"), "node", "fingerprint", "line").distinct()
 
 
 def _later_in_group(candidates: DataFrame, roots: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """Verifying candidate lines: a spanning forest of the pairs that are near in bits and similar in text.
 
-Lines that are already connected are never compared, so n near copies cost about n comparisons. A family too
-large for one task is dealt into chunks that each get its most typical line, the pivot. What does not reach the
-pivot inside its own chunk is then compared with every chunk, so no link is lost.
+A small family is settled in one task, which never compares lines that are already connected.
+
+A large one is never brought together. Its lines are first verified along a spanning forest of their
+fingerprints, pair by pair over all tasks, so n near copies cost about n comparisons. Only a link of that forest
+that fails can hide another, between the parts that it separates. Then all such parts but the largest are
+compared with all of them, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -18,14 +22,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.edit_distance import within_edits
 from tillhouse.llm.frames import Workspace
-from tillhouse.operators.lookup import heaviest_hashes, join_lookup
+from tillhouse.llm.hamming_join import RANGE_SIZE, near_links
+from tillhouse.operators.components import connected_components
+from tillhouse.operators.lookup import heaviest_hashes, hot_hashes, join_lookup
 
-# A chunk holds about this many bytes. Each line counts extra, which bounds a chunk of short lines too.
-CHUNK_BYTES = 4 << 20
+# The most bytes of a small family, and of each half of a tile. Each line counts extra, which bounds their number too.
+FAMILY_BYTES, CHUNK_BYTES = 256 << 10, 2 << 20
 _BYTES_PER_LINE = 1024
 _LINKS_AT_ONCE = 10_000
 
 
+def _allowed_edits(longer_length: np.ndarray | int, similarity: float) -> np.ndarray:
+    return np.floor((1 - similarity) * longer_length + 1e-9).astype(int)
+
+
 def _character_counts(line: str) -> np.ndarray:
     return np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) % 64, minlength=64)
 
@@ -43,7 +53,7 @@ def _spanning_links(lines: list[dict], distance: int, similarity: float) -> Iter
             frontier, waiting = [(waiting[0], lines[waiting[0]]["node"])], waiting[1:]
         place, root = frontier.pop()
         near = waiting[np.bitwise_count(fingerprints[waiting] ^ fingerprints[place]) <= distance]
-        allowed = np.floor((1 - similarity) * np.maximum(lengths[near], lengths[place]) + 1e-9).astype(int)
+        allowed = _allowed_edits(np.maximum(lengths[near], lengths[place]), similarity)
         # One edit mends at most one surplus and one missing character.
         needed = (np.abs(counts[near] - counts[place]).sum(axis=1) + np.abs(lengths[near] - lengths[place])) // 2
         possible = zip(near[needed <= allowed].tolist(), allowed[needed <= allowed].tolist())
@@ -54,14 +64,13 @@ def _spanning_links(lines: list[dict], distance: int, similarity: float) -> Iter
 
 
 def _link_tiles(lines: DataFrame, distance: int, similarity: float) -> DataFrame:
-    """``family``, ``node`` and ``root`` from the lines of each ``family`` and ``tile``."""
-    schema = pa.schema(dict.fromkeys(["family", "node", "root"], pa.int64()))
+    """``node`` and ``root`` from the lines of each ``family`` and ``tile``."""
+    schema = pa.schema(dict.fromkeys(["node", "root"], pa.int64()))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, links = (row for batch in batches for row in batch.to_pylist()), []
-        for (family, _), tile in groupby(rows, key=itemgetter("family", "tile")):
-            found = _spanning_links(list(tile), distance, similarity)
-            links += ({"family": family, "node": node, "root": root} for node, root in found)
+        for _, tile in groupby(rows, key=itemgetter("family", "tile")):
+            links += ({"node": node, "root": root} for node, root in _spanning_links(list(tile), distance, similarity))
             if len(links) >= _LINKS_AT_ONCE:
                 yield pa.RecordBatch.from_pylist(links, schema)
                 links = []
@@ -71,46 +80,83 @@ def _link_tiles(lines: DataFrame, distance: int, similarity: float) -> DataFrame
         lines.select("family", "tile", "core", "node", "fingerprint", "line")
         .repartition("family", "tile")
         .sortWithinPartitions("family", "tile", "node")
-        .mapInArrow(link, "family long, node long, root long")
+        .mapInArrow(link, "node long, root long")
     )
 
 
-def _chunks_needed() -> Column:
-    return F.ceil(F.sum(F.octet_length("line").cast("long") + _BYTES_PER_LINE) / CHUNK_BYTES)
+def _weight() -> Column:
+    return F.sum(F.octet_length("line").cast("long") + _BYTES_PER_LINE).alias("weight")
 
 
-def _own(chunks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), chunks)
+def _tried_forest(work: Workspace, members: DataFrame, distance: int, similarity: float) -> DataFrame:
+    """``node`` and ``root`` of links that span all lines near in bits. ``failed`` is 1 where the texts are not similar.
 
+    Each fingerprint has a head line, which is compared with its other lines and with the heads of its neighbours.
+    """
+
+    @F.arrow_udf("boolean")
+    def are_similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        pairs = list(zip(lefts.to_pylist(), rights.to_pylist()))
+        allowed = _allowed_edits(np.array([max(map(len, pair)) for pair in pairs]), similarity)
+        return pa.array([within_edits(*pair, edits) for pair, edits in zip(pairs, allowed.tolist())], pa.bool_())
+
+    key, lines = ["fingerprint"], members.select("fingerprint", "node", "line").distinct()
+    heads = members.groupBy(key).agg(F.min(F.struct("node", "line")).alias("head")).select(*key, "head.*")
+    heads, count = work.counted(heads)
+    edges = work.table(near_links(heads.select(key), math.ceil(count / RANGE_SIZE), distance))
+    neighbours = join_lookup(edges, heads.toDF("left", "node", "line"), ["left"], hot=hot_hashes(edges, ["left"]))
+
+    hot = hot_hashes(members.select(key).union(edges.select("right")), key)
+    askers = lines.union(neighbours.select("right", "node", "line"))
+    pairs = join_lookup(askers, heads.toDF(*key, "root", "head"), key, hot=hot).where(F.col("node") != F.col("root"))
+    return pairs.select("node", "root", (~are_similar("line", "head")).cast("int").alias("failed"))
+
+
+def _with_part(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return join_lookup(rows, roots, ["node"]).select(*rows.columns, F.coalesce("root", "node").alias("part"))
+
+
+def _repair_tiles(work: Workspace, members: DataFrame, held: DataFrame, failed: DataFrame) -> DataFrame:
+    """Tiles in which every line of a part beside a failed link meets every line of the other such parts."""
+    roots = connected_components(held)
+    ends = failed.select(F.explode(F.array("node", "root")).alias("node")).distinct()
+    open_parts = work.table(_with_part(ends, roots).select("part").distinct())
+    members = join_lookup(_with_part(members, roots), open_parts, ["part"], "semi", hot=hot_hashes(roots, ["root"]))
+    members = work.table(members)
+
+    part, chunks, stray_chunks = map(F.col, ["part", "chunks", "stray_chunks"])
+    parts = members.groupBy("family", part).agg(_weight())
+    plans = parts.groupBy("family").agg(
+        F.max_by(part, "weight").alias("largest"),
+        F.ceil(F.sum("weight") / CHUNK_BYTES).alias("chunks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / CHUNK_BYTES).alias("stray_chunks"),
+    )
+    plans = work.table(plans.where(stray_chunks > 0))
+    members = join_lookup(members, plans, ["family"], "inner", hot=heaviest_hashes(plans, ["family"], "chunks"))
 
-def _every(chunks: Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), chunks - 1)
+    own_chunk, own_stray_chunk = (F.pmod(F.xxhash64("node"), count) for count in (chunks, stray_chunks))
+    as_member = F.sequence(own_chunk, stray_chunks * chunks - 1, chunks)
+    as_stray = F.sequence(own_stray_chunk * chunks, (own_stray_chunk + 1) * chunks - 1)
+    is_core = part == F.col("largest")
+    tiles = F.when(is_core, as_member).otherwise(F.array_union(as_member, as_stray))
+    return members.select("*", F.when(is_core, part).alias("core"), F.explode(tiles).alias("tile"))
 
 
 def verified_links(work: Workspace, lines: DataFrame, distance: int, similarity: float) -> DataFrame:
-    """Links ``node`` and ``root`` that connect the same lines as all similar pairs within a family would.
+    """Links ``node`` and ``root`` that connect the same lines as all near and similar pairs within a family would.
 
-    ``lines`` has ``family``, ``node``, ``fingerprint``, the normalised ``line``, and in ``alike`` the number
-    of lines with that fingerprint.
+    ``lines`` has ``family``, ``node``, ``fingerprint`` and the normalised ``line``.
     """
-    node, pivot, chunks, stray_chunks = map(F.col, ["node", "pivot", "chunks", "stray_chunks"])
-    sizes = lines.groupBy("family").agg(_chunks_needed().alias("chunks"), F.max_by(node, "alike").alias("pivot"))
-    large, large_count = work.counted(sizes.where(chunks > 1))
-    hot = heaviest_hashes(large, ["family"], "chunks")
-    lines = join_lookup(lines, large, ["family"], hot=hot).fillna(1, "chunks")
-
-    tile = F.explode(F.when(node == pivot, _every(chunks)).otherwise(F.array(_own(chunks))))
-    dealt = lines.select("*", tile.alias("tile"), F.when(node == pivot, pivot).alias("core"))
-    links = _link_tiles(dealt, distance, similarity)
+    large, large_count = work.counted(lines.groupBy("family").agg(_weight()).where(F.col("weight") > FAMILY_BYTES))
+    hot = heaviest_hashes(large, ["family"], "weight")
+    small = join_lookup(lines, large, ["family"], "anti", hot=hot)
+    links = _link_tiles(small.withColumns({"tile": F.lit(0), "core": F.lit(None).cast("long")}), distance, similarity)
     if not large_count:
-        return links.drop("family")
-
-    links = work.table(links)
-    core = F.when((node == pivot) | (F.col("root") == pivot), pivot)
-    members = work.table(join_lookup(lines.where(chunks > 1), links, ["family", "node"]).withColumn("core", core))
-    strays = members.where(F.col("core").isNull()).groupBy("family").agg(_chunks_needed().alias("stray_chunks"))
-    members = join_lookup(members, work.table(strays), ["family"], "inner", hot=hot)
-    as_member = F.transform(_every(stray_chunks), lambda stray_chunk: stray_chunk * chunks + _own(chunks))
-    as_stray = F.transform(_every(chunks), lambda chunk: _own(stray_chunks) * chunks + chunk)
-    tile = F.explode(F.when(F.col("core").isNull(), F.array_union(as_member, as_stray)).otherwise(as_member))
-    return links.union(_link_tiles(members.withColumn("tile", tile), distance, similarity)).drop("family")
+        return links
+
+    members = join_lookup(lines, large, ["family"], "semi", hot=hot)
+    tried, failures = work.counted(_tried_forest(work, members, distance, similarity), "failed")
+    held, failed = (tried.where(F.col("failed") == outcome).drop("failed") for outcome in (0, 1))
+    if failures:
+        links = links.union(_link_tiles(_repair_tiles(work, members, held, failed), distance, similarity))
+    return links.union(held)

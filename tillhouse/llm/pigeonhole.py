@@ -50,7 +50,7 @@ def _families(fingerprints: np.ndarray, masks: list[int], distance: int) -> pa.R
             near = left[np.bitwise_count(ordered[left] ^ ordered[left + gap]) <= distance]
             pairs.append((near, near + gap))
             gap += 1
-        roots = unite(roots, *order[np.hstack(pairs)])
+        unite(roots, order[np.hstack(pairs)])
     linked = np.bincount(roots)[roots] > 1
     return _family_batch(fingerprints[linked], fingerprints[roots[linked]])
 

@@ -1,16 +1,15 @@
 """Near-duplicate documents by SimHash and a Gray-order index.
 
 Equal fingerprints collapse first, so a group of copies counts as one entry however large it is. The distinct
-ones are cut into ranges of the Gray order by quantiles, which keeps the ranges even where fingerprints crowd.
-A task indexes one range, searches it for its own members and for the visitors that the top of the index sent
-there, and returns a spanning forest rather than all pairs. Connected components join the forests.
+ones meet in the index (see ``hamming_join`` and ``gray_index``), which returns a spanning forest rather than all
+pairs. Connected components join the forests of its tasks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import groupby, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.arrays import list_array, majority_bits, text_lists, unite
+from tillhouse.llm.arrays import majority_bits, text_lists
 from tillhouse.llm.frames import (
     DOC_KEY,
     Workspace,
@@ -31,14 +30,12 @@ from tillhouse.llm.frames import (
     workspace,
     wrap,
 )
-from tillhouse.llm.gray_index import FOLDS, GrayIndex, RangeRouter, gray_rank, roundest_between
+from tillhouse.llm.hamming_join import RANGE_SIZE, near_links
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import hot_hashes, join_lookup
 
 HASH_SEED = 42
-RANGE_SIZE = 100_000
 _TEXT_BYTES_AT_ONCE = 1 << 19
-_SIGN_BIT = np.uint64(1 << 63)
 
 
 def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
@@ -62,79 +59,6 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     return simhash(utf8(text))
 
 
-def _range_cuts(fingerprints: DataFrame, ranges: int) -> np.ndarray:
-    """Round Gray ranks that part ``fingerprints`` about evenly. One number per range is collected."""
-    if ranges < 2:
-        return np.empty(0, np.uint64)
-    ranks, rank = fingerprints.select(F.col("fingerprint").alias("rank")), F.col("rank")
-    for shift in FOLDS:
-        ranks = ranks.select(rank.bitwiseXOR(F.shiftrightunsigned(rank, shift)).alias("rank"))
-    middles = [(number + 0.5) / ranges for number in range(ranges)]
-    signed = ranks.select(F.percentile_approx(rank.bitwiseXOR(-(1 << 63)), middles, max(1000, 10 * ranges))).first()[0]
-    quantiles = np.array(signed, np.int64).view(np.uint64) ^ _SIGN_BIT
-    return np.unique(roundest_between(quantiles[:-1], quantiles[1:]))
-
-
-def _parcels(fingerprints: np.ndarray, ranges: np.ndarray, visiting: bool) -> pa.RecordBatch:
-    numbers, sizes = np.unique(ranges, return_counts=True)
-    packed = list_array(fingerprints[np.argsort(ranges)].view(np.int64), sizes)
-    return pa.record_batch({"range": numbers, "visiting": np.full(len(numbers), visiting), "fingerprints": packed})
-
-
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
-    for batch in batches:
-        for number, visiting, packed in zip(*batch.columns):
-            yield number.as_py(), visiting.as_py(), packed.values.to_numpy().view(np.uint64)
-
-
-def _forest(index: GrayIndex, members: np.ndarray, distance: int) -> np.ndarray:
-    """For each member of a range, the first member that it reaches inside the range."""
-    roots, waiting, waiting_links = np.arange(len(members)), [np.empty((2, 0), np.int64)], 0
-    for pairs in index.search(members, distance, skipped=roots + 1):
-        waiting.append(np.stack(pairs))
-        waiting_links += len(pairs[0])
-        if waiting_links > len(members):
-            roots, waiting, waiting_links = unite(roots, *np.hstack(waiting)), waiting[:1], 0
-    return members[unite(roots, *np.hstack(waiting))]
-
-
-def _link_batch(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    pairs = np.unique(np.stack([left, right]).view(np.int64)[:, left != right], axis=1)
-    return pa.record_batch({"left": pairs[0], "right": pairs[1]})
-
-
-def near_links(fingerprints: DataFrame, ranges: int, distance: int) -> DataFrame:
-    """Links between distinct values of ``fingerprint`` that give the components of all pairs within ``distance``."""
-    router = RangeRouter(_range_cuts(fingerprints, ranges))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch["fingerprint"].to_numpy().view(np.uint64)
-            yield _parcels(codes, router.home(codes), visiting=False)
-            yield _parcels(*router.visits(codes, distance), visiting=True)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexed = None
-        for (number, visiting), parcels in groupby(_opened(batches), key=lambda parcel: parcel[:2]):
-            if not visiting:
-                members = np.concatenate([codes for *_, codes in parcels])
-                members = members[np.argsort(gray_rank(members))]
-                indexed, index = number, GrayIndex(members)
-                roots = _forest(index, members, distance)
-                yield _link_batch(members, roots)
-            elif number == indexed:
-                for *_, visitors in parcels:
-                    for visitor, member in index.search(visitors, distance):
-                        yield _link_batch(visitors[visitor], roots[member])
-
-    return (
-        fingerprints.mapInArrow(route, "range long, visiting boolean, fingerprints array<long>")
-        .repartitionById(max(ranges, 1), F.col("range").cast("int"))
-        .sortWithinPartitions("range", "visiting")
-        .mapInArrow(search, "left long, right long")
-    )
-
-
 def _grouped_documents(
     work: Workspace, docs: DataFrame, id_column: str, text_column: str, words: int, distance: int, range_size: int
 ) -> DataFrame:
@@ -145,8 +69,9 @@ def _grouped_documents(
         docs.select(*doc_key(id_column, text_column), fingerprint(text_column, words).alias("fingerprint"))
     )
     distinct, count = work.counted(hashed.select("fingerprint").distinct())
-    roots = connected_components(near_links(distinct, math.ceil(count / range_size), distance))
-    roots = roots.withColumnRenamed("node", "fingerprint")
+    links = near_links(distinct, math.ceil(count / range_size), distance)
+    stars = links.select(F.explode(F.array("left", "right")), "root").distinct()
+    roots = connected_components(stars).withColumnRenamed("node", "fingerprint")
     rooted = join_lookup(hashed, roots, ["fingerprint"], hot=hot_hashes(hashed, ["fingerprint"]))
     return rooted.select(*hashed.columns, F.coalesce("root", "fingerprint").alias("group"))
 
