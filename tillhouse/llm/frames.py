@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import column, quoted
+from tillhouse.functions.text import column
 from tillhouse.operators.lookup import join_lookup
 from tillhouse.session import session_setting
 from tillhouse.storage import scratch_folder, temporary_folder, write_and_read
@@ -90,11 +90,16 @@ def wrap(docs: DataFrame, *working: Column) -> DataFrame:
 
 
 def unwrap(rows: DataFrame, outputs: Mapping[str, Column | str] | None = None) -> DataFrame:
-    """The caller's columns again. Each of ``outputs`` replaces the column of its name, or is appended."""
-    row = F.col("row")
-    for name, value in (outputs or {}).items():
-        row = row.withField(quoted(name), as_column(value))
-    return rows.select(row.alias("row")).select("row.*")
+    """The caller's columns again. Each of ``outputs`` replaces the column of its name, or is appended.
+
+    The fields are selected one by one, so that a column which nobody uses afterwards is not shuffled.
+    """
+    outputs, own_names = outputs or {}, rows.schema["row"].dataType.names
+    names = [*own_names, *outputs]
+    flat = rows.select("row.*", *map(as_column, outputs.values())).toDF(*map(str, range(len(names))))
+    new_places = {name.lower(): place for place, name in enumerate(outputs, len(own_names))}
+    places = [new_places.pop(name.lower(), place) for place, name in enumerate(own_names)]
+    return flat.select(*(F.col(str(place)).alias(names[place]) for place in [*places, *new_places.values()]))
 
 
 def with_findings(keyed: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
