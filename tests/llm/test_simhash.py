@@ -16,6 +16,8 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import bag
+from tillhouse.llm import link_groups
+from tillhouse.llm.frames import workspace
 from tillhouse.llm.gray_index import GrayIndex, gray_rank
 from tillhouse.llm.hamming_join import near_links
 from tillhouse.llm.queries import simhash_groups
@@ -78,10 +80,19 @@ def test_no_link_is_lost_between_ranges(spark):
     signed = codes.view(np.int64).tolist()
     rows = near_links(spark.createDataFrame([(code,) for code in signed], "fingerprint long"), 23, 2).collect()
     assert all(are_near(row.left % 2**64, row.right % 2**64) for row in rows)
-    pairs, stars = {row[:2] for row in rows}, {(end, row.root) for row in rows for end in row[:2]}
-    wanted = components(codes.tolist(), are_near)
-    assert components(signed, lambda *ends: ends in pairs or ends[::-1] in pairs) == wanted
-    assert components(signed, lambda *ends: ends in stars or ends[::-1] in stars) == wanted
+    pairs = set(map(tuple, rows))
+    found = components(signed, lambda *ends: ends in pairs or ends[::-1] in pairs)
+    assert found == components(codes.tolist(), are_near)
+
+
+def test_components_are_joined_across_the_runs_that_tasks_contract(spark, monkeypatch):
+    monkeypatch.setattr(link_groups, "LINKS_AT_ONCE", 40)
+    chance = random.Random(18)
+    pairs = {(chance.randrange(200), chance.randrange(200)) for _ in range(150)}
+    with workspace(spark, "test") as work:
+        found = link_groups.group_roots(work, spark.createDataFrame([*pairs], "one long, other long").repartition(6))
+    wanted = components(range(200), lambda *ends: ends in pairs or ends[::-1] in pairs)
+    assert bag(found) == bag((node, root) for node, root in enumerate(wanted) if node != root)
 
 
 def test_the_query_equals_all_pairs(spark, small_dir):

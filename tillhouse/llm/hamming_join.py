@@ -61,14 +61,14 @@ def _forest(index: GrayIndex, members: np.ndarray, distance: int) -> tuple[np.nd
     return roots, np.hstack(spanning)
 
 
-def _link_batch(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([codes.view(np.int64) for codes in columns], names=["left", "right", "root"])
+def _link_batch(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"left": left.view(np.int64), "right": right.view(np.int64)})
 
 
 def near_links(fingerprints: DataFrame, ranges: int, distance: int) -> DataFrame:
     """Pairs ``left`` and ``right`` within ``distance`` that connect whatever all such pairs would connect.
 
-    The values of ``fingerprint`` must be distinct. ``root`` is a value that both reach; many pairs share it.
+    The values of ``fingerprint`` must be distinct.
     """
     router = RangeRouter(_range_cuts(fingerprints, ranges))
 
@@ -86,16 +86,16 @@ def near_links(fingerprints: DataFrame, ranges: int, distance: int) -> DataFrame
                 members = members[np.argsort(gray_rank(members))]
                 indexed, index = number, GrayIndex(members)
                 roots, (left, right) = _forest(index, members, distance)
-                yield _link_batch(members[left], members[right], members[roots[right]])
+                yield _link_batch(members[left], members[right])
             elif number == indexed:
                 for *_, visitors in parcels:
                     for visitor, member in index.search(visitors, distance):
                         once = np.unique(visitor * len(members) + roots[member], return_index=True)[1]
-                        yield _link_batch(visitors[visitor[once]], members[member[once]], members[roots[member[once]]])
+                        yield _link_batch(visitors[visitor[once]], members[member[once]])
 
     return (
         fingerprints.mapInArrow(route, "range long, visiting boolean, fingerprints array<long>")
         .repartitionById(max(ranges, 1), F.col("range").cast("int"))
         .sortWithinPartitions("range", "visiting")
-        .mapInArrow(search, "left long, right long, root long")
+        .mapInArrow(search, "left long, right long")
     )

@@ -43,8 +43,8 @@ from tillhouse.llm.frames import (
     wrap,
 )
 from tillhouse.llm.line_links import verified_links
+from tillhouse.llm.link_groups import group_roots
 from tillhouse.llm.pigeonhole import near_families
-from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import heaviest_hashes, join_lookup
 
 _TEXT_BYTES_AT_ONCE = 1 << 16
@@ -154,7 +154,7 @@ def _kept_line_numbers(work: Workspace, texts: DataFrame, distance: int, similar
 
     candidates = _candidates(work, lines, distance)
     links = verified_links(work, work.table(_with_texts(candidates, texts)), distance, similarity)
-    dropped = _later_in_group(candidates, connected_components(links))
+    dropped = _later_in_group(candidates, group_roots(work, links))
 
     def numbers(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*DOC_KEY, F.col("line_no").alias(name))

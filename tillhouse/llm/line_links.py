@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.edit_distance import within_edits
 from tillhouse.llm.frames import Workspace
 from tillhouse.llm.hamming_join import RANGE_SIZE, near_links
-from tillhouse.operators.components import connected_components
+from tillhouse.llm.link_groups import group_roots
 from tillhouse.operators.lookup import heaviest_hashes, hot_hashes, join_lookup
 
 # The most bytes of a small family, and of each half of a tile. Each line counts extra, which bounds their number too.
@@ -118,7 +118,7 @@ def _with_part(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _repair_tiles(work: Workspace, members: DataFrame, held: DataFrame, failed: DataFrame) -> DataFrame:
     """Tiles in which every line of a part beside a failed link meets every line of the other such parts."""
-    roots = connected_components(held)
+    roots = group_roots(work, held)
     ends = failed.select(F.explode(F.array("node", "root")).alias("node")).distinct()
     open_parts = work.table(_with_part(ends, roots).select("part").distinct())
     members = join_lookup(_with_part(members, roots), open_parts, ["part"], "semi", hot=hot_hashes(roots, ["root"]))

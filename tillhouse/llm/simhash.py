@@ -31,7 +31,7 @@ from tillhouse.llm.frames import (
     wrap,
 )
 from tillhouse.llm.hamming_join import RANGE_SIZE, near_links
-from tillhouse.operators.components import connected_components
+from tillhouse.llm.link_groups import group_roots
 from tillhouse.operators.lookup import hot_hashes, join_lookup
 
 HASH_SEED = 42
@@ -70,8 +70,7 @@ def _grouped_documents(
     )
     distinct, count = work.counted(hashed.select("fingerprint").distinct())
     links = near_links(distinct, math.ceil(count / range_size), distance)
-    stars = links.select(F.explode(F.array("left", "right")), "root").distinct()
-    roots = connected_components(stars).withColumnRenamed("node", "fingerprint")
+    roots = group_roots(work, links).withColumnRenamed("node", "fingerprint")
     rooted = join_lookup(hashed, roots, ["fingerprint"], hot=hot_hashes(hashed, ["fingerprint"]))
     return rooted.select(*hashed.columns, F.coalesce("root", "fingerprint").alias("group"))
 
