@@ -108,6 +108,7 @@ def _csv_files(headers: list[str], ids: list[str | None], chance: random.Random)
             lines = [*[""] * number, header, *lines, header]
             files[f"f/d=2023-{month}-0{number + 1}/a.csv"] = [line + ending for line in lines]
     files["f/_late/10:30.csv"] = files["f/d=2023-04-01/a.csv"]
+    files["f/marked.csv"] = ["\N{BYTE ORDER MARK}" + headers[0], *files["f/d=2023-04-01/a.csv"][4:9]]
     return _archive(files, chance)
 
 
@@ -123,6 +124,7 @@ def write_awkward_datasets(folder: Path) -> str:
         "product_id,product_category,product_description",
         "product_id,product_description,product_category,brand",
         "product_id,brand",
+        "product_id,Brand",
     ]
     return write_datasets(
         folder,

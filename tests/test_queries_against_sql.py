@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.awkward_data import write_datasets
 from tests.support import assert_matches_sql, query_name
 from tillhouse.operators import duckdb_sql as operators_sql
 from tillhouse.operators import queries as operators
@@ -89,6 +90,20 @@ def test_query_equals_its_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
 
 
+def test_every_way_in_takes_the_same_odd_receipts(spark, tmp_path):
+    # Made-up lines with a byte order mark, repeated names and values of unexpected types. The last is corrupt.
+    lines = [
+        '\N{BYTE ORDER MARK}{"basket":[{"price":1,"quantity":3}]}',
+        '{"till":1,"till":2,"basket":[{"price":5,"price":6,"quantity":"x"}]}',
+        '{"till":1,"till":2,"basket":[7]}',
+        '\N{BYTE ORDER MARK}{"basket":[{"price":1}]}',
+    ]
+    folder = write_datasets(tmp_path, receipt_files=[("d=2023-05-02/a.json", *line) for line in enumerate(lines, 1)])
+    loads = [plans.sales_job_first_run, streaming.stream_ingest_files, tables.merge_schema_evolution]
+    assert [load(spark, folder).count() for load in loads] == [3, 3, 3]
+    assert sources.import_reconciliation(spark, folder).select("corrupt_lines", "item_count").collect() == [(1, 3)]
+
+
 def test_history_has_the_right_counts_and_rising_times(spark, data_dir):
     history = tables.table_history(spark, data_dir)
     assert_matches_sql(history.drop("committed_at"), tables_sql.COMMITS_WITHOUT_TIMES, data_dir)
