@@ -96,7 +96,9 @@ def unwrap(rows: DataFrame, outputs: Mapping[str, Column | str] | None = None) -
     """
     outputs, own_names = outputs or {}, rows.schema["row"].dataType.names
     names = [*own_names, *outputs]
-    flat = rows.select("row.*", *map(as_column, outputs.values())).toDF(*map(str, range(len(names))))
+    # In one select with the caller's columns, a name inside a lambda function could resolve to one of those.
+    computed = rows.select("row", F.struct(*map(as_column, outputs.values())).alias("new"))
+    flat = computed.select("row.*", "new.*").toDF(*map(str, range(len(names))))
     new_places = {name.lower(): place for place, name in enumerate(outputs, len(own_names))}
     places = [new_places.pop(name.lower(), place) for place, name in enumerate(own_names)]
     return flat.select(*(F.col(str(place)).alias(names[place]) for place in [*places, *new_places.values()]))
