@@ -183,7 +183,7 @@ def test_restored_files_give_back_their_archive(spark, awkward_dir, tmp_path, li
     archive = read_dataset(spark, awkward_dir, "product_files")
     restore_files(archive, str(tmp_path / "a b%41"), lines_per_piece)
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        assert bag(number_lines(read_lines(spark, str(tmp_path / "a b%41")))) == bag(archive)
+        assert bag(number_lines(read_lines(spark, str(tmp_path / "a b%41")))) == bag(as_read(archive))
 
 
 def test_a_file_in_pieces_imports_as_one_file(spark, awkward_dir, tmp_path):
