@@ -91,6 +91,12 @@ def test_who_bought_nearly_everything_is_offered_all_the_rest(spark, monkeypatch
     assert bag(offers.groupBy("customer_id").count()) == bag([("most", 2), ("few", 10)])
 
 
+def test_the_length_of_the_short_list_changes_no_recommendation(spark, sample_dir, monkeypatch):
+    usual = bag(queries.product_recommendations(spark, sample_dir))
+    monkeypatch.setattr("tillhouse.models.recommendations.SHORT_LIST_FACTOR", 1)
+    assert bag(queries.product_recommendations(spark, sample_dir)) == usual
+
+
 def test_segments_are_tight_clusters(spark, data_dir):
     habits = """
         SELECT customer_id, count(*), avg(coalesce(len(basket), 0)), (SELECT max(d) FROM receipts) - max(d)

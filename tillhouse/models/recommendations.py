@@ -2,7 +2,8 @@
 
 A product's score is its boost from the customer's purchases plus a part for its popularity. The top
 places by that score are exact although not every product is scored for every customer: without a
-boost, only the most popular can win, and a customer who bought n products needs at most n + places.
+boost, only the most popular unbought products can win. For most customers a short list of best sellers
+holds enough of those. Only who uses it up goes further, to at most n + places ranks for n bought products.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from tillhouse.storage import materialize, materialize_counting
 MIN_BASKETS = 5
 MIN_CONFIDENCE = 0.05
 POPULARITY_WEIGHT = 0.5
+# The short list of best sellers is this many times as long as a customer's recommendations.
+SHORT_LIST_FACTOR = 10
 
 
 def _rules(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -51,9 +54,28 @@ def _boosted_offers(bought: DataFrame, buyers: DataFrame, rules: DataFrame, popu
     )
 
 
+def _buyers(bought: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
+    """Each customer's totals and ``open_ranks``: the first ``places`` on the short list that they have not bought."""
+    length = SHORT_LIST_FACTOR * places
+    short_list = popularity.where(F.col("rank") <= length).select("product_id", "rank")
+    unbought = F.array_except(F.sequence(F.lit(1), F.lit(length).cast("long")), F.collect_list("rank"))
+    return (
+        bought.join(F.broadcast(short_list), "product_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("distinct_products"),
+            F.sum("times").alias("all_times"),
+            F.slice(unbought, 1, places).alias("open_ranks"),
+        )
+    )
+
+
 def _popular_offers(buyers: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
     """Enough of the best sellers for each customer that ``places`` of them are unbought."""
-    ranks = numbered_copies(buyers, F.col("distinct_products") + places, "rank")
+    is_served = F.size("open_ranks") == places
+    ranks = buyers.where(is_served).withColumn("rank", F.explode("open_ranks")).select("customer_id", "rank")
+    further = numbered_copies(buyers.where(~is_served), F.col("distinct_products") + places, "rank")
+    ranks = ranks.union(further.select(ranks.columns))
     offers = join_lookup(ranks, popularity, ["rank"], "inner", hot=heaviest_hashes(popularity, ["rank"], "baskets"))
     return offers.select("customer_id", "product_id", "share")
 
@@ -64,12 +86,9 @@ def recommend_products(receipts: DataFrame, cutoff: date, places: int = 10) -> D
     baskets, basket_total = materialize_counting(product_sets(known, "customer_id"), "baskets")
     purchases = baskets.select("customer_id", F.explode("products").alias("product_id"))
     bought = materialize(purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")), "bought")
-    buyers = materialize(
-        bought.groupBy("customer_id").agg(F.count("*").alias("distinct_products"), F.sum("times").alias("all_times")),
-        "buyers",
-    )
     sales = bought.groupBy("product_id").agg(F.sum("times").alias("baskets"))
     popularity = with_rank(sales, F.desc("baskets"), "product_id").withColumn("share", F.col("baskets") / basket_total)
+    buyers = materialize(_buyers(bought, popularity, places), "buyers")
     rules = materialize(_rules(baskets, popularity), "rules")
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
