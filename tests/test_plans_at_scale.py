@@ -12,6 +12,7 @@ from tillhouse.operators.clean import clean_transactions
 from tillhouse.operators.lookup import hot_hashes, join_lookup
 from tillhouse.operators.merge import compare_keys, insert_only
 from tillhouse.operators.ranking import with_rank
+from tillhouse.plans.queries import REVENUE_BY_SCORE_AND_CATEGORY
 from tillhouse.reports import duckdb_sql as reports_sql
 from tillhouse.reports import queries as reports
 from tillhouse.reports import sales
@@ -111,6 +112,18 @@ def test_salted_joins_give_the_same_results(spark, awkward_dir, query, statement
         assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
 
 
+@pytest.mark.usefixtures("without_adaptive_execution")
+def test_revenue_by_score_salts_a_walk_in_card_and_counts_it_once(spark, skewed, hot_key):
+    items = skewed.selectExpr("key AS customer_id", "string(monotonically_increasing_id()) AS product_id", "2 AS price")
+    items.createOrReplaceTempView("transactions")
+    skewed.selectExpr("key AS customer_id", "7 AS loyalty_score").createOrReplaceTempView("customers")
+    items.selectExpr("product_id", "'food' AS product_category").createOrReplaceTempView("products")
+    revenue, anonymous = spark.sql(REVENUE_BY_SCORE_AND_CATEGORY), 0 if hot_key else 10_000
+    assert len(re.findall(r"Exchange hashpartitioning\(customer_id#\d+, salt#", final_plan(revenue))) == 2
+    wanted = [(score, "food", count, 2 * count) for score, count in ((7, 30_000 - anonymous), (None, anonymous))]
+    assert bag(revenue) == bag(row for row in wanted if row[2])
+
+
 @pytest.mark.usefixtures("without_adaptive_execution")
 def test_purchase_counts_split_a_walk_in_card(as_if_large, sample_dir):
     _, customers, products = read_feeds(as_if_large, sample_dir)

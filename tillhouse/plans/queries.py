@@ -48,21 +48,30 @@ NEWEST_ITEMS = """
     LIMIT 20
 """
 
-# Items are added up before each join, so a walk-in card has at most one row per product. Null ids are
-# kept out of the lookups, so <=> means = here; it lets adaptive execution split what remains of that card.
+# Items are added up before each join, so a walk-in card has at most one row per product. The rows of the 200
+# busiest ids, null included, are then dealt over 64 salts by product, and their scores are copied to each salt.
 REVENUE_BY_SCORE_AND_CATEGORY = """
-    WITH scores AS (
+    WITH busiest AS (
+        SELECT customer_id AS busy_id, 64 AS salts
+        FROM transactions GROUP BY customer_id ORDER BY count(*) DESC, customer_id LIMIT 200
+    ), scores AS (
         SELECT customer_id, max(loyalty_score) AS loyalty_score
         FROM customers WHERE customer_id IS NOT NULL GROUP BY customer_id
+    ), salted_scores AS (
+        SELECT /*+ BROADCAST(busiest) */ scores.*, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
+        FROM scores LEFT JOIN busiest ON customer_id <=> busy_id
     ), categories AS (
         SELECT product_id, min(product_category) AS product_category
         FROM products GROUP BY product_id
     ), by_customer AS (
         SELECT customer_id, product_id, count(*) AS item_count, sum(price) AS revenue
         FROM transactions GROUP BY customer_id, product_id
+    ), salted_totals AS (
+        SELECT /*+ BROADCAST(busiest) */ by_customer.*, pmod(hash(product_id), coalesce(salts, 1)) AS salt
+        FROM by_customer LEFT JOIN busiest ON customer_id <=> busy_id
     ), by_score AS (
         SELECT loyalty_score, product_id, sum(item_count) AS item_count, sum(revenue) AS revenue
-        FROM by_customer LEFT JOIN scores ON by_customer.customer_id <=> scores.customer_id
+        FROM salted_totals LEFT JOIN salted_scores USING (customer_id, salt)
         GROUP BY loyalty_score, product_id
     )
     SELECT loyalty_score, product_category, sum(item_count) AS item_count, coalesce(sum(revenue), 0) AS revenue
