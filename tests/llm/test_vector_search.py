@@ -12,6 +12,7 @@ from tests.llm.support import table_rows, with_clashing_columns
 from tests.support import assert_matches_sql, bag, final_plan
 from tillhouse.llm import duckdb_sql, vectors
 from tillhouse.llm.exact_search import top_inner_products
+from tillhouse.llm.frames import workspace
 from tillhouse.llm.graph_search import build_index, nearest_neighbours
 from tillhouse.llm.queries import approximate_neighbours, exact_top_k
 from tillhouse.llm.small_world import NO_NODE, SmallWorld
@@ -49,10 +50,38 @@ def test_the_exact_query_equals_its_sql(spark, sample_dir):
     result = exact_top_k(spark, sample_dir)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert_matches_sql(result, duckdb_sql.HIGHEST_INNER_PRODUCTS, sample_dir)
-    assert "Broadcast" not in final_plan(result) and "Cartesian" not in final_plan(result)
 
 
-def test_integer_scores_are_exact_across_tiles_ties_and_merge_levels(spark, monkeypatch):
+def test_each_query_is_in_one_pass_and_no_pass_exceeds_its_bytes(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PASS_BYTES", 12_000)
+    table = frame(spark, [(number, [1.0] * (2 + 20 * (number % 2))) for number in range(200)])
+    with workspace(spark, "passes") as work:
+        passes = vectors.query_passes(work, vectors.usable_vectors(table, "vec_id", "embedding"), 20, 1)
+        passes = [blocks.collect() for blocks in passes]
+    assert len(passes) > 2
+    assert all(sum(len(block.queries + block.query_ids) for block in blocks) <= 12_000 for blocks in passes)
+    asked = np.frombuffer(b"".join(block.query_ids for blocks in passes for block in blocks), np.int64)
+    assert sorted(asked) == list(range(200))
+
+
+def test_shards_are_not_shuffled_and_a_task_gives_one_list_per_query(spark):
+    def every_row(tile):
+        asked, ids = np.meshgrid(np.frombuffer(tile["query_ids"], np.int64), np.frombuffer(tile["ids"], np.int64))
+        yield asked.ravel(), -ids.ravel(), ids.ravel()
+
+    table = frame(spark, [(number, [1.0]) for number in range(50)]).coalesce(1)
+    rows = vectors.usable_vectors(table, "vec_id", "embedding")
+    with workspace(spark, "passes") as work:
+        [blocks] = vectors.query_passes(work, rows, 20, 2)
+        lists = vectors.search_pass(blocks, vectors.pack_matrices(rows, 7), every_row, 2, "long")
+        plan = final_plan(lists)
+        assert "ShuffleQueryStage" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan
+        assert bag(lists.select("query_id", "hits.id")) == bag((number, [49, 48]) for number in range(50))
+
+
+@pytest.mark.parametrize("pass_bytes", [1, vectors.PASS_BYTES], ids=["a pass per block", "one pass"])
+def test_integer_scores_are_exact_across_tiles_ties_and_merge_levels(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(vectors, "PASS_BYTES", pass_bytes)
     monkeypatch.setattr(vectors, "MERGE_FAN_IN", 3)
     rows = [*tied_rows(), (80, [0.0, 0.0]), (81, [1e7 + 0.004, 3.0]), (82, [1e7, -1.0]), (83, [-1e300, 1e30])]
     rows += [(84, []), (85, [])]
@@ -93,7 +122,9 @@ def test_recall_of_one_graph(spread):
     assert sum(len({*one} & {*other}) for one, other in zip(found, wanted)) >= 950
 
 
-def test_graph_search_over_odd_rows_in_many_shards(spark):
+@pytest.mark.parametrize("pass_bytes", [1, vectors.PASS_BYTES], ids=["a pass per block", "one pass"])
+def test_graph_search_over_odd_rows_in_many_shards(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(vectors, "PASS_BYTES", pass_bytes)
     table = frame(spark, [*tied_rows(), *UNUSABLE, (80, [0.0, -0.0]), (81, [])])
     index = build_index(table, shard_rows=20)
     assert sum(len(row.ids) // 8 for row in index.collect()) == len(tied_rows())
@@ -101,8 +132,8 @@ def test_graph_search_over_odd_rows_in_many_shards(spark):
     assert bag(found) == bag(all_pairs(tied_rows(), tied_rows(), 5, distance))
 
 
-def test_empty_tables(spark):
+def test_empty_tables_and_a_query_without_candidates(spark):
     empty, one = frame(spark, []), frame(spark, [(1, [1.0])])
-    for queries, corpus in ((empty, one), (one, empty)):
+    for queries, corpus in ((empty, one), (one, empty), (one, one)):
         assert top_inner_products(queries, corpus, 3).collect() == []
         assert nearest_neighbours(queries, build_index(corpus), 3).collect() == []

@@ -1,4 +1,7 @@
-"""Exact top-k search by inner product: tiled matrix products, partial selection per tile, and a merge tree."""
+"""Exact top-k search by inner product: tiled matrix products, partial selection per tile, and a merge tree.
+
+The result does not depend on which rows share a shard, so the corpus is packed as it is read and never shuffled.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.frames import workspace
 from tillhouse.llm.vectors import (
     Hits,
     best_over_tiles,
-    lane_count,
+    matrix_files,
     pack_matrices,
-    query_blocks,
-    tiles,
+    query_passes,
     unpack,
     usable_vectors,
 )
@@ -83,8 +86,8 @@ def top_inner_products(
     ``k``. Repeated corpus rows are separate candidates, while queries that share an id are one query, the least
     of their vectors. Other columns are ignored. Lower ``shard_rows`` and ``block_rows`` for very long vectors.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
+    if min(k, shard_rows, block_rows) < 1:
+        raise ValueError("k, shard_rows and block_rows must be positive")
 
     def search(tile: dict) -> Iterator[Hits]:
         (ids, shard), (query_ids, block) = unpack(tile), unpack(tile, "query_ids", "queries")
@@ -95,10 +98,11 @@ def top_inner_products(
             asked, strip = query_ids[start : start + step], block[start : start + step]
             scores = np.nan_to_num(strip @ shard.T) if scale is None else _integer_products(strip, shard, large_rows)
             query, row = np.nonzero(_select_best(scores, asked[:, None] == ids, k))
-            yield asked, np.bincount(query, minlength=len(asked)), -scores[query, row], ids[row]
+            yield asked[query], -scores[query, row], ids[row]
 
-    lanes = lane_count(corpus, shard_rows)
-    shards = pack_matrices(usable_vectors(corpus, id_column, vector_column), lanes, shard_rows)
-    paired = tiles(*query_blocks(usable_vectors(queries, id_column, vector_column), block_rows), shards, lanes)
-    best = best_over_tiles(paired, search, lanes, k, "double" if scale is None else "long")
+    with workspace(corpus.sparkSession, "search") as work:
+        with matrix_files(corpus.sparkSession):
+            shards = work.table(pack_matrices(usable_vectors(corpus, id_column, vector_column), shard_rows))
+        passes = query_passes(work, usable_vectors(queries, id_column, vector_column), block_rows, k)
+        best = best_over_tiles(passes, shards, search, k, "double" if scale is None else "long")
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), (-F.col("cost")).alias("score"))

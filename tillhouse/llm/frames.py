@@ -7,7 +7,7 @@ way back the caller's columns travel in one struct, ``row``, where no name can c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import column
 from tillhouse.operators.lookup import join_lookup
 from tillhouse.session import session_setting
-from tillhouse.storage import scratch_folder, temporary_folder, write_and_read
+from tillhouse.storage import escape_glob, scratch_folder, temporary_folder, write_and_read
 
 DOC_KEY = ["doc_id", "doc_digest"]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -53,6 +53,13 @@ def lasting_table(rows: DataFrame, label: str) -> DataFrame:
     return Workspace(scratch_folder(rows.sparkSession, label)).table(rows)
 
 
+def lasting_union(spark: SparkSession, parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """One ``lasting_table`` of one or more ``parts`` with the same columns, computed one after the other."""
+    folder = scratch_folder(spark, label)
+    (schema,) = {part.schema for part in map(Workspace(folder).table, parts)}
+    return spark.read.schema(schema).parquet(escape_glob(folder), recursiveFileLookup=True)
+
+
 def as_column(value: Column | str) -> Column:
     return column(value) if isinstance(value, str) else value
 

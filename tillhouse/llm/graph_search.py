@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import places_in_runs
-from tillhouse.llm.frames import lasting_table
+from tillhouse.llm.frames import lasting_table, workspace
 from tillhouse.llm.small_world import BATCH, NO_NODE, SmallWorld
 from tillhouse.llm.vectors import (
     Hits,
     best_over_tiles,
-    lane_count,
-    pack_matrices,
-    query_blocks,
-    tiles,
+    deal_matrices,
+    matrix_files,
+    query_passes,
     unpack,
     usable_vectors,
 )
@@ -36,7 +35,8 @@ INDEX_SCHEMA = (
 
 
 def _searchable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    return usable_vectors(rows, id_column, vector_column).where(F.exists("vector", lambda value: value != 0))
+    is_not_zero = (F.array_max("vector") > 0) | (F.array_min("vector") < 0)
+    return usable_vectors(rows, id_column, vector_column).where(is_not_zero)
 
 
 def _index_row(shard: pa.RecordBatch, links: int, beam: int) -> pa.RecordBatch:
@@ -74,16 +74,17 @@ def build_index(
     component. Repeated rows are all indexed, and other columns are ignored. The index depends only on the
     rows, not on how they are partitioned.
     """
-    if links < 2 or beam < 1:
-        raise ValueError("a graph needs at least two links per node and a beam of one")
+    if links < 2 or min(beam, shard_rows) < 1:
+        raise ValueError("a graph needs at least two links per node, a beam of one and a row per shard")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for position in range(len(batch)):
                 yield _index_row(batch[position : position + 1], links, beam)
 
-    shards = pack_matrices(_searchable(corpus, id_column, vector_column), lane_count(corpus, shard_rows), shard_rows)
-    return lasting_table(shards.mapInArrow(build, INDEX_SCHEMA), "graph-index")
+    shards = deal_matrices(_searchable(corpus, id_column, vector_column), corpus.count(), shard_rows)
+    with matrix_files(corpus.sparkSession):
+        return lasting_table(shards.mapInArrow(build, INDEX_SCHEMA), "graph-index")
 
 
 def _search_tile(tile: dict, k: int, beam: int) -> Iterator[Hits]:
@@ -102,12 +103,9 @@ def _search_tile(tile: dict, k: int, beam: int) -> Iterator[Hits]:
         own_rows = np.searchsorted(sorted_ids, asked, "right") - np.searchsorted(sorted_ids, asked)
         taken = np.minimum(node_sizes[node], k + own_rows[query])
         hits = ids[np.repeat(node_starts[node], taken) + places_in_runs(taken)]
-        query, distances = np.repeat(query, taken), np.repeat(distances, taken)
-        order = np.lexsort((hits, distances, query))
-        order = order[hits[order] != asked[query[order]]]
-        counts = np.bincount(query[order], minlength=len(asked))
-        best = order[places_in_runs(counts) < k]
-        yield asked, np.minimum(counts, k), distances[best], hits[best]
+        askers, distances = np.repeat(asked[query], taken), np.repeat(distances, taken)
+        is_other = hits != askers
+        yield askers[is_other], distances[is_other], hits[is_other]
 
 
 def nearest_neighbours(
@@ -127,9 +125,9 @@ def nearest_neighbours(
     id are one query, the least of their vectors. A query meets only vectors of its own length and never a row
     with its own id; it gets all candidates if there are fewer than ``k``.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    lanes = (index.agg(F.max("lane")).first()[0] or 0) + 1
-    paired = tiles(*query_blocks(_searchable(queries, id_column, vector_column), block_rows), index, lanes)
-    best = best_over_tiles(paired, lambda tile: _search_tile(tile, k, max(beam, 2 * k)), lanes, k, "double")
+    if min(k, block_rows) < 1:
+        raise ValueError("k and block_rows must be positive")
+    with workspace(index.sparkSession, "search") as work:
+        passes = query_passes(work, _searchable(queries, id_column, vector_column), block_rows, k)
+        best = best_over_tiles(passes, index, lambda tile: _search_tile(tile, k, max(beam, 2 * k)), k, "double")
     return best.toDF("query_id", "rank", "vec_id", "score")

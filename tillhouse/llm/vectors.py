@@ -1,27 +1,35 @@
 """What both vector searches share: packing rows into matrices, pairing the matrices, and merging top lists.
 
-Nothing is broadcast, since queries and corpus may both be large. A tile is one block of queries beside one
-shard of the corpus, so a task's memory follows the block and shard sizes and not the tables.
+A tile is one block of queries beside one shard of the corpus. The shards are stored once and stay where they are.
+The queries come to them in passes, each a broadcast of measured size, so neither memory nor shuffle files grow
+with the number of queries. A task merges the lists of all its tiles before any of them is shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import column
-from tillhouse.llm.arrays import list_array, run_starts
+from tillhouse.llm.arrays import list_array, places_in_runs, run_starts
+from tillhouse.llm.frames import Workspace, lasting_union
+from tillhouse.session import session_setting
 
 # How many top lists of one query meet in one step of the merge tree.
 MERGE_FAN_IN = 32
+# What the queries of one pass may take together with their top lists. A larger block has a pass to itself.
+PASS_BYTES = 32 << 20
+_MATRICES_PER_FILE = 4
 
-# For one tile: the query ids, how many hits each has, and the costs and ids of those hits. A low cost is good.
-Hits = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# The query id, the cost and the corpus id of each hit. A low cost is good.
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+TileSearch = Callable[[dict], Iterator[Hits]]
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -29,13 +37,9 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     vectors = rows.select(
         column(id_column).cast("long").alias("id"), column(vector_column).cast("array<double>").alias("vector")
     )
-    return vectors.where(F.col("id").isNotNull() & F.forall("vector", lambda value: F.abs(value) < math.inf))
-
-
-def lane_count(rows: DataFrame, rows_per_matrix: int) -> int:
-    if rows_per_matrix < 1:
-        raise ValueError("blocks and shards must hold at least one row")
-    return max(1, math.ceil(rows.count() / rows_per_matrix))
+    # A null component makes these tests null, which drops the row as well.
+    has_nan, has_high, has_low = (F.array_contains("vector", value) for value in (math.nan, math.inf, -math.inf))
+    return vectors.where(F.col("id").isNotNull() & ~(has_nan | has_high | has_low))
 
 
 def _matrix_row(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -45,73 +49,111 @@ def _matrix_row(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"lane": first["lane"], "width": first["width"], "ids": [ids], "matrix": [matrix]})
 
 
-def pack_matrices(vectors: DataFrame, lanes: int, rows_per_matrix: int) -> DataFrame:
-    """Deal ``vectors`` into ``lanes`` by id, as one row per matrix: ``lane``, ``width``, ``ids`` and ``matrix``.
+def pack_matrices(vectors: DataFrame, most_rows: int) -> DataFrame:
+    """Pack ``vectors`` where they lie, as one row per matrix: ``lane``, ``width``, ``ids`` and ``matrix``.
 
-    A matrix is sorted by id. A lane that repeated ids make twice as long as planned holds several.
+    The lane is the partition that the vectors were in. A matrix has vectors of one width, sorted by id.
     """
-    most = 2 * rows_per_matrix
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held, current = [], 0, None
-        for batch in batches:
-            starts = run_starts(batch["lane"].to_numpy(), batch["width"].to_numpy()).tolist()
+        for batch in filter(len, batches):
+            starts = run_starts(batch["width"].to_numpy()).tolist()
             for start, end in zip(starts, [*starts[1:], len(batch)]):
-                kind = batch["lane"][start], batch["width"][start]
+                width = batch["width"][start]
                 while start < end:
-                    if parts and (kind != current or held == most):
+                    if parts and (width != current or held == most_rows):
                         yield _matrix_row(parts)
                         parts, held = [], 0
-                    parts.append(batch[start : min(end, start + most - held)])
-                    current, held, start = kind, held + len(parts[-1]), start + len(parts[-1])
+                    parts.append(batch[start : min(end, start + most_rows - held)])
+                    current, held, start = width, held + len(parts[-1]), start + len(parts[-1])
         if parts:
             yield _matrix_row(parts)
 
     return (
-        vectors.withColumns({"lane": F.pmod(F.xxhash64("id"), F.lit(lanes)).cast("int"), "width": F.size("vector")})
-        .repartitionById(lanes, "lane")
-        .sortWithinPartitions("lane", "width", "id", "vector")
+        vectors.withColumns({"lane": F.spark_partition_id(), "width": F.size("vector")})
+        .sortWithinPartitions("width", "id", "vector")
         .mapInArrow(pack, "lane int, width int, ids binary, matrix binary")
     )
 
 
+def deal_matrices(vectors: DataFrame, count: int, rows_per_matrix: int) -> DataFrame:
+    """Deal about ``count`` vectors into lanes by id, whatever their partitioning, and pack each lane.
+
+    A lane that repeated ids make twice as long as planned holds several matrices.
+    """
+    lanes = max(1, math.ceil(count / rows_per_matrix))
+    dealt = vectors.repartitionById(lanes, F.pmod(F.xxhash64("id"), F.lit(lanes)).cast("int"))
+    return pack_matrices(dealt, 2 * rows_per_matrix)
+
+
+def matrix_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write few rows per file inside the block. Parquet would hold a hundred matrices before it checks their size."""
+    return session_setting(spark, "spark.sql.files.maxRecordsPerFile", str(_MATRICES_PER_FILE))
+
+
 def unpack(tile: dict, ids: str = "ids", matrix: str = "matrix") -> tuple[np.ndarray, np.ndarray]:
     numbers = np.frombuffer(tile[ids], np.int64)
     return numbers, np.frombuffer(tile[matrix]).reshape(-1 if tile["width"] else len(numbers), tile["width"])
 
 
-def query_blocks(queries: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """The packed queries and their number of lanes. Of rows that share an id, the least vector is the query."""
-    lanes = lane_count(queries, block_rows)
-    blocks = pack_matrices(queries.groupBy("id").agg(F.min("vector").alias("vector")), lanes, block_rows)
-    return blocks.toDF("block", "width", "query_ids", "queries"), lanes
+def query_passes(work: Workspace, queries: DataFrame, block_rows: int, k: int) -> Iterator[DataFrame]:
+    """Blocks of queries, in parts of at most ``PASS_BYTES``. Of rows that share an id, the least vector counts."""
+    distinct = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    blocks = deal_matrices(distinct, queries.count(), block_rows).toDF("block", "width", "query_ids", "queries")
+    # A hit is three numbers, each as long as an id.
+    size = F.octet_length("query_ids").cast("long") * (1 + 3 * k) + F.octet_length("queries")
+    blocks = work.table(blocks.withColumn("bytes", size))
+    sizes = blocks.groupBy("block").agg(F.sum("bytes").alias("bytes"))
+    last, largest = sizes.agg(F.max("block"), F.max("bytes")).first()
+    step = max(1, PASS_BYTES // (largest or PASS_BYTES))
+    for first in range(0, (last or 0) + 1, step):
+        yield blocks.where(F.col("block").between(first, first + step - 1)).drop("bytes")
 
 
-def tiles(blocks: DataFrame, block_lanes: int, shards: DataFrame, shard_lanes: int) -> DataFrame:
-    """Every block of queries beside every shard of the same width."""
-    shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_lanes - 1))))
-    blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(shard_lanes - 1))))
-    return shards.join(blocks.hint("merge"), ["lane", "block", "width"])
+def _best_hits(found: list[Hits], k: int) -> Hits:
+    """The ``k`` best hits of each query, ordered by query, cost and id."""
+    query_ids, costs, ids = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, costs, query_ids))
+    best = order[places_in_runs(np.diff(run_starts(query_ids[order]), append=len(order))) < k]
+    return query_ids[best], costs[best], ids[best]
 
 
-def best_over_tiles(
-    paired: DataFrame, search: Callable[[dict], Iterator[Hits]], lanes: int, k: int, cost_type: str
-) -> DataFrame:
-    """Search every tile and merge the lists of each query in a tree: ``query_id``, ``rank``, ``id`` and ``cost``."""
+def search_pass(blocks: DataFrame, shards: DataFrame, search: TileSearch, k: int, cost_type: str) -> DataFrame:
+    """Search each shard for the ``blocks`` of its width: one list of ``hits`` per ``query_id`` and ``task``."""
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, list[Hits]] = {}
         for batch in batches:
             for position in range(len(batch)):
                 [tile] = batch[position : position + 1].to_pylist()
-                for query_ids, counts, costs, ids in search(tile):
-                    hits = list_array(pa.StructArray.from_arrays([costs, ids], ["cost", "id"]), counts)
-                    lane = np.full(len(query_ids), tile["lane"], np.int32)
-                    yield pa.record_batch({"query_id": query_ids, "lane": lane, "hits": hits})
+                best[tile["block"]] = [_best_hits([*best.get(tile["block"], []), *search(tile)], k)]
+        for [(query_ids, costs, ids)] in best.values():
+            starts, hits = run_starts(query_ids), pa.StructArray.from_arrays([costs, ids], ["cost", "id"])
+            lists = list_array(hits, np.diff(starts, append=len(ids)))
+            yield pa.record_batch({"query_id": query_ids[starts], "hits": lists})
+
+    tiles = shards.join(F.broadcast(blocks), "width")
+    lists = tiles.mapInArrow(search_tiles, f"query_id long, hits array<struct<cost:{cost_type},id:long>>")
+    return lists.withColumn("task", F.spark_partition_id())
+
 
-    lists = paired.mapInArrow(search_tiles, f"query_id long, lane int, hits array<struct<cost:{cost_type},id:long>>")
+def _merged_in_tree(lists: DataFrame, tasks: int, k: int) -> DataFrame:
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
-    while lanes > MERGE_FAN_IN:
-        lanes = math.ceil(lanes / MERGE_FAN_IN)
-        lists = lists.groupBy("query_id", (F.col("lane") % lanes).alias("lane")).agg(merged)
+    while tasks > MERGE_FAN_IN:
+        tasks = math.ceil(tasks / MERGE_FAN_IN)
+        lists = lists.groupBy("query_id", (F.col("task") % tasks).alias("task")).agg(merged)
     ranked = lists.groupBy("query_id").agg(merged).select("query_id", F.posexplode("hits").alias("place", "hit"))
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.id", "hit.cost")
+
+
+def best_over_tiles(
+    passes: Iterator[DataFrame], shards: DataFrame, search: TileSearch, k: int, cost_type: str
+) -> DataFrame:
+    """Search the stored ``shards`` pass by pass: ``query_id``, ``rank``, ``id`` and ``cost``.
+
+    Each pass is written before the next starts, so a lost executor never costs more than the running one.
+    """
+    tasks = (shards.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0] or 0) + 1
+    parts = (_merged_in_tree(search_pass(blocks, shards, search, k, cost_type), tasks, k) for blocks in passes)
+    return lasting_union(shards.sparkSession, parts, "neighbours")
