@@ -56,7 +56,7 @@ def test_each_query_is_in_one_pass_and_no_pass_exceeds_its_bytes(spark, monkeypa
     monkeypatch.setattr(vectors, "PASS_BYTES", 12_000)
     table = frame(spark, [(number, [1.0] * (2 + 20 * (number % 2))) for number in range(200)])
     with workspace(spark, "passes") as work:
-        passes = vectors.query_passes(work, vectors.usable_vectors(table, "vec_id", "embedding"), 20, 1)
+        passes = vectors.query_passes(work, vectors.named_vectors(table, "vec_id", "embedding"), 20, 1)
         passes = [blocks.collect() for blocks in passes]
     assert len(passes) > 2
     assert all(sum(len(block.queries + block.query_ids) for block in blocks) <= 12_000 for blocks in passes)
@@ -70,7 +70,7 @@ def test_shards_are_not_shuffled_and_a_task_gives_one_list_per_query(spark):
         yield asked.ravel(), -ids.ravel(), ids.ravel()
 
     table = frame(spark, [(number, [1.0]) for number in range(50)]).coalesce(1)
-    rows = vectors.usable_vectors(table, "vec_id", "embedding")
+    rows = vectors.named_vectors(table, "vec_id", "embedding")
     with workspace(spark, "passes") as work:
         [blocks] = vectors.query_passes(work, rows, 20, 2)
         lists = vectors.search_pass(blocks, vectors.pack_matrices(rows, 7), every_row, 2, "long")
@@ -134,6 +134,6 @@ def test_graph_search_over_odd_rows_in_many_shards(spark, monkeypatch, pass_byte
 
 def test_empty_tables_and_a_query_without_candidates(spark):
     empty, one = frame(spark, []), frame(spark, [(1, [1.0])])
-    for queries, corpus in ((empty, one), (one, empty), (one, one)):
+    for queries, corpus in ((empty, one), (one, empty), (one, one), (one, frame(spark, UNUSABLE))):
         assert top_inner_products(queries, corpus, 3).collect() == []
         assert nearest_neighbours(queries, build_index(corpus), 3).collect() == []

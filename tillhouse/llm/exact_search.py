@@ -17,10 +17,10 @@ from tillhouse.llm.vectors import (
     Hits,
     best_over_tiles,
     matrix_files,
+    named_vectors,
     pack_matrices,
     query_passes,
     unpack,
-    usable_vectors,
 )
 
 _SCORES_AT_ONCE = 1 << 21
@@ -102,7 +102,7 @@ def top_inner_products(
 
     with workspace(corpus.sparkSession, "search") as work:
         with matrix_files(corpus.sparkSession):
-            shards = work.table(pack_matrices(usable_vectors(corpus, id_column, vector_column), shard_rows))
-        passes = query_passes(work, usable_vectors(queries, id_column, vector_column), block_rows, k)
+            shards = work.table(pack_matrices(named_vectors(corpus, id_column, vector_column), shard_rows))
+        passes = query_passes(work, named_vectors(queries, id_column, vector_column), block_rows, k)
         best = best_over_tiles(passes, shards, search, k, "double" if scale is None else "long")
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), (-F.col("cost")).alias("score"))

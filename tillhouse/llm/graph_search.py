@@ -21,9 +21,9 @@ from tillhouse.llm.vectors import (
     best_over_tiles,
     deal_matrices,
     matrix_files,
+    named_vectors,
     query_passes,
     unpack,
-    usable_vectors,
 )
 
 # ``matrix`` has a row per node, ``node_sizes`` says how many of ``ids`` each node stands for, and
@@ -34,13 +34,7 @@ INDEX_SCHEMA = (
 )
 
 
-def _searchable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    is_not_zero = (F.array_max("vector") > 0) | (F.array_min("vector") < 0)
-    return usable_vectors(rows, id_column, vector_column).where(is_not_zero)
-
-
-def _index_row(shard: pa.RecordBatch, links: int, beam: int) -> pa.RecordBatch:
-    ids, matrix = unpack(shard.to_pylist()[0])
+def _index_row(shard: pa.RecordBatch, ids: np.ndarray, matrix: np.ndarray, links: int, beam: int) -> pa.RecordBatch:
     distinct, position = np.unique(matrix, axis=0, return_inverse=True)
     numbers = np.random.default_rng(0).permutation(len(distinct))
     nodes = numbers[position.ravel()]
@@ -80,9 +74,12 @@ def build_index(
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for position in range(len(batch)):
-                yield _index_row(batch[position : position + 1], links, beam)
+                shard = batch[position : position + 1]
+                ids, matrix = unpack(shard.to_pylist()[0])
+                if (is_not_zero := matrix.any(axis=1)).any():
+                    yield _index_row(shard, ids[is_not_zero], matrix[is_not_zero], links, beam)
 
-    shards = deal_matrices(_searchable(corpus, id_column, vector_column), corpus.count(), shard_rows)
+    shards = deal_matrices(named_vectors(corpus, id_column, vector_column), corpus.count(), shard_rows)
     with matrix_files(corpus.sparkSession):
         return lasting_table(shards.mapInArrow(build, INDEX_SCHEMA), "graph-index")
 
@@ -127,7 +124,8 @@ def nearest_neighbours(
     """
     if min(k, block_rows) < 1:
         raise ValueError("k and block_rows must be positive")
+    not_zero = named_vectors(queries, id_column, vector_column).where(F.exists("vector", lambda value: value != 0))
     with workspace(index.sparkSession, "search") as work:
-        passes = query_passes(work, _searchable(queries, id_column, vector_column), block_rows, k)
+        passes = query_passes(work, not_zero, block_rows, k)
         best = best_over_tiles(passes, index, lambda tile: _search_tile(tile, k, max(beam, 2 * k)), k, "double")
     return best.toDF("query_id", "rank", "vec_id", "score")

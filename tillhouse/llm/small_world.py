@@ -14,6 +14,8 @@ from tillhouse.llm.arrays import places_in_runs
 NO_NODE = -1
 BATCH = 256
 _FARTHEST = np.finfo(np.float64).max
+# Distances are taken in slices that stay in the processor's cache.
+_COMPONENTS_AT_ONCE = 15_000
 
 
 class SmallWorld:
@@ -59,6 +61,13 @@ class SmallWorld:
         offsets -= origins
         return np.minimum(np.einsum("...i,...i->...", offsets, offsets), _FARTHEST)
 
+    def _distances_from(self, queries: np.ndarray, askers: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        distances, step = np.empty(len(nodes)), 1 + _COMPONENTS_AT_ONCE // queries.shape[1]
+        for start in range(0, len(nodes), step):
+            part = slice(start, start + step)
+            distances[part] = self._squared_distances(queries.take(askers[part], axis=0), nodes[part])
+        return distances
+
     def _search_layer(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
         """Best-first search: expand each query's nearest unexpanded node until its beam holds none."""
         shape, active = (len(queries), beam), np.arange(len(queries))
@@ -66,21 +75,27 @@ class SmallWorld:
         found[:, 0], distances[:, 0], unexpanded[:, 0] = entries, self._squared_distances(queries, entries), True
         seen = np.zeros((len(queries), len(layer) + 1), bool)
         seen[active, entries] = seen[:, NO_NODE] = True
+        # In the flat array, NO_NODE falls on the spare last column of the row before.
+        seen = seen.ravel()
 
         while len(active):
             place = unexpanded[active].argmax(axis=1)
             unexpanded[active, place] = False
             met = layer[found[active, place]]
-            is_new = ~seen[active[:, None], met]
-            asker, node = active[np.nonzero(is_new)[0]], met[is_new]
-            seen[asker, node] = True
+            marks = active[:, None] * (len(layer) + 1) + met
+            new = np.flatnonzero(~seen[marks])
+            seen[marks.take(new)] = True
             met_distances = np.full(met.shape, np.inf)
-            met_distances[is_new] = self._squared_distances(queries.take(asker, axis=0), node)
-
-            nearest = np.argsort(np.hstack([distances[active], met_distances]), axis=1, kind="stable")[:, :beam]
-            nearest += np.arange(len(active))[:, None] * (beam + met.shape[1])
-            for held, added in ((distances, met_distances), (found, met), (unexpanded, is_new)):
-                held[active] = np.hstack([held[active], added]).take(nearest)
+            met_distances.put(new, self._distances_from(queries, active[new // met.shape[1]], met.take(new)))
+
+            enters = met_distances < distances[active, -1:]
+            met_distances[~enters] = np.inf
+            gains = enters.any(axis=1)
+            rows = active[gains]
+            nearest = np.argsort(np.hstack([distances[rows], met_distances[gains]]), axis=1, kind="stable")[:, :beam]
+            nearest = nearest + np.arange(len(rows))[:, None] * (beam + met.shape[1])
+            for held, added in ((distances, met_distances), (found, met), (unexpanded, enters)):
+                held[rows] = np.hstack([held[rows], added[gains]]).take(nearest)
             active = active[unexpanded[active].any(axis=1)]
         return found
 

@@ -32,27 +32,27 @@ Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 TileSearch = Callable[[dict], Iterator[Hits]]
 
 
-def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """``id`` and ``vector``, in doubles, of the rows that have an id and only finite components."""
-    vectors = rows.select(
-        column(id_column).cast("long").alias("id"), column(vector_column).cast("array<double>").alias("vector")
-    )
-    # A null component makes these tests null, which drops the row as well.
-    has_nan, has_high, has_low = (F.array_contains("vector", value) for value in (math.nan, math.inf, -math.inf))
-    return vectors.where(F.col("id").isNotNull() & ~(has_nan | has_high | has_low))
+def named_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """``id`` and ``vector`` of the rows that have both. Components keep their type until they are packed."""
+    vectors = rows.select(column(id_column).cast("long").alias("id"), column(vector_column).alias("vector"))
+    return vectors.where(F.col("id").isNotNull() & F.col("vector").isNotNull())
 
 
-def _matrix_row(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    ids = b"".join(part["id"].to_numpy().tobytes() for part in parts)
-    matrix = b"".join(part["vector"].flatten().to_numpy().tobytes() for part in parts)
-    first = parts[0][:1]
-    return pa.record_batch({"lane": first["lane"], "width": first["width"], "ids": [ids], "matrix": [matrix]})
+def _finite_matrix(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The vectors that have only finite components as one row, in doubles; nothing if there are none."""
+    rows = pa.concat_batches(parts)
+    components = rows["vector"].flatten().cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+    matrix = components.reshape(len(rows), rows["width"][0].as_py())
+    if (is_finite := np.isfinite(matrix).all(axis=1)).any():
+        packed = {"ids": [rows["id"].to_numpy()[is_finite].tobytes()], "matrix": [matrix[is_finite].tobytes()]}
+        yield pa.record_batch({"lane": rows["lane"][:1], "width": rows["width"][:1], **packed})
 
 
 def pack_matrices(vectors: DataFrame, most_rows: int) -> DataFrame:
     """Pack ``vectors`` where they lie, as one row per matrix: ``lane``, ``width``, ``ids`` and ``matrix``.
 
     The lane is the partition that the vectors were in. A matrix has vectors of one width, sorted by id.
+    Vectors with a null or non-finite component are left out.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,12 +63,12 @@ def pack_matrices(vectors: DataFrame, most_rows: int) -> DataFrame:
                 width = batch["width"][start]
                 while start < end:
                     if parts and (width != current or held == most_rows):
-                        yield _matrix_row(parts)
+                        yield from _finite_matrix(parts)
                         parts, held = [], 0
                     parts.append(batch[start : min(end, start + most_rows - held)])
                     current, held, start = width, held + len(parts[-1]), start + len(parts[-1])
         if parts:
-            yield _matrix_row(parts)
+            yield from _finite_matrix(parts)
 
     return (
         vectors.withColumns({"lane": F.spark_partition_id(), "width": F.size("vector")})
@@ -98,8 +98,9 @@ def unpack(tile: dict, ids: str = "ids", matrix: str = "matrix") -> tuple[np.nda
 
 
 def query_passes(work: Workspace, queries: DataFrame, block_rows: int, k: int) -> Iterator[DataFrame]:
-    """Blocks of queries, in parts of at most ``PASS_BYTES``. Of rows that share an id, the least vector counts."""
-    distinct = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    """Blocks of queries, in parts of at most ``PASS_BYTES``. Each id asks with its least finite vector."""
+    finite = queries.where(F.forall("vector", lambda value: F.abs(value.cast("double")) < math.inf))
+    distinct = finite.groupBy("id").agg(F.min("vector").alias("vector"))
     blocks = deal_matrices(distinct, queries.count(), block_rows).toDF("block", "width", "query_ids", "queries")
     # A hit is three numbers, each as long as an id.
     size = F.octet_length("query_ids").cast("long") * (1 + 3 * k) + F.octet_length("queries")
