@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.datasets import SCHEMAS
@@ -89,6 +90,17 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
             spark.conf.set(key, value)
 
 
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that fail on their first attempt after they have produced them."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run the DataFrame and return its physical plan as adaptive execution left it."""
     rows.collect()

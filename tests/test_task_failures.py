@@ -1,10 +1,9 @@
 """Writes in which every task dies once, after it has produced its rows, and is run again."""
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import bag, session_conf
+from tests.support import bag, dying_once, session_conf
 from tillhouse.sources.archive import as_read, restore_files
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.lines import number_lines, read_lines
@@ -12,15 +11,6 @@ from tillhouse.storage import materialize_counting
 from tillhouse.tables.versioned import VersionedTable
 
 
-def dying_once(rows):
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("executor lost")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 def test_a_copy_has_and_counts_each_row_once(spark):
     copy, count = materialize_counting(dying_once(spark.range(0, 30_000, numPartitions=2)), "numbers")
     assert count == copy.count() == copy.distinct().count() == 30_000
