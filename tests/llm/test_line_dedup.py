@@ -1,6 +1,7 @@
 """Line deduplication against a comparison of all pairs of lines. The texts and their typing errors are made up."""
 
 import random
+from functools import cache
 from itertools import combinations
 from unittest.mock import patch
 
@@ -19,9 +20,10 @@ from tests.llm.support import (
 )
 from tests.support import bag, session_conf
 from tillhouse.llm import edit_distance, line_links, pigeonhole
-from tillhouse.llm.arrays import mix64
-from tillhouse.llm.edit_distance import within_edits
+from tillhouse.llm.edit_distance import each_within_edits, within_edits
+from tillhouse.llm.frames import workspace
 from tillhouse.llm.line_dedup import normalised_lines, remove_repeated_lines
+from tillhouse.llm.link_groups import group_roots
 from tillhouse.llm.queries import line_dedup
 
 
@@ -35,24 +37,24 @@ def plain_distance(left, right):
     return above[-1]
 
 
-def plain_fingerprint(line):
-    padded = b" " + line + b" "
-    grams = {int.from_bytes(padded[start : start + 4], "little") for start in range(len(padded) - 3)}
-    bits = mix64(np.array([*grams], np.uint64))[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)
-    return sum(1 << bit for bit, votes in enumerate(bits.sum(axis=0)) if 2 * votes > len(grams))
+@cache
+def letter_counts(line):
+    return np.bincount([ord(character) % 128 for character in line], minlength=128)
 
 
 def are_linked(left, right):
-    if (left[0] ^ right[0]).bit_count() > 3:
+    """Edit similarity alone. An edit changes the length by one at most, and the letter counts by two."""
+    edits = max(len(left), len(right)) // 5
+    if abs(len(left) - len(right)) > edits or np.abs(letter_counts(left) - letter_counts(right)).sum() > 2 * edits:
         return False
-    return within_edits(left[1], right[1], max(len(left[1]), len(right[1])) // 5)
+    return within_edits(left, right, edits)
 
 
 def plain_dedup(rows):
     """The result for rows with distinct ids, and how many lines go although no equal one came before."""
     normal = {line: normalised_lines([line.encode()])[0] for _, text in rows for line in text.split("\n")}
     distinct = sorted(set(normal.values()) - {b""})
-    roots = dict(zip(distinct, components([(plain_fingerprint(one), one.decode()) for one in distinct], are_linked)))
+    roots = dict(zip(distinct, components([one.decode() for one in distinct], are_linked)))
     seen, result = set(), []
     for doc_id, text in sorted(rows):
         lines, kept = text.split("\n"), []
@@ -85,6 +87,14 @@ def test_edit_distances(left, right, shared, columns_at_once):
         assert within_edits(left, right, wanted) and not within_edits(left, right, wanted - 1)
 
 
+def test_many_edit_distances_at_once():
+    chance = random.Random(18)
+    lefts = ["".join(chance.choices("ab é語", k=chance.randrange(190))) for _ in range(300)]
+    rights = ["".join(chance.choice([one] * 9 + ["", "c", one + "a"]) for one in left) for left in lefts]
+    wanted = np.array([*map(plain_distance, lefts, rights)])
+    assert each_within_edits(lefts, rights, wanted).all() and not each_within_edits(lefts, rights, wanted - 1).any()
+
+
 def test_long_lines_of_the_same_few_words_are_told_apart():
     chance = random.Random(17)
     left, right = (" ".join(chance.choices(["alpha", "beta", "gamma", "omicron"], k=20_000)) for _ in range(2))
@@ -130,13 +140,37 @@ def test_the_query_equals_all_pairs(spark, small_dir):
 
 @pytest.mark.parametrize("chunk_bytes", [4 << 20, 5000], ids=["whole", "in chunks"])
 def test_near_copies_equal_all_pairs(spark, monkeypatch, chunk_bytes):
-    monkeypatch.setattr(line_links, "FAMILY_BYTES", chunk_bytes)
     monkeypatch.setattr(line_links, "CHUNK_BYTES", chunk_bytes)
     wanted, fuzzy_removals = plain_dedup(drifting_rows())
     assert 100 < fuzzy_removals < 265
     assert bag(remove_repeated_lines(texts_frame(spark, drifting_rows()))) == bag(wanted)
 
 
+def test_edited_lines_of_every_length_equal_all_pairs(spark):
+    chance, lines = random.Random(19), []
+    for length in [6, 11, 13, 22, 26, 45, 50, 90, 100, 300, 1500] * 3:
+        typed, cut, rewritten, unlike = (prose(chance, length)[: length - 1] + "s" for _ in range(4))
+        place, fifth = chance.randrange(length), length // 5
+        lines += [typed, typed[:place] + "é" + typed[place + 1 :], cut, cut[fifth:]]
+        lines += [rewritten, rewritten[:-fifth] + "0" * fifth, unlike, unlike[: -fifth - 1] + "0" * (fifth + 1)]
+    rows = list(enumerate(lines))
+    wanted, fuzzy_removals = plain_dedup(rows)
+    assert 90 <= fuzzy_removals <= 99
+    assert bag(remove_repeated_lines(texts_frame(spark, rows))) == bag(wanted)
+
+
+@pytest.mark.parametrize("chunk_bytes", [4 << 20, 3000], ids=["whole", "in chunks"])
+def test_lines_unlike_their_head_still_meet(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(line_links, "CHUNK_BYTES", chunk_bytes)
+    chance = random.Random(20)
+    originals = [prose(chance, 20) for _ in range(8)]
+    texts = originals + [f"{line} x" for line in originals]
+    lines = spark.createDataFrame(list(enumerate(texts)), "node long, line string").coalesce(1)
+    with workspace(spark, "lines") as work:
+        links = line_links.verified_links(work, lines.selectExpr("0L AS family", "node"), lines, 0.8)
+        assert bag(group_roots(work, links).select("node", "root")) == bag((node + 8, node) for node in range(8))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_odd_rows(spark):
     long = prose(random.Random(13), 60_000)

@@ -7,6 +7,9 @@ import numpy as np
 _ANCHOR_LENGTH = 6
 _ANCHOR_REACH = 48
 COLUMNS_AT_ONCE = 512
+# A word holds 63 rows and a carry. Characters fall into as many classes, and one more pads.
+_ROWS, _ALL_ROWS = 63, np.uint64((1 << 63) - 1)
+_WORDS_AT_ONCE, _FEWEST_AT_ONCE = 4096, 24
 
 
 def _greedy_cost(left: str, right: str) -> int:
@@ -61,3 +64,50 @@ def _within_band(left: str, right: str, edits: int) -> bool:
 def within_edits(left: str, right: str, edits: int) -> bool:
     """Whether the Levenshtein distance is at most ``edits``. Most near copies are settled by a quick upper bound."""
     return _greedy_cost(left, right) <= edits or _within_band(left, right, edits)
+
+
+def _classes(texts: list[str], width: int) -> np.ndarray:
+    """A column per text with the class of each character."""
+    classes = (np.array(texts, f"U{width}").view(np.uint32).reshape(-1, width) % _ROWS).astype(np.uint8)
+    classes[np.arange(width) >= np.array([*map(len, texts)])[:, None]] = _ROWS
+    return np.ascontiguousarray(classes.T)
+
+
+def _most_in_common(lefts: list[str], rights: list[str], longest: int) -> np.ndarray:
+    """The length of each pair's longest common subsequence of classes (Crochemore and others, 2001).
+
+    Each word of rows runs one column behind the word above, whose carry it takes, so all words advance at once.
+    """
+    words = -(-longest // _ROWS)
+    tables = np.arange(words * len(lefts)).reshape(words, -1) * (_ROWS + 1)
+    places = np.zeros(tables.size * (_ROWS + 1), np.uint64)
+    rows = _classes(lefts, words * _ROWS)
+    for row in range(_ROWS):
+        places[tables + rows[row::_ROWS]] |= np.uint64(1 << row)
+    places[tables + _ROWS] = 0
+
+    columns = np.pad(_classes(rights, longest), [(words - 1, words - 1), (0, 0)], constant_values=_ROWS)
+    unmatched, carries = np.full(tables.shape, _ALL_ROWS), np.zeros(tables.shape, np.uint64)
+    for step in range(longest + words - 1):
+        matches = unmatched & places.take(tables + columns[step : step + words][::-1])
+        sums = unmatched + matches
+        sums[1:] += carries[:-1]
+        unmatched, carries = (sums | unmatched ^ matches) & _ALL_ROWS, sums >> _ROWS
+    return words * _ROWS - np.bitwise_count(unmatched).sum(axis=0, dtype=int)
+
+
+def each_within_edits(lefts: list[str], rights: list[str], edits: np.ndarray) -> np.ndarray:
+    """``within_edits`` for many pairs. Those with too little in common are ruled out together, which is far quicker."""
+    lengths = np.array([[*map(len, lefts)], [*map(len, rights)]], int)
+    longer, in_common = lengths.max(axis=0), lengths.min(axis=0)
+    widths = np.where(in_common >= longer - edits, -(-longer // _ROWS), 0)
+    for width in np.unique(widths[widths > 0]):
+        alike = np.flatnonzero(widths == width)
+        for part in np.array_split(alike, 1 + len(alike) * width // _WORDS_AT_ONCE):
+            if len(part) >= _FEWEST_AT_ONCE:
+                sides = ([side[place] for place in part.tolist()] for side in (lefts, rights))
+                in_common[part] = _most_in_common(*sides, int(longer[part].max()))
+    within = in_common >= longer - edits
+    for place in np.flatnonzero(within).tolist():
+        within[place] = within_edits(lefts[place], rights[place], int(edits[place]))
+    return within

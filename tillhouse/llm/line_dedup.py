@@ -2,8 +2,8 @@
 
 1. Every line is normalised and gets a SimHash of its distinct four-byte sequences.
 2. Equal lines collapse to their first occurrence before any shuffle, so boilerplate makes no hot key.
-3. A join on pigeonhole blocks finds the fingerprints that have a neighbour. Only their lines are fetched.
-4. Edit similarity verifies them, and connected components turn the links into groups.
+3. Joins on MinHash bands and on pigeonhole blocks of the SimHash propose families. Only their lines are fetched.
+4. Edit similarity alone verifies them, and connected components turn the links into groups.
 5. Each document is rebuilt from the numbers of the lines that it keeps.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,15 @@ from tillhouse.llm.frames import (
     workspace,
     wrap,
 )
+from tillhouse.llm.line_bands import ENTRY_SCHEMA, LINES_PER_BUCKET, PASSES, Bands, band_entries, band_families
 from tillhouse.llm.line_links import verified_links
 from tillhouse.llm.link_groups import group_roots
 from tillhouse.llm.pigeonhole import near_families
 from tillhouse.operators.lookup import heaviest_hashes, join_lookup
+from tillhouse.session import shuffle_partitions
 
 _TEXT_BYTES_AT_ONCE = 1 << 16
+_LINES_AT_ONCE = 1 << 14
 # Control, space and punctuation characters of Latin-1, General Punctuation and CJK.
 _WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u3003\u3008-\u301f]")
 _ASCII_SIGNS = bytes(byte for byte in range(128) if not chr(byte).isalnum() and chr(byte) != "\n")
@@ -107,25 +111,43 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text", utf8("text")).mapInArrow(describe, schema)
 
 
-def _candidates(work: Workspace, lines: DataFrame, distance: int) -> DataFrame:
-    """The distinct lines whose fingerprint has company, with the ``families`` in which to verify them."""
+def _bands(texts: DataFrame, kinds: tuple[Bands, ...], line_count: int, similarity: float) -> DataFrame:
+    """The packed bands of all lines. They are not stored with the occurrences, which they far outweigh."""
+    buckets = max(4 * shuffle_partitions(texts.sparkSession), line_count // LINES_PER_BUCKET)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_lists((batch["text"] for batch in batches), 64 * _TEXT_BYTES_AT_ONCE):
+            lines = [*dict.fromkeys(filter(None, normalised_lines(part)))]
+            for start in range(0, len(lines), _LINES_AT_ONCE):
+                yield from band_entries(lines[start : start + _LINES_AT_ONCE], kinds, similarity, buckets)
+
+    return texts.select(utf8("text").alias("text")).mapInArrow(describe, ENTRY_SCHEMA)
+
+
+def _candidates(work: Workspace, lines: DataFrame, texts: DataFrame, distance: int, similarity: float) -> DataFrame:
+    """The distinct lines whose bands or fingerprint have company, with the ``families`` in which to verify them."""
     fingerprints, count = work.counted(lines.groupBy("fingerprint").agg(F.count("*").alias("alike")))
     near = near_families(fingerprints, count, distance)
     shared = fingerprints.where(F.col("alike") > 1)
     found = F.collect_set("family")
-    families = near.unionByName(shared, allowMissingColumns=True).groupBy("fingerprint")
-    families = work.table(
-        families.agg(
-            F.when(F.size(found) > 0, found).otherwise(F.array("fingerprint")).alias("families"),
+    by_bits = near.unionByName(shared, allowMissingColumns=True).groupBy("fingerprint")
+    by_bits = work.table(
+        by_bits.agg(
+            F.when(F.size(found) > 0, found).otherwise(F.array("fingerprint")).alias("by_bits"),
             F.coalesce(F.max("alike"), F.lit(1)).alias("alike"),
         )
     )
-    hot = heaviest_hashes(families, ["fingerprint"], "alike")
-    return work.table(join_lookup(lines, families, ["fingerprint"], "inner", hot=hot))
+    passes = [work.table(band_families(_bands(texts, kinds, count, similarity), similarity)) for kinds in PASSES]
+    by_bands = work.table(reduce(DataFrame.union, passes).groupBy("digest").agg(found.alias("by_bands")))
+
+    lines = join_lookup(lines, by_bits, ["fingerprint"], hot=heaviest_hashes(by_bits, ["fingerprint"], "alike"))
+    families = F.flatten(F.array_compact(F.array("by_bits", "by_bands"))).alias("families")
+    lines = join_lookup(lines, by_bands, ["digest"]).select(*DOC_KEY, "line_no", "node", families)
+    return work.table(lines.where(F.size("families") > 0))
 
 
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each candidate once per ``family``, with its normalised ``line``."""
+    """Each candidate's ``node`` with its normalised ``line``."""
 
     @F.arrow_udf("string")
     def normalise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -135,10 +157,10 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     def cut_out(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
-    wanted = F.collect_list(F.struct("line_no", "node", "fingerprint", "families")).alias("wanted")
+    wanted = F.collect_list(F.struct("line_no", "node")).alias("wanted")
     holders = with_findings(texts, candidates.groupBy(*DOC_KEY).agg(wanted), "inner")
     lines = holders.select(F.inline(bind(F.split("text", "\n"), cut_out))).withColumn("line", normalise(utf8("line")))
-    return lines.select(F.explode("families").alias("family"), "node", "fingerprint", "line").distinct()
+    return lines.select("node", "line")
 
 
 def _later_in_group(candidates: DataFrame, roots: DataFrame) -> DataFrame:
@@ -150,10 +172,11 @@ def _later_in_group(candidates: DataFrame, roots: DataFrame) -> DataFrame:
 def _kept_line_numbers(work: Workspace, texts: DataFrame, distance: int, similarity: float) -> DataFrame:
     occurrences = work.table(_occurrences(texts))
     firsts = occurrences.where(~F.col("blank")).groupBy("fingerprint", "digest").agg(earliest("line_no").alias("first"))
-    lines = work.table(firsts.select("fingerprint", "first.*", F.monotonically_increasing_id().alias("node")))
+    lines = work.table(firsts.select("fingerprint", "digest", "first.*", F.monotonically_increasing_id().alias("node")))
 
-    candidates = _candidates(work, lines, distance)
-    links = verified_links(work, work.table(_with_texts(candidates, texts)), distance, similarity)
+    candidates = _candidates(work, lines, texts, distance, similarity)
+    members = candidates.select(F.explode("families").alias("family"), "node")
+    links = verified_links(work, members, work.table(_with_texts(candidates, texts)), similarity)
     dropped = _later_in_group(candidates, group_roots(work, links))
 
     def numbers(rows: DataFrame, name: str) -> DataFrame:
@@ -175,10 +198,13 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Every row of ``docs`` without its repeated lines, and with ``n_lines`` and ``n_removed`` added or replaced.
 
-    Lines end at line feeds. Two link if their fingerprints differ in at most ``max_distance`` bits and, once
-    normalised, 1 - edit distance / longer length is at least ``min_similarity``. Each connected group keeps its
-    first line as it was written, by id and then by position, also within one document. A null id comes last,
-    and a hash of the text orders documents that share an id.
+    Lines end at line feeds. Two link if, once normalised, 1 - edit distance / longer length is at least
+    ``min_similarity``. Each connected group keeps its first line as it was written, by id and then by position,
+    also within one document. A null id comes last, and a hash of the text orders documents that share an id.
+
+    Lines are compared if they share a MinHash band, and always if their fingerprints differ in at most
+    ``max_distance`` bits. The bands are a sample, the same in every run: they can miss a pair whose edits are many
+    and spread over all its words.
 
     Lines of nothing but punctuation and white space always stay. A null text stays null and has no lines; a
     document that loses every line has an empty text. Rows that agree in id and text are one document, and all

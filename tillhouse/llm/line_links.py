@@ -1,114 +1,109 @@
-"""Verifying candidate lines: a spanning forest of the pairs that are near in bits and similar in text.
+"""Verifying candidate lines: links that span the pairs of a family that are similar in text.
 
-A small family is settled in one task, which never compares lines that are already connected.
-
-A large one is never brought together. Its lines are first verified along a spanning forest of their
-fingerprints, pair by pair over all tasks, so n near copies cost about n comparisons. Only a link of that forest
-that fails can hide another, between the parts that it separates. Then all such parts but the largest are
-compared with all of them, in tiles of bounded size.
+Each line is first compared with the head of each of its families, pair by pair over all tasks. A pair that many
+families share is compared once, so the cost of near copies follows their number. Only a link that fails can hide
+another, between the parts that it separates. Then all such parts of a family but the largest are compared with all
+of them, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.edit_distance import within_edits
+from tillhouse.llm.edit_distance import each_within_edits
 from tillhouse.llm.frames import Workspace
-from tillhouse.llm.hamming_join import RANGE_SIZE, near_links
 from tillhouse.llm.link_groups import group_roots
 from tillhouse.operators.lookup import heaviest_hashes, hot_hashes, join_lookup
 
-# The most bytes of a small family, and of each half of a tile. Each line counts extra, which bounds their number too.
-FAMILY_BYTES, CHUNK_BYTES = 256 << 10, 2 << 20
+# The most bytes of each half of a tile. Each line counts extra, which bounds their number too.
+CHUNK_BYTES = 2 << 20
 _BYTES_PER_LINE = 1024
-_LINKS_AT_ONCE = 10_000
+_CHARACTERS_AT_ONCE = 16 << 20
 
 
 def _allowed_edits(longer_length: np.ndarray | int, similarity: float) -> np.ndarray:
     return np.floor((1 - similarity) * longer_length + 1e-9).astype(int)
 
 
+def _are_similar(lefts: list[str], rights: list[str], similarity: float) -> np.ndarray:
+    longer = np.maximum([*map(len, lefts)], [*map(len, rights)])
+    return each_within_edits(lefts, rights, _allowed_edits(longer, similarity))
+
+
 def _character_counts(line: str) -> np.ndarray:
     return np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) % 64, minlength=64)
 
 
-def _spanning_links(lines: list[dict], distance: int, similarity: float) -> Iterator[tuple[int, int]]:
-    """(node, root) for each line that joins another. Lines with a ``core`` are known to reach that node."""
-    texts = [line["line"] for line in lines]
-    fingerprints = np.array([line["fingerprint"] for line in lines], np.int64).view(np.uint64)
-    lengths, counts = np.array([*map(len, texts)]), np.array([*map(_character_counts, texts)])
-    frontier = [(place, line["core"]) for place, line in enumerate(lines) if line["core"] is not None]
-    waiting = np.flatnonzero([line["core"] is None for line in lines])
-
-    while len(waiting) > (0 if frontier else 1):
-        if not frontier:
-            frontier, waiting = [(waiting[0], lines[waiting[0]]["node"])], waiting[1:]
-        place, root = frontier.pop()
-        near = waiting[np.bitwise_count(fingerprints[waiting] ^ fingerprints[place]) <= distance]
-        allowed = _allowed_edits(np.maximum(lengths[near], lengths[place]), similarity)
+def _open_pairs(lines: list[dict], similarity: float) -> Iterator[tuple[dict, dict]]:
+    """The pairs of a tile that lie in different parts, unless their characters alone differ too much."""
+    parts = np.array([line["part"] for line in lines])
+    counts = np.array([_character_counts(line["line"]) for line in lines], np.int32)
+    lengths = counts.sum(axis=1)
+    for place, line in enumerate(lines):
+        others = np.flatnonzero(parts > parts[place])
+        allowed = _allowed_edits(np.maximum(lengths[others], lengths[place]), similarity)
         # One edit mends at most one surplus and one missing character.
-        needed = (np.abs(counts[near] - counts[place]).sum(axis=1) + np.abs(lengths[near] - lengths[place])) // 2
-        possible = zip(near[needed <= allowed].tolist(), allowed[needed <= allowed].tolist())
-        if joined := [other for other, edits in possible if within_edits(texts[place], texts[other], edits)]:
-            waiting = np.delete(waiting, np.searchsorted(waiting, joined))
-            frontier += ((other, root) for other in joined)
-            yield from ((lines[other]["node"], root) for other in joined)
+        needed = (np.abs(counts[others] - counts[place]).sum(axis=1) + np.abs(lengths[others] - lengths[place])) // 2
+        yield from ((line, lines[other]) for other in others[needed <= allowed].tolist())
 
 
-def _link_tiles(lines: DataFrame, distance: int, similarity: float) -> DataFrame:
-    """``node`` and ``root`` from the lines of each ``family`` and ``tile``."""
+def _top(joined: dict[int, int], part: int) -> int:
+    """The part that ``part`` has been joined to, directly or not. The way there is shortened for the next call."""
+    while (above := joined.get(part)) is not None:
+        joined[part] = joined.get(above, above)
+        part = above
+    return part
+
+
+def _link_tiles(lines: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``root`` of the parts that similar lines of a ``family`` and ``tile`` join."""
     schema = pa.schema(dict.fromkeys(["node", "root"], pa.int64()))
 
+    def links(pairs: dict[tuple[int, int], tuple[dict, dict]], joined: dict[int, int]) -> pa.RecordBatch:
+        sides, found = ([pair[side]["line"] for pair in pairs.values()] for side in (0, 1)), []
+        for pair in compress(pairs.values(), _are_similar(*sides, similarity)):
+            root, node = sorted(_top(joined, line["part"]) for line in pair)
+            if node != root:
+                joined[node] = root
+                found.append({"node": node, "root": root})
+        return pa.RecordBatch.from_pylist(found, schema)
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, links = (row for batch in batches for row in batch.to_pylist()), []
+        rows, pairs, characters, joined = (row for batch in batches for row in batch.to_pylist()), {}, 0, {}
         for _, tile in groupby(rows, key=itemgetter("family", "tile")):
-            links += ({"node": node, "root": root} for node, root in _spanning_links(list(tile), distance, similarity))
-            if len(links) >= _LINKS_AT_ONCE:
-                yield pa.RecordBatch.from_pylist(links, schema)
-                links = []
-        yield pa.RecordBatch.from_pylist(links, schema)
+            for one, other in _open_pairs(list(tile), similarity):
+                if _top(joined, one["part"]) != _top(joined, other["part"]):
+                    pairs[one["node"], other["node"]] = one, other
+                    characters += len(one["line"]) + _BYTES_PER_LINE
+                if characters >= _CHARACTERS_AT_ONCE:
+                    yield links(pairs, joined)
+                    pairs, characters = {}, 0
+        yield links(pairs, joined)
 
     return (
-        lines.select("family", "tile", "core", "node", "fingerprint", "line")
+        lines.select("family", "tile", "part", "node", "line")
         .repartition("family", "tile")
         .sortWithinPartitions("family", "tile", "node")
         .mapInArrow(link, "node long, root long")
     )
 
 
-def _weight() -> Column:
-    return F.sum(F.octet_length("line").cast("long") + _BYTES_PER_LINE).alias("weight")
-
-
-def _tried_forest(work: Workspace, members: DataFrame, distance: int, similarity: float) -> DataFrame:
-    """``node`` and ``root`` of links that span all lines near in bits. ``failed`` is 1 where the texts are not similar.
-
-    Each fingerprint has a head line, which is compared with its other lines and with the heads of its neighbours.
-    """
+def _tried_links(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` of ``node`` and ``root``. ``failed`` is 1 where the texts are not similar."""
 
     @F.arrow_udf("boolean")
     def are_similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = list(zip(lefts.to_pylist(), rights.to_pylist()))
-        allowed = _allowed_edits(np.array([max(map(len, pair)) for pair in pairs]), similarity)
-        return pa.array([within_edits(*pair, edits) for pair, edits in zip(pairs, allowed.tolist())], pa.bool_())
-
-    key, lines = ["fingerprint"], members.select("fingerprint", "node", "line").distinct()
-    heads = members.groupBy(key).agg(F.min(F.struct("node", "line")).alias("head")).select(*key, "head.*")
-    heads, count = work.counted(heads)
-    edges = work.table(near_links(heads.select(key), math.ceil(count / RANGE_SIZE), distance))
-    neighbours = join_lookup(edges, heads.toDF("left", "node", "line"), ["left"], hot=hot_hashes(edges, ["left"]))
-
-    hot = hot_hashes(members.select(key).union(edges.select("right")), key)
-    askers = lines.union(neighbours.select("right", "node", "line"))
-    pairs = join_lookup(askers, heads.toDF(*key, "root", "head"), key, hot=hot).where(F.col("node") != F.col("root"))
+        return pa.array(_are_similar(lefts.to_pylist(), rights.to_pylist(), similarity))
+
+    askers = join_lookup(pairs, lines, ["node"])
+    pairs = join_lookup(askers, lines.toDF("root", "head"), ["root"], hot=hot_hashes(pairs, ["root"]))
     return pairs.select("node", "root", (~are_similar("line", "head")).cast("int").alias("failed"))
 
 
@@ -116,16 +111,19 @@ def _with_part(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return join_lookup(rows, roots, ["node"]).select(*rows.columns, F.coalesce("root", "node").alias("part"))
 
 
-def _repair_tiles(work: Workspace, members: DataFrame, held: DataFrame, failed: DataFrame) -> DataFrame:
-    """Tiles in which every line of a part beside a failed link meets every line of the other such parts."""
+def _repair_tiles(
+    work: Workspace, members: DataFrame, lines: DataFrame, held: DataFrame, failed: DataFrame
+) -> DataFrame:
+    """Tiles in which every line of a part beside a failed link meets those of its family's other such parts."""
     roots = group_roots(work, held)
     ends = failed.select(F.explode(F.array("node", "root")).alias("node")).distinct()
     open_parts = work.table(_with_part(ends, roots).select("part").distinct())
-    members = join_lookup(_with_part(members, roots), open_parts, ["part"], "semi", hot=hot_hashes(roots, ["root"]))
-    members = work.table(members)
+    sized = _with_part(lines.select("node", (F.octet_length("line") + _BYTES_PER_LINE).alias("weight")), roots)
+    unsettled = work.table(join_lookup(sized, open_parts, ["part"], "semi", hot=hot_hashes(roots, ["root"])))
+    members = work.table(join_lookup(members, unsettled, ["node"], "inner"))
 
     part, chunks, stray_chunks = map(F.col, ["part", "chunks", "stray_chunks"])
-    parts = members.groupBy("family", part).agg(_weight())
+    parts = members.groupBy("family", part).agg(F.sum("weight").alias("weight"))
     plans = parts.groupBy("family").agg(
         F.max_by(part, "weight").alias("largest"),
         F.ceil(F.sum("weight") / CHUNK_BYTES).alias("chunks"),
@@ -133,30 +131,28 @@ def _repair_tiles(work: Workspace, members: DataFrame, held: DataFrame, failed:
     )
     plans = work.table(plans.where(stray_chunks > 0))
     members = join_lookup(members, plans, ["family"], "inner", hot=heaviest_hashes(plans, ["family"], "chunks"))
+    members = join_lookup(members, lines, ["node"])
 
     own_chunk, own_stray_chunk = (F.pmod(F.xxhash64("node"), count) for count in (chunks, stray_chunks))
     as_member = F.sequence(own_chunk, stray_chunks * chunks - 1, chunks)
     as_stray = F.sequence(own_stray_chunk * chunks, (own_stray_chunk + 1) * chunks - 1)
     is_core = part == F.col("largest")
     tiles = F.when(is_core, as_member).otherwise(F.array_union(as_member, as_stray))
-    return members.select("*", F.when(is_core, part).alias("core"), F.explode(tiles).alias("tile"))
+    return members.select("*", F.explode(tiles).alias("tile"))
 
 
-def verified_links(work: Workspace, lines: DataFrame, distance: int, similarity: float) -> DataFrame:
-    """Links ``node`` and ``root`` that connect the same lines as all near and similar pairs within a family would.
+def verified_links(work: Workspace, members: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Links ``node`` and ``root`` that connect the same lines as all similar pairs within a family would.
 
-    ``lines`` has ``family``, ``node``, ``fingerprint`` and the normalised ``line``.
+    ``members`` has ``family`` and ``node``. ``lines`` has each ``node`` once, with its normalised ``line``.
     """
-    large, large_count = work.counted(lines.groupBy("family").agg(_weight()).where(F.col("weight") > FAMILY_BYTES))
-    hot = heaviest_hashes(large, ["family"], "weight")
-    small = join_lookup(lines, large, ["family"], "anti", hot=hot)
-    links = _link_tiles(small.withColumns({"tile": F.lit(0), "core": F.lit(None).cast("long")}), distance, similarity)
-    if not large_count:
-        return links
-
-    members = join_lookup(lines, large, ["family"], "semi", hot=hot)
-    tried, failures = work.counted(_tried_forest(work, members, distance, similarity), "failed")
+    heads = work.table(members.groupBy("family").agg(F.min("node").alias("root"), F.count("*").alias("size")))
+    members = join_lookup(members, heads, ["family"], hot=heaviest_hashes(heads, ["family"], "size"))
+    pairs = work.table(members.select("node", "root").where(F.col("node") != F.col("root")).distinct())
+
+    tried, failures = work.counted(_tried_links(pairs, lines, similarity), "failed")
     held, failed = (tried.where(F.col("failed") == outcome).drop("failed") for outcome in (0, 1))
-    if failures:
-        links = links.union(_link_tiles(_repair_tiles(work, members, held, failed), distance, similarity))
-    return links.union(held)
+    if not failures:
+        return held
+    tiles = _repair_tiles(work, members.where(F.col("size") > 2).select("family", "node"), lines, held, failed)
+    return held.union(_link_tiles(tiles, similarity))
