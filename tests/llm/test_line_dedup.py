@@ -19,7 +19,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import bag, session_conf
-from tillhouse.llm import edit_distance, line_links, pigeonhole
+from tillhouse.llm import edit_distance, line_bands, line_links, pigeonhole
 from tillhouse.llm.edit_distance import each_within_edits, within_edits
 from tillhouse.llm.frames import workspace
 from tillhouse.llm.line_dedup import normalised_lines, remove_repeated_lines
@@ -171,6 +171,14 @@ def test_lines_unlike_their_head_still_meet(spark, monkeypatch, chunk_bytes):
         assert bag(group_roots(work, links).select("node", "root")) == bag((node + 8, node) for node in range(8))
 
 
+def test_a_few_lines_that_share_a_band_become_the_pairs_that_their_lengths_allow():
+    entries = np.array([(7, 1, 100), (7, 2, 105), (7, 3, 110), (7, 4, 111), (8, 5, 100)], line_bands._ENTRY)
+    families = {}
+    for row in line_bands._families(entries, 0.8).to_pylist():
+        families.setdefault(row["family"], []).append(row["digest"])
+    assert sorted(map(sorted, families.values())) == [[1, 2], [2, 3], [2, 4], [3, 4]]
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_odd_rows(spark):
     long = prose(random.Random(13), 60_000)
