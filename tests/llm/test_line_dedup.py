@@ -95,6 +95,14 @@ def test_many_edit_distances_at_once():
     assert each_within_edits(lefts, rights, wanted).all() and not each_within_edits(lefts, rights, wanted - 1).any()
 
 
+def test_lines_that_differ_in_one_short_stretch_need_no_alignment():
+    line = prose(random.Random(21), 200)
+    copies = [line[:place] + "###" + line[place + 2 :] for place in range(0, 600, 10)]
+    with patch.object(edit_distance, "within_edits", side_effect=AssertionError):
+        assert each_within_edits([line] * 60, copies, np.full(60, 3)).all()
+    assert not each_within_edits([line] * 60, copies, np.full(60, 2)).any()
+
+
 def test_long_lines_of_the_same_few_words_are_told_apart():
     chance = random.Random(17)
     left, right = (" ".join(chance.choices(["alpha", "beta", "gamma", "omicron"], k=20_000)) for _ in range(2))
