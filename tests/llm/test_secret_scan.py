@@ -25,7 +25,7 @@ SPLINTERS = [
 
 def plain_scan(doc_id, text):
     spans = sorted(
-        (found.start(group), place, found.end(group), kind)
+        (found.start(), place, found.end(), kind)
         for place, (kind, (pattern, group, least)) in enumerate(KINDS.items())
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -67,11 +67,17 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     rows += [(number, "one" if number % 2 else None, forked) for number in range(30, 40)]
     rows += [(40, "one", "secret: your_secret_here"), (41, "one", f"token={own}x")] * 2
     found = dict(bag(scan_secrets(with_clashing_columns(spark.createDataFrame(rows, COLUMNS)))).keys())
-    assert found[0] == (("assign", 9, 21, "example", 3, 3),)
+    assert found[0] == (("assign", 0, 21, "example", 3, 3),)
     assert found[10] == (("opaque", 0, 24, "live", 20, 1), ("url", 36, 46, "live", 20, 1))
-    assert found[30] == (("assign", 6, 18, "example", 10, 2),)
-    assert found[40] == (("assign", 8, 24, "placeholder", 1, 1),)
-    assert found[41] == (("assign", 6, 31, "live", 1, 1),)
+    assert found[30] == (("assign", 0, 18, "example", 10, 2),)
+    assert found[40] == (("assign", 0, 24, "placeholder", 1, 1),)
+    assert found[41] == (("assign", 0, 31, "live", 1, 1),)
+
+
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_for_the_length(spark):
+    rows = [(1, "one", "🔑 Token : '0a1b2c3d4e5f6071' password=q8w7e6r5t4y")]
+    (found,) = scan_secrets(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert [span[:3] for span in found.spans] == [("assign", 2, 27), ("hex", 11, 27)]
 
 
 def test_an_empty_table(spark):

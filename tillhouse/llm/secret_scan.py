@@ -20,8 +20,9 @@ from tillhouse.operators.lookup import hot_hashes, join_lookup
 class Detector:
     """Leftmost, non-overlapping matches of ``pattern``, whose ``group`` is the secret and ends the match.
 
-    A match is dropped if its secret is shorter than ``min_length`` or lacks ``must_have``. The finds of a
-    ``tentative`` detector are reported only if the corpus shows them to be live.
+    A match is dropped if its secret is shorter than ``min_length`` or lacks ``must_have``. Its span is the whole
+    match, or with ``secret_only`` just the secret. The finds of a ``tentative`` detector are reported only if the
+    corpus shows them to be live.
     """
 
     kind: str
@@ -30,6 +31,7 @@ class Detector:
     min_length: int = 1
     must_have: str = ""
     tentative: bool = False
+    secret_only: bool = False
 
 
 DETECTORS = (
@@ -41,7 +43,7 @@ DETECTORS = (
     ),
     Detector("access", r"AKIA[A-Z0-9]{14,}"),
     Detector("hex", r"[0-9a-f]{16,}"),
-    Detector("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=8, tentative=True),
+    Detector("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=8, tentative=True, secret_only=True),
     Detector("opaque", r"[A-Za-z0-9+_-]{24,}", must_have=r"^(?=.*[a-z])(?=.*[A-Z])(\D*+\d){3}", tentative=True),
 )
 
@@ -68,19 +70,23 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
             F.lit(number).alias("detector"),
             place.alias("place"),
             found["advance"].alias("advance"),
-            F.length(secret).alias("length"),
+            found["length"].alias("length"),
             F.when(is_accepted, F.unhex(F.sha2(secret, 256))).alias("secret_hash"),
             _looks_live(secret).alias("looks_live"),
         )
 
-    def pair(secret: Column, advance: Column) -> Column:
-        return F.struct(secret.alias("secret"), advance.alias("advance"))
+    def extent(gap: Column, match: Column) -> Column:
+        return F.struct((F.length(gap) + F.length(match)).alias("advance"), F.length(match).alias("length"))
+
+    def pair(secret: Column, match: Column) -> Column:
+        length = F.length(secret) if detector.secret_only else match["length"]
+        return F.struct(secret.alias("secret"), match["advance"].alias("advance"), length.alias("length"))
 
     def describe_all(matches: Column) -> Column:
         gaps = F.slice(F.split(text, detector.pattern), 1, F.size(matches))
-        advances = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        extents = F.zip_with(gaps, matches, extent)
         secrets = F.regexp_extract_all(text, pattern, detector.group) if detector.group else matches
-        return F.when(F.size(matches) > 0, F.transform(F.zip_with(secrets, advances, pair), describe))
+        return F.when(F.size(matches) > 0, F.transform(F.zip_with(secrets, extents, pair), describe))
 
     return bind(F.regexp_extract_all(text, pattern, 0), describe_all)
 
