@@ -138,6 +138,17 @@ def test_purchase_counts_split_a_walk_in_card(as_if_large, sample_dir):
     assert bag(counts.select("loyalty_score")) == {(7,): 10_000, (None,): 20_000}
 
 
+def test_purchase_counts_with_many_anonymous_receipts_beside_a_walk_in_card(as_if_large):
+    receipts = as_if_large.range(10).selectExpr(
+        "IF(id < 4, 'walk-in', NULL) AS customer_id",
+        "array(struct(id AS price, 'P1' AS product_id)) AS basket",
+        "'2023' AS date_of_purchase",
+    )
+    customers = as_if_large.sql("SELECT 'walk-in' AS customer_id, '7' AS loyalty_score, DATE '2023-03-01' AS d")
+    products = as_if_large.sql("SELECT 'P1' AS product_id, 'food' AS product_category, DATE '2023-03-01' AS d")
+    assert bag(sales.purchase_counts(receipts, customers, products)) == bag([("walk-in", "P1", 7, "food", 4)])
+
+
 @pytest.mark.parametrize("lookup_rows", [1000, 2_000_000], ids=["small", "large"])
 def test_exploded_rows_are_never_broadcast_although_they_look_small(spark, lookup_rows):
     rows = spark.range(10).select(F.explode(F.sequence("id", F.lit(10_000))).alias("id"))

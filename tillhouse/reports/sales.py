@@ -17,17 +17,17 @@ QUANTILE_ACCURACY = 5000
 
 # Spark SQL. The ids are not null here, so <=> means =; but it gives each lookup a shuffle of its
 # own, without which adaptive execution could not split a walk-in card's rows over several tasks.
-# The cards whose hashes are in :hot are also salted by product, in :ways ways.
+# The cards that meet {is_hot} are also salted by product, in :ways ways.
 _PURCHASE_COUNTS = """
     WITH purchases AS (
         SELECT customer_id, product_id, count(*) AS purchase_count,
-               IF(array_contains(:hot, xxhash64(customer_id)), pmod(hash(product_id), :ways), 0) AS salt
+               IF({is_hot}, pmod(hash(product_id), :ways), 0) AS salt
         FROM transactions
         WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
         GROUP BY customer_id, product_id
     ), scores AS (
         SELECT customer_id, max(struct(-unix_date(d), loyalty_score)).loyalty_score AS loyalty_score,
-               explode(sequence(0, IF(array_contains(:hot, xxhash64(customer_id)), :ways - 1, 0))) AS salt
+               explode(sequence(0, IF({is_hot}, :ways - 1, 0))) AS salt
         FROM customers
         GROUP BY customer_id
     ), categories AS (
@@ -63,7 +63,9 @@ def purchase_counts(receipts: DataFrame, customers: DataFrame, products: DataFra
     )
     spark = receipts.sparkSession
     hot = [] if fits_broadcast(customers) else [row.hash for row in hot_hashes(receipts, ["customer_id"]).collect()]
-    return spark.sql(_PURCHASE_COUNTS, {"hot": F.lit(hot), "ways": shuffle_partitions(spark)})
+    # Spark refuses a list as a parameter if it mixes 32-bit and 64-bit numbers, and the hash of null is small.
+    is_hot = f"xxhash64(customer_id) IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+    return spark.sql(_PURCHASE_COUNTS.format(is_hot=is_hot), {"ways": shuffle_partitions(spark)})
 
 
 def revenue_rollup(receipts: DataFrame, products: DataFrame) -> DataFrame:
