@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
 from tillhouse.operators.cooccurrence import count_pairs, product_sets
-from tillhouse.operators.lookup import heaviest_hashes, join_lookup
+from tillhouse.operators.grouping import in_bounded_tasks, split_off_hot
+from tillhouse.operators.lookup import heaviest_hashes, join_lookup, key_hash
 from tillhouse.operators.ranking import numbered_copies, with_rank
+from tillhouse.session import fits_broadcast, shuffle_partitions
 from tillhouse.storage import materialize, materialize_counting
 
 # One product boosts another if they share this many baskets, and this part of the first one's baskets.
@@ -25,6 +27,8 @@ MIN_CONFIDENCE = 0.05
 POPULARITY_WEIGHT = 0.5
 # The short list of best sellers is this many times as long as a customer's recommendations.
 SHORT_LIST_FACTOR = 10
+# An estimate that only sizes the tasks that rank the offers.
+OFFERS_PER_PURCHASE = 3
 
 
 def _rules(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -41,19 +45,45 @@ def _rules(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
     )
 
 
-def _boosted_offers(bought: DataFrame, buyers: DataFrame, rules: DataFrame, popularity: DataFrame) -> DataFrame:
-    """What the rules suggest for each purchase, weighted by that purchase's part in all of the customer's."""
-    busiest = heaviest_hashes(buyers, ["customer_id"], "distinct_products")
-    best_selling = heaviest_hashes(popularity, ["product_id"], "baskets")
-    interests = join_lookup(bought, buyers, ["customer_id"], hot=busiest)
-    return join_lookup(interests, rules, ["product_id"], "inner", hot=best_selling).select(
-        "customer_id",
-        F.col("suggested").alias("product_id"),
-        "share",
-        (F.col("boost") * F.col("times") / F.col("all_times")).alias("boost"),
+def _purchases(baskets: DataFrame, basket_total: int) -> DataFrame:
+    """In how many baskets a customer bought a product, as ``times``, and their sum for the customer, ``all_times``."""
+
+    def counted(rows: DataFrame) -> DataFrame:
+        items = rows.select("customer_id", F.explode("products").alias("product_id"))
+        return items.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
+
+    usual, hot = split_off_hot(baskets, ["customer_id"])
+    hot_totals = hot.groupBy("customer_id").agg(F.sum(F.size("products")).alias("all_times"))
+    return (
+        counted(in_bounded_tasks(usual, ["customer_id"], basket_total))
+        .withColumn("all_times", F.sum("times").over(Window.partitionBy("customer_id")))
+        .unionByName(counted(hot).join(F.broadcast(hot_totals), "customer_id"))
     )
 
 
+def _offer(product: str, share: str | None = None, boost: str | None = None) -> Column:
+    """An offer without a ``share`` marks a product as bought."""
+    share, boost = (F.col(name) if name else F.lit(None).cast("double") for name in (share, boost))
+    return F.struct(F.col(product).alias("product_id"), share.alias("share"), boost.alias("boost"))
+
+
+def _boosted_offers(bought: DataFrame, rules: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each purchase with its ``offers``: its own mark, and what the rules suggest for it.
+
+    The offers depend on the product alone. In its order, their copies all but vanish from a compressed shuffle.
+    """
+    suggested = F.collect_list(_offer("suggested", "share", "boost")).alias("offers")
+    best_selling = heaviest_hashes(popularity, ["product_id"], "baskets")
+    lists = rules.groupBy("product_id").agg(suggested)
+    # A broadcast keeps the order of the purchases, and the merge join of a large lookup brings it about.
+    if fits_broadcast(lists):
+        rows = join_lookup(bought.sortWithinPartitions("product_id"), lists, ["product_id"])
+    else:
+        rows = join_lookup(bought, lists.hint("merge"), ["product_id"], hot=best_selling)
+    offers = F.array_append(F.coalesce("offers", F.array()), _offer("product_id")).alias("offers")
+    return rows.select("customer_id", "times", "all_times", offers)
+
+
 def _buyers(bought: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
     """Each customer's totals and ``open_ranks``: the first ``places`` on the short list that they have not bought."""
     length = SHORT_LIST_FACTOR * places
@@ -64,7 +94,6 @@ def _buyers(bought: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("distinct_products"),
-            F.sum("times").alias("all_times"),
             F.slice(unbought, 1, places).alias("open_ranks"),
         )
     )
@@ -75,30 +104,46 @@ def _popular_offers(buyers: DataFrame, popularity: DataFrame, places: int) -> Da
     is_served = F.size("open_ranks") == places
     ranks = buyers.where(is_served).withColumn("rank", F.explode("open_ranks")).select("customer_id", "rank")
     further = numbered_copies(buyers.where(~is_served), F.col("distinct_products") + places, "rank")
-    ranks = ranks.union(further.select(ranks.columns))
-    offers = join_lookup(ranks, popularity, ["rank"], "inner", hot=heaviest_hashes(popularity, ["rank"], "baskets"))
-    return offers.select("customer_id", "product_id", "share")
+    best_selling = heaviest_hashes(popularity, ["rank"], "baskets")
+    further = join_lookup(further.select(ranks.columns), popularity, ["rank"], "inner", hot=best_selling)
+    listed = ranks.join(F.broadcast(popularity.where(F.col("rank") <= SHORT_LIST_FACTOR * places)), "rank")
+    return listed.unionByName(further).select("customer_id", F.array(_offer("product_id", "share")).alias("offers"))
+
+
+def _best_unbought(offers: DataFrame, offer_count: int, buyers: DataFrame, places: int) -> DataFrame:
+    """Offers are summed and cut to the best in one shuffle, those of the busiest customers in several shares."""
+
+    def best(rows: DataFrame, *keys: str) -> DataFrame:
+        best_first = Window.partitionBy(*keys).orderBy(F.desc("score"), "product_id")
+        return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+
+    busiest = [row.hash for row in heaviest_hashes(buyers, ["customer_id"], "distinct_products").collect()]
+    is_busy = key_hash(["customer_id"]).isin(busiest)
+    parted = F.when(is_busy, F.transform("offers", lambda offer: F.array(offer))).otherwise(F.array("offers"))
+    by_product = F.pmod(F.hash(F.col("offers")[0]["product_id"]), F.lit(shuffle_partitions(offers.sparkSession)))
+    salted = offers.withColumn("offers", F.explode(parted)).withColumn("salt", F.when(is_busy, by_product).otherwise(0))
+    score = total(F.col("boost") * F.col("times") / F.col("all_times")) + POPULARITY_WEIGHT * F.max("share")
+    scored = (
+        in_bounded_tasks(salted, ["customer_id", "salt"], offer_count)
+        .select("customer_id", "salt", "times", "all_times", F.inline("offers"))
+        .groupBy("customer_id", "salt", "product_id")
+        .agg(score.alias("score"), F.bool_or(F.col("share").isNull()).alias("is_bought"))
+        .where(~F.col("is_bought"))
+    )
+    finalists = best(scored, "customer_id", "salt")
+    return best(finalists, "customer_id").select("customer_id", "place", "product_id", "score")
 
 
 def recommend_products(receipts: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
     """For each customer, the ``places`` best products that they have not bought, or all if fewer."""
     known = receipts.where((F.col("d") < cutoff) & F.col("customer_id").isNotNull())
     baskets, basket_total = materialize_counting(product_sets(known, "customer_id"), "baskets")
-    purchases = baskets.select("customer_id", F.explode("products").alias("product_id"))
-    bought = materialize(purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")), "bought")
+    bought, purchase_total = materialize_counting(_purchases(baskets, basket_total), "bought")
     sales = bought.groupBy("product_id").agg(F.sum("times").alias("baskets"))
     popularity = with_rank(sales, F.desc("baskets"), "product_id").withColumn("share", F.col("baskets") / basket_total)
     buyers = materialize(_buyers(bought, popularity, places), "buyers")
     rules = materialize(_rules(baskets, popularity), "rules")
 
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        _boosted_offers(bought, buyers, rules, popularity)
-        .unionByName(_popular_offers(buyers, popularity, places), allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg((total("boost") + POPULARITY_WEIGHT * F.max("share")).alias("score"), F.max("times").alias("times"))
-        .where(F.col("times").isNull())
-        .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
-        .where(F.col("place") <= places)
-    )
+    popular = _popular_offers(buyers, popularity, places)
+    offers = _boosted_offers(bought, rules, popularity).unionByName(popular, allowMissingColumns=True)
+    return _best_unbought(offers, OFFERS_PER_PURCHASE * purchase_total, buyers, places)

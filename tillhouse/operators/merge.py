@@ -17,22 +17,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.functions.measures import total
 from tillhouse.functions.text import column, quoted
 from tillhouse.operators.alignment import align_columns, checked_keys
-from tillhouse.operators.lookup import heaviest_hashes, join_lookup
-from tillhouse.session import broadcast_limit, estimated_bytes, fits_broadcast
+from tillhouse.operators.lookup import heaviest_hashes, join_lookup, keys_fit_broadcast, raw_size
+from tillhouse.session import estimated_bytes, fits_broadcast
 
 # A target that is this many times larger than a small source is narrowed to the source's keys first.
 NARROWING_RATIO = 10
-# Spark's broadcast limit is meant for compressed bytes. Keys are measured raw, and before copies collapse.
-RAW_BYTES_PER_LIMIT_BYTE = 4
-# What a value takes besides its text.
-VALUE_BYTES = 8
 _COPIES, _IS_STORED = "offered_copies", "key_is_stored"
 
 
@@ -48,10 +44,6 @@ class PreparedMerge:
         return self.counts.get["source_rows"]
 
 
-def keys_fit_broadcast(spark: SparkSession, raw_bytes: float) -> bool:
-    return raw_bytes <= RAW_BYTES_PER_LIMIT_BYTE * broadcast_limit(spark)
-
-
 def has_null_key(keys: Sequence[str]) -> Column:
     """Whether any part of the key is null, so that the row can match nothing."""
     return reduce(operator.or_, (column(key).isNull() for key in keys))
@@ -118,10 +110,9 @@ def merge_by_fewer_keys(source: DataFrame, target: DataFrame, keys: Sequence[str
 def _has_small_keys(target: DataFrame, keys: Sequence[str]) -> bool:
     """Measures the keys, unless the planner's estimate, which errs on the low side, is too large already."""
     spark, stored = target.sparkSession, _stored_keys(target, keys)
-    row_bytes = sum(F.octet_length(column(key).cast("string")) + VALUE_BYTES for key in keys)
     if not keys_fit_broadcast(spark, estimated_bytes(stored)):
         return False
-    return keys_fit_broadcast(spark, stored.agg(total(row_bytes)).first()[0])
+    return keys_fit_broadcast(spark, stored.agg(total(raw_size(keys))).first()[0])
 
 
 def insert_only(

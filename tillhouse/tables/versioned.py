@@ -22,13 +22,8 @@ from tillhouse import storage
 from tillhouse.functions.measures import total
 from tillhouse.functions.text import column
 from tillhouse.operators.alignment import MergeRefused, align_columns, checked_keys
-from tillhouse.operators.merge import (
-    VALUE_BYTES,
-    has_null_key,
-    keys_fit_broadcast,
-    merge_by_fewer_keys,
-    merge_in_one_pass,
-)
+from tillhouse.operators.lookup import VALUE_BYTES, keys_fit_broadcast
+from tillhouse.operators.merge import has_null_key, merge_by_fewer_keys, merge_in_one_pass
 from tillhouse.tables.commits import HISTORY_LENGTH, Batch, Commit, CommitLog, VersionUnavailable
 from tillhouse.tables.day_index import keys_on_the_days_of
 
