@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, final_plan, session_conf
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.operators import grouping
+from tillhouse.operators.quality import validate_items
 from tillhouse.storage import materialize
 
 CUTOFF = date(2023, 5, 18)
@@ -25,6 +26,30 @@ def receipts(spark):
     return materialize(rows, "receipts")
 
 
+@pytest.fixture(scope="module")
+def lists(spark):
+    """Customers and products in files of over 100 kB, although they name only 400 and 300 ids."""
+    records = spark.range(6000).selectExpr("id", "md5(string(id)) AS note", "DATE '2023-03-01' AS d")
+    customers = records.selectExpr("concat('C', id % 400) AS customer_id", "string(id % 8) AS loyalty_score", "*")
+    products = records.selectExpr("concat('P', 5 + id % 300) AS product_id", "string(id % 3) AS product_category", "*")
+    return materialize(customers, "customers"), materialize(products, "products")
+
+
+@pytest.fixture(params=[("20k", "BroadcastHashJoin"), ("1k", "ShuffledHashJoin")], ids=["few ids", "many ids"])
+def assert_unsorted_joins(request, spark, receipts, lists):
+    limit, join = request.param
+
+    def check(operator):
+        wanted = bag(operator(receipts, *lists))
+        with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            found = operator(receipts, *lists)
+            plan = final_plan(found)
+            assert join in plan and "SortMergeJoin" not in plan
+            assert bag(found) == wanted
+
+    return check
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     monkeypatch.setattr(grouping, "ROWS_PER_TASK", 10)
@@ -50,3 +75,7 @@ def test_offers_are_summed_and_ranked_in_bounded_tasks(receipts):
     recommended = recommend_products(receipts, CUTOFF)
     assert ", 13), REPARTITION_BY_NUM" in final_plan(recommended)
     assert bag(recommended.select("place")) == {(place,): 500 for place in range(1, 11)}
+
+
+def test_validation_sorts_no_items(assert_unsorted_joins):
+    assert_unsorted_joins(validate_items)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.casts import number_to_int
 from tillhouse.functions.measures import basket_size, total
 from tillhouse.operators.clean import clean_transactions, with_purchase_date
-from tillhouse.operators.lookup import hot_hashes, join_lookup
+from tillhouse.operators.lookup import hot_hashes, join_measured_lookup
+from tillhouse.session import session_setting
 from tillhouse.storage import escape_glob
 
 # Receipts have no id: two rows are the same receipt if these are equal, nulls included.
@@ -63,8 +64,9 @@ def validate_items(receipts: DataFrame, customers: DataFrame, products: DataFram
     customer_ids = _listed_ids(customers, "customer_id", "has_customer")
     product_ids = _listed_ids(products, "product_id", "has_product")
     # Customers are looked up before flattening, while there is one row per receipt.
-    marked = join_lookup(receipts, customer_ids, ["customer_id"], hot=hot_customers)
-    items = join_lookup(clean_transactions(marked, ["has_customer"]), product_ids, ["product_id"], hot=hot_products)
+    marked = join_measured_lookup(receipts, customer_ids, ["customer_id"], hot=hot_customers)
+    items = clean_transactions(marked, ["has_customer"])
+    items = join_measured_lookup(items, product_ids, ["product_id"], hot=hot_products)
     required = {
         "bad_date": "date",
         "bad_price": "price",
@@ -81,7 +83,9 @@ def write_validated(validated: DataFrame, folder: str) -> tuple[DataFrame, DataF
     The tables are ``verdict=accepted`` and ``verdict=quarantined`` inside the new ``folder``.
     """
     labelled = validated.withColumn("verdict", F.when(F.col("reasons") == "", "accepted").otherwise("quarantined"))
-    labelled.write.partitionBy("verdict").parquet(folder)
+    # Spark sorts a task's rows by folder unless it may keep more files open than there are folders.
+    with session_setting(validated.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        labelled.write.partitionBy("verdict").parquet(folder)
     stored = validated.sparkSession.read.schema(labelled.schema).parquet(escape_glob(folder))
     accepted = F.col("verdict") == "accepted"
     return stored.where(accepted).drop("verdict", "reasons"), stored.where(~accepted).drop("verdict")
