@@ -9,6 +9,7 @@ from tests.support import bag, final_plan, session_conf
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.operators import grouping
 from tillhouse.operators.quality import validate_items
+from tillhouse.reports import sales
 from tillhouse.storage import materialize
 
 CUTOFF = date(2023, 5, 18)
@@ -79,3 +80,7 @@ def test_offers_are_summed_and_ranked_in_bounded_tasks(receipts):
 
 def test_validation_sorts_no_items(assert_unsorted_joins):
     assert_unsorted_joins(validate_items)
+
+
+def test_enrichment_sorts_no_items(assert_unsorted_joins):
+    assert_unsorted_joins(sales.enrich_items)

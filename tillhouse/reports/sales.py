@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import combined_totals, item_totals
 from tillhouse.operators.clean import clean_transactions, with_integer_score
 from tillhouse.operators.dimensions import first_categories, first_scores
-from tillhouse.operators.lookup import hot_hashes, join_lookup
+from tillhouse.operators.lookup import hot_hashes, join_lookup, join_measured_lookup
 from tillhouse.session import fits_broadcast, shuffle_partitions
 from tillhouse.tables.catalog import register_views
 
@@ -46,13 +46,14 @@ _PURCHASE_COUNTS = """
 def _with_category(items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``product_category`` to items that come from ``receipts``; null for a null or unlisted id."""
     best_selling = hot_hashes(clean_transactions(receipts), ["product_id"])
-    return join_lookup(items, first_categories(products), ["product_id"], hot=best_selling)
+    return join_measured_lookup(items, first_categories(products), ["product_id"], hot=best_selling)
 
 
 def enrich_items(receipts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every cleaned item with its customer's ``loyalty_score`` and its ``product_category``."""
+    busiest = hot_hashes(receipts, ["customer_id"])
     # Scores are looked up before flattening, while there is one row per receipt.
-    scored = join_lookup(receipts, first_scores(customers), ["customer_id"], hot=hot_hashes(receipts, ["customer_id"]))
+    scored = join_measured_lookup(receipts, first_scores(customers), ["customer_id"], hot=busiest)
     return _with_category(clean_transactions(scored, ["loyalty_score"]), receipts, products)
 
 
