@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, final_plan, session_conf
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.operators import grouping
+from tillhouse.operators.merge import insert_only
 from tillhouse.operators.quality import validate_items
 from tillhouse.reports import sales
 from tillhouse.storage import materialize
@@ -84,3 +85,14 @@ def test_validation_sorts_no_items(assert_unsorted_joins):
 
 def test_enrichment_sorts_no_items(assert_unsorted_joins):
     assert_unsorted_joins(sales.enrich_items)
+
+
+@pytest.mark.parametrize("stored", [1500, 4500], ids=["few stored", "few new"])
+def test_a_merge_shuffles_only_rows_that_may_have_one_of_the_fewer_keys(spark, stored):
+    source = spark.range(6000).selectExpr("id", "IF(id % 100 = 0, NULL, md5(string(id DIV 2))) AS key")
+    target = materialize(source.where(F.col("id") < stored), "target")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        added = insert_only(target, source, "key")
+        plan = final_plan(added)
+        assert "bit_or" in plan and "SortMergeJoin" not in plan
+        assert bag(added.select("id")) == bag((row,) for row in range(6000) if row >= stored or row % 100 == 0)

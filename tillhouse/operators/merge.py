@@ -7,7 +7,8 @@ The source is computed exactly once, so it may be costly or unrepeatable at any
 are known to be small, the merge is that one pass. Otherwise the source is copied and keys are compared
 first, on their own. That shuffles each key at most once per task and tells which of the source's keys
 are fewer, the stored or the new ones. The source is then filtered by the fewer. These often fit a
-broadcast in turn, so its rows are not shuffled at all and stay in the order of their arrival.
+broadcast in turn, so its rows are not shuffled at all and stay in the order of their arrival. If they do
+not, a Bloom filter of them does, and only the rows that pass it are shuffled for the exact comparison.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ from tillhouse import storage
 from tillhouse.functions.measures import total
 from tillhouse.functions.text import column, quoted
 from tillhouse.operators.alignment import align_columns, checked_keys
-from tillhouse.operators.lookup import heaviest_hashes, join_lookup, keys_fit_broadcast, raw_size
-from tillhouse.session import estimated_bytes, fits_broadcast
+from tillhouse.operators.lookup import heaviest_hashes, join_lookup, key_hash, keys_fit_broadcast, raw_size
+from tillhouse.session import broadcast_limit, estimated_bytes, fits_broadcast
 
 # A target that is this many times larger than a small source is narrowed to the source's keys first.
 NARROWING_RATIO = 10
+_WORD_BYTES = 8
 _COPIES, _IS_STORED = "offered_copies", "key_is_stored"
 
 
@@ -78,6 +80,17 @@ def merge_in_one_pass(source: DataFrame, target: DataFrame, keys: Sequence[str])
     return PreparedMerge(counted.join(F.broadcast(stored), is_equal, "anti"), seen)
 
 
+def _screened(source: DataFrame, listed: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be ``listed``, and those whose key is not, by a filter of so many 64-bit ``words``."""
+    word = F.pmod(F.shiftright(key_hash(keys), 12), F.lit(words))
+    one = F.lit(1).cast("long")
+    places = (F.shiftright(key_hash(keys), shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    mask = reduce(lambda bits, bit: bits.bitwiseOR(bit), (F.call_function("shiftleft", one, place) for place in places))
+    bloom = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return source.join(bloom, passes, "semi"), source.join(bloom, passes, "anti")
+
+
 def merge_by_fewer_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], folder: str) -> PreparedMerge:
     """For a target of any size, and a source that is stored already. The result reads the new ``folder``."""
     is_stored, copies, seen = F.col(_IS_STORED), F.col(_COPIES), Observation()
@@ -85,6 +98,8 @@ def merge_by_fewer_keys(source: DataFrame, target: DataFrame, keys: Sequence[str
         seen,
         F.count_if(is_stored).alias("stored_keys"),
         F.count_if(~is_stored).alias("new_keys"),
+        total(F.when(is_stored, raw_size(keys))).alias("stored_bytes"),
+        total(F.when(~is_stored, raw_size(keys))).alias("new_bytes"),
         total(copies).alias("source_rows"),
     )
     # In folders of their own, the stored and the new keys each show the planner their real size.
@@ -100,11 +115,17 @@ def merge_by_fewer_keys(source: DataFrame, target: DataFrame, keys: Sequence[str
     if not counts["new_keys"]:
         return PreparedMerge(source.limit(0), seen)
     hot = heaviest_hashes(read_keys("*"), keys, _COPIES)
-    if counts["stored_keys"] <= counts["new_keys"]:
-        new_rows = join_lookup(source, read_keys("true"), keys, "anti", hot=hot)
-    else:
-        new_rows = join_lookup(source, read_keys("false"), keys, "semi", hot=hot, nulls_match=True)
-    return PreparedMerge(new_rows, seen)
+    side = "stored" if counts["stored_keys"] <= counts["new_keys"] else "new"
+    listed, how = (read_keys("true"), "anti") if side == "stored" else (read_keys("false"), "semi")
+    options = {"hot": hot, "nulls_match": side == "new"}
+    words = min(counts[f"{side}_keys"], broadcast_limit(source.sparkSession) // _WORD_BYTES)
+    # Equal values of different types hash differently, so a filter of widened keys would miss them.
+    is_widened = source.select(*map(column, keys)).dtypes != listed.select(*map(column, keys)).dtypes
+    if fits_broadcast(listed) or words < 1 or is_widened:
+        return PreparedMerge(join_lookup(source, listed, keys, how, **options), seen)
+    doubtful, unlisted = _screened(source, listed, keys, words)
+    new_rows = join_lookup(doubtful, listed, keys, how, raw_bytes=counts[f"{side}_bytes"], **options)
+    return PreparedMerge(new_rows.union(unlisted) if side == "stored" else new_rows, seen)
 
 
 def _has_small_keys(target: DataFrame, keys: Sequence[str]) -> bool:
