@@ -12,6 +12,8 @@ from tillhouse.operators.merge import insert_only
 from tillhouse.operators.quality import validate_items
 from tillhouse.reports import sales
 from tillhouse.storage import materialize
+from tillhouse.tables.differences import version_difference
+from tillhouse.tables.versioned import VersionedTable
 
 CUTOFF = date(2023, 5, 18)
 
@@ -96,3 +98,13 @@ def test_a_merge_shuffles_only_rows_that_may_have_one_of_the_fewer_keys(spark, s
         plan = final_plan(added)
         assert "bit_or" in plan and "SortMergeJoin" not in plan
         assert bag(added.select("id")) == bag((row,) for row in range(6000) if row >= stored or row % 100 == 0)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_versions_are_compared_in_bounded_tasks(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    for start in (-100, -97):
+        table.replace(spark.range(start, start + 1100).selectExpr("IF(id < 0, NULL, id) AS id"))
+    difference = version_difference(table, 0, 1)
+    assert ", 13), REPARTITION_BY_NUM" in final_plan(difference)
+    assert bag(difference) == bag([(None, -3), (1000, 1), (1001, 1), (1002, 1)])

@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.functions.text import column
 from tillhouse.operators.alignment import align_columns
+from tillhouse.operators.grouping import aggregate_by_key
 from tillhouse.tables.commits import Commit
 from tillhouse.tables.versioned import ADDED_IN, VersionedTable
 
+# Values of these types hash alike whenever they group together.
+_HASHED_TYPES = (T.IntegralType, T.DecimalType, T.BinaryType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _shuffle_keys(schema: T.StructType, merge_key: str | None) -> list[str]:
+    """The merge key if there is one: its rows lie together and repeat each other, so they compress well together."""
+    usable = [one.name for one in schema if one.dataType == T.StringType() or isinstance(one.dataType, _HASHED_TYPES)]
+    return [name for name in usable if name in (merge_key or "").split(",")] or usable
+
 
 def version_difference(table: VersionedTable, before: int, after: int | None = None) -> DataFrame:
     """Each row that two versions hold a different number of times, with ``copies_added``, negative for a loss.
@@ -24,12 +35,12 @@ def version_difference(table: VersionedTable, before: int, after: int | None = N
         table.require_folders(folders, commit.version)
         return table.read_folders(sorted(folders), commit.schema).drop(ADDED_IN)
 
+    def net_copies(rows: DataFrame) -> DataFrame:
+        summed = rows.groupBy(*map(column, lost.columns)).agg(F.sum("copies_added").alias("copies_added"))
+        return summed.where(F.col("copies_added") != 0)
+
     lost = align_columns(rows_only_in(old, new), new.schema, allow_new_columns=True)
     gained = align_columns(rows_only_in(new, old), lost.schema)
-    return (
-        gained.withColumn("copies_added", F.lit(1))
-        .union(lost.withColumn("copies_added", F.lit(-1)))
-        .groupBy(*map(column, lost.columns))
-        .agg(F.sum("copies_added").alias("copies_added"))
-        .where(F.col("copies_added") != 0)
-    )
+    signed = gained.withColumn("copies_added", F.lit(1)).union(lost.withColumn("copies_added", F.lit(-1)))
+    keys = _shuffle_keys(lost.schema, new.merge_key or old.merge_key)
+    return aggregate_by_key(signed, keys, signed.count(), net_copies) if keys else net_copies(signed)
