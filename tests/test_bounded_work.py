@@ -108,3 +108,10 @@ def test_versions_are_compared_in_bounded_tasks(spark, tmp_path):
     difference = version_difference(table, 0, 1)
     assert ", 13), REPARTITION_BY_NUM" in final_plan(difference)
     assert bag(difference) == bag([(None, -3), (1000, 1), (1001, 1), (1002, 1)])
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_buyers_are_counted_in_bounded_tasks(receipts, lists):
+    rollup = sales.revenue_rollup(receipts, lists[1])
+    assert ", 13), REPARTITION_BY_NUM" in final_plan(rollup)
+    assert bag(rollup.where("grain = 'total'").select("item_count", "buyers", "revenue")) == bag([(4000, 500, 126_000)])

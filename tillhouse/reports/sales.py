@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import combined_totals, item_totals
+from tillhouse.functions.measures import basket_size, combined_totals, item_totals, total
 from tillhouse.operators.clean import clean_transactions, with_integer_score
 from tillhouse.operators.dimensions import first_categories, first_scores
+from tillhouse.operators.grouping import in_bounded_tasks, split_off_hot
 from tillhouse.operators.lookup import hot_hashes, join_lookup, join_measured_lookup
 from tillhouse.session import fits_broadcast, shuffle_partitions
 from tillhouse.tables.catalog import register_views
@@ -73,18 +76,22 @@ def revenue_rollup(receipts: DataFrame, products: DataFrame) -> DataFrame:
     """Items, distinct buyers and revenue at three grains: ``day`` and category, ``category``, and ``total``.
 
     Buyers do not add up, so each grain keeps one row per buyer until it is counted. Each is derived
-    from the one before it, and the items are shuffled only for the first.
+    from the one before it, in tasks of bounded size that hold all items of their buyers. Only the items of
+    hot customer ids are summed before their shuffle.
     """
 
-    def per_buyer(rows: DataFrame, keys: list[str], measures: list[Column]) -> DataFrame:
-        return rows.groupBy(*keys, "customer_id").agg(*measures)
+    def per_buyer(parts: list[DataFrame], keys: list[str], measures: list[Column]) -> list[DataFrame]:
+        return [rows.groupBy(*keys, "customer_id").agg(*measures) for rows in parts]
 
-    def report(rows: DataFrame, keys: list[str], grain: str) -> DataFrame:
-        buyers = F.count("customer_id").alias("buyers")
+    def report(parts: list[DataFrame], keys: list[str], grain: str) -> DataFrame:
+        rows, buyers = reduce(DataFrame.union, parts), F.count("customer_id").alias("buyers")
         return rows.groupBy(*keys).agg(F.lit(grain).alias("grain"), buyers, *combined_totals())
 
     day, category = ["date", "product_category"], ["product_category"]
-    by_day = per_buyer(_with_category(clean_transactions(receipts), receipts, products), day, item_totals())
+    (item_count,) = receipts.agg(total(basket_size())).first()
+    by_heat = split_off_hot(receipts, ["customer_id"])
+    usual, hot = (_with_category(clean_transactions(part), part, products) for part in by_heat)
+    by_day = per_buyer([in_bounded_tasks(usual, ["customer_id"], item_count), hot], day, item_totals())
     by_category = per_buyer(by_day, category, combined_totals())
     overall = per_buyer(by_category, [], combined_totals())
     return (
