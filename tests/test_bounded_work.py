@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan, session_conf
+from tillhouse.models import repeat_purchase
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.operators import grouping
 from tillhouse.operators.merge import insert_only
@@ -115,3 +116,10 @@ def test_buyers_are_counted_in_bounded_tasks(receipts, lists):
     rollup = sales.revenue_rollup(receipts, lists[1])
     assert ", 13), REPARTITION_BY_NUM" in final_plan(rollup)
     assert bag(rollup.where("grain = 'total'").select("item_count", "buyers", "revenue")) == bag([(4000, 500, 126_000)])
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_customer_states_are_built_in_bounded_tasks(receipts, lists):
+    states = repeat_purchase._customer_states(receipts, lists[0], [CUTOFF], 14)
+    assert ", 13), REPARTITION_BY_NUM" in final_plan(states)
+    assert bag(states.select("customer_id", "past_receipts")) == bag(receipts.dropna().groupBy("customer_id").count())

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
-from tillhouse.operators.dimensions import daily_scores
+from tillhouse.operators.clean import with_integer_score
+from tillhouse.operators.grouping import aggregate_by_key
 from tillhouse.storage import materialize
 
 # The usual range of loyalty scores; a score outside it counts as unknown.
@@ -23,11 +24,18 @@ LOWEST_SCORE, HIGHEST_SCORE = 1, 10
 
 def _customer_states(receipts: DataFrame, customers: DataFrame, days: list[date], horizon: int) -> DataFrame:
     """Per buyer and day in ``days`` (``as_of``): features from before it, and whether they ``returned`` after it."""
-    visits = receipts.dropna(subset="customer_id").groupBy("customer_id", "d").agg(F.count("*").alias("receipts"))
+    visits = receipts.select("customer_id", "d", F.lit(1).alias("receipts"))
+    scores = with_integer_score(customers).select("customer_id", "d", "loyalty_score")
+    sightings = visits.unionByName(scores, allowMissingColumns=True).dropna(subset="customer_id")
+    return aggregate_by_key(sightings, ["customer_id"], sightings.count(), lambda rows: _states(rows, days, horizon))
+
+
+def _states(sightings: DataFrame, days: list[date], horizon: int) -> DataFrame:
     age, score = F.datediff("as_of", "d"), F.col("loyalty_score")
     visited, past = F.col("receipts").isNotNull(), age > 0
     states = (
-        visits.unionByName(daily_scores(customers), allowMissingColumns=True)
+        sightings.groupBy("customer_id", "d")
+        .agg(F.sum("receipts").alias("receipts"), F.max(score).alias("loyalty_score"))
         .withColumn("as_of", F.explode(F.lit(days)))
         .groupBy("customer_id", "as_of")
         .agg(
