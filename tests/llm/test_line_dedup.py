@@ -6,6 +6,7 @@ from itertools import combinations
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -179,6 +180,48 @@ def test_lines_unlike_their_head_still_meet(spark, monkeypatch, chunk_bytes):
         assert bag(group_roots(work, links).select("node", "root")) == bag((node + 8, node) for node in range(8))
 
 
+def test_lines_that_meet_by_chance_cause_no_further_pass(spark):
+    chance = random.Random(22)
+    texts = [prose(chance, 20) for _ in range(40)]
+    lines = spark.createDataFrame(list(enumerate([*texts, f"{texts[7]} x"])), "node long, line string")
+    families = [*combinations(range(40), 2), (3, 7, 40)]
+    rows = [(family, node) for family, nodes in enumerate(families) for node in nodes]
+    members = spark.createDataFrame(rows, "family long, node long")
+    with workspace(spark, "lines") as work, patch.object(line_links, "_repair_tiles", side_effect=AssertionError):
+        assert bag(line_links.verified_links(work, members, lines, 0.8)) == bag([(40, 7)])
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("chunk_bytes", [4 << 20, 12_000], ids=["whole", "some in chunks"])
+def test_overlapping_families_link_their_own_pairs_and_no_others(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(line_links, "CHUNK_BYTES", chunk_bytes)
+    chance = random.Random(23)
+    texts = [prose(chance, 8) for _ in range(25)]
+    for _ in range(125):
+        line, place = chance.choice(texts), chance.randrange(30)
+        texts.append(line[:place] + prose(chance, 1) + line[place + 4 :])
+    families = [chance.sample(range(150), size) for size in [2, 3, 5, 9] * 15 + [30, 45]]
+    together = {frozenset(pair) for nodes in families for pair in combinations(nodes, 2)}
+
+    def are_joined(one, other):
+        return {one, other} in together and are_linked(texts[one], texts[other])
+
+    wanted = [(node, root) for node, root in enumerate(components(list(range(150)), are_joined)) if node != root]
+    lines = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
+    rows = [(family, node) for family, nodes in enumerate(families) for node in nodes]
+    with workspace(spark, "lines") as work:
+        links = line_links.verified_links(work, spark.createDataFrame(rows, "family long, node long"), lines, 0.8)
+        assert len(wanted) > 10 and bag(group_roots(work, links).select("node", "root")) == bag(wanted)
+
+
+def test_a_task_never_parts_a_tile(monkeypatch):
+    monkeypatch.setattr(line_links, "_TILE_BYTES_AT_ONCE", 100)
+    circles = [1] * 3 + [2] * 20 + [3] * 9
+    table = pa.table({"circle": circles, "tile": [0] * 28 + [1] * 4})
+    runs = list(line_links._whole_tiles(iter(table.to_batches(5))))
+    assert pa.concat_tables(runs) == table and [*map(len, runs)] == [3, 20, 5, 4]
+
+
 def test_a_few_lines_that_share_a_band_become_the_pairs_that_their_lengths_allow():
     entries = np.array([(7, 1, 100), (7, 2, 105), (7, 3, 110), (7, 4, 111), (8, 5, 100)], line_bands._ENTRY)
     families = {}
