@@ -96,6 +96,18 @@ def test_many_edit_distances_at_once():
     assert each_within_edits(lefts, rights, wanted).all() and not each_within_edits(lefts, rights, wanted - 1).any()
 
 
+def test_lines_with_scattered_edits_are_aligned_together():
+    chance = random.Random(24)
+    alphabets = ["ab", "abcdefg \0", "aé語😀 "] * 40
+    lefts = ["".join(chance.choices(alphabet, k=chance.randrange(150))) for alphabet in alphabets]
+    rights = ["".join(chance.choice([one] * 6 + ["", "c", one + "a"]) for one in left) for left in lefts]
+    rights = [chance.choice([right, right[20:] + "z" * 9, "z" * 20 + right[:-9], right[::-1]]) for right in rights]
+    wanted = np.array([*map(plain_distance, lefts, rights)])
+    with patch.object(edit_distance, "within_edits", side_effect=AssertionError):
+        for spare in (-9, -2, -1, 0, 1, 40):
+            assert (each_within_edits(lefts, rights, wanted + spare) == (spare >= 0)).all()
+
+
 def test_lines_that_differ_in_one_short_stretch_need_no_alignment():
     line = prose(random.Random(21), 200)
     copies = [line[:place] + "###" + line[place + 2 :] for place in range(0, 600, 10)]
@@ -116,6 +128,12 @@ def test_normalisation():
     assert normalised_lines([text.encode() for text in texts]) == [b"hello world", b"", b"", b"strasse ab c"]
 
 
+def test_a_line_is_normalised_alike_whatever_script_the_next_one_has():
+    for code in range(128, 256):
+        line = f"A{chr(code)}b É{chr(code)}"
+        assert normalised_lines([line.encode()]) == normalised_lines([f"{line}\n語".encode()])[:1]
+
+
 @pytest.mark.parametrize("least_bits", [1, 20, 40])
 def test_some_block_survives_any_three_changed_bits(least_bits):
     chance, masks = random.Random(11), pigeonhole.block_masks(3, least_bits)
