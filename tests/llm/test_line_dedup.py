@@ -265,5 +265,48 @@ def test_odd_rows(spark):
     )
 
 
+def test_documents_are_read_once_to_find_their_lines_and_once_to_rebuild_them(spark):
+    rows, reads = drifting_rows()[:12], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = texts_frame(spark, rows)
+    assert bag(remove_repeated_lines(docs.mapInArrow(counted, docs.schema))) == bag(plain_dedup(rows)[0])
+    assert reads.value == 2 * len(rows)
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "100"], ids=["apart", "together"])
+def test_the_first_of_equal_lines_stays_in_whatever_batches_they_come(spark, batch_rows):
+    rows = [(None, "menu\nend"), (9, "Menu\nfoot"), *[(4, "MENU\nfoot\nmenu")] * 2, (7, "end\n\nend")]
+    wanted = [(None, "", 2, 2), (9, "", 2, 2), *[(4, "MENU\nfoot", 3, 1)] * 2, (7, "end\n", 3, 1)]
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert bag(remove_repeated_lines(texts_frame(spark, rows).coalesce(1))) == bag(wanted)
+
+
+def test_a_band_takes_seven_bytes_and_depends_on_its_own_line_alone():
+    chance, kinds = random.Random(25), [bands for kinds in line_bands.PASSES for bands in kinds]
+    lines = ["".join(chance.choices("abcdé語", k=length)) for length in [1, 12, 20, 30, 60, 97, 98, 400, 70_000]]
+
+    def packs(lines):
+        (batch,) = line_bands.band_entries(lines, np.arange(len(lines)), kinds, 0.8, 1)
+        return [batch[name][0].as_py() for name in ("keys", "offsets", "sizes")]
+
+    alone, together = b"".join(packs([line])[0] for line in lines), packs(lines)
+    assert sorted(np.frombuffer(alone, np.uint32)) == sorted(np.frombuffer(together[0], np.uint32))
+    assert sum(map(len, together)) == 7 * len(alone) // 4
+
+
+def test_long_lines_are_aligned_together_to_the_exact_edit():
+    chance = random.Random(26)
+    for length in (600, 680, 720, 800, 1400):
+        left = "".join(chance.choices("abcdefg ", k=length))
+        right = "".join(chance.choice([one] * 5 + ["", "x", one + "y"]) for one in left)
+        wanted = plain_distance(left, right)
+        assert each_within_edits([left] * 2, [right] * 2, np.array([wanted - 1, wanted])).tolist() == [False, True]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(texts_frame(spark, [])).collect() == []
