@@ -3,13 +3,17 @@
 import random
 from functools import cache
 from itertools import combinations
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -20,7 +24,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import bag, session_conf
-from tillhouse.llm import edit_distance, line_bands, line_links, pigeonhole
+from tillhouse.llm import edit_distance, frames, line_bands, line_links, pigeonhole
 from tillhouse.llm.edit_distance import each_within_edits, within_edits
 from tillhouse.llm.frames import workspace
 from tillhouse.llm.line_dedup import normalised_lines, remove_repeated_lines
@@ -232,6 +236,55 @@ def test_overlapping_families_link_their_own_pairs_and_no_others(spark, monkeypa
         assert len(wanted) > 10 and bag(group_roots(work, links).select("node", "root")) == bag(wanted)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_crowd_is_settled_without_reading_all_lines_again(spark, monkeypatch):
+    monkeypatch.setattr(line_links, "CHUNK_BYTES", 3000)
+    chance, reads = random.Random(27), spark.sparkContext.accumulator(0)
+    texts = [prose(chance, 20) for _ in range(40)]
+    texts[5] = f"{texts[2]} x"
+
+    @F.udf("string")
+    def counted(node):
+        reads.add(1)
+        return texts[node]
+
+    lines = spark.range(len(texts)).select(F.col("id").alias("node"), counted("id").alias("line"))
+    members = spark.range(6).selectExpr("0L AS family", "id AS node")
+    with workspace(spark, "lines") as work:
+        assert set(map(tuple, line_links.verified_links(work, members, lines, 0.8).collect())) == {(5, 2)}
+    assert reads.value == len(texts)
+
+
+def test_lines_in_many_circles_are_stored_a_few_circles_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(line_links, "COPIES_IN_ANY_TURN", 10)
+    chance, tables, stored, write = random.Random(28), {}, [], frames.write_and_read
+    texts = [f"{line}{end}" for line in [prose(chance, 20) for _ in range(60)] for end in ("", " x")]
+    rows = [(head, node) for head in range(118) for node in range(head, head + 3)]
+
+    def tallied(rows, path):
+        table = write(rows, path)
+        if "line" in table.columns:
+            tables[Path(urlparse(path).path)] = table.count()
+            stored.append(sum(count for folder, count in tables.items() if folder.exists()))
+        return table
+
+    monkeypatch.setattr(frames, "write_and_read", tallied)
+    lines = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
+    with workspace(spark, "lines") as work:
+        links = line_links.verified_links(work, spark.createDataFrame(rows, "family long, node long"), lines, 0.8)
+        assert set(map(tuple, links.collect())) == {(node + 1, node) for node in range(0, 120, 2)}
+    assert sum(tables.values()) == len(rows) and 0 < max(stored) < 1.5 * len(texts)
+
+
+def test_fingerprints_are_shuffled_in_packs(spark, monkeypatch):
+    table, seen = spark.range(0, 20_000, 1, 4).select(F.xxhash64("id").alias("fingerprint")), Observation()
+    deal = type(table).repartition
+    monkeypatch.setattr(type(table), "repartition", lambda rows, *keys: deal(rows.observe(seen, F.count("*")), *keys))
+    table = table.union(spark.createDataFrame([(8,), (15,)], table.schema))
+    assert set(map(tuple, pigeonhole.near_families(table, 20_002, 3).collect())) == {(8, 8), (15, 8)}
+    assert 0 < sum(seen.get.values()) < 1000
+
+
 def test_a_task_never_parts_a_tile(monkeypatch):
     monkeypatch.setattr(line_links, "_TILE_BYTES_AT_ONCE", 100)
     circles = [1] * 3 + [2] * 20 + [3] * 9
